@@ -30,7 +30,7 @@ class StreetPoints:
 @dataclass(frozen=True)
 class Training:
     model: Model
-    cost: float
+    fit: Fit
     points: StreetPoints
 
 
@@ -54,7 +54,7 @@ def train(reports: DataFrame, name: str = IN_SERVICE, load: LoadFormula = traini
     fit = fit_centroids(points.features, [len(LEVELS)]).get(len(LEVELS))
     if fit is None:
         raise TooFewLoadsError(f"{points.streets} streets have fewer than {len(LEVELS)} distinct loads")
-    return Training(Model.labelled(points.scaler, fit.centroids, name), fit.cost, points)
+    return Training(Model.labelled(points.scaler, fit.centroids, name), fit, points)
 
 
 def retrain(reports: DataFrame, model: Model, name: str) -> tuple[Model, Fit]:

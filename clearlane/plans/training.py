@@ -57,7 +57,7 @@ def run_sampled_training(
         "centroid",
         "scaler_mean",
         "scaler_scale",
-        F.lit(trained.cost).alias("cost"),
+        F.lit(trained.fit.cost).alias("cost"),
         F.lit(trained.points.reports).cast("long").alias("sample_rows"),
         F.lit(trained.points.streets).cast("long").alias("streets"),
     )

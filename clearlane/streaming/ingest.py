@@ -90,3 +90,10 @@ def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = math.ceil(rows / _ROWS_PER_SPOOL_FILE)
     finish(start_paced_publishing(reports, run, channel, rows // files, files))
     return read_back(channel.read(spark))
+
+
+def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored message, unparsed, as a subscriber gets it that starts from the earliest."""
+    run = Run(scratch_folder(spark, "capture"))
+    finish(start_capture(spark, MessageFolder(MESSAGES.path(data_dir)), run, "earliest"))
+    return read_captured(spark, run).select("message_id", "payload")

@@ -10,8 +10,9 @@ from clearlane.model import Model
 from clearlane.operators import codec, scoring
 from clearlane.operators.spatial import locate_events, with_area
 from clearlane.rules import STANDARD, ScoringRules
+from clearlane.sources.folders import literal_path
 from clearlane.sources.models import model_in_service
-from clearlane.sources.store import append_batch, read_appended
+from clearlane.sources.store import append_batch, batch_ids, read_appended
 from clearlane.sources.tables import MESSAGES
 from clearlane.streaming.runner import Run, replay
 
@@ -82,14 +83,24 @@ def start_pane_metrics(messages: DataFrame, run: Run, rules: ScoringRules = STAN
     return run.start_on_closed(totals.select(*rules.pane, "event_count"), write)
 
 
+def _replay_rerouting(spark: SparkSession, data_dir: str) -> Run:
+    model = model_in_service(spark, data_dir)
+    return replay(spark, MESSAGES, data_dir, lambda messages, run: start_rerouting(messages, run, model))
+
+
 def reroute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the messages as a stream, classify every street every 10 seconds and reroute the congested ones."""
-    model = model_in_service(spark, data_dir)
-    run = replay(spark, MESSAGES, data_dir, lambda messages, run: start_rerouting(messages, run, model))
-    return read_appended(spark, run.table("decisions"), DECISIONS_SCHEMA)
+    return read_appended(spark, _replay_rerouting(spark, data_dir).table("decisions"), DECISIONS_SCHEMA)
 
 
 def window_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, distinct roads and throughput for every window and bucket of the message stream."""
     run = replay(spark, MESSAGES, data_dir, start_pane_metrics)
     return read_appended(spark, run.table("metrics"), METRICS_SCHEMA)
+
+
+def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the text report that scoring the message stream leaves for operators."""
+    report = _replay_rerouting(spark, data_dir).table("report")
+    folders = [literal_path(report)] if batch_ids(spark, report) else []
+    return spark.read.text(folders, lineSep="\n").select(F.col("value").alias("line"))

@@ -84,9 +84,10 @@ def start_sender_windows(
     paned, too_late = in_sender_panes(events, rules), is_late(rules, grace_seconds)
     on_time = run.watermarked(paned.where(~too_late), "event_time", grace_seconds)
     totals = windowed_totals(on_time, "event_time", rules).select(*rules.pane, "street", *scoring.TOTALS)
-    # Spark keeps a filter behind the watermark if it names the time, so every arrival moves this one.
+    # Every arrival must move this watermark. Spark leaves a filter that names the time behind it, and
+    # the coalesce stops it from deriving null checks to put in front.
     arrivals = run.watermarked(paned, "arrived_at", grace_seconds)
-    late = arrivals.where(too_late).select(F.struct(*events.columns).alias("late_event"))
+    late = arrivals.where(F.coalesce(too_late, F.lit(False))).select(F.struct(*events.columns).alias("late_event"))
 
     def write(rows: DataFrame, batch_id: int) -> None:
         append_batch(rows.where("late_event IS NOT NULL").select("late_event.*"), run.table("late_events"), batch_id)

@@ -90,7 +90,8 @@ def run_feature_merge(delivery: DataFrame, table: str, delivery_id: str | None =
     spark = delivery.sparkSession
     if delivery_id is not None and not re.fullmatch(r"[\w.-]+", delivery_id):
         raise ValueError(f"a delivery id may hold only letters, digits, '_', '.' and '-': {delivery_id!r}")
-    checksum = F.sum(F.xxhash64(*delivery.columns).cast("decimal(20)")).alias("checksum")
+    # line_order depends on how the files were split into tasks, so it is no part of a delivery's identity.
+    checksum = F.sum(F.xxhash64(*delivery.drop("line_order").columns).cast("decimal(20)")).alias("checksum")
     delivered, measured = materialize_measuring(loads_by(delivery, "street", extra=[checksum]), sum=F.sum("checksum"))
     tag = delivery_id or f"{int(measured['sum'] or 0) % 2**64:016x}"
     stored = read_table(spark, table)
@@ -134,7 +135,7 @@ def street_features_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's feature table after the CSV delivery is merged in, without reading the archive again."""
     table = scratch_folder(spark, "features")
     replace_table(loads_by(REPORTS.read(spark, data_dir), "street"), table)
-    delivery = parse_exports(CSV_LINES.read(spark, data_dir)).records.drop("line_order")
+    delivery = parse_exports(CSV_LINES.read(spark, data_dir)).records
     return run_feature_merge(delivery, table).select(*FEATURE_COLUMNS, "new_reports", "change")
 
 

@@ -127,8 +127,7 @@ class MessageFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        paths = [literal_path(self.path)] if Location(spark, self.path).exists() else []
-        return spark.read.schema(MESSAGES.schema).option("recursiveFileLookup", True).parquet(*paths)
+        return spark.read.schema(MESSAGES.schema).parquet(literal_path(self.path), recursiveFileLookup=True)
 
     def subscribe(
         self, spark: SparkSession, job_folder: str, start: StartPosition = "latest", limit: int | None = None

@@ -75,7 +75,7 @@ def read_exports(spark: SparkSession, folder: str, only: Sequence[str] | None =
     layouts, field_names = _layouts(headers)
     fields = reader().options(header=True, **_DIALECT).csv(paths, _all_text(field_names))
     line_order = F.struct(split_start.alias("split"), F.monotonically_increasing_id().alias("row"))
-    placed = fields.select(file_key, line_order.alias("line_order"), *field_names).join(layouts, "file_key")
+    placed = fields.select(file_key, line_order.alias("line_order"), *field_names).join(layouts, "file_key", "left")
     return Exports(_describe(layouts), _typed(placed, field_names))
 
 

@@ -166,9 +166,12 @@ def measure_disorder(spark: SparkSession, path: str) -> int:
         .groupBy("_metadata.file_path", "_metadata.file_modification_time")
         .agg(F.min("arrived_at").alias("oldest"), F.max("arrived_at").alias("newest"))
     )
-    # One row per file. Files of the same age may be read in any order, and the frame includes them all.
-    seen = files.withColumn("newest", F.max("newest").over(Window.orderBy("file_modification_time")))
-    return math.ceil(seen.agg(F.max(seconds_between("oldest", "newest"))).first()[0] or 0)
+    # One row per file, like the listing that Spark keeps anyway. Files of equal age may be read in any order.
+    by_age = Window.orderBy("file_modification_time", F.desc("newest"))
+    has_twin = F.lead("file_modification_time").over(by_age) == F.col("file_modification_time")
+    earlier = F.max("newest").over(by_age.rowsBetween(Window.unboundedPreceding, -1))
+    files = files.withColumn("seen", F.greatest(earlier, F.when(has_twin, F.lead("newest").over(by_age)), "oldest"))
+    return math.ceil(files.agg(F.max(seconds_between("oldest", "seen"))).first()[0] or 0)
 
 
 def replay_run(spark: SparkSession, path: str) -> Run:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clearlane.cli.options import RULES, Commands, model_of, rules_of
+from clearlane.cli.options import RULES, TOPIC_DISORDER_SECONDS, Commands, model_of, rules_of
 from clearlane.operators.codec import decode, valid_events
 from clearlane.sources.channels import MessageFolder, open_channel, stream_parquet
 from clearlane.sources.store import read_table
@@ -42,8 +42,11 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _follow(args: Namespace, feed: DataFrame, start_job: Job) -> None:
     """Run a job for as long as the arguments say, recording how long each batch takes."""
-    spark, disorder = feed.sparkSession, args.disorder
-    if isinstance(open_channel(args.source), MessageFolder):
+    spark, is_folder = feed.sparkSession, isinstance(open_channel(args.source), MessageFolder)
+    disorder = args.disorder
+    if disorder is None:
+        disorder = Run.disorder_seconds if is_folder or args.limit else TOPIC_DISORDER_SECONDS
+    if is_folder:
         disorder = max(disorder, measure_disorder(spark, args.source))
     run = replace(_run_of(args), disorder_seconds=disorder)
     monitoring.record_latency(spark, start_job(feed, run), run)
@@ -52,6 +55,14 @@ def _follow(args: Namespace, feed: DataFrame, start_job: Job) -> None:
         monitoring.record_latency(spark, start_job(feed, run), run)
 
 
+def _follow_wall_clock(args: Namespace, feed: DataFrame, start_job: Job) -> None:
+    run = Run(args.output, args.interval)
+    if args.until == "stopped":
+        monitoring.record_latency(feed.sparkSession, start_job(feed, run), run)
+    else:
+        windows.stop_when_idle(start_job(feed, run), rules_of(args))
+
+
 def _with_model(spark: SparkSession, args: Namespace, start_job: Callable[..., StreamingQuery]) -> Job:
     return partial(start_job, model=model_of(spark, args), rules=rules_of(args))
 
@@ -75,23 +86,20 @@ def capture(spark: SparkSession, args: Namespace) -> None:
     finish(ingest.start_capture(spark, open_channel(args.source), _run_of(args), args.start))
 
 
-@commands.taking(*SCORING, *ON_MESSAGES, "--on-invalid", "--console-lines")
+@commands.taking(*SCORING, *ON_MESSAGES, "--wall-clock", "--on-invalid", "--console-lines")
 def reroute(spark: SparkSession, args: Namespace) -> None:
     """Score live messages into decisions, pane metrics and a text report."""
-    job = partial(scoring.start_rerouting, on_invalid=args.on_invalid, console_lines=args.console_lines)
-    job = _with_model(spark, args, job)
-    _follow(args, _messages(spark, args), job)
+    choices = {name: getattr(args, name) for name in ("wall_clock", "on_invalid", "console_lines")}
+    job = _with_model(spark, args, partial(scoring.start_rerouting, **choices))
+    follow = _follow_wall_clock if args.wall_clock else _follow
+    follow(args, _messages(spark, args), job)
 
 
 @commands.taking(*SCORING, *PACING, "--start", "--limit", "--decoded")
-def reroute_by_wall_clock(spark: SparkSession, args: Namespace) -> None:
-    """Score live traffic in the window in which it is processed."""
+def wall_clock_windows(spark: SparkSession, args: Namespace) -> None:
+    """Total and score events in the window in which they are processed."""
     job = _with_model(spark, args, windows.start_wall_clock_scoring)
-    running = job(_events(spark, args), Run(args.output, args.interval))
-    if args.until == "stopped":
-        finish(running)
-    else:
-        windows.stop_when_idle(running, rules_of(args))
+    _follow_wall_clock(args, _events(spark, args), job)
 
 
 @commands.taking("source", "models", "releases", "output", *RULES, *ON_EVENTS)

@@ -18,6 +18,9 @@ Handler = Callable[[SparkSession, Namespace], None]
 
 LOADS = {"sum": window_load, "training": training_load}
 
+# A batch without a limit reads every shard of a topic to its end, so the shards hardly drift apart.
+TOPIC_DISORDER_SECONDS = 10
+
 _CHANNEL = "kafka://HOST:PORT/TOPIC, or a message folder"
 
 ARGUMENTS: dict[str, dict[str, Any]] = {
@@ -58,7 +61,12 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     },
     "--start": {"choices": ["latest", "earliest"], "default": "latest", "help": "where a first start joins the source"},
     "--limit": {"type": int, "help": "most messages of a topic, or files of a folder, per batch"},
-    "--disorder": {"type": int, "default": Run.disorder_seconds, "help": "seconds that arrivals may be out of order"},
+    "--disorder": {
+        "type": int,
+        "help": f"seconds to hold a window for rows that are out of order (default: {Run.disorder_seconds}, "
+        f"or {TOPIC_DISORDER_SECONDS} on a topic without --limit)",
+    },
+    "--wall-clock": {"action": "store_true", "help": "window by the time of processing instead of arrival"},
     "--decoded": {"action": "store_true", "help": "the source is a folder of decoded events, read from its start"},
 }
 

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from clearlane.functions.geo import great_circle_km
 from clearlane.model import HIGH, Model
 from clearlane.operators.ranking import attach, shared, with_position
-from clearlane.operators.scoring import TOTALS, alternatives, merged_measures, offered, shortlists, with_load
+from clearlane.operators.scoring import (
+    TOTALS,
+    alternatives,
+    as_shortlists,
+    least_loaded,
+    merged_measures,
+    offered,
+    shortlists,
+    with_load,
+)
 from clearlane.operators.spatial import spread_to_neighbours
 from clearlane.operators.timeline import with_next_level
 from clearlane.rules import PER_CELL, STANDARD, ScoringRules
@@ -39,7 +48,8 @@ def audit_offers(levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame
     `levels` must also have the columns of `first_position`.
     """
     levels = shared(levels, *TOTALS, "lat", "lon")
-    lists = shortlists(with_next_level(levels, rules), rules, carry=["level", "next_level", "lat", "lon"])
+    least = with_next_level(least_loaded(levels, rules), levels, rules)
+    lists = as_shortlists(least, rules, carry=["level", "next_level", "lat", "lon"])
     return _offers(levels, lists, rules).select(
         *rules.pane,
         "street",
@@ -92,13 +102,15 @@ def nearby_alternatives(levels: DataFrame, model: Model, rules: ScoringRules = P
     """
     if rules.buckets:
         raise ValueError("nearby alternatives need levels per cell, not per bucket")
-    levels = materialize(levels.select(*rules.pane, "street", *TOTALS, "load", "level"))
+    levels = shared(levels, *TOTALS)
     congested = levels.where(_IS_HIGH).select(*rules.pane, "street", "load", "level")
 
-    homes = levels.selectExpr("*", "cell_x AS home_x", "cell_y AS home_y")
-    around = attach(spread_to_neighbours(homes), congested.select(rules.pane).distinct(), rules.pane, "left_semi")
-    nearby = around.groupBy(*rules.pane, "street").agg(
-        *merged_measures(), F.expr(f"any({_IS_HIGH} AND cell_x = home_x AND cell_y = home_y) AS high_here")
+    centres = congested.selectExpr(*rules.pane, "cell_x AS centre_x", "cell_y AS centre_y").distinct()
+    nearby = (
+        attach(levels, spread_to_neighbours(centres), rules.pane, "inner")
+        .groupBy("window_start", "centre_x", "centre_y", "street")
+        .agg(*merged_measures(), F.expr(f"any({_IS_HIGH} AND cell_x = centre_x AND cell_y = centre_y) AS high_here"))
+        .withColumnsRenamed({"centre_x": "cell_x", "centre_y": "cell_y"})
     )
     clear = shared(with_load(nearby, rules), *TOTALS, "high_here").where(model.level("load") != HIGH)
     counts = clear.groupBy(*rules.pane).agg(F.count("*").alias("clear_streets"))

@@ -5,56 +5,46 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearlane.functions.clock import floor_time, plus_seconds
 from clearlane.model import HIGH
-from clearlane.operators.ranking import attach, shared, with_position
+from clearlane.operators.ranking import with_position
 from clearlane.operators.regression import INTERCEPT, LinearTerms
 from clearlane.rules import STANDARD, ScoringRules
+from clearlane.sources.scratch import materialize_measuring
 
-FEATURES = (
-    "load_now", "events_now", "high_now", "load_before", "load_recent", "high_recent", "load_usual", "high_usual",
-)
-TRAINING_SHARE = 0.8
+# The first and last window of each look into the past, counted from the row's own.
+_HORIZONS = {"now": (0, 0), "before": (-1, -1), "recent": (-3, -1), "usual": (-30, -1)}
+_BLOCK_WINDOWS = 720
 
-_RECENT_WINDOWS = 3
-_USUAL_WINDOWS = 60
+FEATURES = ("events_now", *(f"{value}_{horizon}" for horizon in _HORIZONS for value in ("load", "high")))
+TRAINING_SHARE = 0.8
 
 
 def with_history(levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
     """Give each pane and street the features, known when its window ends, and the outcome `went_high`.
 
-    Each row is copied to the few windows that look at it, so no task sorts a street's history. What is
-    usual for the street comes from the last whole block of 60 windows.
+    A street's history is sorted in blocks of 720 windows, each with a copy of the rows just outside it
+    that it needs. Features lie on a coarse logarithmic scale, so that most examples repeat another.
     """
-    keys, step = [*rules.area, "street"], rules.window_seconds
-    rows = shared(levels, "load", "event_count").selectExpr(
-        "window_start", *keys, "load", "event_count", f"int(level = '{HIGH}') AS high"
-    )
-    recent = (
-        rows.selectExpr("*", f"explode(sequence(-high, {_RECENT_WINDOWS})) AS age")
-        .groupBy(plus_seconds("window_start", f"age * {step}").alias("window_start"), *keys)
-        .agg(
-            F.expr("asinh(sum(load) FILTER (WHERE age = 0)) AS load_now"),
-            F.expr("ln(sum(event_count) FILTER (WHERE age = 0)) AS events_now"),
-            F.expr("sum(if(age = 0, high, 0)) AS high_now"),
-            F.expr("asinh(sum(if(age = 1, load, 0))) AS load_before"),
-            F.expr("asinh(sum(if(age > 0, load, 0))) AS load_recent"),
-            F.expr("sum(if(age > 0, high, 0)) AS high_recent"),
-            F.expr("any(age < 0) AS went_high"),
-        )
-        .where("events_now IS NOT NULL")
-    )
-    block = floor_time("window_start", _USUAL_WINDOWS * step)
-    usual = (
-        rows.withColumn("block", block)
-        .groupBy(plus_seconds("block", _USUAL_WINDOWS * step).alias("block"), *keys)
-        .agg(
-            F.expr(f"asinh(sum(load) / {_USUAL_WINDOWS}) AS load_usual"),
-            F.expr(f"sum(high) / {_USUAL_WINDOWS} AS high_usual"),
-        )
+    reach = -min(first for first, _ in _HORIZONS.values())
+    first_block, own_block, last_block = (f"floor((turn + {shift}) / {_BLOCK_WINDOWS})" for shift in (-1, 0, reach))
+    history = f"PARTITION BY {', '.join(rules.area)}, street, block ORDER BY turn"
+
+    def total(value: str, first: int, last: int) -> str:
+        return f"coalesce(sum({value}) OVER ({history} RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING), 0)"
+
+    amounts = {"events_now": "event_count"} | {
+        f"{value}_{horizon}": total(value, *span) if any(span) else value
+        for horizon, span in _HORIZONS.items()
+        for value in ("load", "high")
+    }
+    features = (f"rint(3 * asinh({amount})) / 3 AS {name}" for name, amount in amounts.items())
+    return (
+        levels.withColumn("turn", F.expr(f"unix_seconds(window_start) div {rules.window_seconds}"))
+        .selectExpr("*", f"int(level = '{HIGH}') AS high", f"explode(sequence({first_block}, {last_block})) AS block")
+        .selectExpr("*", *features, f"{total('high', 1, 1)} > 0 AS went_high")
+        .where(f"block = {own_block}")
+        .select(*rules.pane, "street", *FEATURES, "went_high")
     )
-    known = attach(recent.withColumn("block", block), usual, ["block", *keys])
-    return known.fillna(0, ["load_usual", "high_usual"]).select(*rules.pane, "street", *FEATURES, "went_high")
 
 
 def split_by_time(examples: DataFrame, training_share: float = TRAINING_SHARE) -> tuple[DataFrame, DataFrame]:
@@ -73,10 +63,12 @@ def split_by_time(examples: DataFrame, training_share: float = TRAINING_SHARE) -
 
 def fit_forecast(training: DataFrame) -> tuple[LinearTerms, float]:
     """Fit the forecast. Also returns the share of rows that went HIGH, which is the baseline forecast."""
-    share = training.agg(F.expr("avg(double(went_high))")).first()[0] or 0.0
+    kinds = training.groupBy(*FEATURES).agg(F.expr("avg(double(went_high)) AS label"), F.expr("count(*) AS repeats"))
+    kinds, measured = materialize_measuring(kinds, share=F.expr("sum(label * repeats) / sum(repeats)"))
+    share = measured["share"] or 0.0
     if share in (0, 1):
         return LinearTerms({INTERCEPT: math.inf if share else -math.inf}), share
-    return LinearTerms.fit(training, FEATURES, "went_high", "binomial"), share
+    return LinearTerms.fit(kinds, FEATURES, "binomial"), share
 
 
 def chance_of_high(forecast: LinearTerms) -> Column:

@@ -2,7 +2,7 @@
 
 Passing labels from cell to cell would take one Spark job per step of the longest road. Instead the grid
 is cut into tiles of bounded size, each task settles its tiles at once, and only what crosses a tile
-border takes another round.
+border takes another pass.
 """
 
 import heapq
@@ -68,8 +68,8 @@ def with_least_connected_cell(
 
     `cells` has one row per cell and value of `keys`; only cells with equal keys touch. Two cells touch
     exactly if they share a corner, so each cell is linked to its four corners and no pairs are formed.
-    Each round shrinks what is connected within a task to its least cell. The corners that are still
-    shared go on to tiles 64 times as wide, which cover the globe in the third round.
+    Each pass shrinks what is connected within a task to its least cell. The corners that are still
+    shared go on to tiles 64 times as wide, which cover the globe in the third pass.
     """
     keys, least, corner = list(keys), ["least_x", "least_y"], ["corner_x", "corner_y"]
     labelled, measured = materialize_measuring(
@@ -117,7 +117,7 @@ def _search_tile(frame: pd.DataFrame) -> pd.DataFrame:
 def ways_to_nearest(cells: DataFrame, is_goal: Column, tile_bits: int = TILE_BITS) -> DataFrame:
     """For each cell, the fewest `steps` through given cells to a goal, and that goal (goal_x, goal_y).
 
-    Of equally near goals the least wins. All three are null where no goal can be reached. Rounds go on
+    Of equally near goals the least wins. All three are null where no goal can be reached. Passes go on
     until no cell at a tile's edge improves, so their number follows the tiles crossed, not the steps.
     """
     tiles_x, tiles_y = (

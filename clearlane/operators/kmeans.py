@@ -26,7 +26,7 @@ from clearlane.sources.scratch import materialize_measuring
 # Ship the functions that run in tasks with the job, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_ROUNDS = 300
+MAX_ITERATIONS = 300
 MAX_BINS = 1_000_000
 
 _FIRST_BIN_WIDTH = 0.005
@@ -178,14 +178,14 @@ def fit_centroids_by(points: DataFrame, key: str, k: int) -> DataFrame:
         unsettled = points.join(fits.where("width IS NOT NULL").drop("centroids"), key)
 
 
-def refine(points: DataFrame, centroids: Sequence[float], max_rounds: int = MAX_ROUNDS) -> Fit:
+def refine(points: DataFrame, centroids: Sequence[float], max_iterations: int = MAX_ITERATIONS) -> Fit:
     """Run Lloyd's algorithm from the given centroids until no point changes cluster.
 
-    A centroid without points stays where it is. Rounds that the histogram settles cost no Spark job.
+    A centroid without points stays where it is. Iterations that the histogram settles cost no Spark job.
     """
     histogram = Histogram.fetch(bin_points(points, F.expr(FIXED_BIN)))
     centroids, sizes = np.array(centroids, dtype=float), None
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         assigned = histogram.assign(centroids) or assign_points(points, centroids)
         before, centroids = centroids, np.where(assigned.sizes, assigned.sums / assigned.sizes.clip(1), centroids)
         # Clusters are intervals, so the same sizes mean the same members.

@@ -3,7 +3,6 @@
 Batches are cut before cleaning, so an incomplete report still takes up its place.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -28,10 +27,9 @@ class Pace:
 LIVE_PACE = Pace()
 
 
-def with_arrival_times(reports: DataFrame, order: Sequence[str], pace: Pace = LIVE_PACE) -> DataFrame:
-    """Keep the complete reports, with `seq`, their position among all reports, and their `arrived_at`."""
+def with_arrival_times(numbered: DataFrame, pace: Pace = LIVE_PACE) -> DataFrame:
+    """Keep the complete reports and give them the `arrived_at` of their position `seq` among all reports."""
     seconds = f"{int(pace.origin.timestamp())}L + (seq div {pace.batch_rows}) * {pace.interval_seconds}"
-    numbered = with_position(reports, order, "seq")
     return complete_reports(numbered).withColumn("arrived_at", F.expr(f"timestamp_seconds({seconds})"))
 
 

@@ -18,15 +18,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join an aggregate with one row per group back to the rows of the groups.
+    """Join an aggregate with one row per group, or a few, back to the rows of the groups.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
     aggregate is already partitioned by its keys. Joining on the keys packed into a struct gives it that
-    shuffle. Whether it is small enough to broadcast instead is left to Spark, which measures it.
+    shuffle, and their hash in front keeps the sort fast. Whether the aggregate is small enough to
+    broadcast instead is left to Spark, which checks its size.
     """
-    packed = F.struct(*keys)
-    values = per_group.withColumn("group_key", packed).drop(*keys)
-    return rows.withColumn("group_key", packed).join(values, "group_key", how).drop("group_key")
+    names = ", ".join(keys)
+    packed = {"group_hash": F.expr(f"xxhash64({names})"), "group_key": F.expr(f"struct({names})")}
+    return rows.withColumns(packed).join(per_group.withColumns(packed).drop(*keys), list(packed), how).drop(*packed)
 
 
 def shared(aggregate: DataFrame, *measures: str) -> DataFrame:
@@ -53,5 +54,6 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, key
     sizes = sliced.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
     rows_before = F.sum("size").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("size")
     shifts = sizes.select(*keys, "slice", (rows_before - F.col("first_serial")).alias("shift"))
-    numbered = sliced.join(shifts, [*keys, "slice"])
+    # Without keys there is one shift per shuffle partition, however large the table is.
+    numbered = sliced.join(shifts if keys else F.broadcast(shifts), [*keys, "slice"])
     return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))

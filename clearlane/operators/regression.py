@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearlane.functions.numbers import sql_double
-from clearlane.sources.scratch import small_frame
+from clearlane.sources.scratch import cached, small_frame
 
 INTERCEPT = "intercept"
 TERMS_SCHEMA = "term string, weight double"
@@ -18,6 +18,7 @@ TERMS_SCHEMA = "term string, weight double"
 _PENALTY = 1e-4
 # Weights are rounded, so that the order in which tasks add up their sums doesn't show in predictions.
 _DECIMALS = 7
+_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -27,13 +28,12 @@ class LinearTerms:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, family: str = "gaussian") -> "LinearTerms":
-        """Fit by least squares, in one pass, or for the 'binomial' family in a few."""
-        vectors = rows.select(
-            array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-            F.col(label).cast("double").alias("label"),
-        )
-        fitted = GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-2).fit(vectors)
+    def fit(cls, kinds: DataFrame, features: Sequence[str], family: str = "gaussian") -> "LinearTerms":
+        """Fit the `label` of rows that each stand for `repeats` examples. The 'binomial' family is logistic."""
+        vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
+        regression = GeneralizedLinearRegression(family=family, weightCol="repeats", regParam=_PENALTY, tol=0.05)
+        with cached(kinds.select(vector.alias("features"), "label", "repeats")) as vectors:
+            fitted = regression.fit(vectors.coalesce(vectors.count() // _ROWS_PER_TASK + 1))
         weights = zip([INTERCEPT, *features], [fitted.intercept, *fitted.coefficients.toArray()], strict=True)
         return cls({term: round(float(weight), _DECIMALS) for term, weight in weights})
 

@@ -47,7 +47,7 @@ def with_rhythm(profiles: DataFrame, clusters: int = 4, restarts: int = 10, seed
         @inheritable_thread_target(profiles.sparkSession)
         def fit(restart: int) -> KMeansModel:
             columns = {"weightCol": "weight", "predictionCol": "cluster_id"}
-            return KMeans(k=clusters, seed=seed + restart, maxIter=300, **columns).fit(points)
+            return KMeans(k=clusters, seed=seed + restart, maxIter=20, tol=0.002, **columns).fit(points)
 
         with ThreadPoolExecutor(restarts) as pool:
             models = sorted(pool.map(fit, range(restarts)), key=lambda model: round(model.summary.trainingCost, 9))

@@ -95,14 +95,22 @@ def street_levels(events: DataFrame, model: Model, rules: ScoringRules = STANDAR
     return with_level(street_totals(events, rules), model)
 
 
-def shortlists(totals: DataFrame, rules: ScoringRules = STANDARD, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per pane, whose `shortlist` holds its least loaded streets in order.
+def least_loaded(totals: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
+    """Each pane's least loaded streets with their `place`: one more than is offered, as none is offered to itself."""
+    return top_per_group(totals, rules.pane, LOAD_ORDER, rules.alternatives + 1)
 
-    It has one street more than is ever offered, since a street is not offered to itself.
-    """
-    least = top_per_group(totals, rules.pane, LOAD_ORDER, rules.alternatives + 1)
-    entry = F.struct("place", "street", *carry)
-    return least.groupBy(*rules.pane).agg(F.sort_array(F.collect_list(entry)).alias("shortlist"))
+
+def as_shortlists(least: DataFrame, rules: ScoringRules = STANDARD, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per pane, whose `shortlist` holds its rows of `least_loaded` in order, with the `carry` columns."""
+    entry = f"struct({', '.join(['street', *carry])})"
+    in_order = f"PARTITION BY {', '.join(rules.pane)} ORDER BY {', '.join(LOAD_ORDER)}"
+    runners_up = (f"lead({entry}, {steps}) OVER ({in_order})" for steps in range(1, rules.alternatives + 1))
+    lists = least.selectExpr(*rules.pane, "place", f"array({entry}, {', '.join(runners_up)}) AS shortlist")
+    return lists.where("place = 1").drop("place")
+
+
+def shortlists(totals: DataFrame, rules: ScoringRules = STANDARD, carry: Sequence[str] = ()) -> DataFrame:
+    return as_shortlists(least_loaded(totals, rules), rules, carry)
 
 
 def offered(choice: int | str, shortlist: str = "shortlist") -> str:

@@ -56,23 +56,30 @@ def bucket_spread(
 def levels_by_window_length(
     events: DataFrame, model: Model, lengths: Sequence[int] = (5, 10, 30, 60, 120), rules: ScoringRules = STANDARD
 ) -> DataFrame:
-    """Count decisions by level for each window length. The events are read once, into the finest windows."""
+    """Count decisions by level for each window length.
+
+    The events are totalled once, in the finest windows. A street's totals are then brought together for
+    each span that all the lengths divide, and the longer windows are summed there without more shuffles.
+    """
     finest = street_totals(events, replace(rules, window_seconds=math.gcd(*lengths)))
     levels = (
-        finest.withColumn("window_seconds", F.explode(F.lit(list(lengths))))
+        finest.withColumn("span", floor_time("window_start", math.lcm(*lengths)))
+        .repartition("span", *rules.area, "street")
+        .withColumn("window_seconds", F.explode(F.lit(list(lengths))))
         .withColumn("window_start", floor_time("window_start", "window_seconds"))
-        .groupBy("window_seconds", *rules.pane, "street")
+        .groupBy("span", "window_seconds", *rules.pane, "street")
         .agg(rules.load("sum(severity_sum)", "sum(event_count)").alias("load"))
         .withColumn("level", model.level("load"))
     )
-    levels, keys = shared(levels, "load"), ["window_seconds", *rules.area]
-    counts = levels.groupBy(keys).agg(
+    # Only HIGH streets are still told apart, which leaves few rows for the two distinct counts.
+    high_street = F.when(F.col("level") == HIGH, F.col("street")).alias("high_street")
+    tallies = levels.groupBy("window_seconds", *rules.pane, "level", high_street).count()
+    return tallies.groupBy("window_seconds", *rules.area).agg(
         F.count_distinct("window_start").alias("panes"),
-        F.count("*").alias("decisions"),
-        *(F.expr(f"count_if(level = '{level}') AS {level.lower()}_decisions") for level in LEVELS),
+        F.sum("count").alias("decisions"),
+        *(F.expr(f"sum(if(level = '{level}', count, 0)) AS {level.lower()}_decisions") for level in LEVELS),
+        F.count_distinct("high_street").alias("high_streets"),
     )
-    congested = levels.where(F.col("level") == HIGH).groupBy(keys).agg(F.count_distinct("street").alias("high_streets"))
-    return counts.join(congested, keys, "left").fillna({"high_streets": 0})
 
 
 def split_streets(levels: DataFrame, model: Model) -> DataFrame:
@@ -101,11 +108,12 @@ def redelivery_effects(events: DataFrame, model: Model, rules: ScoringRules = ST
     clean = shortlists(totals.withColumn("load", F.col("clean_load")), rules)
     both = shortlists(totals, rules).join(clean.withColumnRenamed("shortlist", "clean_shortlist"), rules.pane, "full")
 
+    levels = totals.withColumns({"level": model.level("load"), "clean_level": model.level("clean_load")})
+    exposed = levels.where(f"extra_rows > 0 OR level = '{HIGH}'")
     advice = F.array(*alternatives(rules).values())
     clean_advice = F.array(*alternatives(rules, "clean_shortlist", "clean_level").values())
     return (
-        attach(totals, both, rules.pane)
-        .withColumns({"level": model.level("load"), "clean_level": model.level("clean_load")})
+        attach(exposed, both, rules.pane)
         .withColumn("advice_changed", advice != clean_advice)
         .where("extra_rows > 0 OR advice_changed")
         .select(*rules.pane, "street", "extra_rows", "load", "clean_load", "level", "clean_level", "advice_changed")

@@ -20,6 +20,13 @@ _GROUPS = ("street", "place")
 _PRIOR_REPORTS = 10
 _FOLDS = 5
 
+_MEASURES = ("street_effect", "place_effect", "trend")
+_INDICATORS = {
+    "on_weekend": "weekend",
+    **{f"hour_{hour}": f"hour = {hour}" for hour in range(1, 24)},
+    **{f"visibility_{band}": f"band = '{band}'" for band in VISIBILITY_BANDS},
+}
+
 
 def _with_groups(reports: DataFrame) -> DataFrame:
     """Add the report's place, calendar fields and fold. Reports of one day, often of one jam, share a fold."""
@@ -27,7 +34,7 @@ def _with_groups(reports: DataFrame) -> DataFrame:
         {
             "place": F.array(grid_index("start_lat"), grid_index("start_lng")).cast("string"),
             "hour": utc_hour("start_time"),
-            "weekday": F.weekday(utc_date("start_time")),
+            "weekend": F.weekday(utc_date("start_time")) >= 5,
             "band": visibility_band(),
             "fold": F.expr(f"pmod(unix_seconds(start_time) div {DAY}, {_FOLDS})"),
         }
@@ -51,7 +58,8 @@ class SeverityModel:
         """Fit on reports that have a street, a start_time and a finite severity; None if there are none.
 
         While fitting, a report's street and place effects come from the other folds only. The weights
-        thus reflect what the effects are worth on reports that they were not computed from.
+        thus reflect what the effects are worth on reports that they were not computed from. Reports with
+        nearly equal features are merged, so the regression's input hardly grows with the archive.
         """
         rows = _with_groups(reports)
         names = ", ".join(f"'{group}', {group}" for group in _GROUPS)
@@ -77,18 +85,22 @@ class SeverityModel:
 
         sums = sums.withColumn("excess", F.col("total") - F.col("size") * limits["mean"])
         effects = sums.groupBy("part", "name").agg(F.expr(f"sum(excess) / (sum(size) + {_PRIOR_REPORTS}) AS value"))
-        if limits["low"] == limits["high"]:
-            return cls(effects, LinearTerms({INTERCEPT: limits["low"]}), limits)
-
         folds = Window.partitionBy("part", "name")
         excess, size = (F.sum(name).over(folds) - F.col(name) for name in ("excess", "size"))
         out_of_fold = sums.select("part", "name", "fold", (excess / (size + _PRIOR_REPORTS)).alias("value"))
-        examples, features = _with_features(rows, out_of_fold, limits)
-        return cls(effects, LinearTerms.fit(examples, features, "severity"), limits)
+        rounded = (F.expr(f"rint({measure} * 8) / 8").alias(measure) for measure in _MEASURES)
+        kinds = _with_measures(rows, out_of_fold, limits).groupBy(*rounded, "hour", "weekend", "band")
+        kinds, labels = materialize_measuring(
+            kinds.agg(F.avg("severity").alias("label"), F.count("*").alias("repeats")),
+            vary=F.expr("min(label) < max(label)"),
+        )
+        if not labels["vary"]:
+            return cls(effects, LinearTerms({INTERCEPT: limits["mean"]}), limits)
+        return cls(effects, LinearTerms.fit(_with_indicators(kinds), [*_MEASURES, *_INDICATORS]), limits)
 
     def predict(self, reports: DataFrame) -> DataFrame:
         """Add expected_severity to reports that have a street and a start_time."""
-        examples, _ = _with_features(_with_groups(reports), self.effects, self.limits)
+        examples = _with_indicators(_with_measures(_with_groups(reports), self.effects, self.limits))
         expected = F.greatest(F.lit(self.limits["low"]), F.least(F.lit(self.limits["high"]), self.terms.total()))
         return examples.select(*reports.columns, expected.alias("expected_severity"))
 
@@ -106,17 +118,16 @@ class SeverityModel:
         return cls(rows.where(F.col("part").isin(*_GROUPS)), LinearTerms(parts["term"]), parts["limit"])
 
 
-def _with_features(rows: DataFrame, effects: DataFrame, limits: dict[str, float]) -> tuple[DataFrame, list[str]]:
-    """Add the feature columns and name them. A street or place that `effects` lacks has no effect."""
+def _with_measures(rows: DataFrame, effects: DataFrame, limits: dict[str, float]) -> DataFrame:
+    """Add the effects, 0 for a street or place that has none, and the years from the end of training."""
     for group in _GROUPS:
         effect = effects.where(F.col("part") == group).drop("part")
-        effect = effect.withColumnsRenamed({"name": group, "value": f"{group}_excess"})
-        rows = attach(rows, effect, effect.columns[:-1])
-
+        effect = effect.withColumnsRenamed({"name": group, "value": f"{group}_effect"})
+        rows = attach(rows, effect, effect.columns[:-1]).fillna({f"{group}_effect": 0})
     since, until = sql_double(limits["since"]), sql_double(limits["until"])
-    features = {f"{group}_effect": f"coalesce({group}_excess, 0)" for group in _GROUPS}
-    features |= {f"hour_{hour}": f"int(hour = {hour})" for hour in range(1, 24)}
-    features |= {f"visibility_{band}": f"int(band = '{band}')" for band in VISIBILITY_BANDS}
-    features["weekend"] = "int(weekday >= 5)"
-    features["trend"] = f"(greatest({since}, least({until}, unix_seconds(start_time))) - {until}) / {365 * DAY}"
-    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items())), list(features)
+    second = f"greatest({since}, least({until}, unix_seconds(start_time)))"
+    return rows.withColumn("trend", F.expr(f"({second} - {until}) / {365 * DAY}"))
+
+
+def _with_indicators(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"int({condition}) AS {name}" for name, condition in _INDICATORS.items()))

@@ -49,11 +49,8 @@ def with_bucket(cells: DataFrame, buckets: int | str = STANDARD.buckets) -> Data
     for step in steps:
         cells = cells.withColumn("cell_hash", F.expr(step))
     bucket = f"int(abs(if(cell_hash = -1, {_INSTEAD_OF_MINUS_ONE}L, cell_hash) % {buckets}))"
-    # Declaring it never null spares joins an inferred filter that would compute the hash again. In a
-    # stream it must stay nullable, or the type of the state's key would vary with a batch's sources.
-    if not cells.isStreaming:
-        bucket = f"coalesce({bucket}, 0)"
-    return cells.withColumn("bucket", F.expr(bucket)).drop("cell_hash")
+    # Coming out of a generator, the bucket is not expanded into one huge expression by filters and joins on it.
+    return cells.withColumn("bucket", F.expr(f"explode_outer(array({bucket}))")).drop("cell_hash")
 
 
 def with_area(events: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:

@@ -30,14 +30,15 @@ def shifted(levels: DataFrame, windows: int, rules: ScoringRules, *values: str)
     return levels.select(start, *rules.area, "street", *map(F.expr, values))
 
 
-def with_next_level(levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
+def with_next_level(rows: DataFrame, levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
     """Add next_level, the street's level in the same area one window later; null if it has none."""
-    return attach(levels, shifted(levels, -1, rules, "level AS next_level"), [*rules.pane, "street"])
+    return attach(rows, shifted(levels, -1, rules, "level AS next_level"), [*rules.pane, "street"])
 
 
 def transitions(levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
     """How often each level is followed by each other. The latest window has no sequel and is left out."""
-    moves = with_next_level(shared(levels, "load"), rules).selectExpr(
+    levels = shared(levels, "load")
+    moves = with_next_level(levels, levels, rules).selectExpr(
         *rules.pane, "level AS from_level", f"coalesce(next_level, '{ABSENT}') AS to_level"
     )
     origin = [*rules.area, "from_level"]
@@ -125,9 +126,9 @@ def onsets(levels: DataFrame, rules: ScoringRules) -> DataFrame:
 def spillover(levels: DataFrame, max_lag_windows: int = 6, rules: ScoringRules = PER_CELL) -> DataFrame:
     """Pairs of streets where an onset on the first is followed by an onset on the second, a cell away at most.
 
-    Each onset is copied to the earlier panes that it could follow, and only a street's earliest copy in
-    a pane is kept. So the equi-join yields exactly the cases to be counted. A pane with many onsets is
-    salted in proportion, which spreads its cases over many tasks.
+    Onsets are first matched with the panes that they follow, keeping each street's earliest. Joining those
+    with the panes' own onsets then yields exactly the cases to be counted, and no candidates to discard.
+    A pane with many onsets is salted in proportion, which spreads its cases over many tasks.
     """
     if rules.buckets:
         raise ValueError("spillover needs levels per cell, not per bucket")
@@ -138,10 +139,11 @@ def spillover(levels: DataFrame, max_lag_windows: int = 6, rules: ScoringRules =
     )
 
     step = rules.window_seconds
-    earlier = starts.selectExpr("*", f"explode(sequence({step}, {max_lag_windows * step}, {step})) AS lag")
-    copies = spread_to_neighbours(earlier.withColumn("window_start", plus_seconds("window_start", "-lag")))
+    lags = salts.selectExpr("*", f"explode(sequence({step}, {max_lag_windows * step}, {step})) AS lag")
+    aftermath = lags.withColumn("window_start", plus_seconds("window_start", "lag"))
     followers = (
-        attach(copies, salts, rules.pane, "inner")
+        attach(spread_to_neighbours(starts), aftermath, rules.pane, "inner")
+        .withColumn("window_start", plus_seconds("window_start", "-lag"))
         .groupBy(*rules.pane, "salts", "street")
         .agg(F.min("lag").alias("lag"))
         .selectExpr(*rules.pane, "explode(sequence(0, salts - 1)) AS salt", "street AS to_street", "lag")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearlane.operators import codec, pacing, quality
 from clearlane.operators.cleaning import REPORT_COLUMNS, complete_reports
+from clearlane.operators.ranking import with_position
 from clearlane.sources.channels import Channel
 from clearlane.sources.exports import Exports, list_files, parse_exports, read_exports
 from clearlane.sources.scratch import cached, scratch_folder
@@ -80,7 +81,7 @@ def ingest_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give archived reports the arrival time of their ingest batch, so that they can be windowed like a feed."""
     reports = REPORTS.read(spark, data_dir).select("report_id", *REPORT_COLUMNS)
-    return pacing.with_arrival_times(reports, ["report_id"]).selectExpr(
+    return pacing.with_arrival_times(with_position(reports, ["report_id"], "seq")).selectExpr(
         "report_id", "seq", "arrived_at", "street", "start_lat AS lat", "start_lng AS lon", "severity"
     )
 

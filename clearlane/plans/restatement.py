@@ -21,7 +21,7 @@ from clearlane.sources.tables import EVENTS
 
 
 class DecisionTable:
-    """Decisions in windows of the sender's clock, stored at `path`."""
+    """Decisions in windows of the sender's clock, stored at `path` and split by their UTC `day`."""
 
     def __init__(
         self, spark: SparkSession, path: str, rules: ScoringRules = STANDARD, grace_seconds: int = GRACE_SECONDS
@@ -33,7 +33,7 @@ class DecisionTable:
     def write_on_time(self, events: DataFrame, model: Model) -> None:
         """Start the table afresh with the decisions from the events that aren't late."""
         totals = scoring.total_by_street(in_sender_panes(events, self.rules).where(~self._is_late), self.rules)
-        replace_table(scoring.decide(totals, model, self.rules), self._on_time)
+        replace_table(self._decide(totals, model), self._on_time, partitionBy="day")
 
     def merge_late(self, events: DataFrame, model: Model) -> int:
         """Restate the panes of those late events that were not applied before, and return their number."""
@@ -44,12 +44,16 @@ class DecisionTable:
             applied = self.spark.read.parquet(self._in_all_revisions("applied"))
             applied = applied.groupBy("event_id").agg(F.sum("copies").alias("applied"))
             news = news.join(applied, "event_id", "left").withColumn("copies", F.expr("copies - coalesce(applied, 0)"))
-        news, measured = materialize_measuring(news.where("copies > 0"), events=F.sum("copies"))
+        day = F.unix_date(utc_date("window_start"))
+        news, measured = materialize_measuring(
+            news.where("copies > 0"), events=F.sum("copies"), days=F.array(F.min(day), F.max(day))
+        )
         if not measured["events"]:
             return 0
 
         def write(folder: str) -> str:
-            self._restate(news, model).withColumn("revision", F.lit(revision)).write.parquet(f"{folder}/panes")
+            stored = self.read().where(F.unix_date("day").between(*measured["days"]))
+            self._restate(stored, news, model).withColumn("revision", F.lit(revision)).write.parquet(f"{folder}/panes")
             news.select("event_id", "copies").write.parquet(f"{folder}/applied")
             return f"{BATCH}{revision}"
 
@@ -77,10 +81,13 @@ class DecisionTable:
     def _in_all_revisions(self, part: str) -> str:
         return f"{literal_path(self._revisions())}/{BATCH}*/{part}"
 
-    def _restate(self, news: DataFrame, model: Model) -> DataFrame:
+    def _decide(self, totals: DataFrame, model: Model) -> DataFrame:
+        return scoring.decide(totals, model, self.rules).withColumn("day", utc_date("window_start"))
+
+    def _restate(self, stored: DataFrame, news: DataFrame, model: Model) -> DataFrame:
         pane = self.rules.pane
         outcome = f"struct(load, {', '.join(self.rules.alternative_columns)})"
-        stored = attach(self.read(), news.select(pane).distinct(), pane, "left_semi").selectExpr(
+        stored = attach(stored, news.select(pane).distinct(), pane, "left_semi").selectExpr(
             *pane, "street", *scoring.TOTALS, "level AS earlier_level", f"{outcome} AS earlier_outcome"
         )
         added = news.selectExpr(
@@ -90,7 +97,7 @@ class DecisionTable:
         streets = stored.unionByName(added, allowMissingColumns=True).groupBy(*pane, "street")
         totals = shared(streets.agg(*scoring.merged_measures(), *earlier), "earlier_level", "earlier_outcome")
         change = f"if(earlier_level IS NULL, 'inserted', if({outcome} = earlier_outcome, 'unchanged', 'updated'))"
-        restated = scoring.decide(scoring.with_load(totals, self.rules), model, self.rules)
+        restated = self._decide(scoring.with_load(totals, self.rules), model)
         return restated.withColumn("change", F.expr(change)).drop("earlier_outcome")
 
 

@@ -9,14 +9,13 @@ from clearlane.functions.loads import training_load
 from clearlane.functions.text import decision_line, metrics_block
 from clearlane.model import IN_SERVICE, Model
 from clearlane.operators import codec, scoring
-from clearlane.operators.cleaning import REPORT_COLUMNS
 from clearlane.operators.pacing import LIVE_PACE, Pace, with_arrival_times
 from clearlane.operators.spatial import locate_events
 from clearlane.plans.ingest import warn_of_missing_columns
 from clearlane.plans.training import run_training
 from clearlane.rules import PER_CELL, STANDARD, ScoringRules
 from clearlane.sources.channels import MessageFolder
-from clearlane.sources.exports import read_exports
+from clearlane.sources.exports import numbered, read_exports
 from clearlane.sources.models import load_model, model_in_service
 from clearlane.sources.scratch import materialize, scratch_folder
 from clearlane.sources.store import replace_table
@@ -63,8 +62,7 @@ def run_replay(
     exports = read_exports(spark, folder)
     warn_of_missing_columns(exports)
     sendable = exports.records.join(exports.files.where("missing_columns IS NULL"), "file_path", "left_semi")
-    order = ["file_path", "line_order"]
-    timed = with_arrival_times(sendable.select(*order, *REPORT_COLUMNS), order, pace)
+    timed = with_arrival_times(numbered(sendable.drop("report_ref")), pace)
 
     channel = MessageFolder(f"{output}/messages/{uuid.uuid4().hex}")
     channel.publish(codec.encode_reports(timed.withColumnRenamed("seq", "message_id"), "message_id", "arrived_at"))

@@ -7,7 +7,7 @@ from clearlane.functions.clock import utc_text
 from clearlane.functions.text import decision_line, metrics_block
 from clearlane.operators import cleaning, codec, features, scoring, spatial, training
 from clearlane.plans.training import run_training
-from clearlane.rules import STANDARD
+from clearlane.rules import PER_CELL, STANDARD
 from clearlane.sources.channels import MessageFolder
 from clearlane.sources.exports import parse_exports
 from clearlane.sources.models import load_model, model_in_service, save_model
@@ -121,7 +121,8 @@ def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable event's position and the grid cell that it falls into."""
-    return spatial.locate_events(EVENTS.read(spark, data_dir)).select("event_id", "lat", "lon", "cell_x", "cell_y")
+    cells = spatial.locate_events(EVENTS.read(spark, data_dir), PER_CELL)
+    return cells.select("event_id", "lat", "lon", "cell_x", "cell_y")
 
 
 def spatial_bucket(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 from typing import Literal, get_args
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,9 @@ class Topic:
         self, spark: SparkSession, job_folder: str, start: StartPosition = "latest", limit: int | None = None
     ) -> DataFrame:
         """Stream the topic, at most `limit` messages per batch. The job's checkpoint keeps the position."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options(start, limit)).load())
+        # A topic has few and uneven shards, so their offset ranges are split further to occupy all cores.
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.options(**self.reader_options(start, limit)).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -164,11 +167,11 @@ Channel = Topic | MessageFolder
 
 
 def open_channel(address: str) -> Channel:
-    """`kafka://host:port[,host:port]/topic` names a topic; anything else is a message folder."""
+    """`kafka://host:port[,host:port]/topic[?option=value&...]` names a topic; anything else a message folder."""
     if not address.startswith("kafka://"):
         return MessageFolder(address)
-    brokers, _, name = address.removeprefix("kafka://").partition("/")
-    return Topic(brokers, name or DEFAULT_TOPIC)
+    parts = urlsplit(address)
+    return Topic(parts.netloc, parts.path.strip("/") or DEFAULT_TOPIC, dict(parse_qsl(parts.query)))
 
 
 def stream_parquet(

@@ -10,12 +10,12 @@ broadcast.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearlane.functions.numbers import parse_decimal
 from clearlane.sources.folders import Location, literal_path
-from clearlane.sources.scratch import materialize_measuring
+from clearlane.sources.scratch import materialize, materialize_measuring
 
 SUFFIX = ".csv"
 
@@ -96,6 +96,19 @@ def parse_exports(lines: DataFrame) -> Exports:
     return Exports(_describe(layouts), _typed(placed, field_names))
 
 
+def numbered(records: DataFrame) -> DataFrame:
+    """Add `seq` to records that `read_exports` gave: their position from 0 by file_path, then by line.
+
+    Whole files may have been left out, but no single records. Each file split is in order already, so
+    only the splits' sizes are sorted. The records are stored first, since the splits can vary between scans.
+    """
+    stored = materialize(records).select("*", "line_order.*")
+    splits = stored.groupBy("file_path", "split").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
+    rows_before = F.sum("size").over(Window.orderBy("file_path", "split")) - F.col("size")
+    shifts = materialize(splits.select("file_path", "split", (rows_before - F.col("first_row")).alias("shift")))
+    return stored.join(shifts, ["file_path", "split"], "left").selectExpr(*records.columns, "row + shift AS seq")
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file_path of every file under a folder, CSV or not. No content is read."""
     files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clearlane.operators.cleaning import complete_reports, report_values
+from clearlane.operators.cleaning import REPORT_COLUMNS, complete_reports, report_values
 from clearlane.operators.codec import encode_reports, read_back
 from clearlane.operators.quality import file_counts
 from clearlane.plans.ingest import publish_exports
 from clearlane.sources.channels import ANY_AGE, Channel, MessageFolder, StartPosition, stream_parquet
-from clearlane.sources.exports import SUFFIX, read_exports, relative_path
+from clearlane.sources.exports import SUFFIX, Exports, read_exports, relative_path
 from clearlane.sources.folders import literal_path
 from clearlane.sources.scratch import scratch_folder
 from clearlane.sources.store import append_batch, read_appended, read_table
@@ -61,9 +61,11 @@ def start_export_watch(
 
     def publish(files: DataFrame, batch_id: int) -> None:
         exports = read_exports(spark, folder, only=[row.file_path for row in files.collect()])
-        publish_exports(exports, channel, batch_key(files, batch_id))
-        entries = file_counts(exports).selectExpr("file_path", "records", "complete_records AS published")
-        append_batch(entries, run.table("ledger"), batch_id)
+        with cached(exports.records.select("file_path", *REPORT_COLUMNS)) as records:
+            exports = Exports(exports.files, records)
+            publish_exports(exports, channel, batch_key(files, batch_id))
+            entries = file_counts(exports).selectExpr("file_path", "records", "complete_records AS published")
+            append_batch(entries, run.table("ledger"), batch_id)
 
     return run.start(names, publish)
 

@@ -9,9 +9,10 @@ therefore also reads a control folder, where `end_feed` can put a marker that cl
 """
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,16 +29,29 @@ from clearlane.sources.tables import Table
 INSTALMENT_BYTES = 64 << 30
 END_OF_FEED = "end_of_feed"
 
-_STATE_PARTITION_BYTES = 1 << 20
 _END_OF_TIME = f"timestamp_micros({2**60})"
 
+_ONE_START_AT_A_TIME = threading.Lock()
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEED_BYTES_PER_PARTITION = 1 << 20
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_FEED_BYTES_FOR_HEAP_STATE = 64 << 20
+
 # Defaults for what the session leaves unset. RocksDB keeps state off the heap and can spill it to disk.
 _DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Merging sessions before the shuffle spares one task all the events of a busy street.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+# Results depend on these: the slowest watermark counts, and a batch without input can close windows.
+_REQUIRED = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
 # On a local disk, Spark's usual checkpoint writer starts several processes for every small file.
 _LOCAL_DISK_DEFAULTS = {
@@ -57,13 +71,13 @@ class Run:
     """Where a job keeps its tables and checkpoint, and how it is paced. The same run resumes the job.
 
     With `interval_seconds` the job runs until it is stopped; without, it stops once it has caught up.
-    `state_partitions` counts on the first start only and defaults to the session's shuffle partitions.
+    `settings` are Spark SQL settings for this job alone.
     """
 
     folder: str
     interval_seconds: float | None = None
-    disorder_seconds: int = 60
-    state_partitions: int | None = None
+    disorder_seconds: int = 600
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -79,6 +93,18 @@ class Run:
             .where(f"{time} < {_END_OF_TIME}")
         )
 
+    def on_wall_clock(self, rows: DataFrame) -> DataFrame:
+        """Stamp rows with `processed_at`, the time of their batch, and put the watermark on that.
+
+        A row of nulls is added every second, so that a window closes on time even if no input follows it.
+        Drop these after aggregating, by an aggregate: a filter on a key would be moved ahead of the watermark.
+        """
+        if self.interval_seconds is None:
+            raise ValueError("windows on the wall clock need a run with an interval")
+        ticks = rows.sparkSession.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1).select()
+        stamped = rows.unionByName(ticks, allowMissingColumns=True).withColumn("processed_at", F.current_timestamp())
+        return stamped.withWatermark("processed_at", "0 seconds")
+
     def end_feed(self, spark: SparkSession) -> None:
         """Declare that the job's next batch is its last, after which all windows close. This is final."""
         marker = Location(spark, self.table(f"{END_OF_FEED}/marker"))
@@ -102,25 +128,22 @@ class Run:
 
         return self.start(windows, on_batch)
 
-    def start_into(self, rows: DataFrame, table: str, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+    def start_into(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append the stream to one of the run's tables, exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.table(table))
-        return self._start(rows.sparkSession, writer, settings)
+        return self._start(rows.sparkSession, writer)
 
-    def _start(
-        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
-        defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if Location(spark, self.folder).is_local else {})
-        chosen = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        if self.state_partitions:
-            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
-        # The query takes a copy of the session's settings as it starts.
-        with configured(spark, chosen | dict(settings or {})):
-            return writer.option("checkpointLocation", self.table("checkpoint")).start()
+        defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if Location(spark, self.folder).is_local else {})
+        # A query copies the session's settings as it starts, so they are changed for that moment only.
+        with _ONE_START_AT_A_TIME:
+            unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+            with configured(spark, {**unset, **self.settings, **_REQUIRED}):
+                return writer.option("checkpointLocation", self.table("checkpoint")).start()
 
 
 def watch(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[list[StreamingQueryProgress]]:
@@ -175,10 +198,16 @@ def measure_disorder(spark: SparkSession, path: str) -> int:
 
 
 def replay_run(spark: SparkSession, path: str) -> Run:
-    """A run in a scratch folder, with no more state partitions than the stored feed can fill."""
-    worthwhile = Location(spark, path).size() // _STATE_PARTITION_BYTES + 2
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
-    return Run(scratch_folder(spark, "replay"), state_partitions=partitions)
+    """A run in a scratch folder, sized for a stored feed. A small feed gets few partitions and state on the heap."""
+    size = Location(spark, path).size()
+    settings = {
+        _PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), size // _FEED_BYTES_PER_PARTITION + 2)),
+        # With a class loader of its own, the query would compile all generated code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+    if size <= _FEED_BYTES_FOR_HEAP_STATE and spark.conf.get(_STATE_STORE, None) is None:
+        settings[_STATE_STORE] = f"{_STATE_STORES}.HDFSBackedStateStoreProvider"
+    return Run(scratch_folder(spark, "replay"), settings=settings)
 
 
 def replay(
@@ -191,7 +220,8 @@ def replay(
 ) -> Run:
     """Stream a stored table through a job to its very end, in instalments of bounded size."""
     path = table.path(data_dir)
-    run, feed = replay_run(spark, path), stream_parquet(spark, path, table.schema, max_bytes=instalment_bytes)
+    run = replay_run(spark, path)
+    feed = table.spread(stream_parquet(spark, path, table.schema, max_bytes=instalment_bytes), data_dir)
     if Location(spark, path).size() > instalment_bytes:
         run = replace(run, disorder_seconds=measure_disorder(spark, path))
         wait(start_job(feed, run), run)

@@ -44,9 +44,11 @@ def start_rerouting(
     rules: ScoringRules = STANDARD,
     on_invalid: codec.OnInvalid = "quarantine",
     console_lines: int = 0,
+    wall_clock: bool = False,
 ) -> StreamingQuery:
     """Write the tables `decisions`, `metrics` and `quarantine`, and the text folder `report`.
 
+    Windows follow the messages' arrival time or, with `wall_clock`, the time at which they are processed.
     Each invalid message passes through the window aggregate as a group of its own, so that the topic is
     read and parsed once for all four outputs. The first `console_lines` of each report are also printed.
     """
@@ -54,7 +56,8 @@ def start_rerouting(
         "*", "message_id AS event_id", "if(valid, NULL, struct(message_id, arrived_at, payload, reason)) AS reject"
     )
     kept = decoded.where(~F.col("valid") | on_grid("lat", "lon", rules.grid_size))
-    windows = windowed_totals(run.watermarked(with_area(kept, rules)), "arrived_at", rules, "reject")
+    time, timed = ("processed_at", run.on_wall_clock) if wall_clock else ("arrived_at", run.watermarked)
+    windows = windowed_totals(timed(with_area(kept, rules)), time, rules, "reject").where("first_event_id IS NOT NULL")
 
     def write(closed: DataFrame, batch_id: int) -> None:
         rejects = closed.where("reject IS NOT NULL").selectExpr("reject.*", "event_count AS copies")

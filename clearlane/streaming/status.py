@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clearlane.model import HIGH, Model
-from clearlane.operators.scoring import decide
+from clearlane.operators.ranking import attach
+from clearlane.operators.scoring import alternatives, shortlists, with_level
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.models import model_in_service
 from clearlane.sources.store import append_batch, batch_ids, read_batches
@@ -21,11 +22,14 @@ from clearlane.streaming.scoring import closed_totals
 _CHANGES, _SNAPSHOTS = "status/changes", "status/snapshots"
 
 
+def _latest_columns(rules: ScoringRules) -> list[str]:
+    return ["window_start", "load", "level", *rules.alternative_columns]
+
+
 def _merge(statuses: DataFrame, rules: ScoringRules) -> DataFrame:
     """One row per area and street. The newest window wins, in whatever order the rows come."""
-    latest = ", ".join(["window_start", "load", "level", *rules.alternative_columns])
     merged = statuses.groupBy(*rules.area, "street").agg(
-        F.expr(f"max_by(struct({latest}), window_start) AS latest"),
+        F.max_by(F.struct(*_latest_columns(rules)), "window_start").alias("latest"),
         F.max("last_high_at").alias("last_high_at"),
         F.sum("windows_seen").alias("windows_seen"),
     )
@@ -51,6 +55,18 @@ def read_status(spark: SparkSession, run: Run, rules: ScoringRules = STANDARD) -
     return _merge(rows, rules) if len(snapshot + changes) > 1 else rows
 
 
+def _changes(totals: DataFrame, model: Model, rules: ScoringRules) -> DataFrame:
+    """The status of each street by a batch's windows alone. Only its latest window needs advice."""
+    latest = totals.groupBy(*rules.area, "street").agg(
+        F.max("window_start").alias("window_start"),
+        F.max_by("load", "window_start").alias("load"),
+        F.max(F.when(model.level("load") == HIGH, F.col("window_start"))).alias("last_high_at"),
+        F.count("*").alias("windows_seen"),
+    )
+    advised = attach(with_level(latest, model), shortlists(totals, rules), rules.pane).withColumns(alternatives(rules))
+    return advised.select(*rules.area, "street", *_latest_columns(rules), "last_high_at", "windows_seen")
+
+
 def start_street_status(
     events: DataFrame, run: Run, model: Model, rules: ScoringRules = STANDARD, snapshot_every: int = 20
 ) -> StreamingQuery:
@@ -58,10 +74,7 @@ def start_street_status(
 
     def upsert(closed: DataFrame, batch_id: int) -> None:
         spark = closed.sparkSession
-        statuses = decide(closed, model, rules).selectExpr(
-            "*", f"if(level = '{HIGH}', window_start, NULL) AS last_high_at", "1L AS windows_seen"
-        )
-        append_batch(_merge(statuses, rules), run.table(_CHANGES), batch_id)
+        append_batch(_changes(closed, model, rules), run.table(_CHANGES), batch_id)
         if len(_parts(spark, run)[1]) >= snapshot_every:
             append_batch(read_status(spark, run, rules), run.table(_SNAPSHOTS), batch_id)
 

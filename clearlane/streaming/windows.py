@@ -35,22 +35,9 @@ SESSIONS_SCHEMA = (
 def start_wall_clock_scoring(
     events: DataFrame, run: Run, model: Model, rules: ScoringRules = STANDARD
 ) -> StreamingQuery:
-    """Score events in the window in which they are processed, and write `decisions` with the streets' totals.
-
-    A tick every second moves the watermark, so a window closes on time even if no event follows it.
-    """
-    if run.interval_seconds is None:
-        raise ValueError("windows on the wall clock need a run with an interval")
-    ticks = events.sparkSession.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1).select()
-    stamped = (
-        locate_events(events, rules)
-        .unionByName(ticks, allowMissingColumns=True)
-        .withColumn("processed_at", F.current_timestamp())
-        .withWatermark("processed_at", "0 seconds")
-    )
-    # The ticks make a group without a street and a load. Dropping them by street would be moved ahead
-    # of the watermark, which would then never see them.
-    totals = windowed_totals(stamped, "processed_at", rules).where("severity_sum IS NOT NULL")
+    """Score events in the window in which they are processed, and write `decisions` with the streets' totals."""
+    stamped = run.on_wall_clock(locate_events(events, rules))
+    totals = windowed_totals(stamped, "processed_at", rules).where("first_event_id IS NOT NULL")
 
     def write(closed: DataFrame, batch_id: int) -> None:
         columns = *scoring.decision_columns(rules), "event_count", "severity_sum"
@@ -124,9 +111,7 @@ def start_jam_sessions(
         F.sum("severity").alias("severity_sum"),
         F.max("severity").alias("max_severity"),
     )
-    # Merging before the shuffle spares one task all the events of a busy street.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return run.start_into(sessions.drop("session_window"), "sessions", settings)
+    return run.start_into(sessions.drop("session_window"), "sessions")
 
 
 def processing_time_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Many short jobs run fastest with the JVM's quick compiler alone and generated code shared by all.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with a half-hour offset and summer time shows up any code that leans on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

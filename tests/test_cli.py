@@ -80,7 +80,8 @@ WRITES = {
     "watch-exports EXPORTS OUT/topic OUT --until caught-up": "ledger",
     "publish-archive REPORTS OUT/topic OUT --rows 500 --lots 9 --until end": "topic",
     f"capture MESSAGES OUT {TO_END}": "messages",
-    f"reroute-by-wall-clock MESSAGES MODELS OUT --window-seconds 1 --interval 0 {TO_END}": "decisions",
+    f"reroute MESSAGES MODELS OUT --wall-clock --window-seconds 1 --interval 0 {TO_END}": "metrics",
+    f"wall-clock-windows EVENTS MODELS OUT --decoded --window-seconds 1 --interval 0 {TO_END}": "decisions",
     f"reroute-by-release MESSAGES MODELS RELEASES OUT --buckets 0 {TO_END}": "decisions",
     f"pane-metrics MESSAGES OUT --buckets 0 {TO_END}": "metrics",
     f"sender-windows MESSAGES OUT --buckets 0 {TO_END}": "late_events",

@@ -76,6 +76,7 @@ def test_a_folder_numbers_messages_and_takes_each_key_once(spark, tmp_path):
 def test_addresses_name_topics_or_folders():
     assert open_channel("kafka://a:9092,b:9092/jams") == Topic("a:9092,b:9092", "jams")
     assert open_channel("kafka://a:9092") == Topic("a:9092", "traffic-data")
+    assert open_channel("kafka://a:9092/jams?kafka.client.id=desk").options == {"kafka.client.id": "desk"}
     assert open_channel("hdfs://a/jams") == MessageFolder("hdfs://a/jams")
 
 

@@ -73,7 +73,7 @@ def forget_last_commit(run):
 
 @pytest.fixture
 def run(tmp_path):
-    return Run(f"{tmp_path}/job", disorder_seconds=0, state_partitions=2)
+    return Run(f"{tmp_path}/job", disorder_seconds=0, settings={"spark.sql.shuffle.partitions": "2"})
 
 
 @pytest.fixture

@@ -55,9 +55,9 @@ def assert_good_fit(points, centroids, cost=None):
     assert cost is None or cost == pytest.approx(true_cost, rel=1e-6, abs=1e-24)
 
 
-def lloyd(points, centroids, max_rounds=300):
+def lloyd(points, centroids, max_iterations=300):
     centroids, before = np.array(centroids), None
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         nearest = np.abs(points[:, None] - centroids).argmin(axis=1)
         members = [points[nearest == index] for index in range(len(centroids))]
         centroids = np.array([own.mean() if len(own) else old for own, old in zip(members, centroids)])
@@ -139,12 +139,12 @@ def test_grouped_fits_are_near_the_optimum_of_each_group(spark):
         assert_good_fit(POINTS[shape], centroids)
 
 
-@pytest.mark.parametrize("max_rounds", [2, 300])
-def test_refining_follows_lloyd_exactly_where_borders_cut_bins(spark, max_rounds):
+@pytest.mark.parametrize("max_iterations", [2, 300])
+def test_refining_follows_lloyd_exactly_where_borders_cut_bins(spark, max_iterations):
     points, start = POINTS["bell"] / 1_000, [0.002, -50.0, 0.001, -0.0001]
-    fit = kmeans.refine(points_frame(spark, points), start, max_rounds)
+    fit = kmeans.refine(points_frame(spark, points), start, max_iterations)
     found = np.column_stack([fit.centroids, fit.assignment.sizes, fit.assignment.costs])
-    assert found == pytest.approx(lloyd(points, start, max_rounds))
+    assert found == pytest.approx(lloyd(points, start, max_iterations))
 
 
 def test_refine_centroids(spark, data_dir):

@@ -88,7 +88,9 @@ def deal_alternatives(levels: DataFrame, rules: ScoringRules = STANDARD) -> Data
         *rules.pane, "street", "load", "first_event_id", f"{_IS_HIGH} AS high", f"if({_IS_HIGH}, -load, load) AS merit"
     )
     queued = with_position(sides, ["merit", "first_event_id", "street"], "turn", [*rules.pane, "high"])
-    supply = queued.where("NOT high").selectExpr(*rules.pane, "turn", "street AS alternative", "load AS alternative_load")
+    supply = queued.where("NOT high").selectExpr(
+        *rules.pane, "turn", "street AS alternative", "load AS alternative_load"
+    )
     stock = supply.groupBy(*rules.pane).agg(F.count("*").alias("stock"))
     demand = attach(queued.where("high"), stock, rules.pane).withColumn("turn", F.expr("coalesce(turn % stock, turn)"))
     dealt = demand.join(supply, [*rules.pane, "turn"], "left")

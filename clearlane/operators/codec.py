@@ -50,10 +50,8 @@ def with_fields(messages: DataFrame) -> DataFrame:
     """
     checksum = F.xxhash64("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), checksum.cast("string"), F.lit("}]"))
-    items = F.col("fields")
-    return messages.withColumn("fields", F.from_json(sealed, _PARSED_SCHEMA, {"allowSingleQuotes": "false"})).withColumn(
-        "fields", F.when(F.get(items, 1)["seal"] == checksum, F.get(items, 0))
-    )
+    parsed = messages.withColumn("items", F.from_json(sealed, _PARSED_SCHEMA, {"allowSingleQuotes": "false"}))
+    return parsed.withColumn("fields", F.when(F.get("items", 1)["seal"] == checksum, F.get("items", 0))).drop("items")
 
 
 def decode(messages: DataFrame, on_invalid: OnInvalid = "quarantine") -> DataFrame:

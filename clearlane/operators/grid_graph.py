@@ -99,7 +99,7 @@ def with_least_connected_cell(
 def _search_tile(frame: pd.DataFrame) -> pd.DataFrame:
     """Extend the known ways, shortest and then least goal first, through a tile and the ring around it."""
     unsettled = {cell: row for row, cell in enumerate(zip(frame.cell_x, frame.cell_y))}
-    known = frame[["steps", "goal_x", "goal_y"]].to_numpy()
+    known = frame[["steps", "goal_x", "goal_y"]].to_numpy(copy=True)
     queue = list(frame.loc[frame.steps >= 0, ["steps", "goal_x", "goal_y", "cell_x", "cell_y"]].itertuples(False, None))
     heapq.heapify(queue)
     found = known.copy()
@@ -110,8 +110,9 @@ def _search_tile(frame: pd.DataFrame) -> pd.DataFrame:
             for neighbour in ((x + east, y + north) for east in (-1, 0, 1) for north in (-1, 0, 1)):
                 if neighbour in unsettled:
                     heapq.heappush(queue, (steps + 1, goal_x, goal_y, *neighbour))
-    result = frame.assign(steps=found[:, 0], goal_x=found[:, 1], goal_y=found[:, 2], changed=(found != known).any(axis=1))
-    return result.loc[frame.inside, ["cell_x", "cell_y", "steps", "goal_x", "goal_y", "changed"]]
+    frame[["steps", "goal_x", "goal_y"]] = found
+    frame["changed"] = (found != known).any(axis=1)
+    return frame.loc[frame.inside, ["cell_x", "cell_y", "steps", "goal_x", "goal_y", "changed"]]
 
 
 def ways_to_nearest(cells: DataFrame, is_goal: Column, tile_bits: int = TILE_BITS) -> DataFrame:

@@ -23,10 +23,11 @@ def cell_levels(reports: DataFrame, model: Model) -> DataFrame:
 
 def heatmap(reports: DataFrame, tile_sizes: Sequence[int] = (1, 5, 25)) -> DataFrame:
     """Square tiles of each size in cells, with their reports, streets, mean severity and heaviest street."""
-    zoomed = loads_by(locate_reports(reports), *CELL, "street").withColumn("tile_cells", F.explode(F.lit(list(tile_sizes))))
     tile = "tile_cells", "tile_x", "tile_y"
     return (
-        zoomed.selectExpr("*", "cell_x div tile_cells AS tile_x", "cell_y div tile_cells AS tile_y")
+        loads_by(locate_reports(reports), *CELL, "street")
+        .withColumn("tile_cells", F.explode(F.lit(list(tile_sizes))))
+        .selectExpr("*", "cell_x div tile_cells AS tile_x", "cell_y div tile_cells AS tile_y")
         .groupBy(*tile, "street")
         .agg(F.sum("vehicle_count").alias("street_reports"), F.sum("severity_sum").alias("severity_sum"))
         .groupBy(*tile)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def with_level_by_model(loads: DataFrame, models: Collection[Model], load: str =
         model.name: {
             "mean": model.scaler.mean,
             "scale": model.scaler.scale,
-            "clusters": [{"cluster_id": c.cluster_id, "centroid": c.centroid, "level": c.level} for c in model.clusters],
+            "clusters": [{**asdict(cluster), "level": cluster.level} for cluster in model.clusters],
         }
         for model in models
     }
@@ -139,9 +140,14 @@ def decide(totals: DataFrame, model: Model, rules: ScoringRules = STANDARD) -> D
     return decisions.withColumn("window_end", plus_seconds("window_start", rules.window_seconds))
 
 
+def decision_schema(rules: ScoringRules = STANDARD) -> str:
+    scores = "load double, scaled_load double, cluster_id bigint, level string"
+    advice = ", ".join(f"{name} string" for name in rules.alternative_columns)
+    return f"window_start timestamp, window_end timestamp, {rules.area_schema}, street string, {scores}, {advice}"
+
+
 def decision_columns(rules: ScoringRules = STANDARD) -> list[str]:
-    scores = ["load", "scaled_load", "cluster_id", "level"]
-    return ["window_start", "window_end", *rules.area, "street", *scores, *rules.alternative_columns]
+    return [column.split()[0] for column in decision_schema(rules).split(",")]
 
 
 def score_events(events: DataFrame, model: Model, rules: ScoringRules = STANDARD) -> DataFrame:

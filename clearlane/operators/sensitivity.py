@@ -50,7 +50,8 @@ def bucket_spread(
             F.count_distinct("street").alias("streets"),
         )
     )
-    return buckets.withColumn("skew", F.expr("events * bucket_count") / F.sum("events").over(Window.partitionBy(*setting)))
+    all_events = F.sum("events").over(Window.partitionBy(*setting))
+    return buckets.withColumn("skew", F.col("events") * F.col("bucket_count") / all_events)
 
 
 def levels_by_window_length(

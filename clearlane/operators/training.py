@@ -59,8 +59,8 @@ def train(reports: DataFrame, name: str = IN_SERVICE, load: LoadFormula = traini
 
 def retrain(reports: DataFrame, model: Model, name: str) -> tuple[Model, Fit]:
     """Move a model's centroids to fit the reports, keeping its cluster ids, labels and scaler."""
-    points = materialize(loads_by(reports, "street").select(model.scaler.transform("traffic_load").alias("scaled_load")))
-    fit = refine(points, model.centroids)
+    points = loads_by(reports, "street").select(model.scaler.transform("traffic_load").alias("scaled_load"))
+    fit = refine(materialize(points), model.centroids)
     return model.moved_to(fit.centroids, name), fit
 
 
@@ -79,10 +79,12 @@ def train_per_city(reports: DataFrame) -> DataFrame:
     """Fit each city's own scaler and labelled centroids: one row per city and level."""
     loads = materialize(loads_by(reports.where("city IS NOT NULL"), "city", "street").select("city", "traffic_load"))
     scalers = materialize(loads.groupBy("city").agg(F.count("*").alias("streets"), *scaler_measures()))
-    points = loads.join(scalers, "city").selectExpr("city", "(traffic_load - scaler_mean) / scaler_scale AS scaled_load")
+    scaled_load = F.expr("(traffic_load - scaler_mean) / scaler_scale")
+    points = loads.join(scalers, "city").select("city", scaled_load.alias("scaled_load"))
     fits = fit_centroids_by(points, "city", len(LEVELS))
 
     distances = ", ".join(f"abs(scaled_load - centroids[{rank}])" for rank in range(len(LEVELS)))
-    costs = points.join(fits, "city").groupBy("city", "centroids").agg(F.expr(f"sum(pow(least({distances}), 2)) AS cost"))
+    cost = F.expr(f"sum(pow(least({distances}), 2))")
+    costs = points.join(fits, "city").groupBy("city", "centroids").agg(cost.alias("cost"))
     labelled = F.explode(F.map_from_arrays(F.lit(list(LEVELS)), "centroids")).alias("label", "centroid")
     return costs.join(scalers, "city").select("city", labelled, "streets", "scaler_mean", "scaler_scale", "cost")

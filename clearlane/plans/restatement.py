@@ -8,6 +8,7 @@ of the events it applied. Earlier rows are not rewritten; a pane's newest revisi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearlane.functions.clock import utc_date
 from clearlane.model import Model
 from clearlane.operators import scoring
 from clearlane.operators.lateness import GRACE_SECONDS, in_sender_panes, is_late
@@ -62,7 +63,8 @@ class DecisionTable:
 
     def read(self) -> DataFrame:
         """The present decisions. earlier_level and change say what its pane's last restatement did to a row."""
-        rows = read_table(self.spark, self._on_time)
+        totals = "event_count bigint, severity_sum double, first_event_id bigint"
+        rows = read_table(self.spark, self._on_time, f"{scoring.decision_schema(self.rules)}, {totals}, day date")
         rows = rows.selectExpr("*", "level AS earlier_level", "'unchanged' AS change", "0 AS revision")
         if not batch_ids(self.spark, self._revisions()):
             return rows

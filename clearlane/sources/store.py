@@ -53,7 +53,9 @@ def current_folder(spark: SparkSession, table: str) -> str:
     return "/".join([table, *versions(spark, table)[-1:]])
 
 
-def replace_table(rows: DataFrame, table: str, file_format: str = "parquet", tag: str = "", **options: Any) -> DataFrame:
+def replace_table(
+    rows: DataFrame, table: str, file_format: str = "parquet", tag: str = "", **options: Any
+) -> DataFrame:
     """Make `rows` the table's content and return them as stored. `tag` is kept in the version's name."""
     numbers = [int(name.removeprefix(VERSION).partition("-")[0]) for name in versions(rows.sparkSession, table)]
     name = f"{VERSION}{max(numbers, default=0) + 1:08d}" + (f"-{tag}" if tag else "")

@@ -16,10 +16,6 @@ from clearlane.sources.store import append_batch, batch_ids, read_appended
 from clearlane.sources.tables import MESSAGES
 from clearlane.streaming.runner import Run, replay
 
-DECISIONS_SCHEMA = (
-    "window_start timestamp, window_end timestamp, bucket int, street string, load double, scaled_load double, "
-    "cluster_id bigint, level string, alternative_1 string, alternative_2 string"
-)
 METRICS_SCHEMA = (
     "window_start timestamp, window_end timestamp, bucket int, events bigint, unique_roads bigint, throughput double"
 )
@@ -93,7 +89,7 @@ def _replay_rerouting(spark: SparkSession, data_dir: str) -> Run:
 
 def reroute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the messages as a stream, classify every street every 10 seconds and reroute the congested ones."""
-    return read_appended(spark, _replay_rerouting(spark, data_dir).table("decisions"), DECISIONS_SCHEMA)
+    return read_appended(spark, _replay_rerouting(spark, data_dir).table("decisions"), scoring.decision_schema())
 
 
 def window_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from clearlane.sources.models import model_in_service
 from clearlane.sources.store import append_batch, read_appended, read_table
 from clearlane.sources.tables import EVENTS
 from clearlane.streaming.runner import INSTALMENT_BYTES, Run, replay, replay_run, watch
-from clearlane.streaming.scoring import DECISIONS_SCHEMA, windowed_totals
+from clearlane.streaming.scoring import windowed_totals
 
 SENDER_WINDOWS_SCHEMA = (
     "window_start timestamp, bucket int, street string, event_count bigint, severity_sum double, first_event_id bigint"
@@ -120,7 +120,7 @@ def processing_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
     run = replace(replay_run(spark, path), interval_seconds=0)
     feed = stream_parquet(spark, path, EVENTS.schema, max_bytes=INSTALMENT_BYTES)
     stop_when_idle(start_wall_clock_scoring(feed, run, model))
-    schema = f"{DECISIONS_SCHEMA}, event_count bigint, severity_sum double"
+    schema = f"{scoring.decision_schema()}, event_count bigint, severity_sum double"
     return (
         read_appended(spark, run.table("decisions"), schema)
         .groupBy("bucket", "street")

@@ -10,7 +10,7 @@ from clearlane.sources.tables import CSV_LINES, EVENTS, MESSAGES, MODELS, RELEAS
 from tests.helpers import TABLES, at, event, message, payload, report, write_table
 
 STREETS = [
-    "Main St", "main st", " Main  St", "Main St", "", "Peña Blvd", "Peña Blvd", 'Route "9", North',
+    "Main St", "main st", " Main  St", "Main\u00a0St", "", "Peña Blvd", "Pen\u0303a Blvd", 'Route "9", North',
     "大道", "🚧 Lane", "～ Way", "100% Rd\\", "none", "x" * 300, *(f"Side St {number}" for number in range(12)),
 ]
 SEVERITIES = [0, 1, 1, 2, 2, 3, 3, 4, 4, 4, 5, 0.5, -1]
@@ -74,7 +74,8 @@ def _messages(rng):
     rows, offsets = [], {0: -3, 1: 2**20 - 40, 2: 2**42 - 40}
     for message_id, arrived, sent in _arrivals(rng, 1_500):
         text = payload(*_sighting(rng))
-        broken = [None, "", "null", f"[{text}]", text[:-1], f"{text} x", text.lower(), payload(7), payload(severity=True)]
+        broken = [None, "", "null", f"[{text}]", text[:-1], f"{text} x", text.lower()]
+        broken += [payload(7), payload(severity=True)]
         unusual = [f" {text}\n", payload(severity=" 2.5e0 "), payload(Relay={"Street": 1}), payload(Visibility=None)]
         if rng.random() < 0.15:
             text = rng.choice(broken + unusual)
@@ -120,7 +121,8 @@ def _csv_lines(rng):
         "old.csv.bak": usual,
         "LOUD.CSV": usual,
     }
-    oddities = ["", "N/A", "null", "#N/A N/A", " NA", " 2", "3 ", "+.5e1", "2.", "1e999", "1d", "0x1p1", "inf", "2,5", "?"]
+    oddities = ["", "N/A", "null", "#N/A N/A", " NA"]
+    oddities += [" 2", "3 ", "+.5e1", "2.", "1e999", "1d", "0x1p1", "inf", "2,5", "?"]
     rows = [("header only.csv", 5, _csv_line(usual))]
     for path, header in headers.items():
         quoting = csv.QUOTE_ALL if "quoted" in path else csv.QUOTE_MINIMAL

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Many short jobs run fastest with the JVM's quick compiler alone and generated code shared by all.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests run many short jobs that can share their generated code.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -40,6 +41,20 @@ def empty_data(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start the work of all selected cases of a parametrized test at once, as each job leaves most cores idle."""
+
+    def start(test, work):
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        futures = {frozenset(case.items()): pool.submit(work, **case) for case in cases}
+        return lambda **case: futures[frozenset(case.items())].result()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield start
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=["sample_data", "awkward_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

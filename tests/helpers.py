@@ -84,15 +84,19 @@ def duck(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result):
-    """The rows of a DataFrame or Arrow table as sorted tuples."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    """The rows of a DataFrame or Arrow table as tuples, sorted by their nulls, other values, and then floats."""
 
     def order(row):
-        exact = [(value is not None, value) for value in row if not isinstance(value, float | None)]
-        return [value is None for value in row], exact, [f"{value + 0:.6f}" for value in row if isinstance(value, float)]
+        exact = [value for value in row if not isinstance(value, float | None)]
+        rounded = [f"{value + 0:.6f}" for value in row if isinstance(value, float)]
+        return [value is None for value in row], exact, rounded
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
+    return sorted(zip(*(column.to_pylist() for column in as_arrow(result).columns)), key=order)
 
 
 def assert_same_rows(actual, expected):
@@ -105,7 +109,7 @@ def assert_same_rows(actual, expected):
 
 
 def assert_meets_definition(result, name, data_dir):
-    actual, expected = result.toArrow(), duck(data_dir, sql_definition(name))
+    actual, expected = as_arrow(result), duck(data_dir, sql_definition(name))
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)

@@ -1,6 +1,6 @@
 """The commands, from their arguments to their tables."""
 
-from pathlib import Path
+from functools import partial
 
 import pytest
 
@@ -12,18 +12,25 @@ from clearlane.sources.tables import EVENTS, MESSAGES, MODELS, RELEASES, REPORTS
 from tests.helpers import assert_meets_definition, assert_same_rows, export_files, rows_of, write_files
 
 
-@pytest.fixture
-def clearlane(spark, awkward_data, tmp_path):
+@pytest.fixture(scope="module")
+def command_line(spark, awkward_data, tmp_path_factory):
     tables = {"EVENTS": EVENTS, "MESSAGES": MESSAGES, "MODELS": MODELS, "RELEASES": RELEASES, "REPORTS": REPORTS}
     places = {name: table.path(awkward_data) for name, table in tables.items()}
-    places |= {"DATA": awkward_data, "EXPORTS": write_files(tmp_path / "in", export_files(awkward_data))}
+    places |= {"DATA": awkward_data, "EXPORTS": write_files(tmp_path_factory.mktemp("in"), export_files(awkward_data))}
 
-    def run(line):
-        main([places.get(word, word.replace("OUT", str(tmp_path))) for word in line.split()], spark)
+    def run(out, lines):
+        for line in lines.split(";"):
+            main([places.get(word, word.replace("OUT", str(out))) for word in line.split()], spark)
+        return out
 
     return run
 
 
+@pytest.fixture
+def clearlane(command_line, tmp_path):
+    return partial(command_line, tmp_path)
+
+
 def test_ingest_train_and_reroute_work_together(spark, clearlane, tmp_path):
     clearlane("ingest EXPORTS OUT/topic")
     clearlane("train EXPORTS OUT/models --fraction 1")
@@ -97,8 +104,12 @@ WRITES = {
 }
 
 
+@pytest.fixture(scope="module")
+def output_of(command_line, side_by_side, tmp_path_factory):
+    folders = {lines: tmp_path_factory.mktemp("out") for lines in WRITES}
+    return side_by_side(test_command_fills_its_table, lambda lines: command_line(folders[lines], lines))
+
+
 @pytest.mark.parametrize("lines", WRITES, ids=lambda lines: lines.split()[0])
-def test_command_fills_its_table(spark, clearlane, tmp_path, lines):
-    for line in lines.split(";"):
-        clearlane(line)
-    assert spark.read.parquet(str(Path(tmp_path, WRITES[lines])), recursiveFileLookup=True).count() > 0
+def test_command_fills_its_table(spark, output_of, lines):
+    assert spark.read.parquet(str(output_of(lines=lines) / WRITES[lines]), recursiveFileLookup=True).count() > 0

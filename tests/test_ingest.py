@@ -80,7 +80,8 @@ def test_replay_keeps_the_order_of_records_when_files_are_split(spark, data_dir,
     with configured(spark, SMALL_SPLITS):
         decisions = run_replay(spark, export_folder, MODELS.path(data_dir), f"{tmp_path}/out")
     assert_meets_definition(decisions, "replayed_csv_decisions", data_dir)
-    assert rows_of(read_table(spark, f"{tmp_path}/out/metrics").selectExpr("sum(unique_roads)")) == [(decisions.count(),)]
+    metrics = read_table(spark, f"{tmp_path}/out/metrics")
+    assert rows_of(metrics.selectExpr("sum(unique_roads)")) == [(decisions.count(),)]
 
 
 def test_any_name_survives_the_round_trip_through_csv(parse):
@@ -100,13 +101,14 @@ def test_broken_quoting_spoils_only_its_own_record(parse):
 
 def test_only_finite_decimals_are_numbers(parse):
     spellings = {" 2 ": 2, "+.5": 0.5, "-3.": -3, "1E2": 100, "1e-999": 0, "007": 7}
-    spellings |= dict.fromkeys(["1e999", "inf", "Infinity", "NaN", "1d", "2f", "0x10", "1_0", ".", "e1", "\t2", "٢", "1 2"])
+    spellings |= dict.fromkeys(["1e999", "inf", "Infinity", "NaN", "1d", "2f", "0x10"])
+    spellings |= dict.fromkeys(["1_0", ".", "e1", "\t2", "\u0662", "1 2"])
     records = parse("ID,Severity\n" + "".join(f"{number},{text}\n" for number, text in enumerate(spellings)))
     assert dict(rows_of(records.selectExpr("int(report_ref)", "severity"))) == dict(enumerate(spellings.values()))
 
 
 def test_windows_line_ends_a_byte_order_mark_and_a_single_file(spark, tmp_path):
-    write_files(tmp_path, {"a.csv": "﻿Street,Severity\r\nElm St,2\r\n"})
+    write_files(tmp_path, {"a.csv": "\ufeffStreet,Severity\r\nElm St,2\r\n"})
     records = read_exports(spark, f"{tmp_path}/a.csv").records
     assert rows_of(records.select("file_path", "street", "severity")) == [("a.csv", "Elm St", 2)]
 
@@ -148,7 +150,8 @@ def test_what_counts_as_a_valid_message(spark):
         good.replace("Street", "Str\\u0065et"): ("Main St", 2),
     }
     invalid = [
-        *(None, "", " ", "null", "12", '"text"', f"[{good}]", good[:-1], good[1:], good.lower(), good.replace('"', "'")),
+        *(None, "", " ", "null", "12", '"text"', f"[{good}]"),
+        *(good[:-1], good[1:], good.lower(), good.replace('"', "'")),
         *(good + tail for tail in ("x", ",", "]", "}", good, f",{good}", f",{good}]", " // note")),
         *(payload(street) for street in (None, 12, -1.5, True, float("nan"), ["A"], {"name": "A"})),
         *(payload(severity=value) for value in (None, True, "high", "", "Infinity", "1d", float("nan"), [2], {"v": 2})),

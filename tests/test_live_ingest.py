@@ -55,7 +55,8 @@ def test_two_jobs_can_publish_to_one_folder_in_turn(spark, tmp_path, channel):
 
 
 def test_the_interval_holds_instalments_back(spark, run, channel):
-    query = ingest.start_paced_publishing(numbered_reports(spark, 60), replace(run, interval_seconds=10**6), channel, 20)
+    slow = replace(run, interval_seconds=10**6)
+    query = ingest.start_paced_publishing(numbered_reports(spark, 60), slow, channel, 20)
     while not query.lastProgress:
         assert not query.awaitTermination(0.1)
     time.sleep(1)

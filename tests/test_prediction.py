@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clearlane.definitions import sql_definition
 from clearlane.operators.forecast import FEATURES
 from clearlane.operators.regression import LinearTerms
 from clearlane.plans import prediction
@@ -36,10 +35,8 @@ def test_forecast_does_not_look_past_its_own_window(spark, awkward_data, tmp_pat
     events = EVENTS.read(spark, awkward_data)
     border = F.lit(datetime(2024, 1, 1, 0, 3, tzinfo=UTC))
     altered = events.withColumn("severity", F.when(F.col("arrived_at") >= border, 9).otherwise(1) * F.col("severity"))
-    first, second = (
-        rows_of(prediction.run_forecast(feed, MODEL, str(tmp_path)).where(F.col("window_start") < border).drop("went_high"))
-        for feed in (events, altered)
-    )
+    forecasts = (prediction.run_forecast(feed, MODEL, str(tmp_path)) for feed in (events, altered))
+    first, second = (rows_of(rows.where(F.col("window_start") < border).drop("went_high")) for rows in forecasts)
     assert first and first == second
 
 
@@ -119,7 +116,8 @@ def test_rhythm_clusters_are_as_tight_as_the_best_of_ten_runs(spark, data_dir, t
     assert list(found.distance) == pytest.approx(np.linalg.norm(offsets, axis=1))
     assert (found.distance**2).sum() <= 1.1 * best_of_ten_cost(profiles.to_numpy())
 
-    assert_same_rows(prediction.run_rhythm_clustering(REPORTS.read(spark, data_dir).repartition(5), str(tmp_path)), result)
+    shuffled = REPORTS.read(spark, data_dir).repartition(5)
+    assert_same_rows(prediction.run_rhythm_clustering(shuffled, str(tmp_path)), result)
     stored = [profile for *_, profile in rows_of(read_table(spark, f"{tmp_path}/mean_profiles"))]
     assert np.array(stored) == pytest.approx(profiles.groupby(found.cluster_id).mean().to_numpy())
 

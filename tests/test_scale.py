@@ -68,7 +68,9 @@ def test_a_pane_with_a_third_of_all_streets_is_split_across_tasks(spark, capsys)
 
 @pytest.mark.parametrize("keys", [[], ["pane"]])
 def test_positions_are_right_when_a_group_spans_many_slices(spark, keys):
-    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, 50, id % 100) AS pane", "id % 2 AS load", "xxhash64(id) AS tie")
+    rows = spark.range(20_000).selectExpr(
+        "if(id % 3 = 0, 50, id % 100) AS pane", "id % 2 AS load", "xxhash64(id) AS tie"
+    )
     many_slices = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, many_slices):
         numbered = with_position(rows, ["load", "tie"], "position", keys)

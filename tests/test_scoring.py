@@ -144,7 +144,11 @@ sightings = st.tuples(
     st.sampled_from([-0.03, 0.01, 0.05]),
 )
 any_rules = st.builds(
-    ScoringRules, st.sampled_from([7, 10]), st.sampled_from([0.02, 1.0]), st.sampled_from([1, 3, None]), st.integers(1, 4)
+    ScoringRules,
+    window_seconds=st.sampled_from([7, 10]),
+    grid_size=st.sampled_from([0.02, 1.0]),
+    buckets=st.sampled_from([1, 3, None]),
+    alternatives=st.integers(1, 4),
 )
 
 

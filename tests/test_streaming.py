@@ -102,8 +102,10 @@ def test_rerouting_resumes_with_all_four_outputs_whole(spark, awkward_data, with
     with_stops(MESSAGES, scoring.start_rerouting, model=model)
     assert_meets_definition(read_table(spark, run.table("decisions")), "reroute_stream", awkward_data)
     assert_meets_definition(read_table(spark, run.table("metrics")), "window_metrics_stream", awkward_data)
-    assert_meets_definition(spark.read.text(run.table("report")).selectExpr("value AS line"), "report_sink", awkward_data)
-    invalid = f"SELECT message_id, payload, count(*) FROM ({sql_definition('decoded_messages')}) WHERE NOT valid GROUP BY ALL"
+    lines = spark.read.text(run.table("report")).selectExpr("value AS line")
+    assert_meets_definition(lines, "report_sink", awkward_data)
+    decoded = sql_definition("decoded_messages")
+    invalid = f"SELECT message_id, payload, count(*) FROM ({decoded}) WHERE NOT valid GROUP BY ALL"
     quarantine = read_table(spark, run.table("quarantine")).where("reason != ''")
     assert_same_rows(quarantine.select("message_id", "payload", "copies"), duck(awkward_data, invalid))
 
@@ -192,7 +194,9 @@ def test_online_learning_follows_the_update_rule(spark, data_dir):
 
 
 @pytest.mark.parametrize("max_bins", [1, 1_000_000])
-def test_online_learning_resumes_without_learning_twice(spark, awkward_data, with_stops, run, model, monkeypatch, max_bins):
+def test_online_learning_resumes_without_learning_twice(
+    spark, awkward_data, with_stops, run, model, monkeypatch, max_bins
+):
     monkeypatch.setattr(learning, "MAX_BINS", max_bins)
     with_stops(EVENTS, learning.start_online_learning, model=model, period_seconds=60)
     expected = list(learn_in_python(awkward_data, model, 60))
@@ -247,7 +251,8 @@ def test_alerts_come_as_the_stream_runs_and_silence_clears_them(spark, tmp_path,
     def notices_after(*sightings):
         feed.deliver([event(second, second, street, 9) for second, street in sightings])
         finish(alerts.start_alerts(feed.stream(), run, MODEL))
-        return rows_of(read_table(spark, run.table("notices")).select("notice", "raised_at", "cleared_at", "high_windows"))
+        notices = read_table(spark, run.table("notices"))
+        return rows_of(notices.select("notice", "raised_at", "cleared_at", "high_windows"))
 
     raised = ("raised", at(30), None, 3)
     assert notices_after((0, "Jam"), (10, "Jam"), (20, "Jam")) == []

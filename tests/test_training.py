@@ -133,7 +133,8 @@ def test_fits_are_near_the_optimum_for_any_shape_of_loads(spark, shape):
 
 def test_grouped_fits_are_near_the_optimum_of_each_group(spark):
     rows = [(shape, point) for shape, points in POINTS.items() for point in points.tolist()]
-    fits = dict(rows_of(kmeans.fit_centroids_by(small_frame(spark, rows, "shape string, scaled_load double"), "shape", 3)))
+    grouped = small_frame(spark, rows, "shape string, scaled_load double")
+    fits = dict(rows_of(kmeans.fit_centroids_by(grouped, "shape", 3)))
     assert fits.keys() == POINTS.keys() - {"two values"}
     for shape, centroids in fits.items():
         assert_good_fit(POINTS[shape], centroids)

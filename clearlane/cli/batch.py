@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearlane.catalog import all_queries
 from clearlane.cli.options import LOADS, RULES, Commands, model_of, rules_of
+from clearlane.plans import feed_reports, prediction, scoring, training
 from clearlane.plans import ingest as ingest_jobs
-from clearlane.plans import prediction, scoring, training
 from clearlane.plans.restatement import DecisionTable
 from clearlane.sources.channels import MessageFolder, open_channel
 from clearlane.sources.exports import read_exports
@@ -62,6 +62,12 @@ def train_on_archive(spark: SparkSession, args: Namespace) -> None:
     training.run_training(_reports(spark, args), args.models, args.model_name, LOADS[args.load or "training"])
 
 
+@commands.taking("reports", "table")
+def train_per_city(spark: SparkSession, args: Namespace) -> None:
+    """Fit and store one congestion model for each city."""
+    training.run_city_training(_reports(spark, args), args.table)
+
+
 @commands.taking("reports", "models", "new_name", "--model-name")
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Refine a stored model's centroids and store the result beside it."""
@@ -132,6 +138,13 @@ def cluster_rhythms(spark: SparkSession, args: Namespace) -> None:
     prediction.run_rhythm_clustering(_reports(spark, args), args.output)
 
 
+@commands.taking("events", "table")
+def sketch_roads(spark: SparkSession, args: Namespace) -> None:
+    """Store a sketch of each minute's streets, and print the distinct roads of the latest days."""
+    counts = feed_reports.run_road_sketching(_events(spark, args), args.table)
+    counts.where("grain = 'day'").orderBy("period_start", ascending=False).show()
+
+
 @commands.taking()
 def list_queries(spark: SparkSession, args: Namespace) -> None:
     """Print the name and purpose of every query."""

@@ -14,7 +14,8 @@ from clearlane.sources.channels import MessageFolder, open_channel, stream_parqu
 from clearlane.sources.store import read_table
 from clearlane.sources.tables import EVENTS, REPORTS
 from clearlane.streaming import alerts, archive, ingest, learning, monitoring, releases, scoring, status, windows
-from clearlane.streaming.runner import Run, finish, measure_disorder
+from clearlane.streaming.replay import measure_disorder
+from clearlane.streaming.runner import Job, Run, finish, run_to_end
 
 commands = Commands()
 
@@ -23,8 +24,6 @@ ON_MESSAGES = (*PACING, "--start", "--limit", "--disorder")
 ON_EVENTS = (*ON_MESSAGES, "--decoded")
 SCORING = ("source", "models", "output", "--model-name", *RULES)
 
-Job = Callable[[DataFrame, Run], StreamingQuery]
-
 
 def _run_of(args: Namespace) -> Run:
     return Run(args.output, interval_seconds=args.interval if args.until == "stopped" else None)
@@ -49,9 +48,9 @@ def _follow(args: Namespace, feed: DataFrame, start_job: Job) -> None:
     if is_folder:
         disorder = max(disorder, measure_disorder(spark, args.source))
     run = replace(_run_of(args), disorder_seconds=disorder)
-    monitoring.record_latency(spark, start_job(feed, run), run)
     if args.until == "end":
-        run.end_feed(spark)
+        run_to_end(feed, run, start_job, partial(monitoring.record_latency, spark))
+    else:
         monitoring.record_latency(spark, start_job(feed, run), run)
 
 

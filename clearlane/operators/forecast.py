@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearlane.functions.clock import DAY
 from clearlane.model import HIGH
-from clearlane.operators.ranking import with_position
 from clearlane.operators.regression import INTERCEPT, LinearTerms
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.scratch import materialize_measuring
@@ -52,13 +52,22 @@ def split_by_time(examples: DataFrame, training_share: float = TRAINING_SHARE) -
 
     The latest window is in neither part, since its outcome is not known.
     """
-    windows = examples.select(F.unix_micros("window_start").alias("start")).distinct()
-    numbered = with_position(windows, ["start"], "position")
-    last = numbered.select(F.max("position")).scalar()
-    first_held_out = F.min(F.when(F.col("position") >= F.floor(F.col("last") * training_share), F.col("start")))
-    border, latest = numbered.withColumn("last", last).agg(first_held_out, F.max("start")).first()
-    start = F.unix_micros("window_start")
-    return examples.where(start < F.lit(border)), examples.where((start >= F.lit(border)) & (start < F.lit(latest)))
+    starts = examples.select(F.unix_seconds("window_start").alias("start"))
+    # Windows are counted by day, and only those of the day on which the border falls are listed.
+    by_day = starts.groupBy(F.floor(F.col("start") / DAY).alias("day")).agg(F.count_distinct("start"), F.max("start"))
+    days = sorted(by_day.collect())
+    if not days:
+        return examples, examples
+    latest = days[-1][2]
+    to_skip = math.floor(training_share * (sum(windows for _, windows, _ in days) - 1))
+    for day, windows, _ in days:
+        if to_skip < windows:
+            break
+        to_skip -= windows
+    that_day = starts.where(F.col("start").between(day * DAY, (day + 1) * DAY - 1)).distinct()
+    border = sorted(that_day.collect())[to_skip].start
+    start = F.unix_seconds("window_start")
+    return examples.where(start < border), examples.where((start >= border) & (start < latest))
 
 
 def fit_forecast(training: DataFrame) -> tuple[LinearTerms, float]:

@@ -56,9 +56,9 @@ def _merge_in_tiles(links: DataFrame, keys: list[str], bits: int, tasks: int) ->
         return frame.assign(root_x=frame.least_x.to_numpy()[root_row], root_y=frame.least_y.to_numpy()[root_row])
 
     tile = ", ".join([*keys, _tile("least_x", bits), _tile("least_y", bits)])
-    tasked = links.withColumn("task", F.expr(f"pmod(xxhash64({tile}), {tasks})"))
+    tasked = links.withColumn("task", F.expr(f"int(pmod(xxhash64({tile}), {tasks}))"))
     schema = f"{tasked.schema.toDDL()}, root_x bigint, root_y bigint"
-    return tasked.repartition(tasks, "task").groupBy("task").applyInPandas(merge, schema)
+    return tasked.repartitionById(tasks, "task").groupBy("task").applyInPandas(merge, schema)
 
 
 def with_least_connected_cell(

@@ -148,6 +148,7 @@ def spillover(levels: DataFrame, max_lag_windows: int = 6, rules: ScoringRules =
         .agg(F.min("lag").alias("lag"))
         .selectExpr(*rules.pane, "explode(sequence(0, salts - 1)) AS salt", "street AS to_street", "lag")
     )
+    # A broadcast would leave the rows where they are, and the salt would spread nothing.
     pairs = (
         leaders.join(followers.hint("merge"), [*rules.pane, "salt"])
         .where("from_street != to_street")

@@ -10,6 +10,11 @@ from clearlane.sources.store import replace_table
 from clearlane.sources.tables import EVENTS
 
 
+def run_road_sketching(events: DataFrame, table: str) -> DataFrame:
+    """Store a sketch of each minute's streets, and return the distinct counts that the stored sketches give."""
+    return sketches.roll_up(replace_table(sketches.minute_sketches(events), table))
+
+
 def _levels(spark: SparkSession, data_dir: str, rules: ScoringRules = STANDARD) -> DataFrame:
     return scoring.street_levels(EVENTS.read(spark, data_dir), model_in_service(spark, data_dir), rules)
 
@@ -79,8 +84,7 @@ def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct roads per minute, hour and day. Such counts cannot be added, so stored sketches are merged."""
-    minutes = sketches.minute_sketches(EVENTS.read(spark, data_dir))
-    return sketches.roll_up(replace_table(minutes, scratch_folder(spark, "road-sketches")))
+    return run_road_sketching(EVENTS.read(spark, data_dir), scratch_folder(spark, "road-sketches"))
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

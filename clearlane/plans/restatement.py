@@ -92,12 +92,18 @@ class DecisionTable:
         stored = attach(stored, news.select(pane).distinct(), pane, "left_semi").selectExpr(
             *pane, "street", *scoring.TOTALS, "level AS earlier_level", f"{outcome} AS earlier_outcome"
         )
-        added = news.selectExpr(
-            *pane, "street", "copies AS event_count", "severity * copies AS severity_sum", "event_id AS first_event_id"
+        added = news.groupBy(*pane, "street").agg(
+            F.expr("sum(copies) AS late_count"),
+            F.expr("sum(severity * copies) AS late_sum"),
+            F.expr("min(event_id) AS late_id"),
         )
-        earlier = (F.max(name).alias(name) for name in ("earlier_level", "earlier_outcome"))
-        streets = stored.unionByName(added, allowMissingColumns=True).groupBy(*pane, "street")
-        totals = shared(streets.agg(*scoring.merged_measures(), *earlier), "earlier_level", "earlier_outcome")
+        merged = {
+            "event_count": F.expr("zeroifnull(event_count) + zeroifnull(late_count)"),
+            "severity_sum": F.expr("zeroifnull(severity_sum) + zeroifnull(late_sum)"),
+            "first_event_id": F.least("first_event_id", "late_id"),
+        }
+        totals = stored.join(added, [*pane, "street"], "full").withColumns(merged).select(stored.columns)
+        totals = shared(totals, "earlier_level", "earlier_outcome")
         change = f"if(earlier_level IS NULL, 'inserted', if({outcome} = earlier_outcome, 'unchanged', 'updated'))"
         restated = self._decide(scoring.with_load(totals, self.rules), model)
         return restated.withColumn("change", F.expr(change)).drop("earlier_outcome")

@@ -76,6 +76,11 @@ def run_retraining(reports: DataFrame, model_table: str, name: str, start_from:
     return small_frame(spark, rows, _RETRAINED_SCHEMA)
 
 
+def run_city_training(reports: DataFrame, table: str) -> DataFrame:
+    """Fit a model for each city with enough distinct street loads, and store them all in one table."""
+    return replace_table(training.train_per_city(reports), table)
+
+
 def run_feature_build(reports: DataFrame, table: str) -> DataFrame:
     """Write the street feature table. It keeps each street's severity sum, so that deliveries can be merged in."""
     return replace_table(training.street_points(reports).features, table)
@@ -161,4 +166,4 @@ def cluster_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store one model per city, since a load that is heavy in a village is normal in a metropolis."""
-    return replace_table(training.train_per_city(REPORTS.read(spark, data_dir)), scratch_folder(spark, "city-models"))
+    return run_city_training(REPORTS.read(spark, data_dir), scratch_folder(spark, "city-models"))

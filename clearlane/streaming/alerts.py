@@ -16,7 +16,8 @@ from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.models import model_in_service
 from clearlane.sources.store import append_batch, batch_ids, read_batches, read_last_batch
 from clearlane.sources.tables import EVENTS
-from clearlane.streaming.runner import Run, replay
+from clearlane.streaming.replay import replay
+from clearlane.streaming.runner import Run
 from clearlane.streaming.scoring import closed_totals
 
 RAISE_AFTER = CLEAR_AFTER = 3

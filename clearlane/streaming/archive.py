@@ -14,7 +14,8 @@ from clearlane.operators import codec
 from clearlane.sources.scratch import cached
 from clearlane.sources.store import append_batch, batch_ids, read_appended
 from clearlane.sources.tables import MESSAGES
-from clearlane.streaming.runner import Run, replay
+from clearlane.streaming.replay import replay
+from clearlane.streaming.runner import Run
 
 _VALUES = ("message_id", "arrived_at", "sent_at", "street", "lat", "lon", "severity")
 _STORED_SCHEMA = (

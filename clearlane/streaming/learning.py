@@ -15,7 +15,8 @@ from clearlane.sources.models import model_in_service, models_from_rows, require
 from clearlane.sources.scratch import small_frame
 from clearlane.sources.store import append_batch, batch_ids, read_appended, read_last_batch
 from clearlane.sources.tables import EVENTS, MODELS
-from clearlane.streaming.runner import Run, replay
+from clearlane.streaming.replay import replay
+from clearlane.streaming.runner import Run
 from clearlane.streaming.scoring import closed_totals
 
 MODEL_NAME = "online"

@@ -1,6 +1,7 @@
 """Watching the live system: the scoring job's speed, the topic's health, and unusual or busy streets."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from clearlane.sources.models import model_in_service
 from clearlane.sources.scratch import materialize, small_frame
 from clearlane.sources.store import append_batch, read_appended, read_last_batch, read_table
 from clearlane.sources.tables import EVENTS, MESSAGES, REPORTS
-from clearlane.streaming.runner import END_OF_FEED, Run, replay, watch
+from clearlane.streaming.replay import replay
+from clearlane.streaming.runner import END_OF_FEED, Run, watch
 from clearlane.streaming.scoring import start_rerouting
 
 LATENCY_SCHEMA = (
@@ -112,14 +114,8 @@ def read_busiest(spark: SparkSession, run: Run, share: float = 0.005, counters:
 
 def stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rows, compute time and throughput of every batch of the scoring job as it reads the messages."""
-    model = model_in_service(spark, data_dir)
-    run = replay(
-        spark,
-        MESSAGES,
-        data_dir,
-        lambda messages, run: start_rerouting(messages, run, model),
-        wait=lambda query, run: record_latency(spark, query, run),
-    )
+    job = partial(start_rerouting, model=model_in_service(spark, data_dir))
+    run = replay(spark, MESSAGES, data_dir, job, wait=partial(record_latency, spark))
     return read_appended(spark, run.table("latency"), LATENCY_SCHEMA)
 
 

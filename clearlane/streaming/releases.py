@@ -15,7 +15,8 @@ from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.models import load_models, required
 from clearlane.sources.store import append_batch, read_appended, read_table
 from clearlane.sources.tables import EVENTS, MODELS, RELEASES
-from clearlane.streaming.runner import Run, replay
+from clearlane.streaming.replay import replay
+from clearlane.streaming.runner import Run
 from clearlane.streaming.scoring import closed_totals
 
 log = logging.getLogger(__name__)

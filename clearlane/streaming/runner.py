@@ -1,66 +1,33 @@
 """Starting, watching and ending streaming jobs.
 
 Windows close by a watermark on arrival time that trails the newest row by `disorder_seconds`. Spark
-drops rows that are further behind than that, so for a feed of files the disorder is measured rather
-than guessed, and `watch` stops any job that loses a row all the same.
+drops rows that are further behind than that, so the disorder of stored files is measured rather than
+guessed, and `watch` stops any job that loses a row all the same.
 
 A watermark only moves with new rows, so the last windows of a feed would stay open for ever. Each job
 therefore also reads a control folder, where `end_feed` can put a marker that closes them all.
 """
 
-import math
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from clearlane.functions.clock import seconds_between
 from clearlane.session import configured
-from clearlane.sources.channels import stream_parquet
 from clearlane.sources.folders import Location, literal_path
-from clearlane.sources.scratch import cached, scratch_folder
-from clearlane.sources.tables import Table
+from clearlane.sources.scratch import cached
+from clearlane.streaming.settings import REQUIRED, defaults
 
-INSTALMENT_BYTES = 64 << 30
 END_OF_FEED = "end_of_feed"
 
 _END_OF_TIME = f"timestamp_micros({2**60})"
-
 _ONE_START_AT_A_TIME = threading.Lock()
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_FEED_BYTES_PER_PARTITION = 1 << 20
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-_FEED_BYTES_FOR_HEAP_STATE = 64 << 20
-
-# Defaults for what the session leaves unset. RocksDB keeps state off the heap and can spill it to disk.
-_DEFAULTS = {
-    _STATE_STORE: f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Merging sessions before the shuffle spares one task all the events of a busy street.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-# Results depend on these: the slowest watermark counts, and a batch without input can close windows.
-_REQUIRED = {
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-}
-# On a local disk, Spark's usual checkpoint writer starts several processes for every small file.
-_LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 class RowsDroppedError(RuntimeError):
     """Rows came after their window had been closed and written."""
@@ -106,7 +73,7 @@ class Run:
         return stamped.withWatermark("processed_at", "0 seconds")
 
     def end_feed(self, spark: SparkSession) -> None:
-        """Declare that the job's next batch is its last, after which all windows close. This is final."""
+        """Declare that the job's next batch is its last, after which all windows close; see `run_to_end`."""
         marker = Location(spark, self.table(f"{END_OF_FEED}/marker"))
         if not marker.exists():
             draft = Location(spark, self.table(f"{END_OF_FEED}/_{uuid.uuid4().hex}"))
@@ -138,14 +105,17 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
-        defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if Location(spark, self.folder).is_local else {})
         # A query copies the session's settings as it starts, so they are changed for that moment only.
         with _ONE_START_AT_A_TIME:
-            unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-            with configured(spark, {**unset, **self.settings, **_REQUIRED}):
+            settings = {**defaults(spark, Location(spark, self.folder).is_local), **self.settings, **REQUIRED}
+            with configured(spark, settings):
                 return writer.option("checkpointLocation", self.table("checkpoint")).start()
 
 
+Job = Callable[[DataFrame, Run], StreamingQuery]
+Wait = Callable[[StreamingQuery, Run], None]
+
+
 def watch(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[list[StreamingQueryProgress]]:
     """Yield the progress of newly finished batches until the query ends, and stop it if the caller leaves.
 
@@ -181,50 +151,9 @@ def batch_key(batch: DataFrame, batch_id: int) -> str:
     return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
-def measure_disorder(spark: SparkSession, path: str) -> int:
-    """The most seconds that a row's arrived_at can lie behind one read earlier, as these files are streamed."""
-    files = (
-        spark.read.schema("arrived_at timestamp")
-        .parquet(literal_path(path), recursiveFileLookup=True)
-        .groupBy("_metadata.file_path", "_metadata.file_modification_time")
-        .agg(F.min("arrived_at").alias("oldest"), F.max("arrived_at").alias("newest"))
-    )
-    # One row per file, like the listing that Spark keeps anyway. Files of equal age may be read in any order.
-    by_age = Window.orderBy("file_modification_time", F.desc("newest"))
-    has_twin = F.lead("file_modification_time").over(by_age) == F.col("file_modification_time")
-    earlier = F.max("newest").over(by_age.rowsBetween(Window.unboundedPreceding, -1))
-    files = files.withColumn("seen", F.greatest(earlier, F.when(has_twin, F.lead("newest").over(by_age)), "oldest"))
-    return math.ceil(files.agg(F.max(seconds_between("oldest", "seen"))).first()[0] or 0)
-
-
-def replay_run(spark: SparkSession, path: str) -> Run:
-    """A run in a scratch folder, sized for a stored feed. A small feed gets few partitions and state on the heap."""
-    size = Location(spark, path).size()
-    settings = {
-        _PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), size // _FEED_BYTES_PER_PARTITION + 2)),
-        # With a class loader of its own, the query would compile all generated code anew.
-        "spark.sql.artifact.isolation.enabled": "false",
-    }
-    if size <= _FEED_BYTES_FOR_HEAP_STATE and spark.conf.get(_STATE_STORE, None) is None:
-        settings[_STATE_STORE] = f"{_STATE_STORES}.HDFSBackedStateStoreProvider"
-    return Run(scratch_folder(spark, "replay"), settings=settings)
-
-
-def replay(
-    spark: SparkSession,
-    table: Table,
-    data_dir: str,
-    start_job: Callable[[DataFrame, Run], StreamingQuery],
-    wait: Callable[[StreamingQuery, Run], None] = lambda query, run: finish(query),
-    instalment_bytes: int = INSTALMENT_BYTES,
-) -> Run:
-    """Stream a stored table through a job to its very end, in instalments of bounded size."""
-    path = table.path(data_dir)
-    run = replay_run(spark, path)
-    feed = table.spread(stream_parquet(spark, path, table.schema, max_bytes=instalment_bytes), data_dir)
-    if Location(spark, path).size() > instalment_bytes:
-        run = replace(run, disorder_seconds=measure_disorder(spark, path))
-        wait(start_job(feed, run), run)
-    run.end_feed(spark)
+def run_to_end(feed: DataFrame, run: Run, start_job: Job, wait: Wait = lambda query, run: finish(query)) -> None:
+    """Let a job catch up with a feed that has ended, and then close all of its windows."""
+    run = replace(run, interval_seconds=None)
+    wait(start_job(feed, run), run)
+    run.end_feed(feed.sparkSession)
     wait(start_job(feed, run), run)
-    return run

@@ -14,7 +14,8 @@ from clearlane.sources.folders import literal_path
 from clearlane.sources.models import model_in_service
 from clearlane.sources.store import append_batch, batch_ids, read_appended
 from clearlane.sources.tables import MESSAGES
-from clearlane.streaming.runner import Run, replay
+from clearlane.streaming.replay import replay
+from clearlane.streaming.runner import Run
 
 METRICS_SCHEMA = (
     "window_start timestamp, window_end timestamp, bucket int, events bigint, unique_roads bigint, throughput double"

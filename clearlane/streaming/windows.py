@@ -16,7 +16,8 @@ from clearlane.sources.channels import stream_parquet
 from clearlane.sources.models import model_in_service
 from clearlane.sources.store import append_batch, read_appended, read_table
 from clearlane.sources.tables import EVENTS
-from clearlane.streaming.runner import INSTALMENT_BYTES, Run, replay, replay_run, watch
+from clearlane.streaming.replay import INSTALMENT_BYTES, replay, replay_run
+from clearlane.streaming.runner import Run, watch
 from clearlane.streaming.scoring import windowed_totals
 
 SENDER_WINDOWS_SCHEMA = (

@@ -42,17 +42,23 @@ def empty_data(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def side_by_side(request):
-    """Start the work of all selected cases of a parametrized test at once, as each job leaves most cores idle."""
+def pool():
+    """Threads for running several small jobs at once, as each of them leaves most cores idle."""
+    with ThreadPoolExecutor(5) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, pool):
+    """Start the work of all selected cases of a parametrized test, and give each case its result."""
 
     def start(test, work):
         cases = [item.callspec.params for item in request.session.items if item.function is test]
         futures = {frozenset(case.items()): pool.submit(work, **case) for case in cases}
         return lambda **case: futures[frozenset(case.items())].result()
 
-    with ThreadPoolExecutor(5) as pool:
-        yield start
-        pool.shutdown(cancel_futures=True)
+    return start
 
 
 @pytest.fixture(params=["sample_data", "awkward_data"])

@@ -84,6 +84,8 @@ WRITES = {
     "forecast EVENTS MODELS OUT --grid-size 0.05": "predictions",
     "estimate-severity REPORTS OUT": "predictions",
     "cluster-rhythms REPORTS OUT": "streets",
+    "train-per-city REPORTS OUT/models": "models",
+    "sketch-roads EVENTS OUT/sketches": "sketches",
     "watch-exports EXPORTS OUT/topic OUT --until caught-up": "ledger",
     "publish-archive REPORTS OUT/topic OUT --rows 500 --lots 9 --until end": "topic",
     f"capture MESSAGES OUT {TO_END}": "messages",

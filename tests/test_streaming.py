@@ -1,15 +1,12 @@
-"""Streaming jobs give the same rows however the feed is cut, stopped and resumed."""
+"""How streaming jobs behave as they run: what they emit when, what they pick up, and what they refuse."""
 
 import logging
 import os
 import time
-from collections import defaultdict
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
-import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,15 +14,15 @@ from clearlane.definitions import sql_definition
 from clearlane.model import Cluster, Model, Scaler
 from clearlane.rules import ScoringRules
 from clearlane.sources import store
-from clearlane.sources.channels import stream_parquet
-from clearlane.sources.models import model_in_service, save_model
+from clearlane.sources.models import save_model
 from clearlane.sources.store import read_table
-from clearlane.sources.tables import EVENTS, MESSAGES, MODELS, RELEASES, REPORTS
-from clearlane.streaming import alerts, archive, learning, monitoring, releases, scoring, status, windows
-from clearlane.streaming.runner import RowsDroppedError, Run, finish, measure_disorder, replay
+from clearlane.sources.tables import EVENTS, MESSAGES, RELEASES
+from clearlane.streaming import alerts, archive, monitoring, releases, scoring, windows
+from clearlane.streaming.replay import measure_disorder, replay
+from clearlane.streaming.runner import RowsDroppedError, finish
+from tests.feeds import Feed, forget_last_commit, instalments, small_run
 from tests.helpers import (
     MODEL,
-    arrow_table,
     assert_meets_definition,
     assert_same_rows,
     at,
@@ -38,171 +35,9 @@ from tests.helpers import (
 )
 
 
-class Feed:
-    """A folder into which a test delivers rows, one file at a time."""
-
-    def __init__(self, spark, folder, table=EVENTS):
-        self.spark, self.table, self.folder = spark, table, Path(table.path(str(folder)))
-        self.folder.mkdir()
-
-    def deliver(self, rows):
-        number = len(list(self.folder.iterdir()))
-        path = self.folder / f"{number}.parquet"
-        pq.write_table(arrow_table(self.table, rows) if isinstance(rows, list) else rows, path)
-        os.utime(path, (1_700_000_000 + number,) * 2)
-
-    def stream(self):
-        return stream_parquet(self.spark, str(self.folder), self.table.schema, max_files=1)
-
-
-def instalments(table, data_dir, count, jitter_seconds):
-    """A stored table in order of arrival, give or take the jitter, cut into equal parts."""
-    rows = pq.read_table(table.path(data_dir))
-    jitter = np.random.default_rng(0).uniform(0, jitter_seconds * 1e6, len(rows))
-    order = np.argsort(rows["arrived_at"].cast("int64").to_numpy() + jitter)
-    return [rows.take(part) for part in np.array_split(order, count)]
-
-
-def forget_last_commit(run):
-    """Leave the checkpoint as a crash would, just after the last batch's output was written."""
-    commits = Path(run.table("checkpoint/commits"))
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 @pytest.fixture
 def run(tmp_path):
-    return Run(f"{tmp_path}/job", disorder_seconds=0, settings={"spark.sql.shuffle.partitions": "2"})
-
-
-@pytest.fixture
-def with_stops(spark, awkward_data, tmp_path, run):
-    """Run a job over a jittered feed, with a stop after every delivery and a crash after the second."""
-
-    def run_job(table, start_job, **arguments):
-        feed, lenient = Feed(spark, tmp_path, table), replace(run, disorder_seconds=15)
-        for number, rows in enumerate(instalments(table, awkward_data, 4, jitter_seconds=15)):
-            feed.deliver(rows)
-            if number == 3:
-                lenient.end_feed(spark)
-            finish(start_job(feed.stream(), lenient, **arguments))
-            if number == 1:
-                forget_last_commit(run)
-
-    return run_job
-
-
-@pytest.fixture
-def model(spark, awkward_data):
-    return model_in_service(spark, awkward_data)
-
-
-def test_rerouting_resumes_with_all_four_outputs_whole(spark, awkward_data, with_stops, run, model):
-    with_stops(MESSAGES, scoring.start_rerouting, model=model)
-    assert_meets_definition(read_table(spark, run.table("decisions")), "reroute_stream", awkward_data)
-    assert_meets_definition(read_table(spark, run.table("metrics")), "window_metrics_stream", awkward_data)
-    lines = spark.read.text(run.table("report")).selectExpr("value AS line")
-    assert_meets_definition(lines, "report_sink", awkward_data)
-    decoded = sql_definition("decoded_messages")
-    invalid = f"SELECT message_id, payload, count(*) FROM ({decoded}) WHERE NOT valid GROUP BY ALL"
-    quarantine = read_table(spark, run.table("quarantine")).where("reason != ''")
-    assert_same_rows(quarantine.select("message_id", "payload", "copies"), duck(awkward_data, invalid))
-
-
-def test_pane_metrics_resume(spark, awkward_data, with_stops, run):
-    with_stops(MESSAGES, scoring.start_pane_metrics)
-    assert_meets_definition(read_table(spark, run.table("metrics")), "window_metrics_stream", awkward_data)
-
-
-def test_sender_windows_resume_and_keep_the_late_events(spark, awkward_data, with_stops, run):
-    with_stops(EVENTS, windows.start_sender_windows)
-    assert_meets_definition(read_table(spark, run.table("windows")), "event_time_window", awkward_data)
-    late = f"WITH feed AS (FROM ({sql_definition('sender_timed_events')}) WHERE late)"
-    expected = duck(awkward_data, f"{late} SELECT event_id, street FROM ({sql_definition('located_feed')})")
-    assert_same_rows(read_table(spark, run.table("late_events")).select("event_id", "street"), expected)
-
-
-def test_sliding_loads_resume(spark, awkward_data, with_stops, run, model):
-    with_stops(EVENTS, windows.start_sliding_loads, model=model)
-    assert_meets_definition(read_table(spark, run.table("sliding_loads")), "sliding_load_stream", awkward_data)
-
-
-def test_sessions_resume(spark, awkward_data, with_stops, run):
-    with_stops(EVENTS, windows.start_jam_sessions)
-    assert_meets_definition(read_table(spark, run.table("sessions")), "jam_sessions_stream", awkward_data)
-
-
-def test_status_resumes_across_a_snapshot(spark, awkward_data, with_stops, run, model):
-    with_stops(EVENTS, status.start_street_status, model=model, snapshot_every=3)
-    assert len(store.batch_ids(spark, run.table("status/snapshots"))) == 1
-    assert_meets_definition(status.read_status(spark, run), "street_status_upsert_stream", awkward_data)
-
-
-def test_alerts_resume_and_each_is_raised_and_cleared_once(spark, awkward_data, with_stops, run, model):
-    with_stops(EVENTS, alerts.start_alerts, model=model)
-    found, notices = alerts.read_alerts(spark, run), read_table(spark, run.table("notices"))
-    assert_meets_definition(found, "sustained_high_alerts_stream", awkward_data)
-    key = "bucket", "street", "raised_at"
-    assert_same_rows(notices.where("notice = 'raised'").select(*key), found.select(*key))
-    assert_same_rows(notices.where("notice = 'cleared'").drop("notice"), found.where("cleared_at IS NOT NULL"))
-
-
-def test_feed_health_resumes(spark, awkward_data, with_stops, run):
-    with_stops(MESSAGES, monitoring.start_feed_health)
-    assert_meets_definition(read_table(spark, run.table("health")).drop("p95_delay"), "exact_feed_health", awkward_data)
-
-
-def test_deviations_resume(spark, awkward_data, with_stops, run):
-    with_stops(EVENTS, monitoring.start_deviation_watch, reports=REPORTS.read(spark, awkward_data))
-    assert_meets_definition(read_table(spark, run.table("deviations")), "live_versus_history_stream", awkward_data)
-
-
-def test_busiest_streets_resume(spark, awkward_data, with_stops, run):
-    with_stops(EVENTS, monitoring.start_busiest_streets)
-    assert_same_rows(monitoring.read_busiest(spark, run), monitoring.approx_busiest_streets(spark, awkward_data))
-
-
-def test_scoring_by_release_resumes(spark, awkward_data, with_stops, run):
-    tables = {"model_table": MODELS.path(awkward_data), "release_table": RELEASES.path(awkward_data)}
-    with_stops(EVENTS, releases.start_scoring_by_release, **tables)
-    assert_meets_definition(read_table(spark, run.table("decisions")), "model_release_stream", awkward_data)
-
-
-def learn_in_python(data_dir, model, period_seconds):
-    periods = defaultdict(list)
-    points = f"SELECT epoch(window_start)::BIGINT, scaled_load FROM ({sql_definition('kmeans_predict')})"
-    for second, point in rows_of(duck(data_dir, points)):
-        periods[second - second % period_seconds].append(point)
-    state = {cluster.cluster_id: (cluster.centroid, 1) for cluster in model.clusters}
-    for start, points in sorted(periods.items()):
-        nearest = [min(state, key=lambda cluster: (abs(point - state[cluster][0]), cluster)) for point in points]
-        for cluster, (centroid, weight) in state.items():
-            own = [point for point, chosen in zip(points, nearest) if chosen == cluster]
-            moved = (centroid * weight / 2 + sum(own)) / (weight / 2 + len(own)) if own else centroid
-            state[cluster] = moved, weight / 2 + len(own)
-            yield start, cluster, len(own), *map(pytest.approx, state[cluster])
-
-
-def learnt(history):
-    return rows_of(history.selectExpr("unix_seconds(period_start)", "cluster_id", "points", "centroid", "weight"))
-
-
-def test_online_learning_follows_the_update_rule(spark, data_dir):
-    expected = list(learn_in_python(data_dir, model_in_service(spark, data_dir), 900))
-    assert learnt(learning.online_model_update_stream(spark, data_dir)) == expected
-
-
-@pytest.mark.parametrize("max_bins", [1, 1_000_000])
-def test_online_learning_resumes_without_learning_twice(
-    spark, awkward_data, with_stops, run, model, monkeypatch, max_bins
-):
-    monkeypatch.setattr(learning, "MAX_BINS", max_bins)
-    with_stops(EVENTS, learning.start_online_learning, model=model, period_seconds=60)
-    expected = list(learn_in_python(awkward_data, model, 60))
-    assert learnt(read_table(spark, run.table("history"))) == expected
-    latest = learning.load_online_model(spark, run)
-    assert (latest.centroids, latest.scaler) == ([row[3] for row in expected[-3:]], model.scaler)
+    return small_run(tmp_path)
 
 
 def test_the_archive_keeps_the_first_of_each_report_in_any_order(spark, awkward_data, tmp_path, run):

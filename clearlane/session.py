@@ -16,7 +16,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Exports are read by position on purpose, and Spark would warn of each file that its header differs.
+    log_levels = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    log_levels.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
+    return spark
 
 
 @contextmanager

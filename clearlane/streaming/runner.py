@@ -25,6 +25,7 @@ from clearlane.streaming.settings import REQUIRED, defaults
 
 END_OF_FEED = "end_of_feed"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _END_OF_TIME = f"timestamp_micros({2**60})"
 _ONE_START_AT_A_TIME = threading.Lock()
 
@@ -85,13 +86,19 @@ class Run:
         return self._start(rows.sparkSession, rows.writeStream.foreachBatch(sink))
 
     def start_on_closed(self, windows: DataFrame, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Like `start` for a windowed aggregate: `sink` gets only batches that close windows, and cached."""
+        """Like `start` for a windowed aggregate: `sink` gets only batches that close windows, and cached.
+
+        Spark turns adaptive execution off for a stream with state. The sink gets it back, for its joins
+        have no state and need it to split hot panes.
+        """
+        adaptive = {_ADAPTIVE: windows.sparkSession.conf.get(_ADAPTIVE)}
 
         def on_batch(closed: DataFrame, batch_id: int) -> None:
             # Counting also runs the whole batch, which the state store needs even if the sink skips it.
             with cached(closed):
                 if closed.count():
-                    sink(closed, batch_id)
+                    with configured(closed.sparkSession, adaptive):
+                        sink(closed, batch_id)
 
         return self.start(windows, on_batch)
 

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 
 from clearlane.catalog import all_queries
 from clearlane.operators.ranking import with_position
-from clearlane.operators.scoring import score_events
+from clearlane.operators.scoring import decide, score_events
 from clearlane.session import configured
 from clearlane.sources.tables import EVENTS
+from clearlane.streaming.runner import Run, finish
+from clearlane.streaming.scoring import closed_totals
+from tests.feeds import Feed
 from tests.helpers import MODEL, assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+}
 LAZY_QUERIES = [
     "approx_load_quantiles", "bucket_balance", "cell_heatmap", "classify_streets", "conflicting_decisions",
     "congestion_episodes", "hourly_worst_streets", "local_reroute_decisions", "model_cluster_profile",
@@ -47,8 +56,10 @@ def test_scoring_pushes_filters_down_and_cuts_shortlists_before_the_shuffle(spar
     assert "partial_sum(severity" in plan and plan.count("FileScan") == 1
 
 
-def test_a_pane_with_a_third_of_all_streets_is_split_across_tasks(spark, capsys):
-    events = spark.range(0, 150_000, 1, 8).selectExpr(
+@pytest.fixture
+def lopsided_events(spark):
+    """Events of which one pane holds a third, each on a street of its own."""
+    return spark.range(0, 150_000, 1, 8).selectExpr(
         "id AS event_id",
         "timestamp_seconds(if(id % 3 = 0, 0, id % 20000)) AS arrived_at",
         "md5(string(id)) AS street",
@@ -56,14 +67,20 @@ def test_a_pane_with_a_third_of_all_streets_is_split_across_tasks(spark, capsys)
         "0D AS lon",
         "double(id % 11) AS severity",
     )
-    small_tasks = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
-    }
-    with configured(spark, NO_BROADCASTS | small_tasks):
-        assert "Join(skew=true)" in final_plan(score_events(events, MODEL), capsys)
+
+
+def test_a_hot_pane_is_split_across_tasks(spark, lopsided_events, capsys):
+    with configured(spark, NO_BROADCASTS | SMALL_TASKS):
+        assert "Join(skew=true)" in final_plan(score_events(lopsided_events, MODEL), capsys)
+
+
+def test_a_hot_pane_of_a_stream_is_split_across_tasks(spark, lopsided_events, tmp_path, capsys):
+    feed, run, plans = Feed(spark, tmp_path), Run(f"{tmp_path}/job", settings=NO_BROADCASTS | SMALL_TASKS), []
+    feed.deliver(lopsided_events.toArrow())
+    run.end_feed(spark)
+    totals = closed_totals(feed.stream(), run)
+    finish(run.start_on_closed(totals, lambda closed, _: plans.append(final_plan(decide(closed, MODEL), capsys))))
+    assert ["Join(skew=true)" in plan for plan in plans] == [True]
 
 
 @pytest.mark.parametrize("keys", [[], ["pane"]])

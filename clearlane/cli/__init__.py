@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import signal
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -23,4 +24,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clearlane").setLevel(logging.INFO)
-    args.handler(spark or build_session(args.master), args)
+    if spark is None:
+        spark = build_session(args.master)
+        # PySpark's own handler turns Ctrl-C into an error in whichever call it interrupts.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
+    try:
+        args.handler(spark, args)
+    except KeyboardInterrupt:
+        raise SystemExit("interrupted; the same command resumes or redoes the job") from None

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clearlane.functions.geo import great_circle_km
 from clearlane.model import HIGH, Model
-from clearlane.operators.ranking import attach, shared, with_position
+from clearlane.operators.joins import attach, shared
+from clearlane.operators.ranking import with_position
 from clearlane.operators.scoring import (
     TOTALS,
     alternatives,

@@ -1,8 +1,10 @@
 """Forecasting whether a street will be HIGH in the next window, by logistic regression on its recent past."""
 
 import math
+from bisect import bisect_right
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearlane.functions.clock import DAY
@@ -11,11 +13,14 @@ from clearlane.operators.regression import INTERCEPT, LinearTerms
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.scratch import materialize_measuring
 
-# The first and last window of each look into the past, counted from the row's own.
-_HORIZONS = {"now": (0, 0), "before": (-1, -1), "recent": (-3, -1), "usual": (-30, -1)}
+# How many windows before the row's own each look into the past covers.
+_HORIZONS = {"before": 1, "recent": 3, "usual": 30}
 _BLOCK_WINDOWS = 720
 
-FEATURES = ("events_now", *(f"{value}_{horizon}" for horizon in _HORIZONS for value in ("load", "high")))
+_PRESENT = {"events_now": "event_count", "load_now": "load", "high_now": "high"}
+_PAST = {f"{value}_{name}": (value, windows) for name, windows in _HORIZONS.items() for value in ("load", "high")}
+
+FEATURES = (*_PRESENT, *_PAST)
 TRAINING_SHARE = 0.8
 
 
@@ -25,23 +30,19 @@ def with_history(levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame
     A street's history is sorted in blocks of 720 windows, each with a copy of the rows just outside it
     that it needs. Features lie on a coarse logarithmic scale, so that most examples repeat another.
     """
-    reach = -min(first for first, _ in _HORIZONS.values())
-    first_block, own_block, last_block = (f"floor((turn + {shift}) / {_BLOCK_WINDOWS})" for shift in (-1, 0, reach))
-    history = f"PARTITION BY {', '.join(rules.area)}, street, block ORDER BY turn"
-
-    def total(value: str, first: int, last: int) -> str:
-        return f"coalesce(sum({value}) OVER ({history} RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING), 0)"
-
-    amounts = {"events_now": "event_count"} | {
-        f"{value}_{horizon}": total(value, *span) if any(span) else value
-        for horizon, span in _HORIZONS.items()
-        for value in ("load", "high")
-    }
-    features = (f"rint(3 * asinh({amount})) / 3 AS {name}" for name, amount in amounts.items())
+    shifts = -1, 0, max(_HORIZONS.values())
+    first_block, own_block, last_block = (f"floor((turn + {shift}) / {_BLOCK_WINDOWS})" for shift in shifts)
+    history = Window.partitionBy(*rules.area, "street", "block").orderBy("turn")
+
+    amounts = {name: F.col(value) for name, value in _PRESENT.items()}
+    for name, (value, windows) in _PAST.items():
+        amounts[name] = F.coalesce(F.sum(value).over(history.rangeBetween(-windows, -1)), F.lit(0))
+    features = ((F.rint(3 * F.asinh(amount)) / 3).alias(name) for name, amount in amounts.items())
+    went_high = F.max("high").over(history.rangeBetween(1, 1)).eqNullSafe(1)
     return (
         levels.withColumn("turn", F.expr(f"unix_seconds(window_start) div {rules.window_seconds}"))
         .selectExpr("*", f"int(level = '{HIGH}') AS high", f"explode(sequence({first_block}, {last_block})) AS block")
-        .selectExpr("*", *features, f"{total('high', 1, 1)} > 0 AS went_high")
+        .select("*", *features, went_high.alias("went_high"))
         .where(f"block = {own_block}")
         .select(*rules.pane, "street", *FEATURES, "went_high")
     )
@@ -52,22 +53,19 @@ def split_by_time(examples: DataFrame, training_share: float = TRAINING_SHARE) -
 
     The latest window is in neither part, since its outcome is not known.
     """
-    starts = examples.select(F.unix_seconds("window_start").alias("start"))
+    start = F.unix_seconds("window_start")
+    day = F.floor(start / DAY).alias("day")
     # Windows are counted by day, and only those of the day on which the border falls are listed.
-    by_day = starts.groupBy(F.floor(F.col("start") / DAY).alias("day")).agg(F.count_distinct("start"), F.max("start"))
-    days = sorted(by_day.collect())
+    days = examples.groupBy(day).agg(F.count_distinct(start).alias("windows"), F.max(start).alias("latest"))
+    days = sorted(days.collect())
     if not days:
         return examples, examples
-    latest = days[-1][2]
-    to_skip = math.floor(training_share * (sum(windows for _, windows, _ in days) - 1))
-    for day, windows, _ in days:
-        if to_skip < windows:
-            break
-        to_skip -= windows
-    that_day = starts.where(F.col("start").between(day * DAY, (day + 1) * DAY - 1)).distinct()
-    border = sorted(that_day.collect())[to_skip].start
-    start = F.unix_seconds("window_start")
-    return examples.where(start < border), examples.where((start >= border) & (start < latest))
+    windows_before = [0, *accumulate(row.windows for row in days)]
+    training_windows = math.floor(training_share * (windows_before[-1] - 1))
+    border_day = bisect_right(windows_before, training_windows) - 1
+    starts = sorted(examples.where(day == days[border_day].day).select(start).distinct().collect())
+    (border,) = starts[training_windows - windows_before[border_day]]
+    return examples.where(start < border), examples.where((start >= border) & (start < days[-1].latest))
 
 
 def fit_forecast(training: DataFrame) -> tuple[LinearTerms, float]:

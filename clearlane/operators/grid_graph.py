@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearlane.operators.ranking import attach
+from clearlane.operators.joins import attach
 from clearlane.sources.scratch import materialize, materialize_measuring
 
 # Ship the functions that run in tasks with the job, so that executors need not have this package.

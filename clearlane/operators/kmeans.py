@@ -11,7 +11,7 @@ Points of unit variance cannot lie far apart in great numbers: n of them fill at
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +57,26 @@ def bin_points(points: DataFrame, *keys: Column | str, weight: str | None = None
     )
 
 
+def _with_another_run(earlier: np.ndarray, run_cost: Callable, first_end: int) -> tuple[np.ndarray, np.ndarray]:
+    """From the cheapest costs of the first 0, 1, 2... bins, those with one more run, and where it starts.
+
+    The best start never moves left as the end moves right, so each end solved halves the search for the rest.
+    """
+    cheapest, best_starts = np.full_like(earlier, np.inf), np.zeros(len(earlier), dtype=int)
+
+    def solve(ends: range, first_start: int, last_start: int) -> None:
+        if ends:
+            end = ends[len(ends) // 2]
+            starts = slice(first_start, min(last_start + 1, end))
+            costs = earlier[starts] + run_cost(starts, end)
+            best_starts[end], cheapest[end] = first_start + costs.argmin(), costs.min()
+            solve(range(ends.start, end), first_start, best_starts[end])
+            solve(range(end + 1, ends.stop), best_starts[end], last_start)
+
+    solve(range(first_end, len(earlier)), 0, len(earlier) - 1)
+    return cheapest, best_starts
+
+
 class Histogram:
     """The rows of `bin_points` for one set of points, in ascending order."""
 
@@ -88,31 +108,20 @@ class Histogram:
         if count <= k:
             return self.means.tolist(), 0.0
         offsets = self.means.astype(np.longdouble) - np.median(self.means)
-        size, first, second = (np.append(0, np.cumsum(self.sizes * offsets**power)) for power in range(3))
+        size, total, squares = (np.append(0, np.cumsum(self.sizes * offsets**power)) for power in range(3))
 
-        def run_cost(start, end):
-            return second[end] - second[start] - (first[end] - first[start]) ** 2 / (size[end] - size[start])
+        def run_cost(start: int | slice, end: int | np.ndarray) -> np.ndarray:
+            return squares[end] - squares[start] - (total[end] - total[start]) ** 2 / (size[end] - size[start])
 
-        # cheapest[end] is the cost of the first `end` bins in the runs so far. The best start of the last
-        # run never moves left as `end` grows, so solving a middle `end` halves the search for the others.
         cheapest = np.append(np.inf, run_cost(0, np.arange(1, count + 1)))
-        best_starts = np.zeros((k, count + 1), dtype=int)
-        for run in range(1, k):
-            earlier, cheapest = cheapest, np.full_like(cheapest, np.inf)
-            pending = [(count if run == k - 1 else run + 1, count, run, count - 1)]
-            while pending:
-                first_end, last_end, first_start, last_start = pending.pop()
-                if first_end <= last_end:
-                    end = (first_end + last_end) // 2
-                    starts = slice(first_start, min(last_start + 1, end))
-                    costs = earlier[starts] + run_cost(starts, end)
-                    start = best_starts[run, end] = first_start + costs.argmin()
-                    cheapest[end] = costs[start - first_start]
-                    pending += [(first_end, end - 1, first_start, start), (end + 1, last_end, start, last_start)]
+        last_starts = [np.zeros(count + 1, dtype=int)]
+        for runs in range(2, k + 1):
+            cheapest, starts = _with_another_run(cheapest, run_cost, first_end=count if runs == k else runs)
+            last_starts.append(starts)
 
         cuts = [count]
-        for run in reversed(range(k)):
-            cuts.insert(0, best_starts[run, cuts[0]])
+        for starts in reversed(last_starts):
+            cuts.insert(0, starts[cuts[0]])
         centroids = np.add.reduceat(self.totals, cuts[:-1]) / np.add.reduceat(self.sizes, cuts[:-1])
         return centroids.tolist(), max(float(cheapest[count]), 0.0)
 

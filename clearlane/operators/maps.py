@@ -9,7 +9,7 @@ from clearlane.functions.loads import training_load
 from clearlane.model import HIGH, LOW, Model
 from clearlane.operators.features import loads_by
 from clearlane.operators.grid_graph import ways_to_nearest, with_least_connected_cell
-from clearlane.operators.ranking import attach, shared
+from clearlane.operators.joins import attach, shared
 from clearlane.operators.spatial import locate_reports
 from clearlane.sources.scratch import materialize
 

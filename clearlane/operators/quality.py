@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clearlane.functions.numbers import is_finite
 from clearlane.functions.text import folded_name
 from clearlane.operators.cleaning import is_complete, is_mappable, is_trainable
-from clearlane.operators.ranking import attach, shared
+from clearlane.operators.joins import attach, shared
 from clearlane.sources.exports import Exports
 
 # Offsets are searched for gaps in blocks of 2**20, then in blocks of such blocks, then whole shards.

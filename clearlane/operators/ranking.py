@@ -17,28 +17,6 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join an aggregate with one row per group, or a few, back to the rows of the groups.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
-    aggregate is already partitioned by its keys. Joining on the keys packed into a struct gives it that
-    shuffle, and their hash in front keeps the sort fast. Whether the aggregate is small enough to
-    broadcast instead is left to Spark, which checks its size.
-    """
-    names = ", ".join(keys)
-    packed = {"group_hash": F.expr(f"xxhash64({names})"), "group_key": F.expr(f"struct({names})")}
-    return rows.withColumns(packed).join(per_group.withColumns(packed).drop(*keys), list(packed), how).drop(*packed)
-
-
-def shared(aggregate: DataFrame, *measures: str) -> DataFrame:
-    """Let several branches of a plan share one computation of an aggregate.
-
-    Spark reuses a shuffle only if all branches ask it for the same columns. This filter keeps every row
-    but names the measures, so that no branch prunes one and thereby scans the input again.
-    """
-    return aggregate.where(f"hash({', '.join(measures)}) >= {-(2**31)}")
-
-
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add each row's position from 0, in the whole table or within its group of `keys`.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from clearlane.functions.clock import floor_time, plus_seconds
 from clearlane.functions.numbers import choose_nearest
 from clearlane.model import HIGH, Model
-from clearlane.operators.ranking import attach, shared, top_per_group, with_position
+from clearlane.operators.joins import attach, shared
+from clearlane.operators.ranking import top_per_group, with_position
 from clearlane.operators.spatial import locate_events
 from clearlane.rules import STANDARD, ScoringRules
 

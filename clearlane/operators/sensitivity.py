@@ -11,7 +11,7 @@ from clearlane.functions.clock import floor_time
 from clearlane.functions.geo import grid_index, on_grid
 from clearlane.model import HIGH, LEVELS, Model
 from clearlane.operators.cleaning import usable_events
-from clearlane.operators.ranking import attach, shared
+from clearlane.operators.joins import attach, shared
 from clearlane.operators.scoring import alternatives, in_panes, shortlists, street_totals
 from clearlane.operators.spatial import with_bucket
 from clearlane.rules import STANDARD, ScoringRules

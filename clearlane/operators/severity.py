@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clearlane.functions.clock import DAY, utc_date, utc_hour
 from clearlane.functions.geo import grid_index
 from clearlane.functions.numbers import sql_double
+from clearlane.operators.joins import attach
 from clearlane.operators.patterns import VISIBILITY_BANDS, visibility_band
-from clearlane.operators.ranking import attach
 from clearlane.operators.regression import INTERCEPT, LinearTerms
 from clearlane.sources.scratch import materialize_measuring, small_frame
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clearlane.functions.clock import DAY, HOUR, floor_time, plus_seconds
 from clearlane.model import HIGH
-from clearlane.operators.ranking import attach, shared, top_per_group
+from clearlane.operators.joins import attach, shared
+from clearlane.operators.ranking import top_per_group
 from clearlane.operators.spatial import spread_to_neighbours
 from clearlane.rules import PER_CELL, STANDARD, ScoringRules
 from clearlane.sources.scratch import materialize
@@ -88,13 +89,17 @@ def join_spans(spans: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
     This is done within each day first, where a street has at most one row per window. Only episodes
     that reach midnight meet again, so no task sorts a street's whole history.
     """
-    keys = [*rules.area, "street", "scope"]
-    at_midnight = (F.col("episode_start") == F.col("scope")) | (F.col("episode_end") >= plus_seconds("scope", DAY))
-    if DAY % rules.window_seconds:
-        at_midnight |= F.col("episode_start") < plus_seconds("scope", rules.window_seconds)
-    for scope in (floor_time("episode_start", DAY), F.when(~at_midnight, F.col("episode_start"))):
-        spans = with_chain(spans.withColumn("scope", scope), keys).groupBy(*keys, "chain").agg(*span_measures())
-    return spans.drop("scope", "chain")
+
+    def join_within(rows: DataFrame, scope: str) -> DataFrame:
+        keys = [*rules.area, "street", scope]
+        return with_chain(rows, keys).groupBy(*keys, "chain").agg(*span_measures()).drop("chain")
+
+    daily = join_within(spans.withColumn("day", floor_time("episode_start", DAY)), "day")
+    opens_the_day = F.col("episode_start") < plus_seconds("day", rules.window_seconds)
+    closes_the_day = F.col("episode_end") >= plus_seconds("day", DAY)
+    # An episode inside its day is finished, and its start makes it a group of its own.
+    apart = F.when(~opens_the_day & ~closes_the_day, F.col("episode_start"))
+    return join_within(daily.withColumn("apart", apart), "apart").drop("apart")
 
 
 def episodes(levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from clearlane.functions.clock import utc_date
 from clearlane.model import Model
 from clearlane.operators import scoring
+from clearlane.operators.joins import attach, shared
 from clearlane.operators.lateness import GRACE_SECONDS, in_sender_panes, is_late
-from clearlane.operators.ranking import attach, shared
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.folders import literal_path
 from clearlane.sources.models import model_in_service

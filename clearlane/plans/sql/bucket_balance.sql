@@ -4,7 +4,8 @@ kept AS (
     WHERE try_cast(trunc(lat / 0.01) AS INTEGER) IS NOT NULL AND try_cast(trunc(lon / 0.01) AS INTEGER) IS NOT NULL
 ),
 placed AS (
-    SELECT grid_millidegrees, bucket_count, street, trunc(lat / size)::BIGINT AS cell_x, trunc(lon / size)::BIGINT AS cell_y
+    SELECT grid_millidegrees, bucket_count, street, trunc(lat / size)::BIGINT AS cell_x,
+        trunc(lon / size)::BIGINT AS cell_y
     FROM kept, (VALUES (10, 0.01), (20, 0.02), (50, 0.05)) grids(grid_millidegrees, size),
         (VALUES (3), (12), (48)) counts(bucket_count)
 )

@@ -1,7 +1,8 @@
 -- The absolute value of the 64-bit hash of (cell_x, cell_y).
 list_transform(
     [(list_reduce(
-        [((if(c = -1, -2, c)::HUGEINT + 18446744073709551616) % 18446744073709551616)::UHUGEINT FOR c IN [cell_x, cell_y]],
+        [((if(c = -1, -2, c)::HUGEINT + 18446744073709551616) % 18446744073709551616)::UHUGEINT
+            FOR c IN [cell_x, cell_y]],
         lambda h, lane: (
             (((h + lane * 14029467366897019727::UHUGEINT) & 8589934591::UHUGEINT) << 31::UHUGEINT)
             | (((h + lane * 14029467366897019727::UHUGEINT) & 18446744073709551615::UHUGEINT) >> 33::UHUGEINT)

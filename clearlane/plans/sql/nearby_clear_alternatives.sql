@@ -1,6 +1,8 @@
-WITH congested AS (SELECT window_start, cell_x, cell_y, street, load FROM ($local_reroute_decisions) WHERE level = 'HIGH'),
+WITH congested AS (SELECT window_start, cell_x, cell_y, street, load
+    FROM ($local_reroute_decisions) WHERE level = 'HIGH'),
 loads AS (
-    SELECT c.window_start, c.cell_x, c.cell_y, c.street, e.street AS other, sum(severity) AS load, min(event_id) AS first_id
+    SELECT c.window_start, c.cell_x, c.cell_y, c.street, e.street AS other, sum(severity) AS load,
+        min(event_id) AS first_id
     FROM congested c
     JOIN ($located_events) e ON e.window_start = c.window_start AND e.street <> c.street
         AND abs(e.cell_x - c.cell_x) <= 1 AND abs(e.cell_y - c.cell_y) <= 1

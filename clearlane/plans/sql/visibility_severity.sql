@@ -9,6 +9,7 @@ WITH banded AS (
         END AS band
     FROM ($training_reports)
 )
-SELECT band, count(*) AS reports, count(DISTINCT street) AS streets, avg(severity) AS avg_severity, avg(excess) AS avg_excess
+SELECT band, count(*) AS reports, count(DISTINCT street) AS streets, avg(severity) AS avg_severity,
+    avg(excess) AS avg_excess
 FROM banded
 GROUP BY band

@@ -1,5 +1,6 @@
 WITH loads AS (
-    SELECT window_seconds, time_bucket(to_seconds(window_seconds), arrived_at) AS opens, bucket, street, sum(severity) AS load
+    SELECT window_seconds, time_bucket(to_seconds(window_seconds), arrived_at) AS opens, bucket, street,
+        sum(severity) AS load
     FROM ($located_events), (VALUES (5), (10), (30), (60), (120)) lengths(window_seconds)
     GROUP BY ALL
 )

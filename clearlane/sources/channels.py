@@ -4,9 +4,10 @@ Both give their subscribers the columns of the `traffic_messages` table.
 """
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
-from typing import Literal, get_args
+from typing import Literal, NamedTuple, get_args
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +32,6 @@ ANY_AGE = {"maxFileAge": "36500d"}
 _TOPIC_SHARD_BITS = 16
 # monotonically_increasing_id keeps a row's number within its task in this many low bits.
 _TASK_ROW_BITS = 33
-_PARCEL = "parcel-"
 
 
 def _check_start(start: str) -> None:
@@ -86,6 +86,23 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+class _Parcel(NamedTuple):
+    """One publication in a message folder. Its subfolder's name says all that the next publisher needs."""
+
+    logs_so_far: int
+    size: int
+    key: str
+
+    @property
+    def name(self) -> str:
+        return f"parcel-{self.logs_so_far:010d}-{self.size}-{self.key}"
+
+    @classmethod
+    def all_in(cls, folder: Location) -> list["_Parcel"]:
+        names = (re.fullmatch(r"parcel-(\d+)-(\d+)-(.+)", name) for name in folder.children())
+        return [cls(int(name[1]), int(name[2]), name[3]) for name in names if name]
+
+
 @dataclass(frozen=True)
 class MessageFolder:
     """A folder of Parquet files with the message columns. Each publication adds one whole subfolder."""
@@ -99,13 +116,11 @@ class MessageFolder:
         as a broker would: rising ids, the present time, and a gapless log per writing task.
         """
         spark, key = messages.sparkSession, key or uuid.uuid4().hex
-        names = Location(spark, self.path).children()
-        parcels = [name.split("-", 3)[1:] for name in names if name.startswith(_PARCEL)]
-        for _, size, parcel_key in parcels:
-            if parcel_key == key:
-                return int(size)
+        parcels = {parcel.key: parcel for parcel in _Parcel.all_in(Location(spark, self.path))}
+        if key in parcels:
+            return parcels[key].size
 
-        logs_before = max((int(logs) for logs, _, _ in parcels), default=0)
+        logs_before = max((parcel.logs_so_far for parcel in parcels.values()), default=0)
         serial = F.col("serial")
         defaults = {
             "message_id": serial,
@@ -123,7 +138,7 @@ class MessageFolder:
 
         def write(folder: str) -> str:
             stamped.select(*defaults, "payload").write.parquet(folder)
-            return f"{_PARCEL}{written.get['logs'] or logs_before:010d}-{written.get['size']}-{key}"
+            return _Parcel(written.get["logs"] or logs_before, written.get["size"], key).name
 
         commit(spark, self.path, write)
         return written.get["size"]

@@ -25,7 +25,7 @@ LEDGER_SCHEMA = "file_path string, records bigint, published bigint"
 
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ARCHIVE_INSTALMENTS = 3
-_ROWS_PER_SPOOL_FILE = 1_000_000
+_SMALL_FILE_ROWS, _LARGE_FILE_ROWS = 10_000, 1_000_000
 
 
 def start_paced_publishing(
@@ -89,7 +89,8 @@ def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     reports, run = REPORTS.read(spark, data_dir), Run(scratch_folder(spark, "publishing"))
     channel = MessageFolder(run.table("messages"))
     rows = max(reports.count() // _ARCHIVE_INSTALMENTS, 1)
-    files = math.ceil(rows / _ROWS_PER_SPOOL_FILE)
+    one_per_core = min(spark.sparkContext.defaultParallelism, rows // _SMALL_FILE_ROWS)
+    files = max(one_per_core, math.ceil(rows / _LARGE_FILE_ROWS))
     finish(start_paced_publishing(reports, run, channel, rows // files, files))
     return read_back(channel.read(spark))
 

@@ -78,9 +78,9 @@ def start_online_learning(
 
         rows = []
         for period, histogram in _histograms(closed).items():
-            assigned = (histogram and histogram.assign(state.centroids)) or assign_points(
-                closed.where(F.col("period") == period), state.centroids, weight="count"
-            )
+            assigned = histogram.assign(state.centroids) if histogram else None
+            if assigned is None:
+                assigned = assign_points(closed.where(F.col("period") == period), state.centroids, weight="count")
             state = state.after(assigned, decay)
             outcomes = zip(model.clusters, state.centroids.tolist(), assigned.sizes.tolist(), state.weights.tolist())
             rows += [

@@ -41,7 +41,7 @@ def _timing(batch: StreamingQueryProgress) -> tuple:
 
 def record_latency(spark: SparkSession, query: StreamingQuery, run: Run) -> None:
     """Until the query ends, append each batch's rows, compute time and throughput to the `latency` table."""
-    for batches in watch(query, poll_seconds=5):
+    for batches in watch(query):
         timings = small_frame(spark, map(_timing, batches), LATENCY_SCHEMA)
         append_batch(timings, run.table("latency"), batches[-1].batchId)
 

@@ -11,5 +11,6 @@ history AS (
     FROM ($training_reports)
     GROUP BY street
 )
-SELECT live.*, coalesce(reports, 0) AS past_reports, usual_severity, (live_severity - usual_severity) / spread AS deviation
+SELECT live.*, coalesce(reports, 0) AS past_reports, usual_severity,
+    (live_severity - usual_severity) / spread AS deviation
 FROM live LEFT JOIN history USING (street)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clearlane.model import HIGH, Model
-from clearlane.operators.ranking import attach
+from clearlane.operators.joins import attach
 from clearlane.operators.scoring import alternatives, shortlists, with_level
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.models import model_in_service

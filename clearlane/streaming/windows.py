@@ -1,11 +1,14 @@
 """Other ways to window the feed: by the wall clock, by the sender's clock, sliding, and in bursts."""
 
+from contextlib import closing
 from dataclasses import replace
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clearlane.model import HIGH, Model
 from clearlane.operators import scoring
@@ -49,16 +52,20 @@ def start_wall_clock_scoring(
 
 def stop_when_idle(query: StreamingQuery, rules: ScoringRules = STANDARD) -> None:
     """Stop wall-clock scoring once its source has run dry and the last window with events is written."""
-    last_window_end = 0
-    for batches in watch(query, poll_seconds=0.1):
-        for batch in batches:
+
+    def window_end(batch: StreamingQueryProgress) -> float:
+        stamped = datetime.fromisoformat(batch.eventTime.get("max", batch.timestamp)).timestamp()
+        return (stamped // rules.window_seconds + 1) * rules.window_seconds
+
+    last_end = None
+    with closing(watch(query, poll_seconds=0.1)) as progress:
+        for batch in chain.from_iterable(progress):
             feed = (source for source in batch.sources if not source.description.startswith("RateStream"))
-            watermark, newest = (batch.eventTime.get(name, batch.timestamp) for name in ("watermark", "max"))
-            if any(source.startOffset != source.endOffset for source in feed):
-                windows_before = datetime.fromisoformat(newest).timestamp() // rules.window_seconds
-                last_window_end = (windows_before + 1) * rules.window_seconds
-            elif datetime.fromisoformat(watermark).timestamp() >= last_window_end:
-                query.stop()
+            # The first batch stands in for any events that an earlier start left in open windows.
+            if last_end is None or any(source.startOffset != source.endOffset for source in feed):
+                last_end = window_end(batch)
+            elif datetime.fromisoformat(batch.eventTime["watermark"]).timestamp() >= last_end:
+                return
 
 
 def start_sender_windows(

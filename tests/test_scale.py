@@ -28,7 +28,7 @@ LAZY_QUERIES = [
     "congestion_episodes", "hourly_worst_streets", "local_reroute_decisions", "model_cluster_profile",
     "model_comparison", "monthly_load_drift", "normalize_events", "offset_gap_audit", "redelivery_impact",
     "reroute_advice_audit", "reroute_with_training_load", "street_name_variants", "street_weekly_profile",
-    "visibility_severity", "window_length_sweep",
+    "visibility_severity", "window_length_sweep", "nearby_clear_alternatives",
 ]
 
 

@@ -53,7 +53,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert {file.startswith(shared) for file in materialize(spark.range(9)).inputFiles()} == {True}
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -78,11 +78,12 @@ def with_level_by_model(loads: DataFrame, models: Collection[Model], load: str =
     }
     widest = max((len(model.clusters) for model in models), default=1)
     clusters = [f"get(model.clusters, {index})" for index in range(widest)]
+    nearest = choose_nearest("scaled_load", [f"{cluster}.centroid" for cluster in clusters], clusters)
     return (
         loads.withColumn("model", F.from_json(F.lit(json.dumps(catalog)), _CATALOG_SCHEMA)[F.col("model_name")])
         .withColumn("scaled_load", F.expr(f"({load} - model.mean) / model.scale"))
-        .withColumn("nearest", choose_nearest("scaled_load", [f"{c}.centroid" for c in clusters], clusters))
-        .select(*loads.columns, "scaled_load", "nearest.*")
+        # Unpacking through a generator keeps a filter on the level from repeating the whole lookup.
+        .select(*loads.columns, "scaled_load", F.inline_outer(F.array(nearest)))
     )
 
 
@@ -130,9 +131,13 @@ def alternatives(rules: ScoringRules, shortlist: str = "shortlist", level: str =
 
 
 def with_alternatives(levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
-    """Offer each HIGH street the least loaded other streets of its pane, whatever their level."""
-    levels = shared(levels, *TOTALS)
-    return attach(levels, shortlists(levels, rules), rules.pane).withColumns(alternatives(rules)).drop("shortlist")
+    """Offer each HIGH street the least loaded other streets of its pane, whatever their level.
+
+    Only the HIGH rows and the shortlists are shuffled; the other rows, which are most, stay where they are.
+    """
+    levels, is_high = shared(levels, *TOTALS), F.col("level") == HIGH
+    advised = attach(levels.where(is_high), shortlists(levels, rules), rules.pane).withColumns(alternatives(rules))
+    return advised.drop("shortlist").unionByName(levels.where(~is_high), allowMissingColumns=True)
 
 
 def decide(totals: DataFrame, model: Model, rules: ScoringRules = STANDARD) -> DataFrame:

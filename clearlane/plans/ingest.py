@@ -61,7 +61,7 @@ def run_decoding(
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as a typed event, or set aside with the reason why it is not one."""
-    events, quarantine = run_decoding(MESSAGES.read(spark, data_dir), scratch_folder(spark, "decoding"))
+    events, quarantine = run_decoding(MESSAGES.read_for_parsing(spark, data_dir), scratch_folder(spark, "decoding"))
     accepted = events.selectExpr("event_id AS message_id", "true AS valid", "street", "lat", "lon", "severity")
     rejected = quarantine.selectExpr("message_id", "false AS valid", "reason")
     return accepted.unionByName(rejected, allowMissingColumns=True)

@@ -52,12 +52,12 @@ def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's verdict and values, with nothing stored."""
-    return codec.decode(MESSAGES.read(spark, data_dir).select("message_id", "payload")).drop("payload")
+    return codec.decode(MESSAGES.read_for_parsing(spark, data_dir).select("message_id", "payload")).drop("payload")
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages as typed events."""
-    return codec.valid_events(codec.decode(MESSAGES.read(spark, data_dir)))
+    return codec.valid_events(codec.decode(MESSAGES.read_for_parsing(spark, data_dir)))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,29 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearlane.sources.folders import Location, literal_path
 
-_TEXT_BYTES_PER_TASK = 256 << 10
-_TEXT_BYTES_WORTH_SHUFFLING = 32 << 20
+_JSON_BYTES_PER_TASK = 256 << 10
+_JSON_BYTES_WORTH_SHUFFLING = 32 << 20
 
 
 @dataclass(frozen=True)
 class Table:
     name: str
     schema: str
-    holds_raw_text: bool = False
+    holds_json: bool = False
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self.spread(spark.read.schema(self.schema).parquet(literal_path(self.path(data_dir))), data_dir)
+        return spark.read.schema(self.schema).parquet(literal_path(self.path(data_dir)))
+
+    def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.spread(self.read(spark, data_dir), data_dir)
 
     def spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        """Deal a small table of raw text out to all cores, as it has too few splits for the work of parsing it."""
+        """Deal a small table of JSON out to all cores, as it has too few splits for the work of parsing it."""
         spark = rows.sparkSession
-        size = Location(spark, self.path(data_dir)).size() if self.holds_raw_text else 0
-        if not 2 * _TEXT_BYTES_PER_TASK <= size <= _TEXT_BYTES_WORTH_SHUFFLING:
+        size = Location(spark, self.path(data_dir)).size() if self.holds_json else 0
+        if not 2 * _JSON_BYTES_PER_TASK <= size <= _JSON_BYTES_WORTH_SHUFFLING:
             return rows
-        return rows.repartition(min(size // _TEXT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
+        return rows.repartition(min(size // _JSON_BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
 
 
 # The decoded live feed. Rows with the same event_id are redelivered copies.
@@ -41,7 +44,7 @@ EVENTS = Table(
 MESSAGES = Table(
     "traffic_messages",
     "message_id bigint, topic_shard int, topic_offset bigint, arrived_at timestamp, sent_at timestamp, payload string",
-    holds_raw_text=True,
+    holds_json=True,
 )
 
 # The typed report archive. report_id is unique and gives the filing order.
@@ -52,7 +55,7 @@ REPORTS = Table(
 )
 
 # A tree of CSV exports, one row per line of a file.
-CSV_LINES = Table("report_csv_lines", "file_path string, line_no bigint, line_text string", holds_raw_text=True)
+CSV_LINES = Table("report_csv_lines", "file_path string, line_no bigint, line_text string")
 
 # Stored models, one row per model and cluster.
 MODELS = Table(

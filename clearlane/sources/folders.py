@@ -18,6 +18,11 @@ class Location:
         """The path from the file system's root, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    @property
+    def uri(self) -> str:
+        """The full address, by which other libraries find the same place."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"

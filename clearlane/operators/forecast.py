@@ -1,14 +1,12 @@
 """Forecasting whether a street will be HIGH in the next window, by logistic regression on its recent past."""
 
 import math
-from bisect import bisect_right
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearlane.functions.clock import DAY
 from clearlane.model import HIGH
+from clearlane.operators.ranking import distinct_values_at
 from clearlane.operators.regression import INTERCEPT, LinearTerms
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.scratch import materialize_measuring
@@ -54,18 +52,12 @@ def split_by_time(examples: DataFrame, training_share: float = TRAINING_SHARE) -
     The latest window is in neither part, since its outcome is not known.
     """
     start = F.unix_seconds("window_start")
-    day = F.floor(start / DAY).alias("day")
-    # Windows are counted by day, and only those of the day on which the border falls are listed.
-    days = examples.groupBy(day).agg(F.count_distinct(start).alias("windows"), F.max(start).alias("latest"))
-    days = sorted(days.collect())
-    if not days:
-        return examples, examples
-    windows_before = [0, *accumulate(row.windows for row in days)]
-    training_windows = math.floor(training_share * (windows_before[-1] - 1))
-    border_day = bisect_right(windows_before, training_windows) - 1
-    starts = sorted(examples.where(day == days[border_day].day).select(start).distinct().collect())
-    (border,) = starts[training_windows - windows_before[border_day]]
-    return examples.where(start < border), examples.where((start >= border) & (start < days[-1].latest))
+    border, latest = distinct_values_at(
+        examples.select(start.alias("second")),
+        "second",
+        lambda windows: [math.floor(training_share * (windows - 1)), windows - 1],
+    )
+    return examples.where(start < F.lit(border)), examples.where((start >= F.lit(border)) & (start < F.lit(latest)))
 
 
 def fit_forecast(training: DataFrame) -> tuple[LinearTerms, float]:

@@ -1,6 +1,6 @@
 """Numbering and ranking rows without sending a whole table or a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,3 +35,21 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, key
     # Without keys there is one shift per shuffle partition, however large the table is.
     numbered = sliced.join(shifts if keys else F.broadcast(shifts), [*keys, "slice"])
     return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
+
+
+def with_sum_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over all earlier rows of a unique order. It runs within slices, as in `with_position`."""
+    sliced = materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    totals = sliced.groupBy("slice").agg(F.sum(value).alias("total"))
+    shifts = totals.select("slice", (F.sum("total").over(Window.orderBy("slice")) - F.col("total")).alias("shift"))
+    in_slice = F.sum(value).over(Window.partitionBy("slice").orderBy(*order)) - F.col(value)
+    summed = sliced.join(F.broadcast(shifts), "slice").select(*rows.columns, (in_slice + F.col("shift")).alias(name))
+    return materialize(summed)
+
+
+def distinct_values_at(rows: DataFrame, column: str, positions: Callable[[int], Sequence[int]]) -> list:
+    """The column's distinct values at the sorted `positions` that their number gives; None where there is none."""
+    numbered = with_position(rows.select(column).distinct(), [column], "position")
+    wanted = positions(numbered.count())
+    found = dict(numbered.where(F.col("position").isin(wanted)).select("position", column).collect())
+    return [found.get(position) for position in wanted]

@@ -15,38 +15,41 @@ from clearlane.sources.tables import CSV_LINES, MESSAGES, REPORTS
 
 log = logging.getLogger(__name__)
 
-_FILES_NAMED_IN_LOG = 100
 
-
-def warn_of_missing_columns(exports: Exports) -> None:
-    lacking = exports.files.where("missing_columns IS NOT NULL").orderBy("file_path").take(_FILES_NAMED_IN_LOG + 1)
-    for path, columns in lacking[:_FILES_NAMED_IN_LOG]:
+def report_missing_columns(exports: Exports, table: str | None = None) -> None:
+    """Log every file that lacks a required column and, given a table, write them all to it."""
+    lacking = exports.files.where("missing_columns IS NOT NULL")
+    for path, columns in (replace_table(lacking, table) if table else lacking).toLocalIterator():
         log.warning("%s lacks %s, so none of its records is complete", path, columns)
-    if len(lacking) > _FILES_NAMED_IN_LOG:
-        log.warning("more files lack columns; the audit-exports command lists them all")
 
 
-def publish_exports(exports: Exports, channel: Channel, key: str | None = None) -> int:
+def publish_exports(exports: Exports, channel: Channel, key: str | None = None, bad_files: str | None = None) -> int:
     """Publish each complete record as a JSON message and return how many there were."""
-    warn_of_missing_columns(exports)
+    report_missing_columns(exports, bad_files)
     sent = channel.publish(codec.encode_reports(complete_reports(exports.records)), key)
     log.info("sent %d records", sent)
     return sent
 
 
-def run_ingest(spark: SparkSession, folder: str, channel: Channel) -> int:
+def run_ingest(
+    spark: SparkSession, folder: str, channel: Channel, multiline: bool = False, bad_files: str | None = None
+) -> int:
     """The ingest job: publish the complete records of all CSV files under a folder."""
-    return publish_exports(read_exports(spark, folder), channel)
+    return publish_exports(read_exports(spark, folder, multiline), channel, bad_files=bad_files)
+
 
+def run_export_load(spark: SparkSession, folder: str, table: str, multiline: bool = False) -> DataFrame:
+    """Load all CSV files under a folder into one typed table, whatever the column order of each.
 
-def run_export_load(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Load all CSV files under a folder into one typed table, whatever the column order of each."""
-    return replace_table(read_exports(spark, folder).records.drop("line_order"), table)
+    With `multiline`, quoted fields can span lines, and the table also gets the free-text `note`.
+    """
+    exports = read_exports(spark, folder, multiline, with_note=multiline)
+    return replace_table(exports.records.drop("line_order"), table)
 
 
-def run_export_audit(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def run_export_audit(spark: SparkSession, folder: str, table: str, multiline: bool = False) -> DataFrame:
     """Write what `csv_file_audit` returns for the files under a folder."""
-    return replace_table(quality.audit_files(list_files(spark, folder), read_exports(spark, folder)), table)
+    return replace_table(quality.audit_files(list_files(spark, folder), read_exports(spark, folder, multiline)), table)
 
 
 def run_decoding(
@@ -61,7 +64,7 @@ def run_decoding(
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as a typed event, or set aside with the reason why it is not one."""
-    events, quarantine = run_decoding(MESSAGES.read_for_parsing(spark, data_dir), scratch_folder(spark, "decoding"))
+    events, quarantine = run_decoding(MESSAGES.read(spark, data_dir), scratch_folder(spark, "decoding"))
     accepted = events.selectExpr("event_id AS message_id", "true AS valid", "street", "lat", "lon", "severity")
     rejected = quarantine.selectExpr("message_id", "false AS valid", "reason")
     return accepted.unionByName(rejected, allowMissingColumns=True)

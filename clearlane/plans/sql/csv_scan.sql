@@ -4,7 +4,7 @@ picked AS (
         [r.fields[list_position(h.fields, name)]
          FOR name IN ['ID', 'Street', 'Severity', 'Start_Lat', 'Start_Lng', 'Visibility(mi)']] AS raw
     FROM lines r JOIN lines h USING (file_path)
-    WHERE h.is_header AND NOT r.is_header AND trim(r.line_text, ' ') <> ''
+    WHERE h.is_header AND NOT r.is_header AND NOT r.is_blank
 ),
 typed AS (
     SELECT *, [$finite_decimal FOR t IN raw] AS numbers,

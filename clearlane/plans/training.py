@@ -44,9 +44,11 @@ def run_sampled_training(
     cap: int = sampling.CAP,
     seed: int = sampling.SEED,
     load: LoadFormula = training_load,
+    multiline: bool = False,
 ) -> DataFrame:
     """The training job: fit on a sample of the CSV files under a folder, and describe the model as stored."""
-    records = training_reports(read_exports(spark, folder).records).select("report_ref", "street", "severity")
+    exports = read_exports(spark, folder, multiline)
+    records = training_reports(exports.records).select("report_ref", "street", "severity")
     drawn = sampling.draw_fraction(records, "report_ref", fraction, seed).drop("report_ref")
     drawn, measured = materialize_measuring(drawn, size=F.count("*"))
     sample = sampling.keep_smallest(drawn, cap, ties=["street", "severity"]) if measured["size"] > cap else drawn

@@ -1,26 +1,27 @@
 """CSV exports of congestion reports, each file read by its own header.
 
-Spark's CSV reader binds a schema by position and applies it to every file, but exports differ in
-their column order. So a first pass finds where each file keeps each column, and the second reads all
-files together by position and picks every record's fields by its file's layout. Files are split
-across tasks in both passes, and the records are not shuffled unless the layouts are too many to
-broadcast.
+Spark's CSV reader binds one schema by position to every file, but exports differ in their column order.
+So one short read of each file finds where it keeps each column. Then all lines are read once, in splits
+of equal size, parsed by position, and each record's fields are picked by its file's layout. A folder and
+a table of lines go through the same parser, and a folder's records are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearlane.functions.numbers import parse_decimal
-from clearlane.sources.folders import Location, literal_path
-from clearlane.sources.scratch import materialize, materialize_measuring
+from clearlane.operators.ranking import with_sum_before
+from clearlane.sources.scratch import materialize, materialize_measuring, small_frame
+from clearlane.sources.text_files import SPLIT_BYTES, text_folder
 
 SUFFIX = ".csv"
 
 # Header names of an export, and the columns they become.
-TEXT_COLUMNS = {"ID": "report_ref", "Street": "street"}
+TEXT_COLUMNS = {"ID": "report_ref", "Note": "note", "Street": "street"}
 NUMBER_COLUMNS = {
     "Severity": "severity",
     "Start_Lat": "start_lat",
@@ -36,6 +37,7 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+_HEADERS_PER_TASK = 500
 _DIALECT = {"escape": '"'}
 _HEADER_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -53,103 +55,100 @@ class Exports:
     records: DataFrame
 
 
-def read_exports(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> Exports:
-    """Read the .csv files at any depth of a folder, or `only` those at the given relative paths.
+def read_exports(
+    spark: SparkSession,
+    folder: str,
+    multiline: bool = False,
+    with_note: bool = False,
+    only: Mapping[str, int] | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> Exports:
+    """Read the .csv files at any depth of a folder, or `only` those of the given relative paths and sizes.
 
-    As everywhere in Spark, names that begin with "_" or "." are hidden, which suits uploads in flight.
+    Lines of nothing but spaces and tabs are skipped, and the first other one is a file's header. A record
+    is one line, so a stray quote spoils no other record; with `multiline`, quoted fields can span lines.
     """
-    paths = [literal_path(path) for path in ([folder] if only is None else (f"{folder}/{name}" for name in only))]
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
-
-    file_key = F.col("_metadata.file_path").alias("file_key")
-    split_start = F.col("_metadata.file_block_start")
-    first_splits = reader().text(paths).where(split_start == 0)
-    headers = (
-        first_splits.select(file_key, "value", F.monotonically_increasing_id().alias("row"))
-        .groupBy("file_key")
-        .agg(F.min_by("value", F.when(F.trim("value") != "", F.col("row"))).alias("header"))
-        .withColumn("file_path", relative_path(spark, F.col("file_key"), folder))
+    source = text_folder(spark, folder)
+    sizes = source.sizes(SUFFIX) if only is None else only
+    *offsets, total = accumulate(sizes.values(), initial=0)
+    files = small_frame(spark, zip(sizes, sizes.values(), offsets), "file_path string, size long, offset long")
+    headers = source.with_headers(files.repartition(len(sizes) // _HEADERS_PER_TASK + 1), multiline)
+    layouts, field_names = _layouts(headers, with_note)
+
+    # The files are laid end to end and cut evenly, into at least one share for each core.
+    share = min(split_bytes, total // spark.sparkContext.defaultParallelism + 1)
+    tasks = f"explode(sequence((offset + body_start) div {share}, (offset + size - 1) div {share})) AS task"
+    splits = layouts.where("body_start < size").selectExpr("*", tasks).selectExpr(
+        "file_path",
+        "place",
+        "int(task) AS task",
+        f"greatest(task * {share} - offset, body_start) AS start",
+        f"least((task + 1) * {share} - offset, size) AS end",
     )
-    layouts, field_names = _layouts(headers)
-    fields = reader().options(header=True, **_DIALECT).csv(paths, _all_text(field_names))
-    line_order = F.struct(split_start.alias("split"), F.monotonically_increasing_id().alias("row"))
-    placed = fields.select(file_key, line_order.alias("line_order"), *field_names).join(layouts, "file_key", "left")
-    return Exports(_describe(layouts), _typed(placed, field_names))
+    lines = source.read_splits(splits, total // share + 1, multiline).where(_has_text())
+    line_order = F.struct(F.col("start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    return Exports(_describe(layouts), _typed(lines.withColumn("line_order", line_order), field_names))
 
 
 def parse_exports(lines: DataFrame) -> Exports:
-    """Parse the .csv files in a table of file_path, line_no and line_text."""
+    """Parse the .csv files in a table of file_path, line_no and line_text, as `read_exports` would."""
     lines = lines.where(F.col("file_path").endswith(SUFFIX))
+    text_line = F.when(_has_text(), F.col("line_no"))
     headers = lines.groupBy("file_path").agg(
-        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header")
+        F.min(text_line).alias("header_line"), F.min_by("line_text", text_line).alias("header")
     )
     layouts, field_names = _layouts(headers)
-    fields = F.from_csv("line_text", _all_text(field_names), _DIALECT)
-    placed = (
-        lines.where(F.trim("line_text") != "")
-        .join(layouts, "file_path")
-        .where(F.col("line_no") > F.col("header_line"))
-        .select("file_path", F.col("line_no").alias("line_order"), "place", F.inline(F.array(fields)))
-    )
-    return Exports(_describe(layouts), _typed(placed, field_names))
+    placed = lines.where(_has_text()).join(layouts, "file_path").where(F.col("line_no") > F.col("header_line"))
+    return Exports(_describe(layouts), _typed(placed.withColumnRenamed("line_no", "line_order"), field_names))
 
 
 def numbered(records: DataFrame) -> DataFrame:
     """Add `seq` to records that `read_exports` gave: their position from 0 by file_path, then by line.
 
     Whole files may have been left out, but no single records. Each file split is in order already, so
-    only the splits' sizes are sorted. The records are stored first, since the splits can vary between scans.
+    only the splits' sizes are sorted. The records are stored first, so that they are parsed only once.
     """
     stored = materialize(records).select("*", "line_order.*")
     splits = stored.groupBy("file_path", "split").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
-    rows_before = F.sum("size").over(Window.orderBy("file_path", "split")) - F.col("size")
-    shifts = materialize(splits.select("file_path", "split", (rows_before - F.col("first_row")).alias("shift")))
-    return stored.join(shifts, ["file_path", "split"], "left").selectExpr(*records.columns, "row + shift AS seq")
+    shifts = with_sum_before(splits, ["file_path", "split"], "size", "rows_before")
+    numbering = stored.join(shifts, ["file_path", "split"], "left")
+    return numbering.selectExpr(*records.columns, "rows_before + row - first_row AS seq")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file_path of every file under a folder, CSV or not. No content is read."""
-    files = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
-    return files.select(relative_path(spark, F.col("_metadata.file_path"), folder).alias("file_path"))
+    return small_frame(spark, zip(text_folder(spark, folder).sizes()), "file_path string")
 
 
-def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
-    """Turn the URI of a file into its path within a folder."""
-    path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    root = Location(spark, folder).absolute_path.rstrip("/")
-    return F.when(decoded == root, F.substring_index(decoded, "/", -1)).otherwise(
-        F.substr(decoded, F.lit(len(root) + 2))
-    )
+def _has_text() -> Column:
+    return F.btrim("line_text", F.lit(" \t")) != ""
 
 
-def _layouts(headers: DataFrame) -> tuple[DataFrame, list[str]]:
+def _layouts(headers: DataFrame, with_note: bool = False) -> tuple[DataFrame, list[str]]:
     """Replace each file's header by `place`, its columns' positions, and name the fields worth parsing."""
     quoted = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit(_HEADER_FIELD))
     names = F.transform(quoted, lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"))
-    places = [F.expr(f"nullif(int(array_position(header, '{name}')), 0) AS {to}") for name, to in COLUMNS.items()]
+    columns = {name: column for name, column in COLUMNS.items() if with_note or column != "note"}
+    places = [F.expr(f"nullif(int(array_position(header, '{name}')), 0) AS {to}") for name, to in columns.items()]
     layouts, measured = materialize_measuring(
         headers.withColumn("header", names).withColumn("place", F.struct(*places)).drop("header"),
-        width=F.max(F.greatest(*(f"place.{column}" for column in COLUMNS.values()))),
+        width=F.max(F.greatest(*(f"place.{column}" for column in columns.values()))),
     )
     return layouts, [f"field_{position}" for position in range(1, (measured["width"] or 1) + 1)]
 
 
-def _all_text(field_names: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in field_names)
-
-
 def _describe(layouts: DataFrame) -> DataFrame:
     absent = [F.when(F.col(f"place.{COLUMNS[header]}").isNull(), header) for header in REQUIRED_HEADERS]
     return layouts.select("file_path", F.nullif(F.concat_ws(",", *absent), F.lit("")).alias("missing_columns"))
 
 
-def _typed(placed: DataFrame, field_names: Sequence[str]) -> DataFrame:
-    field = {column: f"elt(place.{column}, {', '.join(field_names)})" for column in COLUMNS.values()}
+def _typed(lines: DataFrame, field_names: Sequence[str]) -> DataFrame:
+    fields = F.from_csv("line_text", ", ".join(f"{name} string" for name in field_names), _DIALECT)
+    placed = lines.select("file_path", "line_order", "place", F.inline_outer(F.array(fields)))
+    field = {column: f"elt(place.{column}, {', '.join(field_names)})" for column in lines.schema["place"].dataType.names}
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    texts = [F.expr(f"if({field[c]} IN ({tokens}), NULL, {field[c]}) AS {c}") for c in TEXT_COLUMNS.values()]
+    wanted_texts = (column for column in TEXT_COLUMNS.values() if column in field)
+    texts = [F.expr(f"if({field[c]} IN ({tokens}), NULL, {field[c]}) AS {c}") for c in wanted_texts]
     numbers = [parse_decimal(field[column]).alias(column) for column in NUMBER_COLUMNS.values()]
     # Unpacking through a generator keeps later filters from being pushed down and parsing everything again.
     records = placed.select("file_path", "line_order", F.array(F.struct(*texts, *numbers)).alias("record"))

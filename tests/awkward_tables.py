@@ -120,6 +120,7 @@ def _csv_lines(rng):
         "lower.csv": [name.lower() for name in usual],
         "old.csv.bak": usual,
         "LOUD.CSV": usual,
+        **dict.fromkeys(["_b.csv", "_in/c.csv", ".d.csv", ".x/e.csv"], usual),
     }
     oddities = ["", "N/A", "null", "#N/A N/A", " NA"]
     oddities += [" 2", "3 ", "+.5e1", "2.", "1e999", "1d", "0x1p1", "inf", "2,5", "?"]
@@ -133,9 +134,11 @@ def _csv_lines(rng):
             fields = [known.pop(name, 'said "no", twice') for name in header]
             if rng.random() < 0.25:
                 fields[rng.randrange(len(fields))] = rng.choice(oddities)
-            misshapen = ["", "  ", ",", lines[0], lines[-1], _csv_line(fields[:3]), _csv_line([*fields, 1, 2])]
+            misshapen = ["", "  ", " \t", ",", lines[0], lines[-1], _csv_line(fields[:3]), _csv_line([*fields, 1, 2])]
+            misshapen.append(_csv_line(["Old\rRoad" if name == "Street" else 1 for name in header], csv.QUOTE_ALL))
             lines.append(rng.choice(misshapen) if rng.random() < 0.12 else _csv_line(fields, quoting))
-        rows += [(path, 3 * number - 4, line) for number, line in enumerate(lines)]
+        blank_start = ["", "\t "] if "/" in path else []
+        rows += [(path, 3 * number - 4, line) for number, line in enumerate(blank_start + lines)]
     rng.shuffle(rows)
     return rows
 

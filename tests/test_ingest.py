@@ -5,14 +5,13 @@ import io
 import json
 import logging
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 
 from clearlane.operators import codec
-from clearlane.plans import ingest, steps
-from clearlane.plans.scoring import run_replay
-from clearlane.session import configured
+from clearlane.plans import ingest, scoring, steps
 from clearlane.sources.channels import MessageFolder
 from clearlane.sources.exports import NULL_TOKENS, parse_exports, read_exports
 from clearlane.sources.store import read_table
@@ -31,11 +30,12 @@ DIRTY_EXPORT = '''ID,Severity,Start_Lat,Start_Lng,Street,Visibility(mi),Note
 8,1,34.005,-118.015, Peña Blvd,7.0,leading space is kept
 '''
 
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}
-
 
 @pytest.fixture
-def export_folder(data_dir, tmp_path):
+def export_folder(data_dir, tmp_path, monkeypatch):
+    """The files of a data folder, which the jobs are made to read in small splits."""
+    for jobs in (ingest, scoring):
+        monkeypatch.setattr(jobs, "read_exports", partial(read_exports, split_bytes=5_000))
     return write_files(tmp_path / "in [1] 50%", export_files(data_dir))
 
 
@@ -67,18 +67,16 @@ def test_ingest_sends_complete_records_and_reports_what_it_did(spark, tmp_path,
 
 def test_folder_jobs_meet_their_definitions_when_files_are_split(spark, data_dir, export_folder, tmp_path):
     channel = MessageFolder(f"{tmp_path}/messages")
-    with configured(spark, SMALL_SPLITS):
-        loaded = ingest.run_export_load(spark, export_folder, f"{tmp_path}/records")
-        audit = ingest.run_export_audit(spark, export_folder, f"{tmp_path}/audit")
-        ingest.run_ingest(spark, export_folder, channel)
+    loaded = ingest.run_export_load(spark, export_folder, f"{tmp_path}/records")
+    audit = ingest.run_export_audit(spark, export_folder, f"{tmp_path}/audit")
+    ingest.run_ingest(spark, export_folder, channel)
     assert_meets_definition(loaded, "csv_records", data_dir)
     assert_meets_definition(audit, "csv_file_audit", data_dir)
     assert_meets_definition(codec.read_back(channel.read(spark)).drop("payload"), "complete_csv_values", data_dir)
 
 
 def test_replay_keeps_the_order_of_records_when_files_are_split(spark, data_dir, export_folder, tmp_path):
-    with configured(spark, SMALL_SPLITS):
-        decisions = run_replay(spark, export_folder, MODELS.path(data_dir), f"{tmp_path}/out")
+    decisions = scoring.run_replay(spark, export_folder, MODELS.path(data_dir), f"{tmp_path}/out")
     assert_meets_definition(decisions, "replayed_csv_decisions", data_dir)
     metrics = read_table(spark, f"{tmp_path}/out/metrics")
     assert rows_of(metrics.selectExpr("sum(unique_roads)")) == [(decisions.count(),)]
@@ -93,6 +91,32 @@ def test_any_name_survives_the_round_trip_through_csv(parse):
     assert parsed == {str(number): None if name in NULL_TOKENS else name for number, name in enumerate(names)}
 
 
+def test_blank_lines_are_skipped_and_a_quoted_carriage_return_is_text(parse):
+    records = parse('\n \t\nID,Street\n\t\n1,"Old\rRoad"\n')
+    assert rows_of(records.select("report_ref", "street")) == [("1", "Old\rRoad")]
+
+
+def test_every_file_that_lacks_a_column_is_reported(spark, tmp_path, caplog):
+    folder = write_files(tmp_path / "in", {f"{number}.csv": "Street,Severity\n" for number in range(620)})
+    with caplog.at_level(logging.WARNING, "clearlane"):
+        ingest.run_ingest(spark, folder, MessageFolder(f"{tmp_path}/messages"), bad_files=f"{tmp_path}/bad")
+    assert caplog.text.count("lacks Start_Lat") == read_table(spark, f"{tmp_path}/bad").distinct().count() == 620
+
+
+@pytest.mark.parametrize(("split_bytes", "ending"), [(700, "\n"), (1 << 20, "\r\n")])
+def test_fields_can_span_lines_and_splits(spark, tmp_path, split_bytes, ending):
+    rng, text = random.Random(4), io.StringIO()
+    parts = ["\n", "\n\n", "\r\n", '"', ",", " ", "\\", "é", "7,Main St,34\n"]
+    notes = ["".join(rng.choices(parts, k=rng.choice([1, 3, 8, 8, 8, 8, 8, 8, 8, 600]))) for _ in range(90)]
+    rows = [("Two\nlines", "ID", "Note", "Street"), *(("", n, note, note[::-1]) for n, note in enumerate(notes))]
+    csv.writer(text, lineterminator=ending).writerows(rows)
+    folder = write_files(tmp_path, {"a.csv": text.getvalue() + 'a 5" nail,stray,no quoting,Elm St\n,last,"x\ny",Oak'})
+    records = read_exports(spark, folder, multiline=True, with_note=True, split_bytes=split_bytes).records
+    expected = [(str(number), note, note[::-1]) for number, note in enumerate(notes)]
+    expected += [("stray", "no quoting", "Elm St"), ("last", "x\ny", "Oak")]
+    assert rows_of(records.select("report_ref", "note", "street")) == sorted(expected)
+
+
 def test_broken_quoting_spoils_only_its_own_record(parse):
     records = parse('ID,Street,Severity\n1,"never closed,2\n2,Elm St,3\n3,"a"b,4\n')
     assert records.count() == 3

@@ -13,6 +13,11 @@ def floor_time(instant: str, seconds: int | str) -> Column:
     return F.expr(f"timestamp_micros({micros} - pmod({micros}, ({seconds}) * {MICROS}L))")
 
 
+def period_end(instant: str, seconds: int) -> Column:
+    """The end of the period that `floor_time` finds."""
+    return F.timestamp_micros(F.unix_micros(floor_time(instant, seconds)) + seconds * MICROS)
+
+
 def plus_seconds(instant: str, seconds: int | str) -> Column:
     return F.expr(f"timestamp_micros(unix_micros({instant}) + ({seconds}) * {MICROS}L)")
 

@@ -26,3 +26,12 @@ def shared(aggregate: DataFrame, *measures: str) -> DataFrame:
     but names the measures, so that no branch prunes one and thereby scans the input again.
     """
     return aggregate.where(f"hash({', '.join(measures)}) >= {-(2**31)}")
+
+
+def computed_once(rows: DataFrame, key: str) -> DataFrame:
+    """Let several branches of a plan share rows that cost more to compute than to shuffle, such as parsed JSON.
+
+    The rows cross the shuffle packed into one value, so no branch can push a filter or a projection under it.
+    """
+    packed = rows.select(F.col(key).alias("key"), F.array(F.struct("*")).alias("packed"))
+    return packed.repartition("key").select(F.inline_outer("packed"))

@@ -11,10 +11,11 @@ from clearlane.model import IN_SERVICE, Model
 from clearlane.operators import codec, scoring
 from clearlane.operators.pacing import LIVE_PACE, Pace, with_arrival_times
 from clearlane.operators.spatial import locate_events
-from clearlane.plans.ingest import warn_of_missing_columns
+from clearlane.plans.ingest import report_missing_columns
 from clearlane.plans.training import run_training
 from clearlane.rules import PER_CELL, STANDARD, ScoringRules
 from clearlane.sources.channels import MessageFolder
+from clearlane.sources.daily import DAY, with_day
 from clearlane.sources.exports import numbered, read_exports
 from clearlane.sources.models import load_model, model_in_service
 from clearlane.sources.scratch import materialize, scratch_folder
@@ -25,9 +26,13 @@ from clearlane.sources.tables import EVENTS, MODELS, REPORTS
 def run_scoring(
     events: DataFrame, model_table: str, output: str, rules: ScoringRules = STANDARD, model_name: str = IN_SERVICE
 ) -> DataFrame:
-    """The batch scoring job: write the `decisions` table, replacing that of an earlier run."""
+    """The batch scoring job: write the `decisions` table, split by date, replacing that of an earlier run."""
     model = load_model(events.sparkSession, model_table, model_name)
-    return replace_table(scoring.score_events(events, model, rules), f"{output}/decisions")
+    return _write_decisions(scoring.score_events(events, model, rules), output)
+
+
+def _write_decisions(decisions: DataFrame, output: str) -> DataFrame:
+    return replace_table(with_day(decisions, "window_start"), f"{output}/decisions", partitionBy=DAY).drop(DAY)
 
 
 def run_decision_report(decisions: DataFrame, output: str, rules: ScoringRules = STANDARD) -> DataFrame:
@@ -53,14 +58,15 @@ def run_replay(
     rules: ScoringRules = STANDARD,
     model_name: str = IN_SERVICE,
     pace: Pace = LIVE_PACE,
+    multiline: bool = False,
 ) -> DataFrame:
     """Backtest a model on CSV exports, with the arrival times that ingest would give them but no waiting.
 
     Publishes to a new folder under `messages`, scores those messages, and writes `decisions` and `metrics`.
     """
     model = load_model(spark, model_table, model_name)
-    exports = read_exports(spark, folder)
-    warn_of_missing_columns(exports)
+    exports = read_exports(spark, folder, multiline)
+    report_missing_columns(exports)
     sendable = exports.records.join(exports.files.where("missing_columns IS NULL"), "file_path", "left_semi")
     timed = with_arrival_times(numbered(sendable.drop("report_ref")), pace)
 
@@ -70,7 +76,7 @@ def run_replay(
     totals = materialize(scoring.street_totals(codec.valid_events(codec.decode(channel.read(spark), "fail")), rules))
     replace_table(scoring.pane_metrics(totals, rules), f"{output}/metrics")
     decisions = scoring.decide(totals, model, rules).select(scoring.decision_columns(rules))
-    return replace_table(decisions, f"{output}/decisions")
+    return _write_decisions(decisions, output)
 
 
 def run_training_and_scoring(

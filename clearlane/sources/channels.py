@@ -8,15 +8,13 @@ import re
 import uuid
 from dataclasses import dataclass, field
 from typing import Literal, NamedTuple, get_args
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl, quote, urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clearlane.sources.exports import relative_path
-from clearlane.sources.folders import Location, literal_path
-from clearlane.sources.store import commit
+from clearlane.sources.folders import Location, commit, literal_path
 from clearlane.sources.tables import MESSAGES
 
 StartPosition = Literal["latest", "earliest"]
@@ -29,7 +27,7 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms"
 # By default a stream of files passes over any file that is a week older than the newest.
 ANY_AGE = {"maxFileAge": "36500d"}
 
-_TOPIC_SHARD_BITS = 16
+_PARCELS_PER_SHELF = 1_000
 # monotonically_increasing_id keeps a row's number within its task in this many low bits.
 _TASK_ROW_BITS = 33
 
@@ -46,6 +44,7 @@ class Topic:
     brokers: str
     name: str = DEFAULT_TOPIC
     options: dict[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **PRODUCER_OPTIONS, **self.options}
@@ -62,22 +61,30 @@ class Topic:
 
         Spark delivers to Kafka at least once, so `key` cannot stop a repeat here as it does in a folder.
         """
-        messages.select(F.col("payload").alias("value")).write.format("kafka").options(**self.writer_options()).save()
-        return messages.count()
+        sent = Observation()
+        records = messages.select(F.col("payload").alias("value")).observe(sent, F.count("*").alias("size"))
+        records.write.format(self.connector).options(**self.writer_options()).mode("append").save()
+        return sent.get["size"]
 
     def subscribe(
         self, spark: SparkSession, job_folder: str, start: StartPosition = "latest", limit: int | None = None
     ) -> DataFrame:
         """Stream the topic, at most `limit` messages per batch. The job's checkpoint keeps the position."""
         # A topic has few and uneven shards, so their offset ranges are split further to occupy all cores.
-        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        reader = spark.readStream.format(self.connector).option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_records(reader.options(**self.reader_options(start, limit)).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Give the rows of Spark's Kafka source the message columns. Ids rise within each shard."""
+    """Give the rows of Spark's Kafka source the message columns.
+
+    Ids are in order of arrival: by timestamp, then shard, then offset. That takes more than 64 bits, so
+    they are decimals of 13, 6 and 19 digits.
+    """
+    millis = F.greatest(F.unix_millis("timestamp"), F.lit(0))
+    digits = F.concat(millis, F.lpad("partition", 6, "0"), F.lpad("offset", 19, "0"))
     return records.select(
-        (F.shiftleft("offset", _TOPIC_SHARD_BITS) + F.col("partition")).alias("message_id"),
+        digits.cast("decimal(38, 0)").alias("message_id"),
         F.col("partition").alias("topic_shard"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("arrived_at"),
@@ -87,20 +94,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 class _Parcel(NamedTuple):
-    """One publication in a message folder. Its subfolder's name says all that the next publisher needs."""
+    """One publication in a message folder. Parcels are numbered, and a thousand of them share a shelf."""
+
+    number: int = -1
+    logs_so_far: int = 0
+    size: int = 0
+    tag: str = ""
 
-    logs_so_far: int
-    size: int
-    key: str
+    @property
+    def shelf(self) -> str:
+        return f"shelf-{self.number // _PARCELS_PER_SHELF:09d}"
 
     @property
     def name(self) -> str:
-        return f"parcel-{self.logs_so_far:010d}-{self.size}-{self.key}"
+        return f"parcel-{self.number:012d}-{self.logs_so_far}-{self.size}-{self.tag}"
 
     @classmethod
     def all_in(cls, folder: Location) -> list["_Parcel"]:
-        names = (re.fullmatch(r"parcel-(\d+)-(\d+)-(.+)", name) for name in folder.children())
-        return [cls(int(name[1]), int(name[2]), name[3]) for name in names if name]
+        names = (re.fullmatch(r"parcel-(\d+)-(\d+)-(\d+)-(\w+)", name) for name in folder.children())
+        return [cls(int(name[1]), int(name[2]), int(name[3]), name[4]) for name in names if name]
 
 
 @dataclass(frozen=True)
@@ -115,12 +127,15 @@ class MessageFolder:
         Only `payload` is required. Of the other message columns, those that are absent are filled in
         as a broker would: rising ids, the present time, and a gapless log per writing task.
         """
-        spark, key = messages.sparkSession, key or uuid.uuid4().hex
-        parcels = {parcel.key: parcel for parcel in _Parcel.all_in(Location(spark, self.path))}
-        if key in parcels:
-            return parcels[key].size
-
-        logs_before = max((parcel.logs_so_far for parcel in parcels.values()), default=0)
+        spark = messages.sparkSession
+        # A key's parcel is noted just before it is put in place, so a note may name one that never was.
+        notes = None if key is None else f"{self.path}/_keys/key-{quote(key, safe='')}"
+        for noted in _Parcel.all_in(Location(spark, notes)) if notes else ():
+            if Location(spark, f"{self.path}/{noted.shelf}/{noted.name}").exists():
+                return noted.size
+
+        last = self._last_parcel(spark)
+        parcel, logs_before = _Parcel(last.number + 1, tag=uuid.uuid4().hex), last.logs_so_far
         serial = F.col("serial")
         defaults = {
             "message_id": serial,
@@ -138,9 +153,12 @@ class MessageFolder:
 
         def write(folder: str) -> str:
             stamped.select(*defaults, "payload").write.parquet(folder)
-            return _Parcel(written.get["logs"] or logs_before, written.get["size"], key).name
+            name = parcel._replace(logs_so_far=written.get["logs"] or logs_before, size=written.get["size"]).name
+            if notes:
+                Location(spark, f"{notes}/{name}").write_text("")
+            return name
 
-        commit(spark, self.path, write)
+        commit(spark, f"{self.path}/{parcel.shelf}", write)
         return written.get["size"]
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -160,15 +178,29 @@ class MessageFolder:
             Location(spark, self.path).make_folder()
         messages = stream_parquet(spark, self.path, MESSAGES.schema, max_files=limit)
         backlog = self._backlog(spark, job_folder, start)
-        if not backlog:
-            return messages
         # A condition on the file name alone is checked against the listing, so these files are not opened.
-        entry = F.substring_index(relative_path(spark, F.col("_metadata.file_path"), self.path), "/", 1)
-        return messages.where(~entry.isin(backlog))
+        path = _relative_path(spark, F.col("_metadata.file_path"), self.path)
+        if backlog["last_parcel"]:
+            is_later = F.substring_index(path, "/", 2) > backlog["last_parcel"]
+            messages = messages.where(is_later | ~path.startswith("shelf-"))
+        if backlog["others"]:
+            messages = messages.where(~F.substring_index(path, "/", 1).isin(backlog["others"]))
+        return messages
+
+    def _last_parcel(self, spark: SparkSession) -> _Parcel:
+        shelves = (name for name in reversed(Location(spark, self.path).children()) if name.startswith("shelf-"))
+        contents = (_Parcel.all_in(Location(spark, f"{self.path}/{shelf}")) for shelf in shelves)
+        return next((parcels[-1] for parcels in contents if parcels), _Parcel())
+
+    def _backlog(self, spark: SparkSession, job_folder: str, start: StartPosition) -> dict:
+        """What a job skips: all parcels up to the `last_parcel`, and the `others` that were put in by hand."""
 
-    def _backlog(self, spark: SparkSession, job_folder: str, start: StartPosition) -> list[str]:
         def note(folder: str) -> str:
-            skipped = Location(spark, self.path).children() if start == "latest" else []
+            skipped = {"last_parcel": None, "others": []}
+            if start == "latest":
+                last, entries = self._last_parcel(spark), Location(spark, self.path).children()
+                skipped["last_parcel"] = f"{last.shelf}/{last.name}" if last.tag else None
+                skipped["others"] = [name for name in entries if not name.startswith("shelf-")]
             Location(spark, f"{folder}/backlog.json").write_text(json.dumps(skipped))
             return "subscription"
 
@@ -178,6 +210,13 @@ class MessageFolder:
         return json.loads(noted.read_text())
 
 
+def _relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
+    """Turn the URI of a file into its path within a folder."""
+    path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(Location(spark, folder).absolute_path.rstrip("/")) + 2))
+
+
 Channel = Topic | MessageFolder
 
 

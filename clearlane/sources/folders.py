@@ -1,6 +1,9 @@
 """The few file system calls that the library needs, on any file system that Spark can reach."""
 
 import re
+import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,7 @@ class Location:
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
     @property
     def absolute_path(self) -> str:
@@ -23,10 +27,6 @@ class Location:
         """The full address, by which other libraries find the same place."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    @property
-    def is_local(self) -> bool:
-        return self._fs.getUri().getScheme() == "file"
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -38,6 +38,9 @@ class Location:
         """Bytes in this file or anywhere under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def age_seconds(self) -> float:
+        return time.time() - self._fs.getFileStatus(self._path).getModificationTime() / 1000
+
     def children(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self._fs.isDirectory(self._path):
@@ -55,9 +58,9 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def write_text(self, text: str) -> None:
-        """Create this file, which must not exist yet."""
-        stream = self._fs.create(self._path, False)
+    def write_text(self, text: str, replace: bool = False) -> None:
+        """Write this file, which must not exist yet unless its content is to be replaced."""
+        stream = self._fs.create(self._path, replace)
         try:
             stream.write(text.encode())
         finally:
@@ -80,6 +83,25 @@ class Location:
             raise FileExistsError(str(self._path))
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+        self._is_temporary = True
+
+    def discard(self) -> None:
+        """Remove the temporary folder that this very object made, without waiting for the application's end."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self._path} is not a temporary folder of this run")
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+def commit(spark: SparkSession, table: str, write: Callable[[str], str]) -> str:
+    """Add a folder to a table. `write` fills the folder it is given and returns the name it shall get."""
+    attempt = f"_attempt-{uuid.uuid4().hex}"
+    target = f"{table}/{write(f'{table}/{attempt}')}"
+    Location(spark, f"{table}/{attempt}").rename(Location(spark, target))
+    # Renaming onto an existing folder moves the attempt inside it, where it stays hidden.
+    if Location(spark, f"{target}/{attempt}").exists():
+        raise FileExistsError(f"another job wrote {target} first")
+    return target
 
 
 def literal_path(path: str) -> str:

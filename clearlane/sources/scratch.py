@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from clearlane.sources.folders import Location
 
+_SCOPE: ContextVar[list[Location]] = ContextVar("scratch_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -25,12 +28,27 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty shared folder that lasts as long as the application."""
+    """Make a new, empty shared folder that lasts as long as the enclosing `scratch_scope`, or the application."""
     folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
+    made = Location(spark, folder)
+    made.make_temporary_folder()
+    _SCOPE.get([]).append(made)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as the block ends."""
+    made: list[Location] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 

@@ -4,34 +4,24 @@ Every write goes to a hidden folder, which is renamed into place once it is whol
 of a write or none of it, a failed job leaves the earlier state readable, and nothing is ever deleted.
 
 A table that is *replaced* keeps one `version=N` folder per write, and the newest is its content. A
-table that is *appended to* keeps one `batch=N` folder per write, and all of them are its content.
-Each table has one writer at a time.
+table that is *appended to* keeps one `batch=N` folder per write, and all of them are its content. One
+that grows without end is split by date first; see `daily`. Each table has one writer at a time.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clearlane.sources.folders import Location, literal_path
+from clearlane.sources.daily import DAY, content_folders, day_folders
+from clearlane.sources.folders import Location, commit, literal_path
 
 VERSION = "version="
 BATCH = "batch="
 
 
-def commit(spark: SparkSession, table: str, write: Callable[[str], str]) -> str:
-    """Add a folder to a table. `write` fills the folder it is given and returns the name it shall get."""
-    attempt = f"_attempt-{uuid.uuid4().hex}"
-    target = f"{table}/{write(f'{table}/{attempt}')}"
-    Location(spark, f"{table}/{attempt}").rename(Location(spark, target))
-    # Renaming onto an existing folder moves the attempt inside it, where it stays hidden.
-    if Location(spark, f"{target}/{attempt}").exists():
-        raise FileExistsError(f"another job wrote {target} first")
-    return target
-
-
 def _store_once(rows: DataFrame, table: str, name: str, file_format: str, **options: Any) -> DataFrame:
     def write(folder: str) -> str:
         rows.write.save(folder, file_format, **options)
@@ -88,13 +78,25 @@ def read_last_batch(spark: SparkSession, table: str, schema: StructType | str, b
     return read_batches(spark, table, earlier[-1:], schema)
 
 
+def read_days(
+    spark: SparkSession, table: str, schema: StructType | str | None = None, days: Iterable[date | str] | None = None
+) -> DataFrame:
+    """Read an appended table that is split by date, or only some of its dates."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(literal_path, content_folders(spark, table, days)))
+
+
 def read_table(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a replaced table, an appended table or plain Parquet."""
+    """Read a replaced table, an appended table of either kind, or plain Parquet."""
+    if day_folders(spark, table) and content_folders(spark, table):
+        return read_days(spark, table, schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    rows = reader.parquet(literal_path(current_folder(spark, table)))
-    return rows.drop("batch") if batch_ids(spark, table) else rows
+    rows = reader.parquet(literal_path(folder := current_folder(spark, table)))
+    if batch_ids(spark, table):
+        return rows.drop("batch")
+    return rows.drop(DAY) if folder != table and day_folders(spark, folder) else rows
 
 
 def read_appended(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """Read an appended table that may not have had its first batch yet."""
-    return read_table(spark, table, schema) if batch_ids(spark, table) else read_batches(spark, table, [], schema)
+    """Read an appended table of either kind that may not have had its first batch yet."""
+    return read_table(spark, table, schema) if batch_ids(spark, table) else read_days(spark, table, schema)

@@ -17,7 +17,7 @@ from clearlane.sources.models import model_in_service
 from clearlane.sources.store import append_batch, batch_ids, read_batches, read_last_batch
 from clearlane.sources.tables import EVENTS
 from clearlane.streaming.replay import replay
-from clearlane.streaming.runner import Run
+from clearlane.streaming.runner import Arrivals, Run
 from clearlane.streaming.scoring import closed_totals
 
 RAISE_AFTER = CLEAR_AFTER = 3
@@ -88,9 +88,10 @@ def start_alerts(
 
         kinds = f"if(unix_seconds(raised_at) > {since}, 'raised', NULL), if(cleared_at IS NULL, NULL, 'cleared')"
         notices = _as_alerts(spells, rules).selectExpr(f"explode(array_compact(array({kinds}))) AS notice", "*")
-        append_batch(notices, run.table("notices"), batch_id)
+        run.append_to("notices", "raised_at")(notices, batch_id)
 
-    return run.start_on_closed(closed_totals(events, run, rules).select(*rules.pane, "street", "load"), advance)
+    loads = closed_totals(events, run, rules).select(*rules.pane, "street", "load")
+    return run.start_on_closed(loads, Arrivals.in_windows(events, rules.window_seconds), advance)
 
 
 def read_alerts(spark: SparkSession, run: Run, rules: ScoringRules = STANDARD) -> DataFrame:

@@ -1,8 +1,8 @@
 """An event archive that holds each report once, despite redeliveries and sender retries.
 
-A retry may come after any time at all, so no state store could forget a report safely. The archive is
-its own memory instead. All copies of a report share a `report_date`, by which the table is also split,
-so a batch looks up only the dates that occur in it.
+A retry may come after any time at all, so no state store could forget a report safely. A table of keys is
+the memory instead. All copies of a report share the date on which it was sent, by which that table is
+split, so a batch lists and reads only the dates that occur in it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,46 +11,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clearlane.functions.clock import utc_date
 from clearlane.operators import codec
+from clearlane.sources.daily import DAY, append_by_day, compact, day_folders, with_day
 from clearlane.sources.scratch import cached
-from clearlane.sources.store import append_batch, batch_ids, read_appended
+from clearlane.sources.store import read_days
 from clearlane.sources.tables import MESSAGES
 from clearlane.streaming.replay import replay
 from clearlane.streaming.runner import Run
 
 _VALUES = ("message_id", "arrived_at", "sent_at", "street", "lat", "lon", "severity")
-_STORED_SCHEMA = (
+_EMPTY_ARCHIVE = (
     "message_id bigint, arrived_at timestamp, sent_at timestamp, street string, lat double, lon double, "
-    "severity double, report_key binary, supersedes bigint, arrival_date date, report_date date"
+    "severity double, supersedes bigint"
 )
 
-# A batch with more dates than this is compared with the whole archive.
-_MAX_DATES_TO_LOOK_UP = 1_000
-
 
 def _first_of_each_report(decoded: DataFrame) -> DataFrame:
     first = decoded.where("valid").groupBy("report_key").agg(F.min_by(F.struct(*_VALUES), "message_id").alias("first"))
-    dates = {"arrival_date": utc_date("arrived_at"), "report_date": utc_date("coalesce(sent_at, arrived_at)")}
-    return first.select("first.*", "report_key").withColumns(dates)
+    return with_day(first.select("first.*", "report_key"), "coalesce(sent_at, arrived_at)")
 
 
-def _not_yet_archived(reports: DataFrame, table: str) -> DataFrame:
+def _not_yet_archived(reports: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the new reports, and those whose id is below the archived one, which they then supersede."""
-    spark = reports.sparkSession
-    if not batch_ids(spark, table):
-        return reports.withColumn("supersedes", F.lit(None).cast("long"))
-    archived = read_appended(spark, table, _STORED_SCHEMA)
-    days = [day for (day,) in reports.select(F.unix_date("report_date")).distinct().take(_MAX_DATES_TO_LOOK_UP + 1)]
-    if len(days) <= _MAX_DATES_TO_LOOK_UP:
-        archived = archived.where(F.unix_date("report_date").isin(days))
-    known = archived.join(reports.select("report_key"), "report_key", "left_semi")
+    known = keys.join(reports.select("report_key"), "report_key", "left_semi")
     kept_ids = known.groupBy("report_key").agg(F.min("message_id").alias("supersedes"))
     return reports.join(kept_ids, "report_key", "left").where("supersedes IS NULL OR message_id < supersedes")
 
 
-def start_archiving(messages: DataFrame, run: Run) -> StreamingQuery:
+def start_archiving(messages: DataFrame, run: Run, compact_every: int = 100) -> StreamingQuery:
     """Write each report's first message to the `archive` table and invalid messages to `quarantine`.
 
     Messages are one report if they have the same id, or the same payload and the same known sent_at.
+    Every so many batches, the keys of the dates in use are merged, so that lookups open few files.
     """
     identity = "if(sent_at IS NULL, string(message_id), concat(unix_micros(sent_at), ' ', payload))"
     report_key = f"unhex(sha2({identity}, 256)) AS report_key"
@@ -59,19 +50,29 @@ def start_archiving(messages: DataFrame, run: Run) -> StreamingQuery:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_batch(codec.rejects(batch), run.table("quarantine"), batch_id)
-            news = _not_yet_archived(_first_of_each_report(batch), run.table("archive"))
-            append_batch(news, run.table("archive"), batch_id, partitionBy=["arrival_date", "report_date"])
+        spark, table = batch.sparkSession, run.table("keys")
+        key_columns = "report_key", "message_id", F.lit(batch_id).cast("long").alias("batch_id")
+        with cached(batch), cached(_first_of_each_report(batch)) as reports:
+            run.append_to("quarantine", "arrived_at")(codec.rejects(batch), batch_id)
+            days = [day for (day,) in reports.select(F.col(DAY).cast("string")).distinct().collect()]
+            # A batch that runs again must not find the keys that it wrote the first time.
+            keys = read_days(spark, table, reports.select(*key_columns).schema, days).where(f"batch_id < {batch_id}")
+            with cached(_not_yet_archived(reports, keys)) as news:
+                run.append_to("archive", "arrived_at")(news.select(*_VALUES, "supersedes"), batch_id)
+                append_by_day(news.select(*key_columns, DAY), table, batch_id, None)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, table, ["report_key"], days, grace_seconds=0)
 
     return run.start(decoded, write)
 
 
 def read_archive(spark: SparkSession, run: Run) -> DataFrame:
     """Each archived report once, under the smallest message id that it has had."""
-    stored = read_appended(spark, run.table("archive"), _STORED_SCHEMA)
+    table = run.table("archive")
+    stored = read_days(spark, table, None if day_folders(spark, table) else _EMPTY_ARCHIVE)
     superseded = stored.where("supersedes IS NOT NULL").select(F.col("supersedes").alias("message_id"))
-    return stored.join(superseded, "message_id", "left_anti").select("message_id", "arrival_date", *_VALUES[1:])
+    kept = stored.join(superseded, "message_id", "left_anti")
+    return kept.select("message_id", utc_date("arrived_at").alias("arrival_date"), *_VALUES[1:])
 
 
 def message_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

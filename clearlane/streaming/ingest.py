@@ -1,31 +1,31 @@
 """Continuous ingest: publishing reports at a bounded rate, watching for new exports, capturing a topic."""
 
 import logging
-import math
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clearlane.operators.cleaning import REPORT_COLUMNS, complete_reports, report_values
 from clearlane.operators.codec import encode_reports, read_back
 from clearlane.operators.quality import file_counts
 from clearlane.plans.ingest import publish_exports
-from clearlane.sources.channels import ANY_AGE, Channel, MessageFolder, StartPosition, stream_parquet
-from clearlane.sources.exports import SUFFIX, Exports, read_exports, relative_path
-from clearlane.sources.folders import literal_path
-from clearlane.sources.scratch import cached, scratch_folder
-from clearlane.sources.store import append_batch, read_appended, read_table
+from clearlane.sources.channels import Channel, MessageFolder, StartPosition, stream_parquet
+from clearlane.sources.exports import SUFFIX, Exports, read_exports
+from clearlane.sources.scratch import cached, scratch_folder, small_frame
+from clearlane.sources.store import append_batch, batch_ids, read_appended
 from clearlane.sources.tables import MESSAGES, REPORTS
-from clearlane.streaming.runner import Run, batch_key, finish
+from clearlane.sources.text_files import text_folder
+from clearlane.streaming.runner import Run, finish, job_key
 
 log = logging.getLogger(__name__)
 
 LEDGER_SCHEMA = "file_path string, records bigint, published bigint"
 
-_FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ARCHIVE_INSTALMENTS = 3
-_SMALL_FILE_ROWS, _LARGE_FILE_ROWS = 10_000, 1_000_000
+# An instalment of the archive is so many files, published in parallel, of at most so many reports.
+ARCHIVE_FILES, ARCHIVE_FILE_ROWS = 8, 1_000
+
+_CLAIMS_SCHEMA = "file_path string, size bigint"
 
 
 def start_paced_publishing(
@@ -42,32 +42,41 @@ def start_paced_publishing(
     append_batch(rows, run.table("spool"), 0, maxRecordsPerFile=rows_per_file)
 
     def publish(instalment: DataFrame, batch_id: int) -> None:
-        sent = channel.publish(encode_reports(instalment), batch_key(instalment, batch_id))
+        sent = channel.publish(encode_reports(instalment), job_key(spark, batch_id))
         log.info("instalment %d: sent %d records", batch_id + 1, sent)
 
     return run.start(stream_parquet(spark, run.table("spool"), rows.schema, max_files=files_per_instalment), publish)
 
 
 def start_export_watch(
-    spark: SparkSession, folder: str, run: Run, channel: Channel, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, run: Run, channel: Channel, files_per_batch: int = 1_000, multiline: bool = False
 ) -> StreamingQuery:
-    """Publish each CSV file that lands under a folder once, and enter it in the `ledger` table.
+    """Publish each CSV file that lands, whole, under a folder once, and enter it in the `ledger` table.
 
-    The stream carries only the names of new files. Each batch then reads its files by their own headers.
+    Spark's stream of files overlooks hidden names, so the folder is listed on every tick instead. Like that
+    stream, the watch remembers the names that it has seen. A lot of new files is noted in `claims` before
+    it is published, so after a crash the same lot is published under the same key.
     """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{SUFFIX}", "maxFilesPerTrigger": files_per_batch}
-    landed = spark.readStream.load(literal_path(folder), "binaryFile", _FILE_LISTING_SCHEMA, **options, **ANY_AGE)
-    names = landed.select(relative_path(spark, F.col("_metadata.file_path"), folder).alias("file_path"))
-
-    def publish(files: DataFrame, batch_id: int) -> None:
-        exports = read_exports(spark, folder, only=[row.file_path for row in files.collect()])
-        with cached(exports.records.select("file_path", *REPORT_COLUMNS)) as records:
-            exports = Exports(exports.files, records)
-            publish_exports(exports, channel, batch_key(files, batch_id))
-            entries = file_counts(exports).selectExpr("file_path", "records", "complete_records AS published")
-            append_batch(entries, run.table("ledger"), batch_id)
-
-    return run.start(names, publish)
+    source = text_folder(spark, folder)
+    finished = {path for (path,) in read_ledger(spark, run).select("file_path").toLocalIterator()}
+    lots = len(batch_ids(spark, run.table("ledger")))
+
+    def publish_new_files(tick: DataFrame, _: int) -> None:
+        nonlocal lots
+        session, landed = tick.sparkSession, source.sizes(SUFFIX)
+        while new := list(islice((file for file in landed.items() if file[0] not in finished), files_per_batch)):
+            lot = dict(append_batch(small_frame(session, new, _CLAIMS_SCHEMA), run.table("claims"), lots).collect())
+            exports = read_exports(session, folder, multiline, only=lot)
+            with cached(exports.records.select("file_path", *REPORT_COLUMNS)) as records:
+                exports = Exports(exports.files, records)
+                publish_exports(exports, channel, job_key(spark, lots))
+                entries = file_counts(exports).selectExpr("file_path", "records", "complete_records AS published")
+                append_batch(entries, run.table("ledger"), lots)
+            finished.update(lot)
+            lots += 1
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return run.start(ticks, publish_new_files)
 
 
 def read_ledger(spark: SparkSession, run: Run) -> DataFrame:
@@ -77,21 +86,18 @@ def read_ledger(spark: SparkSession, run: Run) -> DataFrame:
 
 def start_capture(spark: SparkSession, channel: Channel, run: Run, start: StartPosition = "latest") -> StreamingQuery:
     """Copy a channel's messages, unparsed, to the `messages` table, from its newest or its oldest on."""
-    return run.start_into(channel.subscribe(spark, run.folder, start), "messages")
+    return run.start(channel.subscribe(spark, run.folder, start), run.append_to("messages", "arrived_at"))
 
 
 def read_captured(spark: SparkSession, run: Run) -> DataFrame:
-    return read_table(spark, run.table("messages"), MESSAGES.schema)
+    return read_appended(spark, run.table("messages"), MESSAGES.schema)
 
 
 def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive published as messages, at most a third at a time so that consumers are not flooded."""
+    """The archive published as messages, at most 8,000 at a time so that consumers are not flooded."""
     reports, run = REPORTS.read(spark, data_dir), Run(scratch_folder(spark, "publishing"))
     channel = MessageFolder(run.table("messages"))
-    rows = max(reports.count() // _ARCHIVE_INSTALMENTS, 1)
-    one_per_core = min(spark.sparkContext.defaultParallelism, rows // _SMALL_FILE_ROWS)
-    files = max(one_per_core, math.ceil(rows / _LARGE_FILE_ROWS))
-    finish(start_paced_publishing(reports, run, channel, rows // files, files))
+    finish(start_paced_publishing(reports, run, channel, ARCHIVE_FILE_ROWS, ARCHIVE_FILES))
     return read_back(channel.read(spark))
 
 

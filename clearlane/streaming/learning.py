@@ -1,5 +1,6 @@
 """Centroids that follow the live feed, with older traffic fading, instead of being retrained offline."""
 
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -8,21 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clearlane.functions.clock import period_end
 from clearlane.model import Model
-from clearlane.operators.kmeans import FIXED_BIN, MAX_BINS, Assignment, Histogram, assign_points, bin_points
+from clearlane.operators.kmeans import FIXED_BIN, Assignment, Histogram, assign_points, bin_points
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.models import model_in_service, models_from_rows, required
 from clearlane.sources.scratch import small_frame
 from clearlane.sources.store import append_batch, batch_ids, read_appended, read_last_batch
 from clearlane.sources.tables import EVENTS, MODELS
 from clearlane.streaming.replay import replay
-from clearlane.streaming.runner import Run
+from clearlane.streaming.runner import Arrivals, Run
 from clearlane.streaming.scoring import closed_totals
 
 MODEL_NAME = "online"
 # The whole model as it stood after each period, with each cluster's points in that period and its weight.
 HISTORY_SCHEMA = f"period_start timestamp, {MODELS.schema}, points bigint, weight double"
 
+# A period's histogram has under 100,000 bins.
+_PERIODS_PER_FETCH = 10
+
 
 @dataclass(frozen=True)
 class FadingCentroids:
@@ -59,7 +64,7 @@ def start_online_learning(
     """After each period, move the centroids toward its window loads and append the model to `history`.
 
     Each period starts from the centroids that the one before left, so they are taken in order. Spark
-    reduces them all to histograms at once, so a batch that spans many periods needs no job for each.
+    reduces several to histograms at once, so a batch that spans many periods needs no job for each.
     """
     if period_seconds % rules.window_seconds:
         raise ValueError("a period must be a whole number of windows")
@@ -77,8 +82,8 @@ def start_online_learning(
             state = FadingCentroids(*np.array(stored.take(len(model.clusters))).T)
 
         rows = []
-        for period, histogram in _histograms(closed).items():
-            assigned = histogram.assign(state.centroids) if histogram else None
+        for period, histogram in _histograms(closed):
+            assigned = histogram.assign(state.centroids)
             if assigned is None:
                 assigned = assign_points(closed.where(F.col("period") == period), state.centroids, weight="count")
             state = state.after(assigned, decay)
@@ -89,16 +94,18 @@ def start_online_learning(
             ]
         append_batch(small_frame(spark, rows, HISTORY_SCHEMA), run.table("history"), batch_id)
 
-    return run.start_on_closed(points, learn)
+    ends = (period_end("arrived_at", seconds) for seconds in (rules.window_seconds, period_seconds))
+    return run.start_on_closed(points, Arrivals(events, *ends, idle_seconds=period_seconds), learn)
 
 
-def _histograms(points: DataFrame) -> dict[int, Histogram | None]:
-    """Each period's histogram, in time order; or None for each, if together they are too large to fetch."""
-    bins = bin_points(points, "period", F.expr(FIXED_BIN), weight="count").limit(MAX_BINS + 1).toArrow()
-    if len(bins) > MAX_BINS:
-        return dict.fromkeys(sorted(period for (period,) in points.select("period").distinct().collect()))
-    periods = sorted(pc.unique(bins["period"]).to_pylist())
-    return {period: Histogram(bins.filter(pc.equal(bins["period"], period))) for period in periods}
+def _histograms(points: DataFrame) -> Iterator[tuple[int, Histogram]]:
+    """Each period with its histogram, in time order."""
+    later = points
+    while periods := [row.period for row in later.select("period").distinct().orderBy("period").take(_PERIODS_PER_FETCH)]:
+        some = later.where(F.col("period") <= periods[-1])
+        bins = bin_points(some, "period", F.expr(FIXED_BIN), weight="count").toArrow()
+        yield from ((period, Histogram(bins.filter(pc.equal(bins["period"], period)))) for period in periods)
+        later = points.where(F.col("period") > periods[-1])
 
 
 def online_model_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:

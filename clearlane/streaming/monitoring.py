@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from clearlane.functions.clock import seconds_between
+from clearlane.functions.clock import MINUTE, seconds_between
 from clearlane.operators import codec, sketches
 from clearlane.operators.cleaning import training_reports, usable_events
 from clearlane.sources.models import model_in_service
-from clearlane.sources.scratch import materialize, small_frame
-from clearlane.sources.store import append_batch, read_appended, read_last_batch, read_table
+from clearlane.sources.scratch import small_frame
+from clearlane.sources.store import append_batch, read_appended, read_last_batch
 from clearlane.sources.tables import EVENTS, MESSAGES, REPORTS
 from clearlane.streaming.replay import replay
-from clearlane.streaming.runner import END_OF_FEED, Run, watch
+from clearlane.streaming.runner import ARRIVALS, Arrivals, Run, watch
 from clearlane.streaming.scoring import start_rerouting
 
 LATENCY_SCHEMA = (
@@ -34,16 +34,16 @@ DEVIATIONS_SCHEMA = (
 
 
 def _timing(batch: StreamingQueryProgress) -> tuple:
-    rows = sum(source.numInputRows for source in batch.sources if not source.description.endswith(f"/{END_OF_FEED}]"))
+    rows = batch.observedMetrics[ARRIVALS]["rows"] if ARRIVALS in batch.observedMetrics else batch.numInputRows
     compute, total = (max(batch.durationMs[phase], 1) / 1000 for phase in ("addBatch", "triggerExecution"))
     return batch.batchId, datetime.fromisoformat(batch.timestamp), rows, compute, total, rows / total
 
 
 def record_latency(spark: SparkSession, query: StreamingQuery, run: Run) -> None:
     """Until the query ends, append each batch's rows, compute time and throughput to the `latency` table."""
-    for batches in watch(query):
+    for batches in watch(query, poll_seconds=5):
         timings = small_frame(spark, map(_timing, batches), LATENCY_SCHEMA)
-        append_batch(timings, run.table("latency"), batches[-1].batchId)
+        run.append_to("latency", "started_at")(timings, batches[-1].batchId)
 
 
 def start_feed_health(messages: DataFrame, run: Run) -> StreamingQuery:
@@ -68,9 +68,10 @@ def start_feed_health(messages: DataFrame, run: Run) -> StreamingQuery:
             F.expr("sum(count - 1) AS redelivered"),
             *(F.max(name).alias(name) for name in ("invalid", "max_delay", "p95_delay")),
         )
-        append_batch(health, run.table("health"), batch_id)
+        run.append_to("health", "minute_start")(health, batch_id)
 
-    return run.start_on_closed(volumes.unionByName(ids, allowMissingColumns=True), write)
+    both = volumes.unionByName(ids, allowMissingColumns=True)
+    return run.start_on_closed(both, Arrivals.in_windows(messages, MINUTE), write)
 
 
 def start_deviation_watch(events: DataFrame, run: Run, reports: DataFrame) -> StreamingQuery:
@@ -83,8 +84,8 @@ def start_deviation_watch(events: DataFrame, run: Run, reports: DataFrame) -> St
     )
     minutes = run.watermarked(usable_events(events)).groupBy(F.window("arrived_at", "1 minute"), "street")
     live = minutes.agg(F.count("*").alias("event_count"), F.avg("severity").alias("live_severity"))
-    # The history is stored once per start, or every batch would read the archive again.
-    compared = live.join(materialize(history), "street", "left").selectExpr(
+    # The history is stored when the run first starts, or every batch would read the archive again.
+    compared = live.join(append_batch(history, run.table("usual"), 0), "street", "left").selectExpr(
         "window.start AS minute_start",
         "street",
         "event_count",
@@ -93,7 +94,8 @@ def start_deviation_watch(events: DataFrame, run: Run, reports: DataFrame) -> St
         "usual_severity",
         "try_divide(live_severity - usual_severity, spread) AS deviation",
     )
-    return run.start_into(compared, "deviations")
+    arrivals = Arrivals.in_windows(events, MINUTE)
+    return run.start_on_closed(compared, arrivals, run.append_to("deviations", "minute_start"))
 
 
 def start_busiest_streets(events: DataFrame, run: Run, counters: int = sketches.COUNTERS) -> StreamingQuery:
@@ -129,7 +131,7 @@ def live_versus_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual congestion: each street's live severity, minute by minute, against its own history."""
     reports = REPORTS.read(spark, data_dir)
     run = replay(spark, EVENTS, data_dir, lambda events, run: start_deviation_watch(events, run, reports))
-    return read_table(spark, run.table("deviations"), DEVIATIONS_SCHEMA)
+    return read_appended(spark, run.table("deviations"), DEVIATIONS_SCHEMA)
 
 
 def approx_busiest_streets(spark: SparkSession, data_dir: str) -> DataFrame:

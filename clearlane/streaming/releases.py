@@ -13,10 +13,10 @@ from clearlane.model import IN_SERVICE
 from clearlane.operators.scoring import with_alternatives, with_level_by_model
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.models import load_models, required
-from clearlane.sources.store import append_batch, read_appended, read_table
+from clearlane.sources.store import read_appended, read_table
 from clearlane.sources.tables import EVENTS, MODELS, RELEASES
 from clearlane.streaming.replay import replay
-from clearlane.streaming.runner import Run
+from clearlane.streaming.runner import Arrivals, Run
 from clearlane.streaming.scoring import closed_totals
 
 log = logging.getLogger(__name__)
@@ -80,9 +80,10 @@ def start_scoring_by_release(
         needed = {required(models, name) for _, name in schedule}
         levels = with_level_by_model(closed.withColumn("model_name", _model_name(schedule)), needed)
         columns = *rules.pane, "street", "model_name", "load", "scaled_load", "level", *rules.alternative_columns
-        append_batch(with_alternatives(levels, rules).select(*columns), run.table("decisions"), batch_id)
+        run.append_to("decisions", "window_start")(with_alternatives(levels, rules).select(*columns), batch_id)
 
-    return run.start_on_closed(closed_totals(events, run, rules).drop("window"), write)
+    totals = closed_totals(events, run, rules).drop("window")
+    return run.start_on_closed(totals, Arrivals.in_windows(events, rules.window_seconds), write)
 
 
 def model_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:

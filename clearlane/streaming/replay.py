@@ -1,41 +1,36 @@
-"""Streaming a stored table through a job, so that no row is late and every window closes."""
+"""Streaming a stored table through a job in order of arrival, so that no row is late and every window closes."""
 
-import math
-from dataclasses import replace
+import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearlane.functions.clock import seconds_between
+from clearlane.functions.clock import HOUR
 from clearlane.sources.channels import stream_parquet
-from clearlane.sources.folders import Location, literal_path
+from clearlane.sources.folders import Location
 from clearlane.sources.scratch import scratch_folder
 from clearlane.sources.tables import Table
-from clearlane.streaming.runner import Job, Run, Wait, finish, run_to_end
-from clearlane.streaming.settings import for_stored_feed
+from clearlane.streaming.runner import Job, Run, Wait, finish
 
-INSTALMENT_BYTES = 64 << 30
+INSTALMENT_SECONDS = 6 * HOUR
 
 
-def measure_disorder(spark: SparkSession, path: str) -> int:
-    """The most seconds that a row's arrived_at can lie behind one read earlier, as these files are streamed."""
-    files = (
-        spark.read.schema("arrived_at timestamp")
-        .parquet(literal_path(path), recursiveFileLookup=True)
-        .groupBy("_metadata.file_path", "_metadata.file_modification_time")
-        .agg(F.min("arrived_at").alias("oldest"), F.max("arrived_at").alias("newest"))
-    )
-    # One row per file, like the listing that Spark keeps anyway. Files of equal age may be read in any order.
-    by_age = Window.orderBy("file_modification_time", F.desc("newest"))
-    has_twin = F.lead("file_modification_time").over(by_age) == F.col("file_modification_time")
-    earlier = F.max("newest").over(by_age.rowsBetween(Window.unboundedPreceding, -1))
-    files = files.withColumn("seen", F.greatest(earlier, F.when(has_twin, F.lead("newest").over(by_age)), "oldest"))
-    return math.ceil(files.agg(F.max(seconds_between("oldest", "seen"))).first()[0] or 0)
+def deliver_in_order(rows: DataFrame, inbox: str, instalment_seconds: int = INSTALMENT_SECONDS) -> Iterator[bool]:
+    """Put rows into a folder one period of `arrived_at` at a time. After each, yield whether it was the last.
 
-
-def replay_run(spark: SparkSession, path: str) -> Run:
-    """A run in a scratch folder, sized for the stored feed at `path`."""
-    return Run(scratch_folder(spark, "replay"), settings=for_stored_feed(spark, Location(spark, path).size()))
+    The rows are sorted into periods by one write without a shuffle. No rows are one empty instalment.
+    """
+    spark = rows.sparkSession
+    waiting = f"{inbox}/_waiting-{uuid.uuid4().hex}"
+    period = F.floor(F.unix_seconds("arrived_at") / instalment_seconds)
+    rows.withColumn("period", period).write.parquet(waiting, partitionBy="period")
+    names = sorted(Location(spark, waiting).children(), key=lambda name: int(name.removeprefix("period=")))
+    for name in names:
+        Location(spark, f"{waiting}/{name}").rename(Location(spark, f"{inbox}/{uuid.uuid4().hex}"))
+        yield name == names[-1]
+    if not names:
+        yield True
 
 
 def replay(
@@ -44,15 +39,15 @@ def replay(
     data_dir: str,
     start_job: Job,
     wait: Wait = lambda query, run: finish(query),
-    instalment_bytes: int = INSTALMENT_BYTES,
+    instalment_seconds: int = INSTALMENT_SECONDS,
 ) -> Run:
-    """Stream a table through a job in instalments of whole files, and return the run that holds the output."""
-    path = table.path(data_dir)
-    run = replay_run(spark, path)
-    feed = table.spread(stream_parquet(spark, path, table.schema, max_bytes=instalment_bytes), data_dir)
-    if Location(spark, path).size() > instalment_bytes:
-        run_to_end(feed, replace(run, disorder_seconds=measure_disorder(spark, path)), start_job, wait)
-    else:
-        run.end_feed(spark)
-        wait(start_job(feed, run), run)
+    """Stream a table through a job, and return the run that holds the output.
+
+    Each instalment is one batch, so however the table is stored, the job's state is about one instalment's windows.
+    """
+    run = Run(scratch_folder(spark, "replay"), disorder_seconds=0)
+    for is_last in deliver_in_order(table.read(spark, data_dir), run.table("inbox"), instalment_seconds):
+        if is_last:
+            run.end_feed(spark)
+        wait(start_job(stream_parquet(spark, run.table("inbox"), table.schema), run), run)
     return run

@@ -1,37 +1,67 @@
 """Starting, watching and ending streaming jobs.
 
-Windows close by a watermark on arrival time that trails the newest row by `disorder_seconds`. Spark
-drops rows that are further behind than that, so the disorder of stored files is measured rather than
-guessed, and `watch` stops any job that loses a row all the same.
-
-A watermark only moves with new rows, so the last windows of a feed would stay open for ever. Each job
-therefore also reads a control folder, where `end_feed` can put a marker that closes them all.
+Windows close by a watermark on arrival time that trails the newest row by `disorder_seconds`, or when the
+source falls idle. Spark drops a row whose window it has closed. So beside its aggregate, a windowed job
+passes its input on to the sink, which stores exactly those rows in the `late` table, in the same batch.
 """
 
+import json
+import logging
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from clearlane.functions.clock import MICROS, period_end
 from clearlane.session import configured
-from clearlane.sources.folders import Location, literal_path
-from clearlane.sources.scratch import cached
+from clearlane.sources.daily import append_by_day
+from clearlane.sources.folders import Location
+from clearlane.sources.scratch import cached, scratch_scope
+from clearlane.streaming.closing import END_OF_TIME, ControlFolder, IdleTimer
 from clearlane.streaming.settings import REQUIRED, defaults
 
-END_OF_FEED = "end_of_feed"
+log = logging.getLogger(__name__)
+
+Sink = Callable[[DataFrame, int], None]
+
+# The name under which a windowed job's progress has the number of `rows` that a batch read.
+ARRIVALS = "arrivals"
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_END_OF_TIME = f"timestamp_micros({2**60})"
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
-class RowsDroppedError(RuntimeError):
-    """Rows came after their window had been closed and written."""
+@dataclass(frozen=True)
+class Arrivals:
+    """The rows that a windowed job reads, which have an `arrived_at`, and what becomes of each.
+
+    A row is late once the watermark has reached `due`, and all its windows close when it reaches
+    `settled`. Where `reject` is not null, that struct goes to the `quarantine` table instead.
+    `idle_seconds` is the silence after which, by the clock, every open window must be over.
+    """
+
+    rows: DataFrame
+    due: Column
+    settled: Column
+    idle_seconds: float
+    reject: Column | None = None
+
+    @classmethod
+    def in_windows(cls, rows: DataFrame, seconds: int) -> "Arrivals":
+        end = period_end("arrived_at", seconds)
+        return cls(rows, due=end, settled=end, idle_seconds=seconds)
+
+    def as_columns(self) -> DataFrame:
+        return self.rows.observe(ARRIVALS, F.count("*").alias("rows")).select(
+            F.struct("*").alias("arrival"),
+            F.unix_micros(self.due.cast("timestamp")).alias("due"),
+            F.unix_micros(self.settled.cast("timestamp")).alias("settled"),
+            (F.lit(None).cast("int") if self.reject is None else self.reject).alias("reject"),
+        )
 
 
 @dataclass(frozen=True)
@@ -39,26 +69,33 @@ class Run:
     """Where a job keeps its tables and checkpoint, and how it is paced. The same run resumes the job.
 
     With `interval_seconds` the job runs until it is stopped; without, it stops once it has caught up.
+    A running job closes its open windows after `idle_seconds` without input, by default one window length.
     `settings` are Spark SQL settings for this job alone.
     """
 
     folder: str
     interval_seconds: float | None = None
-    disorder_seconds: int = 600
+    disorder_seconds: int = 10
+    idle_seconds: float | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def control(self, spark: SparkSession) -> ControlFolder:
+        return ControlFolder(spark, self.table("control"))
+
     def watermarked(self, rows: DataFrame, time: str = "arrived_at", extra_seconds: int = 0) -> DataFrame:
-        """Put the watermark on `time`, trailing by the disorder and `extra_seconds` until the feed ends."""
-        spark, control = rows.sparkSession, self.table(END_OF_FEED)
-        Location(spark, control).make_folder()
-        marker = spark.readStream.text(literal_path(control)).selectExpr(f"{_END_OF_TIME} AS {time}")
+        """Put the watermark on `time`, trailing by the disorder and `extra_seconds` unless a marker moves it on."""
+        delay = self.disorder_seconds + extra_seconds
+        markers = self.control(rows.sparkSession).markers()
+        markers = markers.select(F.timestamp_micros(F.col("closed_until") + delay * MICROS).alias("marked"))
+        # A filter that did not name the time would be moved ahead of the watermark.
         return (
-            rows.unionByName(marker, allowMissingColumns=True)
-            .withWatermark(time, f"{self.disorder_seconds + extra_seconds} seconds")
-            .where(f"{time} < {_END_OF_TIME}")
+            rows.unionByName(markers.withColumn(time, F.col("marked")), allowMissingColumns=True)
+            .withWatermark(time, f"{delay} seconds")
+            .where(f"NOT {time} <=> marked")
+            .drop("marked")
         )
 
     def on_wall_clock(self, rows: DataFrame) -> DataFrame:
@@ -75,37 +112,76 @@ class Run:
 
     def end_feed(self, spark: SparkSession) -> None:
         """Declare that the job's next batch is its last, after which all windows close; see `run_to_end`."""
-        marker = Location(spark, self.table(f"{END_OF_FEED}/marker"))
-        if not marker.exists():
-            draft = Location(spark, self.table(f"{END_OF_FEED}/_{uuid.uuid4().hex}"))
-            draft.write_text("end\n")
-            draft.rename(marker)
+        self.control(spark).close_until(END_OF_TIME)
+
+    def start(self, rows: DataFrame, sink: Sink) -> StreamingQuery:
+        """Pass each batch to `sink`. After a stop, the batch that was under way comes again with the same id.
+
+        Whatever the sink puts into scratch folders is removed as the batch ends.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                sink(batch, batch_id)
 
-    def start(self, rows: DataFrame, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Pass each batch to `sink`. After a stop, the batch that was under way comes again with the same id."""
-        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(sink))
+        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(on_batch))
 
-    def start_on_closed(self, windows: DataFrame, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start_on_closed(self, windows: DataFrame, arrivals: Arrivals | None, sink: Sink) -> StreamingQuery:
         """Like `start` for a windowed aggregate: `sink` gets only batches that close windows, and cached.
 
-        Spark turns adaptive execution off for a stream with state. The sink gets it back, for its joins
-        have no state and need it to split hot panes.
+        `arrivals` can be None only for windows on the wall clock, where no row is late. Spark turns adaptive
+        execution off for a stream with state. The sink gets it back, for its joins need it to split hot panes.
         """
-        adaptive = {_ADAPTIVE: windows.sparkSession.conf.get(_ADAPTIVE)}
+        spark = windows.sparkSession
+        adaptive, control = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}, self.control(spark)
 
-        def on_batch(closed: DataFrame, batch_id: int) -> None:
+        def on_windows(closed: DataFrame, batch_id: int) -> None:
             # Counting also runs the whole batch, which the state store needs even if the sink skips it.
-            with cached(closed):
+            with cached(closed), configured(closed.sparkSession, adaptive):
                 if closed.count():
-                    with configured(closed.sparkSession, adaptive):
-                        sink(closed, batch_id)
-
-        return self.start(windows, on_batch)
-
-    def start_into(self, rows: DataFrame, table: str) -> StreamingQuery:
-        """Append the stream to one of the run's tables, exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", self.table(table))
-        return self._start(rows.sparkSession, writer)
+                    sink(closed, batch_id)
+
+        if arrivals is None:
+            return self.start(windows, on_windows)
+        timer = IdleTimer(control, arrivals.idle_seconds if self.idle_seconds is None else self.idle_seconds)
+
+        def on_windows_and_arrivals(batch: DataFrame, batch_id: int) -> None:
+            is_late = F.col("reject").isNull() & (F.col("due") <= self._watermark_before(spark, batch_id))
+            judged = {"is_closed": F.col("arrival").isNull(), "late": F.when(is_late, F.col("arrival"))}
+            with timer.paused(), cached(batch.withColumns(judged).drop("arrival", "due")) as rows:
+                counts = F.count_if("is_closed"), F.count("late"), F.count("reject"), F.max("settled")
+                closed, late, rejects, open_until = rows.agg(*counts).first()
+                if rejects:
+                    self._set_aside(rows, "reject", "quarantine", batch_id)
+                if late:
+                    self._set_aside(rows, "late", "late", batch_id)
+                    log.warning("%d rows came after their window was written; they are in %s", late, self.table("late"))
+                if closed:
+                    with configured(rows.sparkSession, adaptive):
+                        sink(rows.where("is_closed").select(windows.columns), batch_id)
+                if open_until is not None:
+                    control.note_open_until(open_until)
+                    timer.restart()
+
+        both = windows.unionByName(arrivals.as_columns(), allowMissingColumns=True)
+        query = self.start(both, on_windows_and_arrivals)
+        if self.interval_seconds is not None:
+            timer.watch(query)
+        return query
+
+    def append_to(self, table: str, time: str) -> Sink:
+        """A sink that adds each batch to one of the run's tables, split by the date of `time`."""
+        return lambda rows, batch_id: append_by_day(rows, self.table(table), batch_id, time)
+
+    def _set_aside(self, rows: DataFrame, column: str, table: str, batch_id: int) -> None:
+        self.append_to(table, "arrived_at")(rows.where(F.col(column).isNotNull()).select(f"{column}.*"), batch_id)
+
+    def _watermark_before(self, spark: SparkSession, batch_id: int) -> int:
+        """The epoch microseconds up to which earlier batches have closed windows, as the checkpoint has them."""
+        if not batch_id:
+            return 0
+        _, metadata, *_ = Location(spark, self.table(f"checkpoint/offsets/{batch_id - 1}")).read_text().split("\n")
+        return json.loads(metadata)["batchWatermarkMs"] * 1000
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.interval_seconds is None:
@@ -113,10 +189,8 @@ class Run:
         else:
             writer = writer.trigger(processingTime=f"{round(self.interval_seconds * 1000)} milliseconds")
         # A query copies the session's settings as it starts, so they are changed for that moment only.
-        with _ONE_START_AT_A_TIME:
-            settings = {**defaults(spark, Location(spark, self.folder).is_local), **self.settings, **REQUIRED}
-            with configured(spark, settings):
-                return writer.option("checkpointLocation", self.table("checkpoint")).start()
+        with _ONE_START_AT_A_TIME, configured(spark, {**defaults(spark), **self.settings, **REQUIRED}):
+            return writer.option("checkpointLocation", self.table("checkpoint")).start()
 
 
 Job = Callable[[DataFrame, Run], StreamingQuery]
@@ -124,24 +198,14 @@ Wait = Callable[[StreamingQuery, Run], None]
 
 
 def watch(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[list[StreamingQueryProgress]]:
-    """Yield the progress of newly finished batches until the query ends, and stop it if the caller leaves.
-
-    Raises what the query fails with, or `RowsDroppedError` as soon as the watermark has cost it a row.
-    """
+    """Yield the progress of newly finished batches until the query ends or fails, and stop it if the caller leaves."""
     reported, ended = -1, False
     try:
         while not ended:
             ended = query.awaitTermination(poll_seconds)
             batches = [batch for batch in query.recentProgress if batch.batchId > reported]
-            batches = [batch for batch in batches if "addBatch" in batch.durationMs]
-            for batch in batches:
-                reported = batch.batchId
-                if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-                    raise RowsDroppedError(
-                        f"batch {batch.batchId} held rows of windows that were already closed: "
-                        "run the feed again into a new folder, allowing for more disorder"
-                    )
-            if batches:
+            if batches := [batch for batch in batches if "addBatch" in batch.durationMs]:
+                reported = batches[-1].batchId
                 yield batches
     finally:
         query.stop()
@@ -149,13 +213,27 @@ def watch(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[list[Str
 
 def finish(query: StreamingQuery) -> None:
     """Wait until the query ends."""
-    for _ in watch(query):
-        pass
+    try:
+        while not query.awaitTermination(1):
+            pass
+    finally:
+        query.stop()
+
+
+def finish_when_idle(spark: SparkSession, query: StreamingQuery, run: Run) -> None:
+    """Stop a running job once its source has been silent for so long that all its windows are written."""
+    try:
+        query.processAllAvailable()
+        while run.control(spark).open_until() is not None and not query.awaitTermination(0.1):
+            pass
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
-def batch_key(batch: DataFrame, batch_id: int) -> str:
-    """Inside a sink, a name for the batch that survives restarts and that no other job's batch has."""
-    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+def job_key(spark: SparkSession, number: int) -> str:
+    """Inside a sink, a name for something that the job has numbered, which survives restarts and is no other job's."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
 
 
 def run_to_end(feed: DataFrame, run: Run, start_job: Job, wait: Wait = lambda query, run: finish(query)) -> None:

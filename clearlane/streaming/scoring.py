@@ -1,30 +1,37 @@
 """The live scoring job: messages in, and decisions, metrics and a text report out as each window closes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clearlane.functions.clock import floor_time
 from clearlane.functions.geo import on_grid
-from clearlane.functions.text import decision_line, metrics_block
 from clearlane.model import Model
 from clearlane.operators import codec, scoring
-from clearlane.operators.spatial import locate_events, with_area
+from clearlane.operators.joins import attach, computed_once
+from clearlane.operators.report import PANE_END, parse_report, report_entries
+from clearlane.operators.spatial import locate_events
 from clearlane.rules import STANDARD, ScoringRules
+from clearlane.sources.daily import DAY, append_by_day, content_folders, with_day
 from clearlane.sources.folders import literal_path
 from clearlane.sources.models import model_in_service
-from clearlane.sources.store import append_batch, batch_ids, read_appended
+from clearlane.sources.scratch import cached, materialize
+from clearlane.sources.store import read_appended
 from clearlane.sources.tables import MESSAGES
 from clearlane.streaming.replay import replay
-from clearlane.streaming.runner import Run
+from clearlane.streaming.runner import Arrivals, Run
 
 METRICS_SCHEMA = (
     "window_start timestamp, window_end timestamp, bucket int, events bigint, unique_roads bigint, throughput double"
 )
 
 
-def windowed_totals(rows: DataFrame, time: str, rules: ScoringRules, *keys: Column | str) -> DataFrame:
+def windowed_totals(rows: DataFrame, clock: str, rules: ScoringRules) -> DataFrame:
     """Street totals of watermarked rows, emitted when their window closes. State is one row per open total."""
-    groups = rows.groupBy(F.window(time, f"{rules.window_seconds} seconds"), *rules.area, "street", *keys)
+    groups = rows.groupBy(F.window(clock, f"{rules.window_seconds} seconds"), *rules.area, "street")
     totals = groups.agg(*scoring.total_measures()).withColumn("window_start", F.col("window.start"))
     return scoring.with_load(totals, rules)
 
@@ -43,34 +50,39 @@ def start_rerouting(
     console_lines: int = 0,
     wall_clock: bool = False,
 ) -> StreamingQuery:
-    """Write the tables `decisions`, `metrics` and `quarantine`, and the text folder `report`.
+    """Write the tables `decisions`, `metrics`, `late` and `quarantine`, and the text folder `report`.
 
     Windows follow the messages' arrival time or, with `wall_clock`, the time at which they are processed.
-    Each invalid message passes through the window aggregate as a group of its own, so that the topic is
-    read and parsed once for all four outputs. The first `console_lines` of each report are also printed.
+    An invalid message is quarantined in the batch that reads it, however late it is, and a valid one
+    whose window has closed goes to `late`. The topic is read and parsed once for all five outputs. The
+    first `console_lines` entries of each batch's report are also printed.
     """
-    decoded = codec.decode(messages, on_invalid).selectExpr(
-        "*", "message_id AS event_id", "if(valid, NULL, struct(message_id, arrived_at, payload, reason)) AS reject"
-    )
-    kept = decoded.where(~F.col("valid") | on_grid("lat", "lon", rules.grid_size))
-    time, timed = ("processed_at", run.on_wall_clock) if wall_clock else ("arrived_at", run.watermarked)
-    windows = windowed_totals(timed(with_area(kept, rules)), time, rules, "reject").where("first_event_id IS NOT NULL")
+    decoded = codec.decode(messages, on_invalid).withColumn("payload", F.expr("if(valid, NULL, payload)"))
+    decoded = computed_once(decoded, "message_id")
+    located = locate_events(codec.valid_events(decoded), rules)
+    reject = F.expr("if(valid, NULL, struct(message_id, arrived_at, payload, reason))")
+    arrivals = replace(Arrivals.in_windows(decoded, rules.window_seconds), reject=reject)
+    if wall_clock:
+        totals = windowed_totals(run.on_wall_clock(located), "processed_at", rules).where("first_event_id IS NOT NULL")
+        arrivals = replace(arrivals, due=F.lit(None), settled=F.lit(None))
+    else:
+        totals = windowed_totals(run.watermarked(located), "arrived_at", rules)
+        arrivals = replace(arrivals, settled=F.when(on_grid("lat", "lon", rules.grid_size), arrivals.settled))
 
     def write(closed: DataFrame, batch_id: int) -> None:
-        rejects = closed.where("reject IS NOT NULL").selectExpr("reject.*", "event_count AS copies")
-        append_batch(rejects, run.table("quarantine"), batch_id)
-
-        totals = closed.where("reject IS NULL")
-        decisions = scoring.decide(totals, model, rules).select(scoring.decision_columns(rules))
-        decisions = append_batch(decisions, run.table("decisions"), batch_id)
-        metrics = append_batch(scoring.pane_metrics(totals, rules), run.table("metrics"), batch_id)
+        began = time.monotonic()
+        with cached(scoring.decide(closed, model, rules)) as decisions:
+            run.append_to("decisions", "window_start")(decisions.select(scoring.decision_columns(rules)), batch_id)
+            entries = with_day(report_entries(decisions, time.monotonic() - began, rules), "window_start")
+            run.append_to("metrics", "window_start")(scoring.pane_metrics(closed, rules), batch_id)
 
-        report = decisions.select(decision_line(rules).alias("text")).union(metrics.select(metrics_block(rules)))
-        append_batch(report, run.table("report"), batch_id, file_format="text")
-        for row in report.take(console_lines) if console_lines else ():
-            print(row.text)
+            order = DAY, *rules.pane, F.asc_nulls_last("turn")
+            report = entries.repartitionByRange(*rules.pane).sortWithinPartitions(*order)
+            append_by_day(report.select("text", DAY), run.table("report"), batch_id, None, "text")
+            for entry in entries.orderBy(*order).take(console_lines) if console_lines else ():
+                print(entry.text)
 
-    return run.start_on_closed(windows.drop("window"), write)
+    return run.start_on_closed(totals.drop("window"), arrivals, write)
 
 
 def start_pane_metrics(messages: DataFrame, run: Run, rules: ScoringRules = STANDARD) -> StreamingQuery:
@@ -78,9 +90,40 @@ def start_pane_metrics(messages: DataFrame, run: Run, rules: ScoringRules = STAN
     totals = closed_totals(codec.valid_events(codec.decode(messages)), run, rules)
 
     def write(closed: DataFrame, batch_id: int) -> None:
-        append_batch(scoring.pane_metrics(closed, rules), run.table("metrics"), batch_id)
+        run.append_to("metrics", "window_start")(scoring.pane_metrics(closed, rules), batch_id)
+
+    arrivals = Arrivals.in_windows(messages, rules.window_seconds)
+    return run.start_on_closed(totals.select(*rules.pane, "event_count"), arrivals, write)
+
+
+def read_report(spark: SparkSession, run: Run) -> DataFrame:
+    """The entries of a run's text report, each with its pane and its position there."""
+    folders = [literal_path(folder) for folder in content_folders(spark, run.table("report"))]
+    return parse_report(spark.read.text(folders, lineSep=PANE_END))
 
-    return run.start_on_closed(totals.select(*rules.pane, "event_count"), write)
+
+def account_for(messages: DataFrame, run: Run, rules: ScoringRules = STANDARD) -> DataFrame:
+    """What a run has made of each message id that it was given: 'quarantined', 'late' or 'scored'.
+
+    All but the quarantined have their pane, and the scored have the load and level of their street there.
+    """
+    spark, pane_and_street = messages.sparkSession, [*rules.pane, "street"]
+    distinct = codec.decode(messages).groupBy("message_id", "arrived_at", "street", "lat", "lon", "severity")
+    ledger = materialize(distinct.agg(F.count("*").alias("copies")))
+    ledger = ledger.join(locate_events(ledger, rules).select("message_id", *rules.area), "message_id", "left")
+    for table in ("quarantine", "late"):
+        ids = read_appended(spark, run.table(table), messages.select("message_id").schema).distinct()
+        ledger = ledger.join(ids.withColumn(f"in_{table}", F.lit(True)), "message_id", "left")
+    ledger = ledger.withColumns(
+        {
+            "outcome": F.expr("CASE WHEN in_quarantine THEN 'quarantined' WHEN in_late THEN 'late' ELSE 'scored' END"),
+            "window_start": F.when(F.col("in_quarantine").isNull(), floor_time("arrived_at", rules.window_seconds)),
+        }
+    )
+    decisions = read_appended(spark, run.table("decisions"), scoring.decision_schema(rules))
+    decided = attach(ledger, decisions.select(*pane_and_street, "load", "level"), pane_and_street)
+    if_scored = (f"if(outcome = 'scored', {name}, NULL) AS {name}" for name in ("load", "level"))
+    return decided.selectExpr("message_id", "copies", "outcome", *rules.pane, *if_scored)
 
 
 def _replay_rerouting(spark: SparkSession, data_dir: str) -> Run:
@@ -99,8 +142,11 @@ def window_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_appended(spark, run.table("metrics"), METRICS_SCHEMA)
 
 
+def pane_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report that scoring the message stream leaves: each pane's decisions, then its metrics and latency."""
+    return read_report(spark, _replay_rerouting(spark, data_dir))
+
+
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the text report that scoring the message stream leaves for operators."""
-    report = _replay_rerouting(spark, data_dir).table("report")
-    folders = [literal_path(report)] if batch_ids(spark, report) else []
-    return spark.read.text(folders, lineSep="\n").select(F.col("value").alias("line"))
+    """Every line of that report's entries, with '#' for the measured latency."""
+    return pane_report_stream(spark, data_dir).select(F.explode(F.split("entry", "\n")).alias("line"))

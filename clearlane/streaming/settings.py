@@ -2,51 +2,29 @@
 
 from pyspark.sql import SparkSession
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
-
-_FEED_BYTES_PER_PARTITION = 1 << 20
-_FEED_BYTES_FOR_HEAP_STATE = 8 << 20
-
-# Results depend on these: the slowest watermark counts, and a batch without input can close windows.
+# Results depend on these: the slowest watermark counts, a batch without input can close windows, and a
+# row is late by the watermark of the batch before its own.
 REQUIRED = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
 }
 
 _DEFAULTS = {
     # RocksDB keeps state off the heap and can spill it to disk.
-    _STATE_STORE: f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merging sessions before the shuffle spares one task all the events of a busy street.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# On a local disk, Spark's usual checkpoint writer starts several processes for every small file.
-_LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # With a class loader of its own, each start of a job would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def _where_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+def defaults(spark: SparkSession) -> dict[str, str]:
+    """What every job gets, unless the session says otherwise. State is kept in one partition per core."""
+    settings = _DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-
-
-def defaults(spark: SparkSession, on_local_disk: bool) -> dict[str, str]:
-    """What every job gets, unless the session says otherwise."""
-    return _where_unset(spark, _DEFAULTS | _LOCAL_DISK_DEFAULTS if on_local_disk else _DEFAULTS)
-
-
-def for_stored_feed(spark: SparkSession, size: int) -> dict[str, str]:
-    """What suits a feed whose size in bytes is known. A small one needs few partitions and no RocksDB."""
-    # With a class loader of its own, the query would compile all generated code anew.
-    settings = {"spark.sql.artifact.isolation.enabled": "false"}
-    if size <= _FEED_BYTES_FOR_HEAP_STATE:
-        settings[_STATE_STORE] = f"{_STREAMING_CLASSES}.state.HDFSBackedStateStoreProvider"
-    partitions = min(int(spark.conf.get(_PARTITIONS)), size // _FEED_BYTES_PER_PARTITION + 2)
-    return _where_unset(spark, settings) | {_PARTITIONS: str(partitions)}

@@ -1,6 +1 @@
-WITH texts AS (
-    SELECT $decision_line AS text FROM ($reroute_stream)
-    UNION ALL
-    SELECT $metrics_block FROM ($window_metrics_stream)
-)
-SELECT unnest(string_split(text, chr(10))) AS line FROM texts
+SELECT unnest(string_split(entry, chr(10))) AS line FROM ($pane_report_entries)

@@ -17,7 +17,7 @@ from clearlane.sources.models import model_in_service
 from clearlane.sources.store import append_batch, batch_ids, read_batches
 from clearlane.sources.tables import EVENTS
 from clearlane.streaming.replay import replay
-from clearlane.streaming.runner import Run
+from clearlane.streaming.runner import Arrivals, Run
 from clearlane.streaming.scoring import closed_totals
 
 _CHANGES, _SNAPSHOTS = "status/changes", "status/snapshots"
@@ -79,7 +79,8 @@ def start_street_status(
         if len(_parts(spark, run)[1]) >= snapshot_every:
             append_batch(read_status(spark, run, rules), run.table(_SNAPSHOTS), batch_id)
 
-    return run.start_on_closed(closed_totals(events, run, rules).drop("window"), upsert)
+    totals = closed_totals(events, run, rules).drop("window")
+    return run.start_on_closed(totals, Arrivals.in_windows(events, rules.window_seconds), upsert)
 
 
 def street_status_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

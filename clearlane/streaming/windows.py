@@ -1,7 +1,6 @@
 """Other ways to window the feed: by the wall clock, by the sender's clock, sliding, and in bursts."""
 
 from contextlib import closing
-from dataclasses import replace
 from datetime import datetime
 from itertools import chain
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from clearlane.functions.clock import period_end, plus_seconds
 from clearlane.model import HIGH, Model
 from clearlane.operators import scoring
 from clearlane.operators.lateness import GRACE_SECONDS, in_sender_panes, is_late
@@ -17,10 +17,11 @@ from clearlane.operators.spatial import locate_events
 from clearlane.rules import PER_CELL, STANDARD, ScoringRules
 from clearlane.sources.channels import stream_parquet
 from clearlane.sources.models import model_in_service
-from clearlane.sources.store import append_batch, read_appended, read_table
+from clearlane.sources.scratch import scratch_folder
+from clearlane.sources.store import read_appended
 from clearlane.sources.tables import EVENTS
-from clearlane.streaming.replay import INSTALMENT_BYTES, replay, replay_run
-from clearlane.streaming.runner import Run, watch
+from clearlane.streaming.replay import replay
+from clearlane.streaming.runner import Arrivals, Run, watch
 from clearlane.streaming.scoring import windowed_totals
 
 SENDER_WINDOWS_SCHEMA = (
@@ -35,6 +36,8 @@ SESSIONS_SCHEMA = (
     "severity_sum double, max_severity double"
 )
 
+_WALL_CLOCK_BATCH_BYTES = 64 << 30
+
 
 def start_wall_clock_scoring(
     events: DataFrame, run: Run, model: Model, rules: ScoringRules = STANDARD
@@ -45,9 +48,9 @@ def start_wall_clock_scoring(
 
     def write(closed: DataFrame, batch_id: int) -> None:
         columns = *scoring.decision_columns(rules), "event_count", "severity_sum"
-        append_batch(scoring.decide(closed, model, rules).select(*columns), run.table("decisions"), batch_id)
+        run.append_to("decisions", "window_start")(scoring.decide(closed, model, rules).select(*columns), batch_id)
 
-    return run.start_on_closed(totals.drop("window"), write)
+    return run.start_on_closed(totals.drop("window"), None, write)
 
 
 def stop_when_idle(query: StreamingQuery, rules: ScoringRules = STANDARD) -> None:
@@ -81,21 +84,28 @@ def start_sender_windows(
     totals = windowed_totals(on_time, "event_time", rules).select(*rules.pane, "street", *scoring.TOTALS)
     # Every arrival must move this watermark. Spark leaves a filter that names the time behind it, and
     # the coalesce stops it from deriving null checks to put in front.
-    arrivals = run.watermarked(paned, "arrived_at", grace_seconds)
-    late = arrivals.where(F.coalesce(too_late, F.lit(False))).select(F.struct(*events.columns).alias("late_event"))
+    arrived = run.watermarked(paned, "arrived_at", grace_seconds)
+    late = arrived.where(F.coalesce(too_late, F.lit(False))).select(F.struct(*events.columns).alias("late_event"))
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        append_batch(rows.where("late_event IS NOT NULL").select("late_event.*"), run.table("late_events"), batch_id)
-        append_batch(rows.where("late_event IS NULL").drop("late_event"), run.table("windows"), batch_id)
-
-    return run.start_on_closed(totals.unionByName(late, allowMissingColumns=True), write)
+        run.append_to("late_events", "arrived_at")(rows.where("late_event IS NOT NULL").select("late_event.*"), batch_id)
+        run.append_to("windows", "window_start")(rows.where("late_event IS NULL").drop("late_event"), batch_id)
+
+    arrivals = Arrivals(
+        paned,
+        due=F.when(~too_late, period_end("event_time", rules.window_seconds)),
+        settled=period_end("arrived_at", rules.window_seconds),
+        idle_seconds=rules.window_seconds + grace_seconds,
+    )
+    return run.start_on_closed(totals.unionByName(late, allowMissingColumns=True), arrivals, write)
 
 
 def start_sliding_loads(
     events: DataFrame, run: Run, model: Model, rules: ScoringRules = STANDARD, windows: int = 6
 ) -> StreamingQuery:
     """After every window, classify each street's mean load over the last few and write it to `sliding_loads`."""
-    span = F.window("arrived_at", f"{windows * rules.window_seconds} seconds", f"{rules.window_seconds} seconds")
+    step, length = rules.window_seconds, windows * rules.window_seconds
+    span = F.window("arrived_at", f"{length} seconds", f"{step} seconds")
     mean_load = rules.load(f"sum(severity) / {windows}", f"count(*) / {windows}")
     loads = (
         run.watermarked(locate_events(events, rules))
@@ -103,7 +113,10 @@ def start_sliding_loads(
         .agg(F.count("*").alias("event_count"), mean_load.alias("mean_load"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
-    return run.start_into(loads.withColumn("level", model.level("mean_load")), "sliding_loads")
+    first_end = period_end("arrived_at", step)
+    arrivals = Arrivals(events, first_end, F.timestamp_seconds(F.unix_seconds(first_end) + length - step), length)
+    levels = loads.withColumn("level", model.level("mean_load"))
+    return run.start_on_closed(levels, arrivals, run.append_to("sliding_loads", "window_start"))
 
 
 def start_jam_sessions(
@@ -119,14 +132,16 @@ def start_jam_sessions(
         F.sum("severity").alias("severity_sum"),
         F.max("severity").alias("max_severity"),
     )
-    return run.start_into(sessions.drop("session_window"), "sessions")
+    ends = (plus_seconds("arrived_at", seconds) for seconds in (gap_seconds, gap_seconds + 1))
+    arrivals = Arrivals(events, *ends, idle_seconds=gap_seconds + 1)
+    return run.start_on_closed(sessions.drop("session_window"), arrivals, run.append_to("sessions", "first_at"))
 
 
 def processing_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed on the wall clock, as if it carried no time, and total each street's decisions."""
     path, model = EVENTS.path(data_dir), model_in_service(spark, data_dir)
-    run = replace(replay_run(spark, path), interval_seconds=0)
-    feed = stream_parquet(spark, path, EVENTS.schema, max_bytes=INSTALMENT_BYTES)
+    run = Run(scratch_folder(spark, "wall-clock"), interval_seconds=0)
+    feed = stream_parquet(spark, path, EVENTS.schema, max_bytes=_WALL_CLOCK_BATCH_BYTES)
     stop_when_idle(start_wall_clock_scoring(feed, run, model))
     schema = f"{scoring.decision_schema()}, event_count bigint, severity_sum double"
     return (
@@ -151,10 +166,10 @@ def sliding_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steadier levels: each street's mean load over the last minute, classified every 10 seconds."""
     model = model_in_service(spark, data_dir)
     run = replay(spark, EVENTS, data_dir, lambda events, run: start_sliding_loads(events, run, model))
-    return read_table(spark, run.table("sliding_loads"), SLIDING_SCHEMA)
+    return read_appended(spark, run.table("sliding_loads"), SLIDING_SCHEMA)
 
 
 def jam_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of each street and cell grouped into bursts, so that window borders don't cut up a jam."""
     run = replay(spark, EVENTS, data_dir, start_jam_sessions)
-    return read_table(spark, run.table("sessions"), SESSIONS_SCHEMA)
+    return read_appended(spark, run.table("sessions"), SESSIONS_SCHEMA)

@@ -13,10 +13,15 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # The tests run many short jobs that can share their generated code.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        # The tests run many short jobs that can share their generated code, and gain nothing by optimizing it.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # On a local disk, Spark's usual checkpoint writer starts several processes for every small file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with a half-hour offset and summer time shows up any code that leans on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

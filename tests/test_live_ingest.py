@@ -66,6 +66,8 @@ def test_the_interval_holds_instalments_back(spark, run, channel):
 
 def test_the_watch_publishes_each_file_once_across_deliveries_and_a_crash(spark, awkward_data, tmp_path, run, channel):
     files, folder = sorted(export_files(awkward_data).items()), tmp_path / "in"
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.iterdir())
     write_files(folder, dict(files[::2]))
     with pytest.raises(StreamingQueryException, match="cut off"):
         finish(ingest.start_export_watch(spark, str(folder), run, CrashingFolder(channel.path), files_per_batch=3))
@@ -74,6 +76,7 @@ def test_the_watch_publishes_each_file_once_across_deliveries_and_a_crash(spark,
         finish(ingest.start_export_watch(spark, str(folder), run, channel, files_per_batch=3))
     assert_meets_definition(ingest.read_ledger(spark, run), "export_ledger", awkward_data)
     assert_meets_definition(read_back(channel.read(spark)).drop("payload"), "complete_csv_values", awkward_data)
+    assert set(shared.iterdir()) == scratch_before
 
 
 @pytest.mark.parametrize(("start", "first"), [("latest", 1), ("earliest", 0)])

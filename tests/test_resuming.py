@@ -1,18 +1,23 @@
-"""Each windowed job gives the same rows when a jittered feed is cut up, and the job is stopped and crashes."""
+"""Each windowed job gives the same rows when a jittered feed is cut up and the job is stopped and crashes, and
+when a table of many files in no order is replayed in several batches. Rows that do come late are all kept.
+"""
 
 from collections import defaultdict
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from clearlane.definitions import sql_definition
+from clearlane.sources.daily import append_by_day, content_folders
 from clearlane.sources.models import model_in_service
-from clearlane.sources.store import append_batch, batch_ids, read_table
+from clearlane.sources.store import batch_ids, read_table
 from clearlane.sources.tables import EVENTS, MESSAGES, MODELS, RELEASES, REPORTS
-from clearlane.streaming import alerts, learning, monitoring, releases, scoring, status, windows
+from clearlane.streaming import alerts, archive, learning, monitoring, releases, runner, scoring, status, windows
+from clearlane.streaming.replay import replay
 from clearlane.streaming.runner import finish
 from tests.feeds import Feed, forget_last_commit, instalments, small_run
-from tests.helpers import assert_meets_definition, assert_same_rows, duck, rows_of
+from tests.helpers import assert_meets_definition, assert_same_rows, duck, event, message, payload, rows_of
 
 
 def run_with_stops(spark, data_dir, folder, table, start_job):
@@ -28,22 +33,32 @@ def run_with_stops(spark, data_dir, folder, table, start_job):
     return run
 
 
+def replay_from_many_files(spark, data_dir, folder, table, start_job):
+    feed = Feed(spark, folder, table)
+    for rows in reversed(instalments(table, data_dir, 5, jitter_seconds=600)):
+        feed.deliver(rows)
+    run = replay(spark, table, str(folder), start_job)
+    assert len(list(Path(run.table("inbox")).glob("[!_]*"))) > 1 and not content_folders(spark, run.table("late"))
+    return run
+
+
 @pytest.fixture(scope="module")
 def model(spark, awkward_data):
     return model_in_service(spark, awkward_data)
 
 
-@pytest.fixture(scope="module")
-def resumed(spark, awkward_data, model, pool, tmp_path_factory):
+@pytest.fixture(scope="module", params=[run_with_stops, replay_from_many_files])
+def resumed(request, spark, awkward_data, model, pool, tmp_path_factory):
     """Gives the finished run of a job. All are started at once."""
     stored = {"model_table": MODELS.path(awkward_data), "release_table": RELEASES.path(awkward_data)}
     jobs = {
         scoring.start_rerouting: (MESSAGES, {"model": model}),
         scoring.start_pane_metrics: (MESSAGES, {}),
+        archive.start_archiving: (MESSAGES, {}),
         windows.start_sender_windows: (EVENTS, {}),
         windows.start_sliding_loads: (EVENTS, {"model": model}),
         windows.start_jam_sessions: (EVENTS, {}),
-        status.start_street_status: (EVENTS, {"model": model, "snapshot_every": 3}),
+        status.start_street_status: (EVENTS, {"model": model, "snapshot_every": 3 if request.param is run_with_stops else 2}),
         alerts.start_alerts: (EVENTS, {"model": model}),
         monitoring.start_feed_health: (MESSAGES, {}),
         monitoring.start_deviation_watch: (EVENTS, {"reports": REPORTS.read(spark, awkward_data)}),
@@ -51,7 +66,7 @@ def resumed(spark, awkward_data, model, pool, tmp_path_factory):
         releases.start_scoring_by_release: (EVENTS, stored),
         learning.start_online_learning: (EVENTS, {"model": model, "period_seconds": 60}),
     }
-    submit = partial(pool.submit, run_with_stops, spark, awkward_data)
+    submit = partial(pool.submit, request.param, spark, awkward_data)
     runs = {
         job: submit(tmp_path_factory.mktemp(job.__name__), table, partial(job, **arguments))
         for job, (table, arguments) in jobs.items()
@@ -62,11 +77,11 @@ def resumed(spark, awkward_data, model, pool, tmp_path_factory):
 def assert_rerouting_is_whole(spark, run, data_dir):
     assert_meets_definition(read_table(spark, run.table("decisions")), "reroute_stream", data_dir)
     assert_meets_definition(read_table(spark, run.table("metrics")), "window_metrics_stream", data_dir)
-    assert_meets_definition(spark.read.text(run.table("report")).selectExpr("value AS line"), "report_sink", data_dir)
+    assert_meets_definition(scoring.read_report(spark, run).drop("latency_seconds"), "pane_report_entries", data_dir)
     decoded = sql_definition("decoded_messages")
     invalid = f"SELECT message_id, payload, count(*) FROM ({decoded}) WHERE NOT valid GROUP BY ALL"
     quarantine = read_table(spark, run.table("quarantine")).where("reason != ''")
-    assert_same_rows(quarantine.select("message_id", "payload", "copies"), duck(data_dir, invalid))
+    assert_same_rows(quarantine.groupBy("message_id", "payload").count(), duck(data_dir, invalid))
 
 
 def test_rerouting(spark, awkward_data, resumed):
@@ -88,6 +103,11 @@ def test_table_meets_its_definition(spark, awkward_data, resumed, job, table, de
     assert_meets_definition(read_table(spark, resumed(job).table(table)), definition, awkward_data)
 
 
+def test_archive(spark, awkward_data, resumed):
+    archived = archive.read_archive(spark, resumed(archive.start_archiving))
+    assert_meets_definition(archived, "message_archive_stream", awkward_data)
+
+
 def test_late_events_are_all_set_aside(spark, awkward_data, resumed):
     late = f"WITH feed AS (FROM ({sql_definition('sender_timed_events')}) WHERE late)"
     expected = duck(awkward_data, f"{late} SELECT event_id, street FROM ({sql_definition('located_feed')})")
@@ -151,19 +171,53 @@ def test_online_learning_takes_no_period_twice(spark, awkward_data, resumed, mod
     assert (latest.centroids, latest.scaler) == ([row[3] for row in expected[-3:]], model.scaler)
 
 
-def test_online_learning_when_the_histograms_are_too_large_to_fetch(spark, awkward_data, model, tmp_path, monkeypatch):
-    monkeypatch.setattr(learning, "MAX_BINS", 1)
+def test_online_learning_when_a_batch_needs_several_fetches(spark, awkward_data, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(learning, "_PERIODS_PER_FETCH", 1)
     job = partial(learning.start_online_learning, model=model, period_seconds=60)
     run = run_with_stops(spark, awkward_data, tmp_path, EVENTS, job)
     assert learnt(read_table(spark, run.table("history"))) == list(learn_in_python(awkward_data, model, 60))
 
 
 def test_rerouting_when_cached_windows_are_lost_between_writes(spark, awkward_data, model, tmp_path, monkeypatch):
-    def append_and_lose_cache(*arguments, **options):
-        stored = append_batch(*arguments, **options)
+    def append_and_lose_cache(*arguments):
+        append_by_day(*arguments)
         spark.catalog.clearCache()
-        return stored
 
-    monkeypatch.setattr(scoring, "append_batch", append_and_lose_cache)
+    monkeypatch.setattr(runner, "append_by_day", append_and_lose_cache)
     run = run_with_stops(spark, awkward_data, tmp_path, MESSAGES, partial(scoring.start_rerouting, model=model))
     assert_rerouting_is_whole(spark, run, awkward_data)
+
+
+# For each job: its input, and the table and column that count the rows in its windows.
+COUNTING = {
+    scoring.start_pane_metrics: (MESSAGES, "metrics", "events"),
+    monitoring.start_feed_health: (MESSAGES, "health", "messages"),
+    windows.start_sender_windows: (EVENTS, "windows", "event_count"),
+    windows.start_jam_sessions: (EVENTS, "sessions", "event_count"),
+}
+
+
+@pytest.fixture(scope="module")
+def run_out_of_order(spark, side_by_side, tmp_path_factory):
+    folders = {job: tmp_path_factory.mktemp("late") for job in COUNTING}
+
+    def work(job):
+        feed, run = Feed(spark, folders[job], COUNTING[job][0]), small_run(folders[job])
+        for seconds in ([100, 240], [1, 239.5], [2, 210, 239.9, 240, 241]):
+            row = partial(message, text=payload()) if feed.table is MESSAGES else partial(event, severity=1)
+            names = ({} if feed.table is MESSAGES else {"street": str(second)} for second in seconds)
+            feed.deliver([row(int(10 * second), second, **name) for second, name in zip(seconds, names)])
+        finish(job(feed.stream(), run))
+        run.end_feed(spark)
+        finish(job(feed.stream(), run))
+        return run
+
+    return side_by_side(test_every_row_is_in_a_window_or_in_the_late_table, work)
+
+
+@pytest.mark.parametrize("job", COUNTING)
+def test_every_row_is_in_a_window_or_in_the_late_table(spark, run_out_of_order, job):
+    run, (_, table, column) = run_out_of_order(job=job), COUNTING[job]
+    ((counted,),) = rows_of(read_table(spark, run.table(table)).selectExpr(f"sum({column})"))
+    late = read_table(spark, run.table("late")).count()
+    assert late > 0 and counted + late == 9

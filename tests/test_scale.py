@@ -11,7 +11,7 @@ from clearlane.operators.ranking import with_position
 from clearlane.operators.scoring import decide, score_events
 from clearlane.session import configured
 from clearlane.sources.tables import EVENTS
-from clearlane.streaming.runner import Run, finish
+from clearlane.streaming.runner import Arrivals, Run, finish
 from clearlane.streaming.scoring import closed_totals
 from tests.feeds import Feed
 from tests.helpers import MODEL, assert_same_rows
@@ -79,7 +79,11 @@ def test_a_hot_pane_of_a_stream_is_split_across_tasks(spark, lopsided_events, tm
     feed.deliver(lopsided_events.toArrow())
     run.end_feed(spark)
     totals = closed_totals(feed.stream(), run)
-    finish(run.start_on_closed(totals, lambda closed, _: plans.append(final_plan(decide(closed, MODEL), capsys))))
+
+    def note_plan(closed, _):
+        plans.append(final_plan(decide(closed, MODEL), capsys))
+
+    finish(run.start_on_closed(totals, Arrivals.in_windows(feed.stream(), 10), note_plan))
     assert ["Join(skew=true)" in plan for plan in plans] == [True]
 
 

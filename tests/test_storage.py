@@ -5,13 +5,17 @@ from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from clearlane.operators.codec import decode, valid_events
+from clearlane.operators.scoring import score_events
+from clearlane.sources import channels
 from clearlane.sources.channels import MessageFolder, Topic, from_kafka_records, open_channel
-from clearlane.sources.folders import Location
-from clearlane.sources.scratch import materialize, scratch_folder, small_frame
-from clearlane.sources.store import append_batch, commit, read_last_batch, read_table, replace_table
+from clearlane.sources.folders import Location, commit
+from clearlane.sources.scratch import materialize, scratch_folder, scratch_scope, small_frame
+from clearlane.sources.store import append_batch, read_last_batch, read_table, replace_table
 from clearlane.sources.tables import MESSAGES
-from tests.helpers import at, frame, rows_of, write_files
+from tests.helpers import MODEL, at, frame, payload, rows_of, write_files
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -53,6 +57,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert {file.startswith(shared) for file in materialize(spark.range(9)).inputFiles()} == {True}
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark, tmp_path):
+    outside = scratch_folder(spark, "kept")
+    with scratch_scope():
+        inside = scratch_folder(spark, "passing")
+    assert Path(outside).exists() and not Path(inside).exists()
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).discard()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = MagicMock()
@@ -73,6 +86,17 @@ def test_a_folder_numbers_messages_and_takes_each_key_once(spark, tmp_path):
     assert logs.where("`max(topic_offset)` + 1 != `count(1)`").isEmpty()
 
 
+def test_publishing_lists_only_the_last_shelf(spark, tmp_path, monkeypatch):
+    channel, children, listed = MessageFolder(str(tmp_path)), Location.children, []
+    monkeypatch.setattr(channels, "_PARCELS_PER_SHELF", 2)
+    monkeypatch.setattr(Location, "children", lambda folder: listed.extend(children(folder)) or children(folder))
+    for key in "abcdefga":
+        listed.clear()
+        channel.publish(spark.range(1).selectExpr(f"'{key}' AS payload"), key)
+        assert sum(name.startswith("parcel") for name in listed) <= 2
+    assert "".join(text for _, text in rows_of(channel.read(spark).select("message_id", "payload"))) == "abcdefg"
+
+
 def test_addresses_name_topics_or_folders():
     assert open_channel("kafka://a:9092,b:9092/jams") == Topic("a:9092,b:9092", "jams")
     assert open_channel("kafka://a:9092") == Topic("a:9092", "traffic-data")
@@ -93,8 +117,28 @@ def test_topic_options():
         topic.reader_options("newest")
 
 
-def test_kafka_records_become_messages(spark):
-    schema = "value binary, partition int, offset bigint, timestamp timestamp"
-    messages = from_kafka_records(small_frame(spark, [("é".encode(), 0, 1, at(0)), (None, 1, 0, at(1))], schema))
-    assert messages.dtypes == frame(spark, MESSAGES, []).dtypes
-    assert rows_of(messages) == [(65_536, 0, 1, at(0), None, "é"), (1, 1, 0, at(1), None, None)]
+def kafka_messages(spark, records):
+    """Made-up records, as the connector would give them."""
+    return from_kafka_records(small_frame(spark, records, "value binary, partition int, offset long, timestamp timestamp"))
+
+
+def test_kafka_records_become_messages_in_order_of_arrival(spark):
+    records = [("é".encode(), 0, 2**63 - 1, at(0)), (None, 1, 0, at(0)), (b"", 1, 1, at(0)), (b"x", 0, 0, at(0.001))]
+    messages = kafka_messages(spark, records[::-1])
+    assert messages.dtypes[1:] == frame(spark, MESSAGES, []).dtypes[1:]
+    assert [row[1:] for row in rows_of(messages)] == [
+        (shard, offset, time, None, None if value is None else value.decode()) for value, shard, offset, time in records
+    ]
+
+
+def test_ties_on_uneven_shards_go_to_the_street_that_arrived_first(spark):
+    arrivals = [("First", 1, 2, 90_000), ("Second", 1, 1, 500), ("Third", 1, 0, 0), ("Jam", 9, 0, 1)]
+    records = [(payload(*report).encode(), shard, offset, at(n)) for n, (*report, shard, offset) in enumerate(arrivals)]
+    decisions = score_events(valid_events(decode(kafka_messages(spark, records))), MODEL)
+    assert rows_of(decisions.where("level = 'HIGH'").select("alternative_1", "alternative_2")) == [("First", "Second")]
+
+
+def test_publishing_to_a_topic_computes_the_messages_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+    messages = spark.range(7).select(F.udf(lambda number: computed.add(1) or str(number))("id").alias("payload"))
+    assert Topic("nowhere:9092", connector="noop").publish(messages) == computed.value == 7

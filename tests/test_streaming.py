@@ -1,7 +1,6 @@
 """How streaming jobs behave as they run: what they emit when, what they pick up, and what they refuse."""
 
 import logging
-import os
 import time
 from dataclasses import replace
 from functools import partial
@@ -13,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 from clearlane.definitions import sql_definition
 from clearlane.model import Cluster, Model, Scaler
 from clearlane.rules import ScoringRules
-from clearlane.sources import store
+from clearlane.sources.daily import content_folders
 from clearlane.sources.models import save_model
 from clearlane.sources.store import read_table
 from clearlane.sources.tables import EVENTS, MESSAGES, RELEASES
 from clearlane.streaming import alerts, archive, monitoring, releases, scoring, windows
-from clearlane.streaming.replay import measure_disorder, replay
-from clearlane.streaming.runner import RowsDroppedError, finish
+from clearlane.streaming.replay import replay
+from clearlane.streaming.runner import Run, finish, finish_when_idle
 from tests.feeds import Feed, forget_last_commit, instalments, small_run
 from tests.helpers import (
     MODEL,
@@ -40,16 +39,17 @@ def run(tmp_path):
     return small_run(tmp_path)
 
 
-def test_the_archive_keeps_the_first_of_each_report_in_any_order(spark, awkward_data, tmp_path, run):
+@pytest.mark.parametrize("compact_every", [1, 100])
+def test_the_archive_keeps_the_first_of_each_report_in_any_order(spark, awkward_data, tmp_path, run, compact_every):
     feed = Feed(spark, tmp_path, MESSAGES)
     for rows in instalments(MESSAGES, awkward_data, 3, jitter_seconds=10_000):
         feed.deliver(rows)
-        finish(archive.start_archiving(feed.stream(), run))
+        finish(archive.start_archiving(feed.stream(), run, compact_every=compact_every))
     forget_last_commit(run)
-    finish(archive.start_archiving(feed.stream(), run))
+    finish(archive.start_archiving(feed.stream(), run, compact_every=compact_every))
     assert_meets_definition(archive.read_archive(spark, run), "message_archive_stream", awkward_data)
-    dates = {folder.name for folder in Path(run.table("archive")).glob("*/arrival_date=*")}
-    assert dates == {"arrival_date=2023-12-31", "arrival_date=2024-01-01"}
+    dates = {folder.name for folder in Path(run.table("archive")).iterdir()}
+    assert dates == {"day=2023-12-31", "day=2024-01-01"}
     invalid = duck(awkward_data, f"SELECT message_id FROM ({sql_definition('message_verdicts')}) WHERE NOT valid")
     assert_same_rows(read_table(spark, run.table("quarantine")).select("message_id"), invalid)
 
@@ -58,26 +58,86 @@ def test_a_table_stored_backwards_is_replayed_whole_in_instalments(spark, awkwar
     feed = Feed(spark, tmp_path)
     for rows in reversed(instalments(EVENTS, awkward_data, 4, jitter_seconds=0)):
         feed.deliver(rows)
-    run = replay(spark, EVENTS, str(tmp_path), windows.start_jam_sessions, instalment_bytes=1)
+    run = replay(spark, EVENTS, str(tmp_path), windows.start_jam_sessions, instalment_seconds=600)
     assert_meets_definition(read_table(spark, run.table("sessions")), "jam_sessions_stream", awkward_data)
 
 
-def test_disorder_is_measured_between_files_not_within_them(spark, tmp_path):
-    feed = Feed(spark, tmp_path)
-    for seconds, disorder in [((500, 0), 0), ((600, 900), 0), ((892.5, 1_000), 8)]:
-        feed.deliver([event(1, second, "A", 1) for second in seconds])
-        assert measure_disorder(spark, str(feed.folder)) == disorder
-    for file in feed.folder.iterdir():
-        os.utime(file, (1_700_000_000,) * 2)
-    assert measure_disorder(spark, str(feed.folder)) == 1_000
+def test_the_archive_reads_only_the_keys_of_the_dates_in_a_batch(spark, tmp_path, run):
+    feed = Feed(spark, tmp_path, MESSAGES)
+    for number, second in enumerate([0, 90_000, 90_000]):
+        feed.deliver([message(number, second, payload(), sent=second)])
+        finish(archive.start_archiving(feed.stream(), run))
+        for file in Path(run.table("keys/day=2024-01-01")).rglob("*.parquet"):
+            file.write_text("spoilt for the test, so that reading it would fail")
+    assert rows_of(archive.read_archive(spark, run).select("message_id")) == [(0,), (1,)]
 
 
-def test_a_row_behind_the_watermark_is_never_lost_in_silence(spark, tmp_path, run):
-    feed = Feed(spark, tmp_path)
-    for second in (100, 200, 1):
-        feed.deliver([event(second, second, "A", 1)])
-    with pytest.raises(RowsDroppedError):
-        finish(windows.start_jam_sessions(feed.stream(), run))
+def test_a_late_valid_and_a_late_invalid_message_are_kept_through_a_crash(spark, tmp_path, run):
+    feed = Feed(spark, tmp_path, MESSAGES)
+    start = partial(scoring.start_rerouting, feed.stream(), run, MODEL)
+    feed.deliver([message(1, 5, payload()), message(2, 100, payload())])
+    finish(start())
+    feed.deliver([message(3, 6, payload("Late St")), message(4, 7, "ping"), message(5, 101, payload())])
+    finish(start())
+    forget_last_commit(run)
+    run.end_feed(spark)
+    finish(start())
+    assert rows_of(read_table(spark, run.table("metrics")).select("window_start", "events")) == [(at(0), 1), (at(100), 2)]
+    assert rows_of(read_table(spark, run.table("late")).select("message_id", "street")) == [(3, "Late St")]
+    assert rows_of(read_table(spark, run.table("quarantine"))) == [(4, at(7), "ping", "not one whole JSON object")]
+    state = spark.read.format("statestore").load(run.table("checkpoint"))
+    assert state.schema["key"].dataType.names == ["window", "bucket", "street"]
+
+
+def test_by_default_a_window_waits_one_window_length_and_messages_are_read_once(spark, tmp_path, run):
+    feed, run = Feed(spark, tmp_path, MESSAGES), Run(run.folder, settings=run.settings)
+    feed.deliver([message(second, second, payload()) for second in (0, 10, 20, 29)])
+    finish(query := scoring.start_rerouting(feed.stream(), run, MODEL))
+    assert rows_of(read_table(spark, run.table("decisions")).select("window_start")) == [(at(0),)]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 4
+
+
+def test_an_idle_source_closes_its_open_windows_and_no_others(spark, tmp_path, run):
+    feed, run = Feed(spark, tmp_path, MESSAGES), replace(run, disorder_seconds=10)
+    start, running = partial(scoring.start_rerouting, feed.stream(), model=MODEL), replace(run, interval_seconds=0)
+    feed.deliver([message(1, 5, payload())])
+    finish(start(run))
+    for delivery in ([], [], [message(2, 9, payload()), message(3, 10, payload())]):
+        if delivery:
+            feed.deliver(delivery)
+        finish_when_idle(spark, start(replace(running, idle_seconds=0.2)), run)
+    ledger = scoring.account_for(MESSAGES.read(spark, str(tmp_path)), run)
+    assert rows_of(ledger.select("message_id", "outcome", "load")) == [(1, "scored", 2), (3, "scored", 2), (2, "late", None)]
+
+
+def test_the_report_reads_pane_by_pane(spark, tmp_path, run):
+    feed = Feed(spark, tmp_path, MESSAGES)
+    sightings = [(11, "Later St", 1), (1, "Oak Ave", 8), (2, "Elm St", 1), (3, "Oak Ave", 1)]
+    feed.deliver([message(number, second, payload(*seen)) for number, (second, *seen) in enumerate(sightings)])
+    run.end_feed(spark)
+    finish(scoring.start_rerouting(feed.stream(), run, MODEL))
+    written = "".join(file.read_text() for file in sorted(Path(run.table("report")).rglob("part-*")))
+    (latency,) = {row.latency_seconds for row in scoring.read_report(spark, run).collect()} - {None}
+    assert latency > 0 and written.split("\n") == [
+        "[Bucket-2] 🚨 HIGH | Oak Ave | Load=2.50 | Reroute → Elm St",
+        "[Bucket-2] 🟢 LOW | Elm St | Load=-1.50",
+        "",
+        "📊 METRICS | Bucket-2 | Window=2024-01-01 00:00:00 → 2024-01-01 00:00:10",
+        "   Events Processed   : 3",
+        "   Unique Roads       : 2",
+        f"   Processing Latency : {latency:.3f} sec",
+        "   Throughput         : 0.30 events/sec",
+        "",
+        "[Bucket-2] 🟢 LOW | Later St | Load=-1.50",
+        "",
+        "📊 METRICS | Bucket-2 | Window=2024-01-01 00:00:10 → 2024-01-01 00:00:20",
+        "   Events Processed   : 1",
+        "   Unique Roads       : 1",
+        f"   Processing Latency : {latency:.3f} sec",
+        "   Throughput         : 0.10 events/sec",
+        "",
+        "",
+    ]
 
 
 def test_alerts_come_as_the_stream_runs_and_silence_clears_them(spark, tmp_path, run):
@@ -125,7 +185,7 @@ def test_wall_clock_windows_close_without_further_input(spark, tmp_path, run):
         for written, severity in enumerate([9, 1]):
             delivered = time.time()
             feed.deliver([event(1, 0, "A", severity), event(2, 5_000, "A", severity)])
-            while len(store.batch_ids(spark, table)) == written:
+            while len(content_folders(spark, table)) == written:
                 assert time.time() < delivered + 60 and not query.awaitTermination(0.2)
     finally:
         query.stop()

@@ -6,9 +6,9 @@ border takes another pass.
 """
 
 import heapq
-import math
 import sys
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearlane.operators.joins import attach
-from clearlane.sources.scratch import materialize, materialize_measuring
+from clearlane.sources.folders import literal_path
+from clearlane.sources.scratch import materialize, materialize_measuring, scratch_folder
 
 # Ship the functions that run in tasks with the job, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,14 +30,18 @@ _TILE_GROWTH_BITS = 6
 # Makes every cell number positive. Its alternating bits keep the borders of large tiles off the axes.
 _TILE_OFFSET = 0xAAAAAAAA
 
+# Of two ways, the one that is less in these columns is the better.
+_WAY = ["steps", "goal_x", "goal_y"]
+_NO_WAY = 2**62
+
 
 def _tile(index: str, bits: int) -> str:
     return f"shiftright({index} + {_TILE_OFFSET}L, {bits})"
 
 
-def _least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes 0 to count - 1 and edges between `left` and `right`, the least node that each can reach."""
-    least = np.arange(count)
+def _least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes 0 to nodes - 1 and edges between `left` and `right`, the least node that each can reach."""
+    least = np.arange(nodes)
     while (least[left] != least[right]).any():
         ends = least[left], least[right]
         np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
@@ -82,12 +87,10 @@ def with_least_connected_cell(
     moved = {"least_x": F.coalesce("root_x", "least_x"), "least_y": F.coalesce("root_y", "least_y")}
 
     while measured["size"]:
-        tasks = math.ceil(measured["size"] / cells_per_task)
+        tasks = cells.sparkSession.sparkContext.defaultParallelism + measured["size"] // cells_per_task
         merged = materialize(_merge_in_tiles(links, keys, tile_bits, tasks))
         roots = merged.select(*keys, *least, "root_x", "root_y").distinct()
         labelled = attach(labelled, roots, [*keys, *least]).withColumns(moved).drop("root_x", "root_y")
-        if tasks == 1:
-            break
         crossing = merged.where(on_border).withColumns(moved).select(*keys, *least, *corner).distinct()
         links, measured = materialize_measuring(
             crossing.withColumn("sharers", sharers).where("sharers > 1").drop("sharers"), size=F.count("*")
@@ -97,10 +100,11 @@ def with_least_connected_cell(
 
 
 def _search_tile(frame: pd.DataFrame) -> pd.DataFrame:
-    """Extend the known ways, shortest and then least goal first, through a tile and the ring around it."""
+    """Extend the best known ways through a tile and the ring around it, and return those that improve inside it."""
+    frame = frame.sort_values(_WAY).drop_duplicates(["cell_x", "cell_y"])
     unsettled = {cell: row for row, cell in enumerate(zip(frame.cell_x, frame.cell_y))}
-    known = frame[["steps", "goal_x", "goal_y"]].to_numpy(copy=True)
-    queue = list(frame.loc[frame.steps >= 0, ["steps", "goal_x", "goal_y", "cell_x", "cell_y"]].itertuples(False, None))
+    known = frame[_WAY].to_numpy(copy=True)
+    queue = list(frame.loc[frame.steps < _NO_WAY, [*_WAY, "cell_x", "cell_y"]].itertuples(False, None))
     heapq.heapify(queue)
     found = known.copy()
     while queue:
@@ -110,31 +114,37 @@ def _search_tile(frame: pd.DataFrame) -> pd.DataFrame:
             for neighbour in ((x + east, y + north) for east in (-1, 0, 1) for north in (-1, 0, 1)):
                 if neighbour in unsettled:
                     heapq.heappush(queue, (steps + 1, goal_x, goal_y, *neighbour))
-    frame[["steps", "goal_x", "goal_y"]] = found
-    frame["changed"] = (found != known).any(axis=1)
-    return frame.loc[frame.inside, ["cell_x", "cell_y", "steps", "goal_x", "goal_y", "changed"]]
+    frame[_WAY] = found
+    return frame.loc[frame.inside & (found != known).any(axis=1), ["cell_x", "cell_y", *_WAY]]
 
 
 def ways_to_nearest(cells: DataFrame, is_goal: Column, tile_bits: int = TILE_BITS) -> DataFrame:
     """For each cell, the fewest `steps` through given cells to a goal, and that goal (goal_x, goal_y).
 
-    Of equally near goals the least wins. All three are null where no goal can be reached. Passes go on
-    until no cell at a tile's edge improves, so their number follows the tiles crossed, not the steps.
+    Of equally near goals the least wins. All three are null where no goal can be reached. Each pass adds
+    the ways that it improves to a log, and the next searches only the tiles that border on one of those.
     """
-    tiles_x, tiles_y = (
-        f"array_distinct(array({_tile(f'{c} - 1', tile_bits)}, {_tile(c, tile_bits)}, {_tile(f'{c} + 1', tile_bits)}))"
-        for c in ("cell_x", "cell_y")
-    )
-    inside = f"tile_x = {_tile('cell_x', tile_bits)} AND tile_y = {_tile('cell_y', tile_bits)} AS inside"
-    news = F.expr(f"count_if(changed AND size({tiles_x}) + size({tiles_y}) > 2)")
-    schema = "cell_x bigint, cell_y bigint, steps bigint, goal_x bigint, goal_y bigint, changed boolean"
-
-    ways = cells.withColumn("steps", F.when(is_goal, 0).otherwise(-1).cast("long"))
-    ways = ways.selectExpr("cell_x", "cell_y", "steps", "cell_x AS goal_x", "cell_y AS goal_y")
-    while True:
-        seen = ways.selectExpr("*", f"explode({tiles_x}) AS tile_x").selectExpr("*", f"explode({tiles_y}) AS tile_y")
-        searched = seen.selectExpr("*", inside).groupBy("tile_x", "tile_y").applyInPandas(_search_tile, schema)
-        ways, measured = materialize_measuring(searched, news=news)
-        if not measured["news"]:
-            reached = (f"if(steps < 0, NULL, {name}) AS {name}" for name in ("steps", "goal_x", "goal_y"))
-            return ways.selectExpr("cell_x", "cell_y", *reached)
+    spark, tile = cells.sparkSession, ["tile_x", "tile_y"]
+    log_folder = scratch_folder(spark, "ways")
+
+    def add_to_log(ways: DataFrame, number: int) -> DataFrame:
+        """Store ways under their cell's own tile, and under every tile in whose ring the cell lies."""
+        for index, name in zip(("cell_x", "cell_y"), tile):
+            near = ", ".join(_tile(f"{index} + {step}", tile_bits) for step in (-1, 0, 1))
+            ways = ways.selectExpr("*", f"explode(array_distinct(array({near}))) AS {name}")
+        inside = f"tile_x = {_tile('cell_x', tile_bits)} AND tile_y = {_tile('cell_y', tile_bits)} AS inside"
+        ways.selectExpr("*", inside).write.parquet(f"{log_folder}/{number}")
+        return spark.read.parquet(literal_path(f"{log_folder}/{number}"))
+
+    starts = cells.withColumn("steps", F.when(is_goal, 0).otherwise(_NO_WAY))
+    starts = starts.selectExpr("cell_x", "cell_y", "steps", "cell_x AS goal_x", "cell_y AS goal_y")
+    news = log = add_to_log(starts, 0)
+    for number in count(1):
+        unsettled, measured = materialize_measuring(news.select(*tile).distinct(), tiles=F.count("*"))
+        if not measured["tiles"]:
+            break
+        improved = log.join(unsettled, tile, "left_semi").groupBy(*tile).applyInPandas(_search_tile, starts.schema)
+        news = add_to_log(improved, number).where("NOT inside")
+        log = spark.read.schema(log.schema).parquet(literal_path(log_folder), recursiveFileLookup=True)
+    best = log.where("inside").groupBy("cell_x", "cell_y").agg(F.min(F.struct(*_WAY)).alias("way"))
+    return best.selectExpr("cell_x", "cell_y", *(f"if(way.steps < {_NO_WAY}, way.{name}, NULL) AS {name}" for name in _WAY))

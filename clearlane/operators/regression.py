@@ -31,7 +31,9 @@ class LinearTerms:
     def fit(cls, kinds: DataFrame, features: Sequence[str], family: str = "gaussian") -> "LinearTerms":
         """Fit the `label` of rows that each stand for `repeats` examples. The 'binomial' family is logistic."""
         vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
-        regression = GeneralizedLinearRegression(family=family, weightCol="repeats", regParam=_PENALTY, tol=0.05)
+        regression = GeneralizedLinearRegression(
+            family=family, weightCol="repeats", regParam=_PENALTY, tol=10**-_DECIMALS, maxIter=1_000
+        )
         with cached(kinds.select(vector.alias("features"), "label", "repeats")) as vectors:
             fitted = regression.fit(vectors.coalesce(vectors.count() // _ROWS_PER_TASK + 1))
         weights = zip([INTERCEPT, *features], [fitted.intercept, *fitted.coefficients.toArray()], strict=True)

@@ -15,6 +15,8 @@ from clearlane.sources.scratch import cached, materialize
 HOURS = range(24)
 
 _PROFILES_PER_TASK = 50_000
+# Runs go on until no centre moves. This only ends one that rounding keeps going round in circles.
+_MAX_ITERATIONS = 10_000
 
 
 def daily_profiles(reports: DataFrame, min_reports: int = 20) -> DataFrame:
@@ -47,7 +49,7 @@ def with_rhythm(profiles: DataFrame, clusters: int = 4, restarts: int = 10, seed
         @inheritable_thread_target(profiles.sparkSession)
         def fit(restart: int) -> KMeansModel:
             columns = {"weightCol": "weight", "predictionCol": "cluster_id"}
-            return KMeans(k=clusters, seed=seed + restart, maxIter=20, tol=0.002, **columns).fit(points)
+            return KMeans(k=clusters, seed=seed + restart, maxIter=_MAX_ITERATIONS, tol=1e-9, **columns).fit(points)
 
         with ThreadPoolExecutor(restarts) as pool:
             models = sorted(pool.map(fit, range(restarts)), key=lambda model: round(model.summary.trainingCost, 9))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clearlane.operators import grid_graph
 from clearlane.operators.grid_graph import ways_to_nearest, with_least_connected_cell
 from clearlane.sources.scratch import small_frame
 from tests.helpers import rows_of
@@ -50,3 +51,13 @@ def test_each_cell_gets_its_nearest_and_then_least_goal(spark, tile_bits):
     found = rows_of(ways_to_nearest(grid, F.col("goal"), tile_bits))
     assert len(found) == len(cells)
     assert {row[:2]: row[2:] for row in found} == expected
+
+
+def test_settled_tiles_of_a_long_road_are_not_searched_again(spark, monkeypatch):
+    searches, search = spark.sparkContext.accumulator(0), grid_graph._search_tile
+    monkeypatch.setattr(grid_graph, "_search_tile", lambda frame: searches.add(1) or search(frame))
+    road = spark.range(-2, 62).selectExpr("id AS cell_x", "1L AS cell_y")
+    found = ways_to_nearest(road, F.col("cell_x") == -2, tile_bits=3)
+    assert rows_of(found.select("cell_x", "steps")) == [(x, x + 2) for x in range(-2, 62)]
+    # Each of the eight tiles is searched at the start, and when the way reaches either of its ends.
+    assert searches.value <= 3 * 8

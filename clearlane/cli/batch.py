@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearlane.catalog import all_queries
 from clearlane.cli.options import LOADS, RULES, Commands, model_of, rules_of
-from clearlane.plans import feed_reports, prediction, scoring, training
+from clearlane.plans import feed_reports, history, prediction, releasing, scoring, training
 from clearlane.plans import ingest as ingest_jobs
 from clearlane.plans.restatement import DecisionTable
 from clearlane.sources.channels import MessageFolder, open_channel
@@ -25,22 +25,22 @@ def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.reports, REPORTS.schema)
 
 
-@commands.taking("folder", "destination")
+@commands.taking("folder", "destination", "--multiline", "--bad-files")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish the complete records of CSV exports as JSON messages."""
-    ingest_jobs.run_ingest(spark, args.folder, open_channel(args.destination))
+    ingest_jobs.run_ingest(spark, args.folder, open_channel(args.destination), args.multiline, args.bad_files)
 
 
-@commands.taking("folder", "table")
+@commands.taking("folder", "table", "--multiline")
 def load_exports(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports into one typed table."""
-    ingest_jobs.run_export_load(spark, args.folder, args.table)
+    ingest_jobs.run_export_load(spark, args.folder, args.table, args.multiline)
 
 
-@commands.taking("folder", "table")
+@commands.taking("folder", "table", "--multiline")
 def audit_exports(spark: SparkSession, args: Namespace) -> None:
     """List which delivered files would be read, what they lack, and what would be kept."""
-    ingest_jobs.run_export_audit(spark, args.folder, args.table)
+    ingest_jobs.run_export_audit(spark, args.folder, args.table, args.multiline)
 
 
 @commands.taking("messages", "output", "--on-invalid")
@@ -49,11 +49,11 @@ def decode(spark: SparkSession, args: Namespace) -> None:
     ingest_jobs.run_decoding(MessageFolder(args.messages).read(spark), args.output, args.on_invalid)
 
 
-@commands.taking("folder", "models", "--model-name", "--fraction", "--cap", "--seed", "--load")
+@commands.taking("folder", "models", "--model-name", "--fraction", "--cap", "--seed", "--load", "--multiline")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit and store a congestion model on a sample of CSV exports."""
     sample, load = (args.fraction, args.cap, args.seed), LOADS[args.load or "training"]
-    training.run_sampled_training(spark, args.folder, args.models, args.model_name, *sample, load).show()
+    training.run_sampled_training(spark, args.folder, args.models, args.model_name, *sample, load, args.multiline).show()
 
 
 @commands.taking("reports", "models", "--model-name", "--load")
@@ -74,16 +74,29 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
     training.run_retraining(_reports(spark, args), args.models, args.new_name, model_of(spark, args)).show()
 
 
+@commands.taking("events", "models", "releases", "table", "--model-name", *RULES)
+def retrain_and_release(spark: SparkSession, args: Namespace) -> None:
+    """Refit the model on a feed's window loads, store the comparison, and release the refit if it does better."""
+    tables = args.models, args.releases, args.table
+    releasing.run_refit(_events(spark, args), *tables, rules_of(args), args.model_name).show()
+
+
+@commands.taking("decisions", *RULES, "--file-bytes", "--grace")
+def compact_decisions(spark: SparkSession, args: Namespace) -> None:
+    """Merge a scoring stream's small outputs into a history by day, also while it runs."""
+    history.run_decision_compaction(spark, args.decisions, rules_of(args), args.file_bytes, args.grace)
+
+
 @commands.taking("reports", "table")
 def build_features(spark: SparkSession, args: Namespace) -> None:
     """Write the street feature table."""
     training.run_feature_build(_reports(spark, args), args.table)
 
 
-@commands.taking("folder", "table", "--delivery-id")
+@commands.taking("folder", "table", "--delivery-id", "--multiline")
 def merge_features(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of CSV exports into the street feature table, once."""
-    training.run_feature_merge(read_exports(spark, args.folder).records, args.table, args.delivery_id)
+    training.run_feature_merge(read_exports(spark, args.folder, args.multiline).records, args.table, args.delivery_id)
 
 
 @commands.taking("events", "models", "output", "--model-name", *RULES, "--report")
@@ -96,10 +109,11 @@ def score(spark: SparkSession, args: Namespace) -> None:
         scoring.run_metrics_report(events, args.output, rules)
 
 
-@commands.taking("folder", "models", "output", "--model-name", *RULES)
+@commands.taking("folder", "models", "output", "--model-name", *RULES, "--multiline")
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Backtest a model on CSV exports, timed as ingest would send them."""
-    scoring.run_replay(spark, args.folder, args.models, args.output, rules_of(args), args.model_name)
+    places = args.folder, args.models, args.output
+    scoring.run_replay(spark, *places, rules_of(args), args.model_name, multiline=args.multiline)
 
 
 @commands.taking("reports", "events", "output", *RULES)

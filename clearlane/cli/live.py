@@ -8,25 +8,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clearlane.cli.options import RULES, TOPIC_DISORDER_SECONDS, Commands, model_of, rules_of
+from clearlane.cli.options import RULES, WINDOWED_INTERVAL_SECONDS, Commands, model_of, rules_of
 from clearlane.operators.codec import decode, valid_events
-from clearlane.sources.channels import MessageFolder, open_channel, stream_parquet
+from clearlane.operators.joins import computed_once
+from clearlane.operators.pacing import LIVE_PACE
+from clearlane.sources.channels import open_channel, stream_parquet
 from clearlane.sources.store import read_table
 from clearlane.sources.tables import EVENTS, REPORTS
 from clearlane.streaming import alerts, archive, ingest, learning, monitoring, releases, scoring, status, windows
-from clearlane.streaming.replay import measure_disorder
 from clearlane.streaming.runner import Job, Run, finish, run_to_end
 
 commands = Commands()
 
 PACING = ("--interval", "--until")
-ON_MESSAGES = (*PACING, "--start", "--limit", "--disorder")
+ON_MESSAGES = (*PACING, "--start", "--limit", "--disorder", "--idle")
 ON_EVENTS = (*ON_MESSAGES, "--decoded")
 SCORING = ("source", "models", "output", "--model-name", *RULES)
 
 
-def _run_of(args: Namespace) -> Run:
-    return Run(args.output, interval_seconds=args.interval if args.until == "stopped" else None)
+def _interval(args: Namespace, default: float) -> float:
+    return default if args.interval is None else args.interval
+
+
+def _run_of(args: Namespace, default_interval: float = LIVE_PACE.interval_seconds) -> Run:
+    return Run(args.output, _interval(args, default_interval) if args.until == "stopped" else None)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -36,18 +41,14 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.decoded:
         return stream_parquet(spark, args.source, EVENTS.schema, max_files=args.limit)
-    return valid_events(decode(_messages(spark, args)))
+    return computed_once(valid_events(decode(_messages(spark, args))), "event_id")
 
 
 def _follow(args: Namespace, feed: DataFrame, start_job: Job) -> None:
     """Run a job for as long as the arguments say, recording how long each batch takes."""
-    spark, is_folder = feed.sparkSession, isinstance(open_channel(args.source), MessageFolder)
-    disorder = args.disorder
-    if disorder is None:
-        disorder = Run.disorder_seconds if is_folder or args.limit else TOPIC_DISORDER_SECONDS
-    if is_folder:
-        disorder = max(disorder, measure_disorder(spark, args.source))
-    run = replace(_run_of(args), disorder_seconds=disorder)
+    spark, one_window = feed.sparkSession, getattr(args, "window_seconds", Run.disorder_seconds)
+    disorder = one_window if args.disorder is None else args.disorder
+    run = replace(_run_of(args, WINDOWED_INTERVAL_SECONDS), disorder_seconds=disorder, idle_seconds=args.idle)
     if args.until == "end":
         run_to_end(feed, run, start_job, partial(monitoring.record_latency, spark))
     else:
@@ -55,7 +56,7 @@ def _follow(args: Namespace, feed: DataFrame, start_job: Job) -> None:
 
 
 def _follow_wall_clock(args: Namespace, feed: DataFrame, start_job: Job) -> None:
-    run = Run(args.output, args.interval)
+    run = Run(args.output, _interval(args, WINDOWED_INTERVAL_SECONDS))
     if args.until == "stopped":
         monitoring.record_latency(feed.sparkSession, start_job(feed, run), run)
     else:
@@ -66,10 +67,11 @@ def _with_model(spark: SparkSession, args: Namespace, start_job: Callable[..., S
     return partial(start_job, model=model_of(spark, args), rules=rules_of(args))
 
 
-@commands.taking("folder", "destination", "output", *PACING)
+@commands.taking("folder", "destination", "output", *PACING, "--multiline")
 def watch_exports(spark: SparkSession, args: Namespace) -> None:
     """Publish each CSV export that lands in a folder, once."""
-    finish(ingest.start_export_watch(spark, args.folder, _run_of(args), open_channel(args.destination)))
+    channel = open_channel(args.destination)
+    finish(ingest.start_export_watch(spark, args.folder, _run_of(args), channel, multiline=args.multiline))
 
 
 @commands.taking("reports", "destination", "output", *PACING, "--rows", "--lots")

@@ -11,15 +11,15 @@ from clearlane.model import IN_SERVICE, Model
 from clearlane.operators import sampling
 from clearlane.operators.pacing import LIVE_PACE
 from clearlane.rules import STANDARD, ScoringRules
+from clearlane.sources.daily import FILE_BYTES, READER_GRACE_SECONDS
 from clearlane.sources.models import load_model
-from clearlane.streaming.runner import Run
 
 Handler = Callable[[SparkSession, Namespace], None]
 
 LOADS = {"sum": window_load, "training": training_load}
 
-# A batch without a limit reads every shard of a topic to its end, so the shards hardly drift apart.
-TOPIC_DISORDER_SECONDS = 10
+# A window is written in the batch after the one that ends it, so windowed jobs look for input this often.
+WINDOWED_INTERVAL_SECONDS = 1
 
 _CHANNEL = "kafka://HOST:PORT/TOPIC, or a message folder"
 
@@ -30,6 +30,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "messages": {"help": "message folder, or table of raw messages"},
     "models": {"help": "model table"},
     "releases": {"help": "table of model releases"},
+    "decisions": {"help": "decision table of a scoring stream"},
     "table": {"help": "table to write"},
     "output": {"help": "folder for the job's tables and, for a stream, its checkpoint"},
     "source": {"help": _CHANNEL},
@@ -47,13 +48,21 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--fraction": {"type": float, "default": sampling.FRACTION, "help": "share of the records to draw"},
     "--cap": {"type": int, "default": sampling.CAP, "help": "most records to train on"},
     "--seed": {"type": int, "default": sampling.SEED, "help": "seed of the draw"},
+    "--multiline": {"action": "store_true", "help": "let quoted CSV fields span lines"},
+    "--bad-files": {"metavar": "TABLE", "help": "table for the files that lack a required column"},
+    "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "size to aim for in merged files"},
+    "--grace": {"type": float, "default": READER_GRACE_SECONDS, "help": "seconds for which merged pieces stay readable"},
     "--delivery-id": {"help": "what to recognize this delivery by, instead of a checksum of its rows"},
     "--report": {"action": "store_true", "help": "also write pane metrics and the text report"},
     "--on-invalid": {"choices": ["quarantine", "fail"], "default": "quarantine", "help": "what a bad message does"},
     "--rows": {"type": int, "default": LIVE_PACE.batch_rows, "help": "most reports in a lot"},
     "--lots": {"type": int, "default": 1, "help": "lots to publish, in parallel, per interval"},
     "--console-lines": {"type": int, "default": 0, "help": "entries of each batch's report to print"},
-    "--interval": {"type": float, "default": LIVE_PACE.interval_seconds, "help": "seconds between batches"},
+    "--interval": {
+        "type": float,
+        "help": f"seconds between batches (default: {WINDOWED_INTERVAL_SECONDS} for a job with windows, "
+        f"else {LIVE_PACE.interval_seconds})",
+    },
     "--until": {
         "choices": ["stopped", "caught-up", "end"],
         "default": "stopped",
@@ -61,11 +70,8 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     },
     "--start": {"choices": ["latest", "earliest"], "default": "latest", "help": "where a first start joins the source"},
     "--limit": {"type": int, "help": "most messages of a topic, or files of a folder, per batch"},
-    "--disorder": {
-        "type": int,
-        "help": f"seconds to hold a window for rows that are out of order (default: {Run.disorder_seconds}, "
-        f"or {TOPIC_DISORDER_SECONDS} on a topic without --limit)",
-    },
+    "--disorder": {"type": int, "help": "seconds to hold a window for rows that are out of order (default: its length)"},
+    "--idle": {"type": float, "help": "seconds without input after which open windows close (default: their length)"},
     "--wall-clock": {"action": "store_true", "help": "window by the time of processing instead of arrival"},
     "--decoded": {"action": "store_true", "help": "the source is a folder of decoded events, read from its start"},
 }

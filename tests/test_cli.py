@@ -1,15 +1,17 @@
 """The commands, from their arguments to their tables."""
 
+import re
 from functools import partial
 
 import pytest
 
 from clearlane.cli import main
+from clearlane.definitions import sql_definition
 from clearlane.sources.channels import MessageFolder
 from clearlane.sources.models import MissingModelError, load_models
 from clearlane.sources.store import read_table
 from clearlane.sources.tables import EVENTS, MESSAGES, MODELS, RELEASES, REPORTS
-from tests.helpers import assert_meets_definition, assert_same_rows, export_files, rows_of, write_files
+from tests.helpers import assert_meets_definition, assert_same_rows, duck, export_files, rows_of, write_files
 
 
 @pytest.fixture(scope="module")
@@ -75,34 +77,122 @@ def test_queries_are_listed_printed_and_stored(spark, clearlane, awkward_data, t
 
 
 TO_END = "--start earliest --until end"
+IN_CELLS = "FROM (WITH feed AS ($normalize_events) FROM ($located_feed))"
+CELL_DECISIONS = "count(DISTINCT (window_start, cell_x, cell_y, street))"
+
+# For each command: a table that it writes, measures of that table, and SQL for what they must come to.
 WRITES = {
-    "load-exports EXPORTS OUT/records": "records",
-    "audit-exports EXPORTS OUT/audit": "audit",
-    "replay EXPORTS MODELS OUT --window-seconds 30": "metrics",
-    "train-and-score REPORTS EVENTS OUT --load training": "decisions",
-    "score-on-time EVENTS MODELS OUT; restate EVENTS MODELS OUT": "revisions",
-    "forecast EVENTS MODELS OUT --grid-size 0.05": "predictions",
-    "estimate-severity REPORTS OUT": "predictions",
-    "cluster-rhythms REPORTS OUT": "streets",
-    "train-per-city REPORTS OUT/models": "models",
-    "sketch-roads EVENTS OUT/sketches": "sketches",
-    "watch-exports EXPORTS OUT/topic OUT --until caught-up": "ledger",
-    "publish-archive REPORTS OUT/topic OUT --rows 500 --lots 9 --until end": "topic",
-    f"capture MESSAGES OUT {TO_END}": "messages",
-    f"reroute MESSAGES MODELS OUT --wall-clock --window-seconds 1 --interval 0 {TO_END}": "metrics",
-    f"wall-clock-windows EVENTS MODELS OUT --decoded --window-seconds 1 --interval 0 {TO_END}": "decisions",
-    f"reroute-by-release MESSAGES MODELS RELEASES OUT --buckets 0 {TO_END}": "decisions",
-    f"pane-metrics MESSAGES OUT --buckets 0 {TO_END}": "metrics",
-    f"sender-windows MESSAGES OUT --buckets 0 {TO_END}": "late_events",
-    f"sliding-loads MESSAGES MODELS OUT --buckets 0 {TO_END}": "sliding_loads",
-    f"jam-sessions EVENTS OUT --decoded {TO_END}": "sessions",
-    f"street-status MESSAGES MODELS OUT --buckets 0 {TO_END}": "status",
-    f"raise-alerts EVENTS MODELS OUT --decoded --buckets 0 --grid-size 1 {TO_END}": "notices",
-    f"learn-online MESSAGES MODELS OUT {TO_END}": "history",
-    f"archive-messages MESSAGES OUT {TO_END}": "archive",
-    f"feed-health MESSAGES OUT {TO_END}": "health",
-    f"watch-deviations MESSAGES REPORTS OUT {TO_END}": "deviations",
-    f"busiest-streets MESSAGES OUT {TO_END}": "counters",
+    "load-exports EXPORTS OUT/records --multiline": ("records", "count(*), sum(severity)", "FROM ($csv_records)"),
+    "audit-exports EXPORTS OUT/audit": ("audit", "count(*), sum(complete_records)", "FROM ($csv_file_audit)"),
+    "replay EXPORTS MODELS OUT --window-seconds 30": (
+        "decisions",
+        "sum(load), max(unix_seconds(window_start) % 30)",
+        "SELECT sum(load), 0 FROM ($replayed_csv_decisions)",
+    ),
+    "train-and-score REPORTS EVENTS OUT --load training": (
+        "decisions",
+        "count(*), sum(load)",
+        "FROM ($reroute_with_training_load)",
+    ),
+    "score-on-time EVENTS MODELS OUT; restate EVENTS MODELS OUT": (
+        "revisions",
+        "count(DISTINCT street)",
+        "FROM ($key_by_bucket)",
+    ),
+    "forecast EVENTS MODELS OUT --grid-size 0.05": (
+        "predictions",
+        "max(window_start)",
+        "FROM ($key_by_bucket) WHERE window_start < (SELECT max(window_start) FROM ($key_by_bucket))",
+    ),
+    "estimate-severity REPORTS OUT": ("predictions", "count(*) - count(DISTINCT report_id), count(*) > 0", "SELECT 0, true"),
+    "cluster-rhythms REPORTS OUT": (
+        "streets",
+        "count(*), sum(reports)",
+        "FROM (SELECT count(start_time) AS reports FROM congestion_reports WHERE street NOT NULL GROUP BY street) "
+        "WHERE reports >= 20",
+    ),
+    "train-per-city REPORTS OUT/models": (
+        "models",
+        "count(*), sum(streets)",
+        "FROM (SELECT count(DISTINCT street) AS streets FROM ($training_reports) WHERE city NOT NULL GROUP BY city), "
+        "range(3) WHERE streets >= 3",
+    ),
+    "sketch-roads EVENTS OUT/sketches": (
+        "sketches",
+        "count(*)",
+        "FROM (WITH feed AS (FROM traffic_events) SELECT DISTINCT date_trunc('minute', arrived_at) FROM ($usable_feed))",
+    ),
+    "watch-exports EXPORTS OUT/topic OUT --until caught-up": (
+        "ledger",
+        "count(*), sum(records), sum(published)",
+        "FROM ($export_ledger)",
+    ),
+    "publish-archive REPORTS OUT/topic OUT --rows 500 --lots 9 --until end": (
+        "topic",
+        "count(*)",
+        "FROM ($complete_report_values)",
+    ),
+    f"capture MESSAGES OUT {TO_END}": ("messages", "count(*), sum(message_id)", "FROM traffic_messages"),
+    f"reroute MESSAGES MODELS OUT --wall-clock --window-seconds 1 --interval 0 {TO_END}": (
+        "metrics",
+        "sum(events)",
+        f"SELECT count(*) {IN_CELLS}",
+    ),
+    f"reroute MESSAGES MODELS OUT {TO_END}; compact-decisions OUT/decisions --grace 0": (
+        "decisions",
+        "count(*), sum(load), count(alternative_2)",
+        "FROM ($reroute_stream)",
+    ),
+    f"wall-clock-windows EVENTS MODELS OUT --decoded --window-seconds 1 --interval 0 {TO_END}": (
+        "decisions",
+        "sum(event_count), sum(severity_sum)",
+        "FROM ($window_street_stats)",
+    ),
+    f"reroute-by-release MESSAGES MODELS RELEASES OUT --buckets 0 {TO_END}": (
+        "decisions",
+        "count(*), sum(load)",
+        f"SELECT {CELL_DECISIONS}, sum(severity) {IN_CELLS}",
+    ),
+    f"pane-metrics MESSAGES OUT --buckets 0 {TO_END}": (
+        "metrics",
+        "sum(events), sum(unique_roads)",
+        f"SELECT count(*), {CELL_DECISIONS} {IN_CELLS}",
+    ),
+    f"sender-windows MESSAGES OUT --buckets 0 {TO_END}": (
+        "late_events",
+        "count(*), sum(event_id)",
+        f"{IN_CELLS} WHERE arrived_at >= time_bucket(INTERVAL 10 SECOND, sent_at) + INTERVAL 40 SECOND",
+    ),
+    f"sliding-loads MESSAGES MODELS OUT --buckets 0 {TO_END}": (
+        "sliding_loads",
+        "sum(event_count), sum(mean_load)",
+        f"SELECT 6 * count(*), sum(severity) {IN_CELLS}",
+    ),
+    f"jam-sessions EVENTS OUT --decoded {TO_END}": ("sessions", "count(*), sum(event_count)", "FROM ($jam_sessions_stream)"),
+    f"street-status MESSAGES MODELS OUT --buckets 0 {TO_END}": (
+        "status",
+        "sum(windows_seen)",
+        f"SELECT {CELL_DECISIONS} {IN_CELLS}",
+    ),
+    f"raise-alerts EVENTS MODELS OUT --decoded {TO_END}": (
+        "notices",
+        "count(*), max(raised_at)",
+        "SELECT count(*) + count(cleared_at), max(raised_at) FROM ($sustained_high_alerts_stream)",
+    ),
+    f"raise-alerts EVENTS MODELS OUT --decoded --buckets 0 --grid-size 1 {TO_END}": (
+        "notices",
+        "min(high_windows) >= 3, count(*) - count(cell_x)",
+        "SELECT true, 0",
+    ),
+    f"learn-online MESSAGES MODELS OUT {TO_END}": ("history", "sum(points)", "SELECT count(*) FROM ($reroute_stream)"),
+    f"archive-messages MESSAGES OUT {TO_END}": ("archive", "count(*), sum(message_id)", "FROM ($message_archive_stream)"),
+    f"feed-health MESSAGES OUT {TO_END}": ("health", "sum(redelivered), sum(invalid)", "FROM ($exact_feed_health)"),
+    f"watch-deviations MESSAGES REPORTS OUT {TO_END}": (
+        "deviations",
+        "sum(event_count), sum(event_count * live_severity)",
+        "SELECT count(*), sum(severity) FROM ($normalize_events)",
+    ),
+    f"busiest-streets MESSAGES OUT {TO_END}": ("counters", "count(DISTINCT street)", "FROM ($normalize_events)"),
 }
 
 
@@ -113,5 +203,10 @@ def output_of(command_line, side_by_side, tmp_path_factory):
 
 
 @pytest.mark.parametrize("lines", WRITES, ids=lambda lines: lines.split()[0])
-def test_command_fills_its_table(spark, output_of, lines):
-    assert spark.read.parquet(str(output_of(lines=lines) / WRITES[lines]), recursiveFileLookup=True).count() > 0
+def test_command_fills_its_table(spark, output_of, awkward_data, lines):
+    table, measures, expected = WRITES[lines]
+    written = spark.read.parquet(str(output_of(lines=lines) / table), recursiveFileLookup=True)
+    expected = expected if expected.startswith("SELECT") else f"SELECT {measures} {expected}"
+    expected = re.sub(r"\$(\w+)", lambda name: f"\n{sql_definition(name[1])}", expected)
+    assert written.count() > 0
+    assert_same_rows(spark.sql(f"SELECT {measures} FROM {{written}}", written=written), duck(awkward_data, expected))

@@ -76,7 +76,8 @@ class RunIndex:
         sizes = np.diff(self.ends, prepend=-1) - 1
         rows = np.argsort(-sizes)
         places = self.ends[rows]
-        pointers = np.roll(np.arange(len(self.text)), 1)
+        pointers = np.empty(len(self.text), np.int64)
+        pointers[self.ends] = np.roll(self.ends, 1)
         for unfinished in np.searchsorted(-sizes[rows], -np.arange(sizes.max())).tolist():
             rows, places = rows[:unfinished], places[:unfinished] - 1
             runs = self.first_rows.searchsorted(rows, "right") - 1

@@ -42,7 +42,7 @@ def encode_batches(
     tokenizer.no_padding()
     encoder = _WordEncoder(tokenizer) if _is_byte_level(json.loads(vocabulary)) else _TextEncoder(tokenizer)
     for batch in slices_of(batches, _SLICE_BYTES):
-        yield batch, *encoder.encode(batch["bytes"])
+        yield batch, *encoder.encode(batch["bytes"].cast(pa.large_binary()))
 
 
 def _is_byte_level(settings: dict) -> bool:
@@ -88,6 +88,8 @@ class _WordEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces] = self._begins_word[data[spaces + 1]]
+        # No word follows a text's last byte, whatever the next text begins with.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()

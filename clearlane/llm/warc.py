@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, count, groupby
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -115,7 +117,7 @@ def read_archives(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            files, path = pyarrow.fs.FileSystem.from_uri(row["file_path"])
+            files, path = pyarrow.fs.FileSystem.from_uri(quote(row["file_path"], safe=punctuation))
             with io.BufferedReader(files.open_input_stream(path, compression=None), 1 << 20) as file:
                 chunks = read_chunks(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, chunk_bytes)
                 for _, some in groupby(enumerate(chunks), lambda numbered: numbered[0] // batch_rows):

@@ -27,7 +27,7 @@ from clearlane.llm.columns import KEY, bind, document_key, join_findings, text_b
 from clearlane.llm.components import follow_to_roots
 from clearlane.llm.phrases import MAX_WINDOWS, find_phrases
 from clearlane.llm.run_index import RunIndex
-from clearlane.llm.steps import store_step, store_step_measuring
+from clearlane.llm.steps import store_outcome, store_step, store_step_measuring
 
 _RANGES = "doc_id long, variant int, start long, windows long"
 _STRETCHES = "doc_id long, variant int, start long, shard long, bytes binary"
@@ -76,15 +76,19 @@ def cut_repeated_text(documents: DataFrame, min_bytes: int = 100, shard_bytes: i
 def _with_removed_spans(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("min_bytes must be at least 1")
+    spans = store_outcome(documents.sparkSession, lambda: _find_spans(documents, window, shard_bytes))
+    return join_findings(documents, spans, "left").withColumns(
+        {"removed": F.coalesce("removed", F.array()), "bytes": F.coalesce("row.text", F.lit("")).cast("binary")}
+    )
+
+
+def _find_spans(documents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     gram = -(-window // 3)
     texts = documents.select(*document_key(), text_bytes())
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("bytes") >= window))
-    suspects = store_step(_suspect_ranges(texts, window, gram))
+    suspects = store_outcome(documents.sparkSession, lambda: _suspect_ranges(texts, window, gram))
     stretches = _in_small_shards(_cut_stretches(texts, suspects, window), window, gram, shard_bytes)
-    spans = store_step(_removed_spans(suspects, _earliest_ranges(stretches, window), window))
-    return join_findings(documents, spans, "left").withColumns(
-        {"removed": F.coalesce("removed", F.array()), "bytes": F.coalesce("row.text", F.lit("")).cast("binary")}
-    )
+    return _removed_spans(suspects, _earliest_ranges(stretches, window), window)
 
 
 def _suspect_ranges(texts: DataFrame, window: int, gram: int) -> DataFrame:

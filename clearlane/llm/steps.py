@@ -1,11 +1,12 @@
-"""Storing the result of a step and giving back the disk that its shuffles took."""
+"""Storing the result of a step and giving back the disk that computing it took."""
 
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clearlane.session import configured
-from clearlane.sources.scratch import materialize, materialize_measuring
+from clearlane.sources.scratch import materialize, materialize_measuring, scratch_folder, scratch_scope
 
 # Nothing reads a stored step's shuffle files again, but by default they stay until a garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -21,3 +22,12 @@ def store_step_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     """Store rows and take aggregates over them in the same pass."""
     with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize_measuring(rows, **measures)
+
+
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and remove the steps that it stored on the way."""
+    folder = scratch_folder(spark, "outcome")
+    with scratch_scope(), configured(spark, _FREE_SHUFFLE_FILES):
+        rows = compute()
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

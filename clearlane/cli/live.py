@@ -41,7 +41,7 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.decoded:
         return stream_parquet(spark, args.source, EVENTS.schema, max_files=args.limit)
-    return computed_once(valid_events(decode(_messages(spark, args))), "event_id")
+    return computed_once(_messages(spark, args), lambda messages: valid_events(decode(messages)), "event_id")
 
 
 def _follow(args: Namespace, feed: DataFrame, start_job: Job) -> None:

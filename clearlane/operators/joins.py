@@ -1,6 +1,6 @@
 """Joining aggregates back to the rows that they came from, without a second scan or a straggling task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +28,12 @@ def shared(aggregate: DataFrame, *measures: str) -> DataFrame:
     return aggregate.where(f"hash({', '.join(measures)}) >= {-(2**31)}")
 
 
-def computed_once(rows: DataFrame, key: str) -> DataFrame:
-    """Let several branches of a plan share rows that cost more to compute than to shuffle, such as parsed JSON.
+def computed_once(rows: DataFrame, compute: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    """`compute(rows)`, shared by all branches of a plan. For rows that cost more to compute than to shuffle.
 
-    The rows cross the shuffle packed into one value, so no branch can push a filter or a projection under it.
+    Spark reuses a shuffle only if the plans under it are alike. Packing each row into one value before and
+    after the computation keeps the branches from pushing in filters, projections or aliases of their own.
     """
-    packed = rows.select(F.col(key).alias("key"), F.array(F.struct("*")).alias("packed"))
-    return packed.repartition("key").select(F.inline_outer("packed"))
+    packed = F.array(F.struct("*")).alias("packed")
+    computed = compute(rows.select(packed).select(F.inline_outer("packed")))
+    return computed.select(key, packed).repartition(key).select(F.inline_outer("packed"))

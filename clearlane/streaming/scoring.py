@@ -57,8 +57,11 @@ def start_rerouting(
     whose window has closed goes to `late`. The topic is read and parsed once for all five outputs. The
     first `console_lines` entries of each batch's report are also printed.
     """
-    decoded = codec.decode(messages, on_invalid).withColumn("payload", F.expr("if(valid, NULL, payload)"))
-    decoded = computed_once(decoded, "message_id")
+
+    def decode(raw: DataFrame) -> DataFrame:
+        return codec.decode(raw, on_invalid).withColumn("payload", F.expr("if(valid, NULL, payload)"))
+
+    decoded = computed_once(messages, decode, "message_id")
     located = locate_events(codec.valid_events(decoded), rules)
     reject = F.expr("if(valid, NULL, struct(message_id, arrived_at, payload, reason))")
     arrivals = replace(Arrivals.in_windows(decoded, rules.window_seconds), reject=reject)

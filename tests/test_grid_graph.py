@@ -59,5 +59,5 @@ def test_settled_tiles_of_a_long_road_are_not_searched_again(spark, monkeypatch)
     road = spark.range(-2, 62).selectExpr("id AS cell_x", "1L AS cell_y")
     found = ways_to_nearest(road, F.col("cell_x") == -2, tile_bits=3)
     assert rows_of(found.select("cell_x", "steps")) == [(x, x + 2) for x in range(-2, 62)]
-    # Each of the eight tiles is searched at the start, and when the way reaches either of its ends.
-    assert searches.value <= 3 * 8
+    # Eight passes. The road's eight tiles and the two at its ends are searched at the start and once per neighbour.
+    assert searches.value <= 3 * 10

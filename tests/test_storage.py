@@ -126,7 +126,7 @@ def test_kafka_records_become_messages_in_order_of_arrival(spark):
     records = [("é".encode(), 0, 2**63 - 1, at(0)), (None, 1, 0, at(0)), (b"", 1, 1, at(0)), (b"x", 0, 0, at(0.001))]
     messages = kafka_messages(spark, records[::-1])
     assert messages.dtypes[1:] == frame(spark, MESSAGES, []).dtypes[1:]
-    assert [row[1:] for row in rows_of(messages)] == [
+    assert [row[1:] for row in sorted(rows_of(messages))] == [
         (shard, offset, time, None, None if value is None else value.decode()) for value, shard, offset, time in records
     ]
 

@@ -203,7 +203,7 @@ def test_wall_clock_totals_count_every_event_once(spark, awkward_data):
 
 def test_rerouting_can_fail_on_an_invalid_message_or_print_its_report(spark, tmp_path, run, capsys):
     feed = Feed(spark, tmp_path, MESSAGES)
-    feed.deliver([message(1, 0, payload()), message(2, 30, "ping")])
+    feed.deliver([message(1, 0, payload()), message(2, 30, "ping"), message(3, 30, payload())])
     start = partial(scoring.start_rerouting, feed.stream(), run, MODEL, console_lines=1)
     with pytest.raises(StreamingQueryException, match="invalid message 2"):
         finish(start(on_invalid="fail"))

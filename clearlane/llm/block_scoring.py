@@ -62,7 +62,8 @@ class Blocks:
             return pa.Table.from_batches(_sum_in_slices(block, split, values.combine_chunks(), names))
 
         wanted = store_step(listed.select("block", "item").join(model, "item"))
-        schema = ", ".join(["doc_id long, variant int, held_out boolean, n_items long", *(f"{n} double" for n in names)])
+        sums = ", ".join(f"{name} double" for name in names)
+        schema = f"doc_id long, variant int, held_out boolean, n_items long, {sums}"
         return store_step(self.rows.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(add_up, schema))
 
 

@@ -71,7 +71,7 @@ def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
 
 
 def _weighted_leaves(decisions: DataFrame) -> DataFrame:
-    """The deepest nodes, with their bit counts, the log of their `weighted` probability, and their `own_share` of it."""
+    """The deepest nodes: their bit counts, the log of their `weighted` probability, and their `own_share` of it."""
     ones = F.sum(F.when(F.col("is_one"), F.col("count")).otherwise(0))
     leaves = decisions.groupBy("context", "decision").agg((F.sum("count") - ones).alias("zeros"), ones.alias("ones"))
     return store_step(leaves.withColumns({"weighted": _log_estimate(), "own_share": F.lit(1.0)}))

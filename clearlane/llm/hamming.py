@@ -175,7 +175,8 @@ def _probes(fingerprints: np.ndarray, mask: int, flips: np.ndarray) -> Iterator[
     step = max(_PROBES_PER_BATCH // len(flips), 1)
     for first in range(0, len(fingerprints), step):
         some = fingerprints[first : first + step]
-        yield pa.record_batch({"bucket": (some[:, None] & mask ^ flips).ravel(), "fingerprint": some.repeat(len(flips))})
+        buckets = (some[:, None] & mask) ^ flips
+        yield pa.record_batch({"bucket": buckets.ravel(), "fingerprint": some.repeat(len(flips))})
 
 
 def _masked(groups: list[Bits]) -> Column:

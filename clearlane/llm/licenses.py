@@ -10,7 +10,7 @@ a run of ASCII letters, digits and non-ASCII characters, so punctuation and line
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import ahocorasick
 import numpy as np
@@ -121,7 +121,8 @@ class _Scanner:
         def spaces_near(place: int) -> list[int]:
             return [at for at in range(max(place - slack, 0), min(place + slack + 1, len(line))) if line[at] == " "]
 
-        return [(before + 1, after) for before in spaces_near(start - 1) for after in spaces_near(end) if before < after]
+        bounds = product(spaces_near(start - 1), spaces_near(end))
+        return [(before + 1, after) for before, after in bounds if before < after]
 
     def _verified(self, line: str, number: int, spans: set[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
         taken, in_order = set(), sorted(spans)

@@ -115,7 +115,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = Blocks.of(DOCUMENTS.read(spark, data_dir), learn_from=~_held_out(7))
     document = F.struct(*KEY).alias("document")
     base = score_with_unigrams(blocks).select("*", document).withColumnRenamed("log10_probability", "base_score")
-    scores = score_with_context_tree(blocks).select(document, F.col("log10_probability").alias("score"), "bits_per_byte")
+    score = F.col("log10_probability").alias("score")
+    scores = score_with_context_tree(blocks).select(document, score, "bits_per_byte")
     return base.join(scores.dropDuplicates(["document"]), "document").drop("document", "variant")
 
 

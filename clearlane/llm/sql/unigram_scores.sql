@@ -1,6 +1,7 @@
 -- Each document under the add-one unigram model of those that are not held out. A space is the end token.
 WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all($lower_case_text, '[^\x20\x09-\x0D]+'), ' ')) AS token
+    SELECT doc_id, held_out,
+        unnest(list_append(regexp_extract_all($lower_case_text, '[^\x20\x09-\x0D]+'), ' ')) AS token
     FROM documents JOIN folds USING (doc_id)
 ),
 counts AS (SELECT token, count(*) FILTER (NOT held_out) AS seen FROM tokens GROUP BY token),

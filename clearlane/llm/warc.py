@@ -7,6 +7,7 @@ a Spark value. Tasks reach the files through PyArrow, which knows local paths, H
 
 import gzip
 import io
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -117,7 +118,8 @@ def read_archives(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            files, path = pyarrow.fs.FileSystem.from_uri(quote(row["file_path"], safe=punctuation))
+            address = re.sub("^s3[an]:", "s3:", quote(row["file_path"], safe=punctuation))
+            files, path = pyarrow.fs.FileSystem.from_uri(address)
             with io.BufferedReader(files.open_input_stream(path, compression=None), 1 << 20) as file:
                 chunks = read_chunks(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, chunk_bytes)
                 for _, some in groupby(enumerate(chunks), lambda numbered: numbered[0] // batch_rows):

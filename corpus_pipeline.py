@@ -41,7 +41,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row, repeated or not, whose text holds 80% of a benchmark item's five-word shingles. Null texts stay."""
+    """Drop every row, repeated or not, that holds 80% of a benchmark item's five-word shingles. Null texts stay."""
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir), shingle_words=5, threshold=0.8)
 
 

@@ -20,7 +20,7 @@ from tests.llm.corpora import assert_meets_sql, documents, prose, stored_texts
 
 
 def decisions(text, depth):
-    """For each bit of a text and its end: the bits of its byte so far, the bytes before from the nearest, and itself."""
+    """For each bit of a text and its end: its byte so far, the bytes before from the nearest on, and the bit."""
     data = b"\xff" * depth + (text or "").encode().lower() + b"\xff"
     for at in range(depth, len(data)):
         bits = f"{data[at]:08b}"

@@ -66,10 +66,10 @@ def test_the_query_matches_brute_force(spark, corpus_dir):
 def test_shared_passages_near_copies_and_periodic_texts(spark, window, shard_bytes):
     rng = random.Random(window)
     base, passage = prose(rng, 150, "bb"), prose(rng, 60, "cc")
-    texts = [f"{prose(rng, 20)}{passage[rng.randrange(60) : rng.randrange(90, 300)]}{prose(rng, 9)}" for _ in range(300)]
+    quotes = [*(passage[rng.randrange(60) : rng.randrange(90, 300)] for _ in range(300)), "q" * 101, "wz" * 52]
+    texts = [f"{prose(rng, 20)}{quote}{prose(rng, 20)}" for quote in quotes]
     texts += [f"{base[:at]}#{base[at + 1 :]}" for at in rng.choices(range(len(base)), k=60)] + [base] * 30
     texts += ["".join(rng.choices("ab", weights=[30, 1], k=rng.randrange(400))) for _ in range(40)]
-    texts += [f"{prose(rng, 30)}{unit * (size // len(unit))}{prose(rng, 30)}" for unit, size in [("q", 101), ("wz", 104)]]
     texts += ["y" * size for size in (99, 100, 100, 101)] + ["z" * 101, "0123456789" * 500]
     rng.shuffle(texts)
     rows = [(7 * number - 1_000, text) for number, text in enumerate(texts)]

@@ -37,7 +37,8 @@ def test_records_meet_their_definition(spark, corpus_dir):
 
 
 def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
-    payloads = ["", "x" * 100, "é" * 151, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(random.Random(0), 5_000)]
+    like_a_record = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    payloads = ["", "x" * 100, "é" * 151, like_a_record, prose(random.Random(0), 5_000)]
     folder, noon = tmp_path / "in [1] 50% é", datetime(2024, 1, 1, 12, tzinfo=UTC)
     rows = pages(spark, [(number, "http://example.org/\r\nWARC-Type: x", html) for number, html in enumerate(payloads)])
     files = archive_pages(rows, str(folder), noon, chunk_bytes=37).collect()
@@ -54,7 +55,8 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
 
 
 def test_repeated_and_unnamed_rows_become_revisits_without_a_payload(spark, tmp_path):
-    rows = [(5, "u", "same"), (5, "u", "same"), (None, None, "same"), (2, "v", "same"), (None, "w", None), (2, "v", "own")]
+    rows = [(5, "u", "same"), (5, "u", "same"), (None, None, "same"), (2, "v", "same")]
+    rows += [(None, "w", None), (2, "v", "own")]
     archive_pages(pages(spark, rows), str(tmp_path))
     records = archived_pages(read_archives(spark, str(tmp_path)))
     assert Counter(rows_of(records.select("page_id", "record_type", "refers_to", "payload_bytes"))) == Counter(

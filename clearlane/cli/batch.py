@@ -53,7 +53,8 @@ def decode(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit and store a congestion model on a sample of CSV exports."""
     sample, load = (args.fraction, args.cap, args.seed), LOADS[args.load or "training"]
-    training.run_sampled_training(spark, args.folder, args.models, args.model_name, *sample, load, args.multiline).show()
+    places = args.folder, args.models, args.model_name
+    training.run_sampled_training(spark, *places, *sample, load, args.multiline).show()
 
 
 @commands.taking("reports", "models", "--model-name", "--load")

@@ -51,7 +51,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--multiline": {"action": "store_true", "help": "let quoted CSV fields span lines"},
     "--bad-files": {"metavar": "TABLE", "help": "table for the files that lack a required column"},
     "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "size to aim for in merged files"},
-    "--grace": {"type": float, "default": READER_GRACE_SECONDS, "help": "seconds for which merged pieces stay readable"},
+    "--grace": {"type": float, "default": READER_GRACE_SECONDS, "help": "seconds that merged pieces stay readable"},
     "--delivery-id": {"help": "what to recognize this delivery by, instead of a checksum of its rows"},
     "--report": {"action": "store_true", "help": "also write pane metrics and the text report"},
     "--on-invalid": {"choices": ["quarantine", "fail"], "default": "quarantine", "help": "what a bad message does"},
@@ -70,7 +70,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     },
     "--start": {"choices": ["latest", "earliest"], "default": "latest", "help": "where a first start joins the source"},
     "--limit": {"type": int, "help": "most messages of a topic, or files of a folder, per batch"},
-    "--disorder": {"type": int, "help": "seconds to hold a window for rows that are out of order (default: its length)"},
+    "--disorder": {"type": int, "help": "seconds to hold a window for rows out of order (default: its length)"},
     "--idle": {"type": float, "help": "seconds without input after which open windows close (default: their length)"},
     "--wall-clock": {"action": "store_true", "help": "window by the time of processing instead of arrival"},
     "--decoded": {"action": "store_true", "help": "the source is a folder of decoded events, read from its start"},

@@ -147,4 +147,5 @@ def ways_to_nearest(cells: DataFrame, is_goal: Column, tile_bits: int = TILE_BIT
         news = add_to_log(improved, number).where("NOT inside")
         log = spark.read.schema(log.schema).parquet(literal_path(log_folder), recursiveFileLookup=True)
     best = log.where("inside").groupBy("cell_x", "cell_y").agg(F.min(F.struct(*_WAY)).alias("way"))
-    return best.selectExpr("cell_x", "cell_y", *(f"if(way.steps < {_NO_WAY}, way.{name}, NULL) AS {name}" for name in _WAY))
+    reached = (f"if(way.steps < {_NO_WAY}, way.{name}, NULL) AS {name}" for name in _WAY)
+    return best.selectExpr("cell_x", "cell_y", *reached)

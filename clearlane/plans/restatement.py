@@ -14,10 +14,10 @@ from clearlane.operators import scoring
 from clearlane.operators.joins import attach, shared
 from clearlane.operators.lateness import GRACE_SECONDS, in_sender_panes, is_late
 from clearlane.rules import STANDARD, ScoringRules
-from clearlane.sources.folders import literal_path
+from clearlane.sources.folders import commit, literal_path
 from clearlane.sources.models import model_in_service
 from clearlane.sources.scratch import materialize_measuring, scratch_folder
-from clearlane.sources.store import BATCH, batch_ids, commit, read_table, replace_table, versions
+from clearlane.sources.store import BATCH, batch_ids, read_table, replace_table, versions
 from clearlane.sources.tables import EVENTS
 
 

@@ -22,6 +22,8 @@ DAY = "day"
 FILE_BYTES = 128 << 20
 READER_GRACE_SECONDS = 3_600
 
+_PIECE_NAME = re.compile(r"(?:batch|merged)=(-?\d+)(?:-(\d+))?")
+
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(DAY, utc_date(time))
@@ -104,7 +106,7 @@ class _Piece:
     @classmethod
     def in_day(cls, spark: SparkSession, folder: str) -> tuple[list["_Piece"], list["_Piece"]]:
         """A date's content, and what its newest merge has replaced."""
-        names = (re.fullmatch(r"(?:batch|merged)=(-?\d+)(?:-(\d+))?", name) for name in Location(spark, folder).children())
+        names = (_PIECE_NAME.fullmatch(name) for name in Location(spark, folder).children())
         pieces = sorted(cls(int(m[1]), bool(m[2]), int(m[2] or 1), f"{folder}/{m[0]}") for m in names if m)
         newest = max((place for place, piece in enumerate(pieces) if piece.is_merged), default=0)
         return pieces[newest:], pieces[:newest]

@@ -145,9 +145,10 @@ def _describe(layouts: DataFrame) -> DataFrame:
 def _typed(lines: DataFrame, field_names: Sequence[str]) -> DataFrame:
     fields = F.from_csv("line_text", ", ".join(f"{name} string" for name in field_names), _DIALECT)
     placed = lines.select("file_path", "line_order", "place", F.inline_outer(F.array(fields)))
-    field = {column: f"elt(place.{column}, {', '.join(field_names)})" for column in lines.schema["place"].dataType.names}
+    wanted = lines.schema["place"].dataType.names
+    field = {column: f"elt(place.{column}, {', '.join(field_names)})" for column in wanted}
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    wanted_texts = (column for column in TEXT_COLUMNS.values() if column in field)
+    wanted_texts = (column for column in TEXT_COLUMNS.values() if column in wanted)
     texts = [F.expr(f"if({field[c]} IN ({tokens}), NULL, {field[c]}) AS {c}") for c in wanted_texts]
     numbers = [parse_decimal(field[column]).alias(column) for column in NUMBER_COLUMNS.values()]
     # Unpacking through a generator keeps later filters from being pushed down and parsing everything again.

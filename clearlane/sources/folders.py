@@ -4,6 +4,8 @@ import re
 import time
 import uuid
 from collections.abc import Callable
+from string import punctuation
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,8 +26,8 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The full address, by which other libraries find the same place."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        """The full address, by which PyArrow finds the same place."""
+        return re.sub("^s3[an]:", "s3:", quote(self._fs.makeQualified(self._path).toUri().toString(), punctuation))
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

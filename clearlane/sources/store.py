@@ -87,11 +87,13 @@ def read_days(
 
 
 def read_table(spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a replaced table, an appended table of either kind, or plain Parquet."""
+    """Read a replaced table, an appended table of either kind, or plain Parquet, without the folders' columns."""
     if day_folders(spark, table) and content_folders(spark, table):
         return read_days(spark, table, schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     rows = reader.parquet(literal_path(folder := current_folder(spark, table)))
+    if schema is not None:
+        return rows.select((StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
     if batch_ids(spark, table):
         return rows.drop("batch")
     return rows.drop(DAY) if folder != table and day_folders(spark, folder) else rows

@@ -120,8 +120,7 @@ class TextFolder:
 
 
 def text_folder(spark: SparkSession, path: str) -> TextFolder:
-    """The place that a path means to the session, under the scheme by which PyArrow knows it."""
-    return TextFolder(re.sub("^s3[an]:", "s3:", Location(spark, path).uri))
+    return TextFolder(Location(spark, path).uri)
 
 
 def _first_record(file: BinaryIO, multiline: bool) -> str:

@@ -101,7 +101,8 @@ def start_online_learning(
 def _histograms(points: DataFrame) -> Iterator[tuple[int, Histogram]]:
     """Each period with its histogram, in time order."""
     later = points
-    while periods := [row.period for row in later.select("period").distinct().orderBy("period").take(_PERIODS_PER_FETCH)]:
+    while next_rows := later.select("period").distinct().orderBy("period").take(_PERIODS_PER_FETCH):
+        periods = [row.period for row in next_rows]
         some = later.where(F.col("period") <= periods[-1])
         bins = bin_points(some, "period", F.expr(FIXED_BIN), weight="count").toArrow()
         yield from ((period, Histogram(bins.filter(pc.equal(bins["period"], period)))) for period in periods)

@@ -88,7 +88,8 @@ def start_sender_windows(
     late = arrived.where(F.coalesce(too_late, F.lit(False))).select(F.struct(*events.columns).alias("late_event"))
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        run.append_to("late_events", "arrived_at")(rows.where("late_event IS NOT NULL").select("late_event.*"), batch_id)
+        late_events = rows.where("late_event IS NOT NULL").select("late_event.*")
+        run.append_to("late_events", "arrived_at")(late_events, batch_id)
         run.append_to("windows", "window_start")(rows.where("late_event IS NULL").drop("late_event"), batch_id)
 
     arrivals = Arrivals(

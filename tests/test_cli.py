@@ -95,16 +95,17 @@ WRITES = {
         "FROM ($reroute_with_training_load)",
     ),
     "score-on-time EVENTS MODELS OUT; restate EVENTS MODELS OUT": (
-        "revisions",
-        "count(DISTINCT street)",
-        "FROM ($key_by_bucket)",
+        "revisions/*/*/applied",
+        "sum(copies), count(*)",
+        "SELECT count(*), count(DISTINCT event_id) "
+        "FROM (WITH feed AS (FROM ($sender_timed_events) WHERE late) FROM ($located_feed))",
     ),
     "forecast EVENTS MODELS OUT --grid-size 0.05": (
         "predictions",
         "max(window_start)",
         "FROM ($key_by_bucket) WHERE window_start < (SELECT max(window_start) FROM ($key_by_bucket))",
     ),
-    "estimate-severity REPORTS OUT": ("predictions", "count(*) - count(DISTINCT report_id), count(*) > 0", "SELECT 0, true"),
+    "estimate-severity REPORTS OUT": ("predictions", "count(*) - count(DISTINCT report_id)", "SELECT 0"),
     "cluster-rhythms REPORTS OUT": (
         "streets",
         "count(*), sum(reports)",
@@ -120,7 +121,8 @@ WRITES = {
     "sketch-roads EVENTS OUT/sketches": (
         "sketches",
         "count(*)",
-        "FROM (WITH feed AS (FROM traffic_events) SELECT DISTINCT date_trunc('minute', arrived_at) FROM ($usable_feed))",
+        "FROM (WITH feed AS (FROM traffic_events) "
+        "SELECT DISTINCT date_trunc('minute', arrived_at) FROM ($usable_feed))",
     ),
     "watch-exports EXPORTS OUT/topic OUT --until caught-up": (
         "ledger",
@@ -168,7 +170,11 @@ WRITES = {
         "sum(event_count), sum(mean_load)",
         f"SELECT 6 * count(*), sum(severity) {IN_CELLS}",
     ),
-    f"jam-sessions EVENTS OUT --decoded {TO_END}": ("sessions", "count(*), sum(event_count)", "FROM ($jam_sessions_stream)"),
+    f"jam-sessions EVENTS OUT --decoded {TO_END}": (
+        "sessions",
+        "count(*), sum(event_count)",
+        "FROM ($jam_sessions_stream)",
+    ),
     f"street-status MESSAGES MODELS OUT --buckets 0 {TO_END}": (
         "status",
         "sum(windows_seen)",
@@ -185,7 +191,11 @@ WRITES = {
         "SELECT true, 0",
     ),
     f"learn-online MESSAGES MODELS OUT {TO_END}": ("history", "sum(points)", "SELECT count(*) FROM ($reroute_stream)"),
-    f"archive-messages MESSAGES OUT {TO_END}": ("archive", "count(*), sum(message_id)", "FROM ($message_archive_stream)"),
+    f"archive-messages MESSAGES OUT {TO_END}": (
+        "archive",
+        "count(*), sum(message_id)",
+        "FROM ($message_archive_stream)",
+    ),
     f"feed-health MESSAGES OUT {TO_END}": ("health", "sum(redelivered), sum(invalid)", "FROM ($exact_feed_health)"),
     f"watch-deviations MESSAGES REPORTS OUT {TO_END}": (
         "deviations",

@@ -51,6 +51,7 @@ def model(spark, awkward_data):
 def resumed(request, spark, awkward_data, model, pool, tmp_path_factory):
     """Gives the finished run of a job. All are started at once."""
     stored = {"model_table": MODELS.path(awkward_data), "release_table": RELEASES.path(awkward_data)}
+    one_snapshot = 3 if request.param is run_with_stops else 2
     jobs = {
         scoring.start_rerouting: (MESSAGES, {"model": model}),
         scoring.start_pane_metrics: (MESSAGES, {}),
@@ -58,7 +59,7 @@ def resumed(request, spark, awkward_data, model, pool, tmp_path_factory):
         windows.start_sender_windows: (EVENTS, {}),
         windows.start_sliding_loads: (EVENTS, {"model": model}),
         windows.start_jam_sessions: (EVENTS, {}),
-        status.start_street_status: (EVENTS, {"model": model, "snapshot_every": 3 if request.param is run_with_stops else 2}),
+        status.start_street_status: (EVENTS, {"model": model, "snapshot_every": one_snapshot}),
         alerts.start_alerts: (EVENTS, {"model": model}),
         monitoring.start_feed_health: (MESSAGES, {}),
         monitoring.start_deviation_watch: (EVENTS, {"reports": REPORTS.read(spark, awkward_data)}),

@@ -119,7 +119,8 @@ def test_topic_options():
 
 def kafka_messages(spark, records):
     """Made-up records, as the connector would give them."""
-    return from_kafka_records(small_frame(spark, records, "value binary, partition int, offset long, timestamp timestamp"))
+    schema = "value binary, partition int, offset bigint, timestamp timestamp"
+    return from_kafka_records(small_frame(spark, records, schema))
 
 
 def test_kafka_records_become_messages_in_order_of_arrival(spark):

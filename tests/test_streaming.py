@@ -82,7 +82,8 @@ def test_a_late_valid_and_a_late_invalid_message_are_kept_through_a_crash(spark,
     forget_last_commit(run)
     run.end_feed(spark)
     finish(start())
-    assert rows_of(read_table(spark, run.table("metrics")).select("window_start", "events")) == [(at(0), 1), (at(100), 2)]
+    metrics = read_table(spark, run.table("metrics"))
+    assert rows_of(metrics.select("window_start", "events")) == [(at(0), 1), (at(100), 2)]
     assert rows_of(read_table(spark, run.table("late")).select("message_id", "street")) == [(3, "Late St")]
     assert rows_of(read_table(spark, run.table("quarantine"))) == [(4, at(7), "ping", "not one whole JSON object")]
     state = spark.read.format("statestore").load(run.table("checkpoint"))
@@ -106,8 +107,8 @@ def test_an_idle_source_closes_its_open_windows_and_no_others(spark, tmp_path, r
         if delivery:
             feed.deliver(delivery)
         finish_when_idle(spark, start(replace(running, idle_seconds=0.2)), run)
-    ledger = scoring.account_for(MESSAGES.read(spark, str(tmp_path)), run)
-    assert rows_of(ledger.select("message_id", "outcome", "load")) == [(1, "scored", 2), (3, "scored", 2), (2, "late", None)]
+    ledger = scoring.account_for(MESSAGES.read(spark, str(tmp_path)), run).select("message_id", "outcome", "load")
+    assert rows_of(ledger) == [(1, "scored", 2), (3, "scored", 2), (2, "late", None)]
 
 
 def test_the_report_reads_pane_by_pane(spark, tmp_path, run):

@@ -47,27 +47,30 @@ def train_language_model(
     """
     labelled = documents.where(F.col("lang").isNotNull() & _has_letter())
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), text_bytes())
-    labelled = labelled.withColumn("windows", F.ceil(F.length("bytes") / WINDOW_BYTES))
-    available = dict(labelled.groupBy("lang").sum("windows").orderBy("lang").take(_MAX_LANGUAGES + 1))
-    if len(available) > _MAX_LANGUAGES:
+    labelled = labelled.withColumns(
+        {"windows": F.ceil(F.length("bytes") / WINDOW_BYTES), "draw": F.shiftright(F.xxhash64(F.lit(seed), "bytes"), 1)}
+    )
+    stock = labelled.groupBy("lang").agg(F.sum("windows"), F.min("draw")).orderBy("lang").take(_MAX_LANGUAGES + 1)
+    if len(stock) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} distinct values")
-    if not available:
+    if not stock:
         return LanguageModel()
+    names, available, least_draws = map(list, zip(*stock))
+
+    def by_language(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(names), F.lit(values).cast("array<long>"))[F.col("lang")]
 
-    # Every text offers each n-th of its windows, from a first one that its hash picks.
-    every = [-(-windows * len(available) // max_windows) for windows in available.values()]
-    stride = F.map_from_arrays(F.lit(list(available)), F.lit(every).cast("array<long>"))[F.col("lang")]
-    drawn = labelled.withColumns({"stride": stride, "draw": F.xxhash64(F.lit(seed), "bytes")})
-    first = F.pmod("draw", "stride")
-    numbers = F.when(first < F.col("windows"), F.sequence(first, F.col("windows") - 1, "stride"))
+    # Every text offers each n-th of its windows, from one that its hash picks. Each language's least hash
+    # picks the very first, so no language goes without, and copies offer the same windows, which count once.
+    stride = by_language([-(-windows * len(names) // max_windows) for windows in available])
+    first = F.pmod(F.col("draw") - by_language(least_draws), stride)
+    numbers = F.when(first < F.col("windows"), F.sequence(first, F.col("windows") - 1, stride))
     picked = bind(
         F.col("bytes"),
         lambda text: F.transform(numbers, lambda n: F.substring(text, (n * WINDOW_BYTES + 1).cast("int"), SEEN_BYTES)),
     )
-    offered = drawn.select("lang", F.explode(picked).alias("window"))
+    offered = labelled.select("lang", F.explode(picked).alias("window")).distinct()
     sample = offered.orderBy(F.xxhash64(F.lit(seed), "window"), "lang").limit(max_windows).toArrow()
-    if not sample.num_rows:
-        return LanguageModel()
 
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     data, offsets = flat_bytes(sample["window"].combine_chunks())

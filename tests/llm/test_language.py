@@ -79,3 +79,8 @@ def test_the_sample_ignores_ids_and_row_order(spark):
     renumbered = [(-doc_id, text, language) for doc_id, text, language in reversed(LABELLED)]
     first, second = (train_language_model(documents(spark, rows), 50, steps=5) for rows in (LABELLED, renumbered))
     assert np.array_equal(first.network.filters, second.network.filters)
+
+
+def test_a_language_of_nothing_but_copies_is_still_learned(spark):
+    copies = [(1_000 + number, "xyzzy", "dd") for number in range(2_000)]
+    assert train_language_model(documents(spark, LABELLED + copies), 100, steps=1).languages == (*SYLLABLES, "dd")

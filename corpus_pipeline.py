@@ -5,16 +5,20 @@ last return documents with the columns that they were given, further ones includ
 empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearlane.llm.decontamination import drop_contaminated
 from clearlane.llm.language import keep_identified, train_language_model
-from clearlane.llm.packing import cut_pieces, pack_pieces
+from clearlane.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from clearlane.llm.repeats import cut_repeated_text
 from clearlane.llm.simhash import drop_near_duplicates
 from clearlane.llm.steps import store_step
 from clearlane.llm.tables import BENCHMARK, DOCUMENTS
+from clearlane.session import build_session
+from clearlane.sources.store import replace_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = store_step(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("table", help="table to write, with one row for each training sequence")
+    args = parser.parse_args()
+    replace_table(assemble_sequences(run(build_session(), args.data_dir)), args.table)
+
+
+if __name__ == "__main__":
+    main()

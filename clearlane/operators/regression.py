@@ -18,6 +18,8 @@ TERMS_SCHEMA = "term string, weight double"
 _PENALTY = 1e-4
 # Weights are rounded, so that the order in which tasks add up their sums doesn't show in predictions.
 _DECIMALS = 7
+# A fit runs until its weights settle, in about ten steps. With perfectly separable labels they never would.
+_MAX_ITERATIONS = 100
 _ROWS_PER_TASK = 20_000
 
 
@@ -32,7 +34,7 @@ class LinearTerms:
         """Fit the `label` of rows that each stand for `repeats` examples. The 'binomial' family is logistic."""
         vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
         regression = GeneralizedLinearRegression(
-            family=family, weightCol="repeats", regParam=_PENALTY, tol=10**-_DECIMALS, maxIter=1_000
+            family=family, weightCol="repeats", regParam=_PENALTY, tol=10**-_DECIMALS, maxIter=_MAX_ITERATIONS
         )
         with cached(kinds.select(vector.alias("features"), "label", "repeats")) as vectors:
             fitted = regression.fit(vectors.coalesce(vectors.count() // _ROWS_PER_TASK + 1))

@@ -82,7 +82,10 @@ def _filter_mask() -> np.ndarray:
 
 
 def train_network(windows: np.ndarray, classes: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Fit a network to windows of classes 0, 1, ... with Adam, at a learning rate that falls to zero."""
+    """Fit a network to windows of classes 0, 1, ... with Adam, at a learning rate that falls to zero.
+
+    About a third of each batch is cut short at random, or the network would hardly meet a very short text.
+    """
     random, mask, n_classes = np.random.default_rng(seed), _filter_mask(), classes.max() + 1
     initial = (
         random.normal(size=(_PADDING + 1, _EMBEDDING_SIZE)) * 0.3,
@@ -97,7 +100,8 @@ def train_network(windows: np.ndarray, classes: np.ndarray, steps: int, seed: in
     for step in range(1, steps + 1):
         batch = random.integers(len(windows), size=_BATCH_WINDOWS)
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        gradients = network.gradients(windows[batch], classes[batch])
+        is_shown = np.arange(SEEN_BYTES) < random.integers(3, 3 * WINDOW_BYTES, (_BATCH_WINDOWS, 1))
+        gradients = network.gradients(np.where(is_shown, windows[batch], _PADDING), classes[batch])
         for values, mean, square, gradient in zip(weights, means, squares, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)

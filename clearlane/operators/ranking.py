@@ -37,14 +37,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, key
     return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
 
 
-def with_sum_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of `value` over all earlier rows of a unique order. It runs within slices, as in `with_position`."""
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
-    totals = sliced.groupBy("slice").agg(F.sum(value).alias("total"))
-    shifts = totals.select("slice", (F.sum("total").over(Window.orderBy("slice")) - F.col("total")).alias("shift"))
-    in_slice = F.sum(value).over(Window.partitionBy("slice").orderBy(*order)) - F.col(value)
-    summed = sliced.join(F.broadcast(shifts), "slice").select(*rows.columns, (in_slice + F.col("shift")).alias(name))
-    return materialize(summed)
+def with_sum_before(rows: DataFrame, band: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over all rows of lower bands, and over the earlier ones of a unique order in its own."""
+    totals = rows.groupBy(band).agg(F.sum(value).alias("total"))
+    shifts = totals.select(band, (F.sum("total").over(Window.orderBy(band)) - F.col("total")).alias("shift"))
+    in_band = F.sum(value).over(Window.partitionBy(band).orderBy(*order)) - F.col(value)
+    return rows.join(shifts, band).select(*rows.columns, (in_band + F.col("shift")).alias(name))
 
 
 def distinct_values_at(rows: DataFrame, column: str, positions: Callable[[int], Sequence[int]]) -> list:

@@ -15,7 +15,7 @@ from clearlane.sources.scratch import cached, materialize
 HOURS = range(24)
 
 _PROFILES_PER_TASK = 50_000
-# Runs go on until no centre moves. This only ends one that rounding keeps going round in circles.
+# Runs go on until no centre moves. This only ends one that cycles on floating-point noise.
 _MAX_ITERATIONS = 10_000
 
 

@@ -4,7 +4,7 @@ import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearlane.functions.clock import floor_time, plus_seconds
@@ -140,9 +140,18 @@ def with_alternatives(levels: DataFrame, rules: ScoringRules = STANDARD) -> Data
     return advised.drop("shortlist").unionByName(levels.where(~is_high), allowMissingColumns=True)
 
 
-def decide(totals: DataFrame, model: Model, rules: ScoringRules = STANDARD) -> DataFrame:
+def with_alternatives_in_small_panes(levels: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
+    """Like `with_alternatives` with one shuffle, for panes whose size is bounded: each goes to a single task."""
+    pane = Window.partitionBy(*rules.pane).orderBy(*LOAD_ORDER)
+    whole_pane = pane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entries = (F.nth_value(F.struct("street"), place + 1).over(whole_pane) for place in range(rules.alternatives + 1))
+    return levels.withColumn("shortlist", F.array(*entries)).withColumns(alternatives(rules)).drop("shortlist")
+
+
+def decide(totals: DataFrame, model: Model, rules: ScoringRules = STANDARD, small_panes: bool = False) -> DataFrame:
     """Add window_end, level and alternatives to the street totals of whole panes."""
-    decisions = with_alternatives(with_level(totals, model), rules)
+    advise = with_alternatives_in_small_panes if small_panes else with_alternatives
+    decisions = advise(with_level(totals, model), rules)
     return decisions.withColumn("window_end", plus_seconds("window_start", rules.window_seconds))
 
 

@@ -75,7 +75,8 @@ def run_replay(
 
     totals = materialize(scoring.street_totals(codec.valid_events(codec.decode(channel.read(spark), "fail")), rules))
     replace_table(scoring.pane_metrics(totals, rules), f"{output}/metrics")
-    decisions = scoring.decide(totals, model, rules).select(scoring.decision_columns(rules))
+    # A window holds only the few batches that the pace lets in.
+    decisions = scoring.decide(totals, model, rules, small_panes=True).select(scoring.decision_columns(rules))
     return _write_decisions(decisions, output)
 
 

@@ -38,6 +38,7 @@ NULL_TOKENS = (
 )
 
 _HEADERS_PER_TASK = 500
+_TASKS_PER_BAND = 1_000
 _DIALECT = {"escape": '"'}
 _HEADER_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -69,13 +70,13 @@ def read_exports(
     is one line, so a stray quote spoils no other record; with `multiline`, quoted fields can span lines.
     """
     source = text_folder(spark, folder)
-    sizes = source.sizes(SUFFIX) if only is None else only
+    sizes = dict(sorted((source.sizes(SUFFIX) if only is None else only).items()))
     *offsets, total = accumulate(sizes.values(), initial=0)
     files = small_frame(spark, zip(sizes, sizes.values(), offsets), "file_path string, size long, offset long")
     headers = source.with_headers(files.repartition(len(sizes) // _HEADERS_PER_TASK + 1), multiline)
     layouts, field_names = _layouts(headers, with_note)
 
-    # The files are laid end to end and cut evenly, into at least one share for each core.
+    # The files are laid end to end by name and cut evenly, into at least one share for each core.
     share = min(split_bytes, total // spark.sparkContext.defaultParallelism + 1)
     tasks = f"explode(sequence((offset + body_start) div {share}, (offset + size - 1) div {share})) AS task"
     splits = layouts.where("body_start < size").selectExpr("*", tasks).selectExpr(
@@ -86,7 +87,7 @@ def read_exports(
         f"least((task + 1) * {share} - offset, size) AS end",
     )
     lines = source.read_splits(splits, total // share + 1, multiline).where(_has_text())
-    line_order = F.struct(F.col("start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    line_order = F.struct("task", F.monotonically_increasing_id().alias("row"))
     return Exports(_describe(layouts), _typed(lines.withColumn("line_order", line_order), field_names))
 
 
@@ -109,9 +110,10 @@ def numbered(records: DataFrame) -> DataFrame:
     only the splits' sizes are sorted. The records are stored first, so that they are parsed only once.
     """
     stored = materialize(records).select("*", "line_order.*")
-    splits = stored.groupBy("file_path", "split").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
-    shifts = with_sum_before(splits, ["file_path", "split"], "size", "rows_before")
-    numbering = stored.join(shifts, ["file_path", "split"], "left")
+    band = F.floor(F.col("task") / _TASKS_PER_BAND).alias("band")
+    splits = stored.groupBy(band, "task", "file_path").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
+    shifts = with_sum_before(materialize(splits), "band", ["task", "file_path"], "size", "rows_before")
+    numbering = stored.join(materialize(shifts), ["task", "file_path"], "left")
     return numbering.selectExpr(*records.columns, "rows_before + row - first_row AS seq")
 
 

@@ -69,7 +69,7 @@ class TextFolder:
 
         `task` says which task reads a split. Its records stay together and in order, and keep its other columns.
         """
-        carried = splits.drop("task", "end").schema
+        carried = splits.drop("start", "end").schema
         splits = self._with_quote_state(splits, tasks) if multiline else splits.withColumn("in_quotes", F.lit(False))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearlane.llm.steps import store_step
@@ -44,5 +44,5 @@ def follow_to_roots(parents: np.ndarray) -> np.ndarray:
     return parents
 
 
-def _link(node: str, neighbour: str):
+def _link(node: str, neighbour: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))

@@ -12,6 +12,7 @@ the shingles themselves. Everything runs as Spark SQL expressions.
 """
 
 import math
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -76,7 +77,7 @@ def _contained(
 
     def is_minimum(gap: str, item_partition: Column) -> Column:
         """Whether a hash is the first of its bin, at the signature length of a pair of partitions."""
-        widths = F.expr(f"array({', '.join(f'{width}L' for width in _bin_widths(threshold, miss_rate))})")
+        widths = F.expr(f"array({', '.join(f'{bin_width}L' for bin_width in _bin_widths(threshold, miss_rate))})")
         return F.col(gap) >= widths[F.col("partition") * _PARTITIONS + item_partition]
 
     index = _signatures(items, "item").toDF("item", "item_partition", "hash", "item_gap")
@@ -86,14 +87,13 @@ def _contained(
     candidates = store_step(collisions.where(in_both).select(*KEY, "item").distinct())
 
     item_shingles = items.select("item", "item_id", _shingles(width).alias("shingles"))
-    item_shingles = item_shingles.select(
-        "item", "item_id", F.size("shingles").cast("long").alias("item_shingles"), F.explode_outer("shingles")
-    )
+    size, shingle = F.size("shingles").cast("long"), F.explode_outer("shingles")
+    item_shingles = item_shingles.select("item", "item_id", size.alias("item_shingles"), shingle.alias("shingle"))
     suspects = join_findings(documents.select("doc_id", "text"), candidates.select(*KEY), "left_semi")
     suspects = suspects.select(F.struct(*KEY).alias("document"), "row.text").distinct()
     shared = (
-        suspects.select("document", F.explode(_shingles(width)))
-        .join(hinted(item_shingles), "col")
+        suspects.select("document", F.explode(_shingles(width)).alias("shingle"))
+        .join(hinted(item_shingles), "shingle")
         .groupBy("document", "item", "item_id", "item_shingles")
         .agg(F.count("*").alias("shared_shingles"))
         .join(candidates.select(F.struct(*KEY).alias("document"), "item"), ["document", "item"], "left_semi")
@@ -103,7 +103,7 @@ def _contained(
     return verified.where(F.col("containment") >= threshold)
 
 
-def _per_shingle(width: int, combine) -> Column:
+def _per_shingle(width: int, combine: Callable[..., Column]) -> Column:
     """The distinct values of `combine` over each run of `width` words of the text."""
 
     def over(words: Column) -> Column:

@@ -222,7 +222,7 @@ def _next_character(text: Column, at: Column) -> Column:
     return F.coalesce(*(F.when(is_boundary(ahead), at + ahead) for ahead in range(3)), at + 3)
 
 
-def _keyed(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
+def _keyed(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """New columns behind the document keys of these rows of a batch."""
     return pa.record_batch({name: batch[name].take(rows) for name in KEY} | columns)
 

@@ -13,7 +13,7 @@ from clearlane.operators.cleaning import training_reports
 from clearlane.operators.features import FEATURE_COLUMNS, loads_by, merge_features
 from clearlane.sources.exports import parse_exports, read_exports
 from clearlane.sources.models import load_model, load_models, model_in_service, model_rows, save_model
-from clearlane.sources.scratch import materialize_measuring, scratch_folder, small_frame
+from clearlane.sources.scratch import materialize, materialize_measuring, scratch_folder, small_frame
 from clearlane.sources.store import has_version_tagged, read_table, replace_table
 from clearlane.sources.tables import CSV_LINES, REPORTS
 
@@ -50,8 +50,7 @@ def run_sampled_training(
     exports = read_exports(spark, folder, multiline)
     records = training_reports(exports.records).select("report_ref", "street", "severity")
     drawn = sampling.draw_fraction(records, "report_ref", fraction, seed).drop("report_ref")
-    drawn, measured = materialize_measuring(drawn, size=F.count("*"))
-    sample = sampling.keep_smallest(drawn, cap, ties=["street", "severity"]) if measured["size"] > cap else drawn
+    sample = sampling.keep_smallest(materialize(drawn), cap, ties=["street", "severity"])
     trained = run_training(sample, model_table, name, load)
     return model_rows(spark, [load_model(spark, model_table, name)]).select(
         F.col("cluster_label").alias("label"),

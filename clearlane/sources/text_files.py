@@ -8,7 +8,7 @@ S3, GCS and Azure. They only cut bytes into lines; the lines are parsed by Spark
 import io
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from typing import BinaryIO
@@ -113,7 +113,7 @@ class TextFolder:
         in_quotes = F.aggregate("earlier", F.lit(False), lambda state, outcomes: outcomes[state.cast("int")])
         return tried.withColumn("earlier", earlier).select(*splits.columns, in_quotes.alias("in_quotes"))
 
-    def _opener(self):
+    def _opener(self) -> Callable[[str, int], io.BufferedReader]:
         files, root = FileSystem.from_uri(self.uri)
         folder = root.rpartition("/")[0] if files.get_file_info(root).is_file else root.rstrip("/")
         return lambda path, buffer_bytes: io.BufferedReader(files.open_input_file(f"{folder}/{path}"), buffer_bytes)
@@ -123,7 +123,7 @@ def text_folder(spark: SparkSession, path: str) -> TextFolder:
     return TextFolder(Location(spark, path).uri)
 
 
-def _first_record(file: BinaryIO, multiline: bool) -> str:
+def _first_record(file: io.BufferedReader, multiline: bool) -> str:
     if file.peek().startswith(_BYTE_ORDER_MARK):
         file.read(len(_BYTE_ORDER_MARK))
     for line in file:

@@ -16,11 +16,14 @@ def report_entries(decisions: DataFrame, latency_seconds: float, rules: ScoringR
     """The `text` of each entry, with its pane and its `turn` there, for decisions that still have their totals.
 
     Streets come in the order in which they were first reported. The block's turn is null, which is last.
+    Each partition has whole panes, and later ones than the partition before. Texts are made only there,
+    so that neither the shuffle nor the sampling of its ranges has to handle them.
     """
-    lines = decisions.select(*rules.pane, F.col("first_event_id").alias("turn"), decision_line(rules).alias("text"))
+    entries = decisions.unionByName(pane_metrics(decisions, rules), allowMissingColumns=True)
+    entries = entries.withColumnRenamed("first_event_id", "turn").repartitionByRange(*rules.pane)
     block = F.concat(F.lit("\n"), metrics_block(rules, f"{latency_seconds:.6f}D"), F.lit("\n"))
-    blocks = pane_metrics(decisions, rules).select(*rules.pane, block.alias("text"))
-    return lines.unionByName(blocks, allowMissingColumns=True)
+    text = F.when(F.col("events").isNull(), decision_line(rules)).otherwise(block)
+    return entries.select(*rules.pane, "turn", text.alias("text"))
 
 
 def parse_report(panes: DataFrame) -> DataFrame:

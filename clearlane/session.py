@@ -1,8 +1,10 @@
-"""Creating a Spark session, and adjusting one for the length of a block."""
+"""Creating a Spark session, adjusting one for the length of a block, and running several jobs in it at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +39,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent jobs at once, in the caller's job group. A failure is raised only when all have ended."""
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for outcome in outcomes:
+        outcome.result()

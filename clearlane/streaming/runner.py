@@ -32,6 +32,7 @@ Sink = Callable[[DataFrame, int], None]
 ARRIVALS = "arrivals"
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_ADAPTIVE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
@@ -130,10 +131,10 @@ class Run:
         """Like `start` for a windowed aggregate: `sink` gets only batches that close windows, and cached.
 
         `arrivals` can be None only for windows on the wall clock, where no row is late. Spark turns adaptive
-        execution off for a stream with state. The sink gets it back, for its joins need it to split hot panes.
+        execution off for a stream with state. The sink gets it back, to split hot panes and to size its files.
         """
         spark = windows.sparkSession
-        adaptive, control = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}, self.control(spark)
+        adaptive, control = {_ADAPTIVE: spark.conf.get(_ADAPTIVE), _ADAPTIVE_CACHES: "true"}, self.control(spark)
 
         def on_windows(closed: DataFrame, batch_id: int) -> None:
             # Counting also runs the whole batch, which the state store needs even if the sink skips it.
@@ -151,13 +152,13 @@ class Run:
             with timer.paused(), cached(batch.withColumns(judged).drop("arrival", "due")) as rows:
                 counts = F.count_if("is_closed"), F.count("late"), F.count("reject"), F.max("settled")
                 closed, late, rejects, open_until = rows.agg(*counts).first()
-                if rejects:
-                    self._set_aside(rows, "reject", "quarantine", batch_id)
-                if late:
-                    self._set_aside(rows, "late", "late", batch_id)
-                    log.warning("%d rows came after their window was written; they are in %s", late, self.table("late"))
-                if closed:
-                    with configured(rows.sparkSession, adaptive):
+                with configured(rows.sparkSession, adaptive):
+                    if rejects:
+                        self._set_aside(rows, "reject", "quarantine", batch_id)
+                    if late:
+                        self._set_aside(rows, "late", "late", batch_id)
+                        log.warning("%d rows came after their window was written; see %s", late, self.table("late"))
+                    if closed:
                         sink(rows.where("is_closed").select(windows.columns), batch_id)
                 if open_until is not None:
                     control.note_open_until(open_until)
@@ -174,7 +175,8 @@ class Run:
         return lambda rows, batch_id: append_by_day(rows, self.table(table), batch_id, time)
 
     def _set_aside(self, rows: DataFrame, column: str, table: str, batch_id: int) -> None:
-        self.append_to(table, "arrived_at")(rows.where(F.col(column).isNotNull()).select(f"{column}.*"), batch_id)
+        aside = rows.where(F.col(column).isNotNull()).select(f"{column}.*")
+        self.append_to(table, "arrived_at")(aside.hint("rebalance"), batch_id)
 
     def _watermark_before(self, spark: SparkSession, batch_id: int) -> int:
         """The epoch microseconds up to which earlier batches have closed windows, as the checkpoint has them."""

@@ -15,6 +15,7 @@ from clearlane.operators.joins import attach, computed_once
 from clearlane.operators.report import PANE_END, parse_report, report_entries
 from clearlane.operators.spatial import locate_events
 from clearlane.rules import STANDARD, ScoringRules
+from clearlane.session import run_together
 from clearlane.sources.daily import DAY, append_by_day, content_folders, with_day
 from clearlane.sources.folders import literal_path
 from clearlane.sources.models import model_in_service
@@ -72,18 +73,26 @@ def start_rerouting(
         totals = windowed_totals(run.watermarked(located), "arrived_at", rules)
         arrivals = replace(arrivals, settled=F.when(on_grid("lat", "lon", rules.grid_size), arrivals.settled))
 
+    write_decisions, write_metrics = (run.append_to(table, "window_start") for table in ("decisions", "metrics"))
+
+    def write_report(entries: DataFrame, batch_id: int) -> None:
+        order = DAY, *rules.pane, F.asc_nulls_last("turn")
+        append_by_day(entries.sortWithinPartitions(*order).select("text", DAY), run.table("report"), batch_id, None, "text")
+        for entry in entries.orderBy(*order).take(console_lines) if console_lines else ():
+            print(entry.text)
+
     def write(closed: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
-        with cached(scoring.decide(closed, model, rules)) as decisions:
-            run.append_to("decisions", "window_start")(decisions.select(scoring.decision_columns(rules)), batch_id)
-            entries = with_day(report_entries(decisions, time.monotonic() - began, rules), "window_start")
-            run.append_to("metrics", "window_start")(scoring.pane_metrics(closed, rules), batch_id)
-
-            order = DAY, *rules.pane, F.asc_nulls_last("turn")
-            report = entries.repartitionByRange(*rules.pane).sortWithinPartitions(*order)
-            append_by_day(report.select("text", DAY), run.table("report"), batch_id, None, "text")
-            for entry in entries.orderBy(*order).take(console_lines) if console_lines else ():
-                print(entry.text)
+        # Rebalanced, a batch has as many files as its size calls for, and not two for each partition of state.
+        with cached(scoring.decide(closed, model, rules).hint("rebalance", *rules.pane)) as decisions:
+            decisions.count()
+            entries = report_entries(decisions, time.monotonic() - began, rules)
+            run_together(
+                closed.sparkSession,
+                lambda: write_report(with_day(entries, "window_start"), batch_id),
+                lambda: write_decisions(decisions.select(scoring.decision_columns(rules)), batch_id),
+                lambda: write_metrics(scoring.pane_metrics(decisions, rules), batch_id),
+            )
 
     return run.start_on_closed(totals.drop("window"), arrivals, write)
 

@@ -89,6 +89,12 @@ def test_rerouting(spark, awkward_data, resumed):
     assert_rerouting_is_whole(spark, resumed(scoring.start_rerouting), awkward_data)
 
 
+@pytest.mark.parametrize("table", ["decisions", "metrics", "report", "quarantine"])
+def test_a_small_batch_adds_one_file_per_date(spark, resumed, table):
+    pieces = content_folders(spark, resumed(scoring.start_rerouting).table(table))
+    assert {len(list(Path(piece).glob("part-*"))) for piece in pieces} == {1}
+
+
 @pytest.mark.parametrize(
     ("job", "table", "definition"),
     [

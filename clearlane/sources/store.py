@@ -8,8 +8,9 @@ table that is *appended to* keeps one `batch=N` folder per write, and all of the
 that grows without end is split by date first; see `daily`. Each table has one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +68,31 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(name.removeprefix(BATCH)) for name in names if name.startswith(BATCH))
 
 
+def batches_before(spark: SparkSession, table: str, before: int | None, after: int = -1) -> Iterator[int]:
+    """The batches between two numbers, newest first.
+
+    Given `before`, numbers are tried one by one from there and nothing is listed. So a stream that looks
+    back to its last write pays for the batches since then, however long it has been running.
+    """
+    if before is None:
+        return (batch_id for batch_id in reversed(batch_ids(spark, table)) if batch_id > after)
+    numbers = range(before - 1, after, -1)
+    return (batch_id for batch_id in numbers if Location(spark, f"{table}/{BATCH}{batch_id}").exists())
+
+
+def last_batch(spark: SparkSession, table: str, before: int | None = None) -> list[int]:
+    """The newest batch, or the newest one numbered below `before`, in a list that is empty if there is none."""
+    return list(islice(batches_before(spark, table, before), 1))
+
+
 def read_batches(spark: SparkSession, table: str, ids: Sequence[int], schema: StructType | str) -> DataFrame:
     """The rows of some batches of a table that is not split further; no rows for no batches."""
     return spark.read.schema(schema).parquet(*(f"{literal_path(table)}/{BATCH}{batch_id}" for batch_id in ids))
 
 
 def read_last_batch(spark: SparkSession, table: str, schema: StructType | str, before: int | None = None) -> DataFrame:
-    """The newest batch, or the newest one numbered below `before`; no rows if there is none."""
-    earlier = [batch_id for batch_id in batch_ids(spark, table) if before is None or batch_id < before]
-    return read_batches(spark, table, earlier[-1:], schema)
+    """The rows of `last_batch`; no rows if there is none."""
+    return read_batches(spark, table, last_batch(spark, table, before), schema)
 
 
 def read_days(

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clearlane.functions.clock import plus_seconds
+from clearlane.functions.clock import plus_seconds, utc_date
 from clearlane.model import Model
 from clearlane.operators import timeline
 from clearlane.operators.scoring import with_level
 from clearlane.rules import STANDARD, ScoringRules
+from clearlane.sources.daily import DAY, append_by_day
 from clearlane.sources.models import model_in_service
 from clearlane.sources.store import append_batch, batch_ids, read_batches, read_last_batch
 from clearlane.sources.tables import EVENTS
@@ -75,7 +76,7 @@ def start_alerts(
     raise_after: int = RAISE_AFTER,
     clear_after: int = CLEAR_AFTER,
 ) -> StreamingQuery:
-    """Append a 'raised' and later a 'cleared' row for each alert to the `notices` table."""
+    """Append a 'raised' and later a 'cleared' row for each alert to the `notices` table, each under its own date."""
     table = run.table("spells")
 
     def advance(closed: DataFrame, batch_id: int) -> None:
@@ -88,7 +89,8 @@ def start_alerts(
 
         kinds = f"if(unix_seconds(raised_at) > {since}, 'raised', NULL), if(cleared_at IS NULL, NULL, 'cleared')"
         notices = _as_alerts(spells, rules).selectExpr(f"explode(array_compact(array({kinds}))) AS notice", "*")
-        append_batch(notices, run.table("notices"), batch_id)
+        day = F.when(F.col("notice") == "raised", utc_date("raised_at")).otherwise(utc_date("cleared_at"))
+        append_by_day(notices.withColumn(DAY, day), run.table("notices"), batch_id, None)
 
     loads = closed_totals(events, run, rules).select(*rules.pane, "street", "load")
     return run.start_on_closed(loads, Arrivals.in_windows(events, rules.window_seconds), advance)

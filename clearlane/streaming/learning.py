@@ -15,7 +15,7 @@ from clearlane.operators.kmeans import FIXED_BIN, Assignment, Histogram, assign_
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.models import model_in_service, models_from_rows, required
 from clearlane.sources.scratch import small_frame
-from clearlane.sources.store import append_batch, batch_ids, read_appended, read_last_batch
+from clearlane.sources.store import append_batch, last_batch, read_appended, read_last_batch
 from clearlane.sources.tables import EVENTS, MODELS
 from clearlane.streaming.replay import replay
 from clearlane.streaming.runner import Arrivals, Run
@@ -77,7 +77,7 @@ def start_online_learning(
     def learn(closed: DataFrame, batch_id: int) -> None:
         spark = closed.sparkSession
         state = FadingCentroids(np.array(model.centroids), np.ones(len(model.clusters)))
-        if any(earlier < batch_id for earlier in batch_ids(spark, run.table("history"))):
+        if last_batch(spark, run.table("history"), before=batch_id):
             stored = _latest_period(spark, run, batch_id).orderBy("cluster_id").select("centroid", "weight")
             state = FadingCentroids(*np.array(stored.take(len(model.clusters))).T)
 

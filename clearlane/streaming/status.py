@@ -14,7 +14,7 @@ from clearlane.operators.joins import attach
 from clearlane.operators.scoring import alternatives, shortlists, with_level
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.models import model_in_service
-from clearlane.sources.store import append_batch, batch_ids, read_batches
+from clearlane.sources.store import append_batch, batches_before, last_batch, read_batches
 from clearlane.sources.tables import EVENTS
 from clearlane.streaming.replay import replay
 from clearlane.streaming.runner import Arrivals, Run
@@ -37,20 +37,23 @@ def _merge(statuses: DataFrame, rules: ScoringRules) -> DataFrame:
     return merged.select(*rules.area, "street", "latest.*", "last_high_at", "windows_seen")
 
 
-def _parts(spark: SparkSession, run: Run) -> tuple[list[int], list[int]]:
+def _parts(spark: SparkSession, run: Run, before: int | None) -> tuple[list[int], list[int]]:
     """The batch of the latest snapshot, if any, and the batches of the changes since."""
-    snapshot = batch_ids(spark, run.table(_SNAPSHOTS))[-1:]
-    return snapshot, [batch for batch in batch_ids(spark, run.table(_CHANGES)) if batch > max(snapshot, default=-1)]
+    snapshot = last_batch(spark, run.table(_SNAPSHOTS), before)
+    return snapshot, list(batches_before(spark, run.table(_CHANGES), before, after=max(snapshot, default=-1)))
 
 
-def read_status(spark: SparkSession, run: Run, rules: ScoringRules = STANDARD) -> DataFrame:
-    """Each street's latest decision, when it was last HIGH, and how many decisions it has had."""
+def read_status(spark: SparkSession, run: Run, rules: ScoringRules = STANDARD, before: int | None = None) -> DataFrame:
+    """Each street's latest decision, when it was last HIGH, and how many decisions it has had.
+
+    With `before`, the table as it stood before the batch of that number.
+    """
     advice = ", ".join(f"{name} string" for name in rules.alternative_columns)
     schema = (
         f"{rules.area_schema}, street string, window_start timestamp, load double, level string, {advice}, "
         "last_high_at timestamp, windows_seen bigint"
     )
-    snapshot, changes = _parts(spark, run)
+    snapshot, changes = _parts(spark, run, before)
     rows = read_batches(spark, run.table(_SNAPSHOTS), snapshot, schema)
     rows = rows.union(read_batches(spark, run.table(_CHANGES), changes, schema))
     return _merge(rows, rules) if len(snapshot + changes) > 1 else rows
@@ -76,8 +79,8 @@ def start_street_status(
     def upsert(closed: DataFrame, batch_id: int) -> None:
         spark = closed.sparkSession
         append_batch(_changes(closed, model, rules), run.table(_CHANGES), batch_id)
-        if len(_parts(spark, run)[1]) >= snapshot_every:
-            append_batch(read_status(spark, run, rules), run.table(_SNAPSHOTS), batch_id)
+        if len(_parts(spark, run, batch_id + 1)[1]) >= snapshot_every:
+            append_batch(read_status(spark, run, rules, batch_id + 1), run.table(_SNAPSHOTS), batch_id)
 
     totals = closed_totals(events, run, rules).drop("window")
     return run.start_on_closed(totals, Arrivals.in_windows(events, rules.window_seconds), upsert)

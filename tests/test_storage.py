@@ -13,7 +13,7 @@ from clearlane.sources import channels
 from clearlane.sources.channels import MessageFolder, Topic, from_kafka_records, open_channel
 from clearlane.sources.folders import Location, commit
 from clearlane.sources.scratch import materialize, scratch_folder, scratch_scope, small_frame
-from clearlane.sources.store import append_batch, read_last_batch, read_table, replace_table
+from clearlane.sources.store import append_batch, batches_before, last_batch, read_last_batch, read_table, replace_table
 from clearlane.sources.tables import MESSAGES
 from tests.helpers import MODEL, at, frame, payload, rows_of, write_files
 
@@ -36,6 +36,18 @@ def test_a_batch_is_stored_once(spark, tmp_path):
     assert sizes == [2, 1, 0]
 
 
+def test_a_stream_finds_its_last_batches_without_listing_its_history(spark, tmp_path, monkeypatch):
+    table = write_files(tmp_path, {f"batch={batch_id}/part": "" for batch_id in range(0, 3_000, 3)})
+    assert (last_batch(spark, table), list(batches_before(spark, table, None, after=2_991))) == ([2_997], [2_997, 2_994])
+
+    asked, exists = [], Location.exists
+    monkeypatch.delattr(Location, "children")
+    monkeypatch.setattr(Location, "exists", lambda location: asked.append(location) or exists(location))
+    assert (last_batch(spark, table, before=2_997), len(asked)) == ([2_994], 3)
+    assert list(batches_before(spark, table, 3_000, after=2_991)) == [2_997, 2_994]
+    assert last_batch(spark, table, before=0) == []
+
+
 def test_the_second_of_two_racing_writers_fails_unseen(spark, tmp_path):
     def write(folder):
         spark.range(5).write.parquet(folder)

@@ -14,7 +14,7 @@ from clearlane.model import Cluster, Model, Scaler
 from clearlane.rules import ScoringRules
 from clearlane.sources.daily import content_folders
 from clearlane.sources.models import save_model
-from clearlane.sources.store import read_table
+from clearlane.sources.store import read_appended, read_table
 from clearlane.sources.tables import EVENTS, MESSAGES, RELEASES
 from clearlane.streaming import alerts, archive, monitoring, releases, scoring, windows
 from clearlane.streaming.replay import replay
@@ -147,8 +147,8 @@ def test_alerts_come_as_the_stream_runs_and_silence_clears_them(spark, tmp_path,
     def notices_after(*sightings):
         feed.deliver([event(second, second, street, 9) for second, street in sightings])
         finish(alerts.start_alerts(feed.stream(), run, MODEL))
-        notices = read_table(spark, run.table("notices"))
-        return rows_of(notices.select("notice", "raised_at", "cleared_at", "high_windows"))
+        columns = "notice string, raised_at timestamp, cleared_at timestamp, high_windows bigint"
+        return rows_of(read_appended(spark, run.table("notices"), columns))
 
     raised = ("raised", at(30), None, 3)
     assert notices_after((0, "Jam"), (10, "Jam"), (20, "Jam")) == []

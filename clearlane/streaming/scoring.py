@@ -77,7 +77,8 @@ def start_rerouting(
 
     def write_report(entries: DataFrame, batch_id: int) -> None:
         order = DAY, *rules.pane, F.asc_nulls_last("turn")
-        append_by_day(entries.sortWithinPartitions(*order).select("text", DAY), run.table("report"), batch_id, None, "text")
+        texts = entries.sortWithinPartitions(*order).select("text", DAY)
+        append_by_day(texts, run.table("report"), batch_id, None, "text")
         for entry in entries.orderBy(*order).take(console_lines) if console_lines else ():
             print(entry.text)
 

@@ -38,7 +38,8 @@ def test_a_batch_is_stored_once(spark, tmp_path):
 
 def test_a_stream_finds_its_last_batches_without_listing_its_history(spark, tmp_path, monkeypatch):
     table = write_files(tmp_path, {f"batch={batch_id}/part": "" for batch_id in range(0, 3_000, 3)})
-    assert (last_batch(spark, table), list(batches_before(spark, table, None, after=2_991))) == ([2_997], [2_997, 2_994])
+    assert last_batch(spark, table) == [2_997]
+    assert list(batches_before(spark, table, None, after=2_991)) == [2_997, 2_994]
 
     asked, exists = [], Location.exists
     monkeypatch.delattr(Location, "children")

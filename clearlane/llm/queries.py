@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearlane.llm.block_scoring import Blocks
+from clearlane.llm.collocations import mine_collocations
 from clearlane.llm.columns import KEY
 from clearlane.llm.context_tree import score_with_context_tree
 from clearlane.llm.decontamination import find_contamination
+from clearlane.llm.divergence import audit_sources
 from clearlane.llm.language import identify_languages, train_language_model
 from clearlane.llm.licenses import find_notices
+from clearlane.llm.minhash import minhash_groups
 from clearlane.llm.packing import cut_pieces, pack_pieces
 from clearlane.llm.quality import apply_quality_rules, learn_quality_rules, text_statistics
 from clearlane.llm.repeats import remove_repeats
@@ -120,6 +123,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.join(scores.dropDuplicates(["document"]), "document").drop("document", "variant")
 
 
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by its pairs of words, and whether it is the one to keep."""
+    return minhash_groups(DOCUMENTS.read(spark, data_dir), shingle_words=2, percent=80)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the ten terms that mark it out most."""
+    return audit_sources(DOCUMENTS.read(spark, data_dir))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases, with the counts of the whole (a), its parts (l, r) and all words (n)."""
+    return mine_collocations(DOCUMENTS.read(spark, data_dir)).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n", "score"
+    )
+
+
 def _held_out(folds: int) -> Column:
     """One of so many folds, by a checksum of the id. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -19,7 +19,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row variant bytes count fingerprint removed kept score lang_pred item hash words length salt rank offset "
-    "sequence_id piece start ids block held_out found found_id payload sha1 record_id n_words reject a.b"
+    "sequence_id piece start ids block held_out found found_id payload sha1 record_id n_words reject a.b "
+    "node root size digest key term group part value total phrase prefix"
 ).split()
 
 
@@ -38,14 +39,14 @@ def odd_texts():
 
 
 def documents_table(rows):
-    """Rows of (doc_id, text) or (doc_id, text, lang) with all columns of the documents table."""
+    """Rows of doc_id, text and optionally lang and source, with all columns of the documents table."""
     texts = pa.array([row[1] for row in rows], pa.string())
     return pa.table(
         {
             "doc_id": pa.array([row[0] for row in rows], pa.int64()),
             "text": texts,
             "lang": pa.array([row[2] if len(row) > 2 else None for row in rows], pa.string()),
-            "source": pa.nulls(len(rows), pa.string()),
+            "source": pa.array([row[3] if len(row) > 3 else None for row in rows], pa.string()),
             "n_chars": pa.array([None if row[1] is None else len(row[1]) for row in rows], pa.int64()),
         }
     )
@@ -82,6 +83,11 @@ def stored_texts(data_dir, name="documents"):
     return list(zip(table.column(0).to_pylist(), table["text"].to_pylist()))
 
 
+def stored_documents(data_dir):
+    table = pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text", "lang", "source"])
+    return list(zip(*table.to_pydict().values()))
+
+
 def assert_meets_sql(result, name, data_dir, **views):
     """Compare those columns of a result that a SQL definition states."""
     with duckdb.connect() as connection:

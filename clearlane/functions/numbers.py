@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 # A plain decimal. A bare cast would also take "inf", "1d" and hexadecimal floats.
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# monotonically_increasing_id keeps a row's number within its task in this many low bits.
+TASK_ROW_BITS = 33
+
+
+def row_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND((1 << TASK_ROW_BITS) - 1)
+
 
 def sql_double(value: float) -> str:
     """A float as a SQL constant, without loss."""

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clearlane.sources.folders import Location, commit, literal_path
+from clearlane.functions.numbers import TASK_ROW_BITS
+from clearlane.sources.folders import Location, commit, literal_path, relative_path
 from clearlane.sources.tables import MESSAGES
 
 StartPosition = Literal["latest", "earliest"]
@@ -28,8 +29,6 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms"
 ANY_AGE = {"maxFileAge": "36500d"}
 
 _PARCELS_PER_SHELF = 1_000
-# monotonically_increasing_id keeps a row's number within its task in this many low bits.
-_TASK_ROW_BITS = 33
 
 
 def _check_start(start: str) -> None:
@@ -139,14 +138,14 @@ class MessageFolder:
         serial = F.col("serial")
         defaults = {
             "message_id": serial,
-            "topic_shard": F.shiftright(serial, _TASK_ROW_BITS).cast("int"),
-            "topic_offset": serial.bitwiseAND((1 << _TASK_ROW_BITS) - 1),
+            "topic_shard": F.shiftright(serial, TASK_ROW_BITS).cast("int"),
+            "topic_offset": serial.bitwiseAND((1 << TASK_ROW_BITS) - 1),
             "arrived_at": F.current_timestamp(),
             "sent_at": F.lit(None).cast("timestamp"),
         }
         written = Observation()
         stamped = (
-            messages.withColumn("serial", F.monotonically_increasing_id() + (logs_before << _TASK_ROW_BITS))
+            messages.withColumn("serial", F.monotonically_increasing_id() + (logs_before << TASK_ROW_BITS))
             .observe(written, F.count("*").alias("size"), F.max(defaults["topic_shard"] + 1).alias("logs"))
             .withColumns({name: value for name, value in defaults.items() if name not in messages.columns})
         )
@@ -179,7 +178,7 @@ class MessageFolder:
         messages = stream_parquet(spark, self.path, MESSAGES.schema, max_files=limit)
         backlog = self._backlog(spark, job_folder, start)
         # A condition on the file name alone is checked against the listing, so these files are not opened.
-        path = _relative_path(spark, F.col("_metadata.file_path"), self.path)
+        path = relative_path(F.col("_metadata.file_path"), Location(spark, self.path))
         if backlog["last_parcel"]:
             is_later = F.substring_index(path, "/", 2) > backlog["last_parcel"]
             messages = messages.where(is_later | ~path.startswith("shelf-"))
@@ -210,13 +209,6 @@ class MessageFolder:
         return json.loads(noted.read_text())
 
 
-def _relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
-    """Turn the URI of a file into its path within a folder."""
-    path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(Location(spark, folder).absolute_path.rstrip("/")) + 2))
-
-
 Channel = Topic | MessageFolder
 
 

@@ -1,22 +1,27 @@
 """CSV exports of congestion reports, each file read by its own header.
 
-Spark's CSV reader binds one schema by position to every file, but exports differ in their column order.
-So one short read of each file finds where it keeps each column. Then all lines are read once, in splits
-of equal size, parsed by position, and each record's fields are picked by its file's layout. A folder and
-a table of lines go through the same parser, and a folder's records are never shuffled.
+Spark's CSV reader binds one schema by position to every file, but exports differ in their column order. So
+the folder is listed through Hadoop, and one short read of each file finds where it keeps each column. Spark's
+text source then scans the files of each such layout, and each record's fields are picked by position. A
+folder and a table of lines go through the same parser, and a folder's records are never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearlane.functions.numbers import parse_decimal
 from clearlane.operators.ranking import with_sum_before
-from clearlane.sources.scratch import materialize, materialize_measuring, small_frame
-from clearlane.sources.text_files import SPLIT_BYTES, text_folder
+from clearlane.sources import csv_records
+from clearlane.sources.csv_records import Header, fields_of, has_text, unquoted
+from clearlane.sources.folders import FileTree, for_each_path, list_tree
+from clearlane.sources.scratch import materialize, small_frame
+from clearlane.sources.text_files import SPLIT_BYTES, LineScanner
 
 SUFFIX = ".csv"
 
@@ -37,11 +42,6 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_HEADERS_PER_TASK = 500
-_TASKS_PER_BAND = 1_000
-_DIALECT = {"escape": '"'}
-_HEADER_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-
 
 @dataclass(frozen=True)
 class Exports:
@@ -58,49 +58,55 @@ class Exports:
 
 def read_exports(
     spark: SparkSession,
-    folder: str,
+    folder: str | FileTree,
     multiline: bool = False,
     with_note: bool = False,
-    only: Mapping[str, int] | None = None,
     split_bytes: int = SPLIT_BYTES,
 ) -> Exports:
-    """Read the .csv files at any depth of a folder, or `only` those of the given relative paths and sizes.
+    """Read the .csv files at any depth of a folder, hidden or not, or the files of a listing.
 
     Lines of nothing but spaces and tabs are skipped, and the first other one is a file's header. A record
     is one line, so a stray quote spoils no other record; with `multiline`, quoted fields can span lines.
     """
-    source = text_folder(spark, folder)
-    sizes = dict(sorted((source.sizes(SUFFIX) if only is None else only).items()))
-    *offsets, total = accumulate(sizes.values(), initial=0)
-    files = small_frame(spark, zip(sizes, sizes.values(), offsets), "file_path string, size long, offset long")
-    headers = source.with_headers(files.repartition(len(sizes) // _HEADERS_PER_TASK + 1), multiline)
-    layouts, field_names = _layouts(headers, with_note)
-
-    # The files are laid end to end by name and cut evenly, into at least one share for each core.
-    share = min(split_bytes, total // spark.sparkContext.defaultParallelism + 1)
-    tasks = f"explode(sequence((offset + body_start) div {share}, (offset + size - 1) div {share})) AS task"
-    splits = layouts.where("body_start < size").selectExpr("*", tasks).selectExpr(
-        "file_path",
-        "place",
-        "int(task) AS task",
-        f"greatest(task * {share} - offset, body_start) AS start",
-        f"least((task + 1) * {share} - offset, size) AS end",
-    )
-    lines = source.read_splits(splits, total // share + 1, multiline).where(_has_text())
-    line_order = F.struct("task", F.monotonically_increasing_id().alias("row"))
-    return Exports(_describe(layouts), _typed(lines.withColumn("line_order", line_order), field_names))
+    tree = list_tree(spark, folder, SUFFIX) if isinstance(folder, str) else folder
+    headers, layouts = _read_headers(tree, multiline), defaultdict(list)
+    for path, header in headers.items():
+        if header.size < tree.sizes[path]:
+            places = tuple(header.names.index(name) if name in header.names else -1 for name in COLUMNS)
+            layouts[places, header.lines].append(path)
+
+    # There is a split for each core at least, and every header lies within its file's first.
+    share = sum(tree.sizes.values()) // spark.sparkContext.defaultParallelism + 1
+    scanner = LineScanner(spark, tree, max([min(split_bytes, share), *(header.size for header in headers.values())]))
+
+    def scan(places: tuple[int, ...], header_lines: int, paths: list[str]) -> DataFrame:
+        body = scanner.scan(paths).where(f"split > 0 OR row >= {header_lines}")
+        return body.withColumn("places", F.expr(f"array{places}"))
+
+    scans = [scan(*layout, paths) for layout, paths in layouts.items()] or [scan((-1,) * len(COLUMNS), 0, [])]
+    as_records = csv_records.multiline_records if multiline else csv_records.one_line_records
+    lines = as_records(reduce(DataFrame.union, scans)).withColumn("line_order", F.struct("split", "row"))
+    lacking = (",".join(name for name in REQUIRED_HEADERS if name not in own.names) for own in headers.values())
+    files = ((path, names or None) for path, names in zip(headers, lacking))
+    return Exports(small_frame(spark, files, "file_path string, missing_columns string"), _typed(lines, with_note))
 
 
 def parse_exports(lines: DataFrame) -> Exports:
     """Parse the .csv files in a table of file_path, line_no and line_text, as `read_exports` would."""
     lines = lines.where(F.col("file_path").endswith(SUFFIX))
-    text_line = F.when(_has_text(), F.col("line_no"))
+    text_line = F.when(has_text(), F.col("line_no"))
     headers = lines.groupBy("file_path").agg(
-        F.min(text_line).alias("header_line"), F.min_by("line_text", text_line).alias("header")
+        F.min(text_line).alias("header_line"), F.coalesce(F.min_by("line_text", text_line), F.lit("")).alias("header")
     )
-    layouts, field_names = _layouts(headers)
-    placed = lines.where(_has_text()).join(layouts, "file_path").where(F.col("line_no") > F.col("header_line"))
-    return Exports(_describe(layouts), _typed(placed.withColumnRenamed("line_no", "line_order"), field_names))
+    named = headers.withColumn("fields", fields_of("header"))
+    named = named.withColumn("names", F.expr(f"transform(fields, field -> {unquoted('field')})"))
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in COLUMNS)
+    absent = ", ".join(f"if(array_contains(names, '{name}'), NULL, '{name}')" for name in REQUIRED_HEADERS)
+    described = f"array({places}) AS places", f"nullif(concat_ws(',', {absent}), '') AS missing_columns"
+    layouts = materialize(named.selectExpr("file_path", "header_line", *described))
+    placed = lines.where(has_text()).join(layouts, "file_path").where(F.col("line_no") > F.col("header_line"))
+    records = _typed(placed.withColumnRenamed("line_no", "line_order"), with_note=False)
+    return Exports(layouts.select("file_path", "missing_columns"), records)
 
 
 def numbered(records: DataFrame) -> DataFrame:
@@ -110,49 +116,37 @@ def numbered(records: DataFrame) -> DataFrame:
     only the splits' sizes are sorted. The records are stored first, so that they are parsed only once.
     """
     stored = materialize(records).select("*", "line_order.*")
-    band = F.floor(F.col("task") / _TASKS_PER_BAND).alias("band")
-    splits = stored.groupBy(band, "task", "file_path").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
-    shifts = with_sum_before(materialize(splits), "band", ["task", "file_path"], "size", "rows_before")
-    numbering = stored.join(materialize(shifts), ["task", "file_path"], "left")
+    splits = stored.groupBy("file_path", "split").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
+    shifts = with_sum_before(materialize(splits), "file_path", ["split"], "size", "rows_before")
+    numbering = stored.join(materialize(shifts), ["file_path", "split"], "left")
     return numbering.selectExpr(*records.columns, "rows_before + row - first_row AS seq")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file_path of every file under a folder, CSV or not. No content is read."""
-    return small_frame(spark, zip(text_folder(spark, folder).sizes()), "file_path string")
+    return small_frame(spark, zip(list_tree(spark, folder).sizes), "file_path string")
 
 
-def _has_text() -> Column:
-    return F.btrim("line_text", F.lit(" \t")) != ""
+def _read_headers(tree: FileTree, multiline: bool) -> Mapping[str, Header]:
+    root, paths = tree.root.without_checksums(), list(tree.sizes)
 
+    def read(path: str) -> Header:
+        with closing(root.child(path).first_lines(csv_records.MAX_RECORD_BYTES)) as lines:
+            return csv_records.read_header(lines, multiline)
 
-def _layouts(headers: DataFrame, with_note: bool = False) -> tuple[DataFrame, list[str]]:
-    """Replace each file's header by `place`, its columns' positions, and name the fields worth parsing."""
-    quoted = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit(_HEADER_FIELD))
-    names = F.transform(quoted, lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"))
-    columns = {name: column for name, column in COLUMNS.items() if with_note or column != "note"}
-    places = [F.expr(f"nullif(int(array_position(header, '{name}')), 0) AS {to}") for name, to in columns.items()]
-    layouts, measured = materialize_measuring(
-        headers.withColumn("header", names).withColumn("place", F.struct(*places)).drop("header"),
-        width=F.max(F.greatest(*(f"place.{column}" for column in columns.values()))),
-    )
-    return layouts, [f"field_{position}" for position in range(1, (measured["width"] or 1) + 1)]
-
-
-def _describe(layouts: DataFrame) -> DataFrame:
-    absent = [F.when(F.col(f"place.{COLUMNS[header]}").isNull(), header) for header in REQUIRED_HEADERS]
-    return layouts.select("file_path", F.nullif(F.concat_ws(",", *absent), F.lit("")).alias("missing_columns"))
-
-
-def _typed(lines: DataFrame, field_names: Sequence[str]) -> DataFrame:
-    fields = F.from_csv("line_text", ", ".join(f"{name} string" for name in field_names), _DIALECT)
-    placed = lines.select("file_path", "line_order", "place", F.inline_outer(F.array(fields)))
-    wanted = lines.schema["place"].dataType.names
-    field = {column: f"elt(place.{column}, {', '.join(field_names)})" for column in wanted}
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    wanted_texts = (column for column in TEXT_COLUMNS.values() if column in wanted)
-    texts = [F.expr(f"if({field[c]} IN ({tokens}), NULL, {field[c]}) AS {c}") for c in wanted_texts]
-    numbers = [parse_decimal(field[column]).alias(column) for column in NUMBER_COLUMNS.values()]
-    # Unpacking through a generator keeps later filters from being pushed down and parsing everything again.
-    records = placed.select("file_path", "line_order", F.array(F.struct(*texts, *numbers)).alias("record"))
-    return records.select("file_path", "line_order", F.inline_outer("record"))
+    return dict(zip(paths, for_each_path(paths, read)))
+
+
+def _typed(lines: DataFrame, with_note: bool) -> DataFrame:
+    """Parse each `line_text` by its `places`: for each of the `COLUMNS`, the number of its field from 0, or -1."""
+    kept = "file_path", "line_order"
+    wanted = {column: number for number, column in enumerate(COLUMNS.values()) if with_note or column != "note"}
+    # Unpacking through generators keeps projections and filters from being pushed down and parsing a line again.
+    split = lines.select(*kept, "places", F.explode_outer(F.array(fields_of("line_text"))).alias("fields"))
+    picked = split.selectExpr(*kept, *(f"get(fields, places[{number}]) AS {name}" for name, number in wanted.items()))
+    values = picked.selectExpr(*kept, *(f"{unquoted(name)} AS {name}" for name in wanted))
+
+    texts = (f"if({name} IN {NULL_TOKENS}, NULL, {name}) AS {name}" for name in TEXT_COLUMNS.values() if name in wanted)
+    numbers = (parse_decimal(name).alias(name) for name in NUMBER_COLUMNS.values())
+    records = values.select(*kept, F.array(F.struct(*map(F.expr, texts), *numbers)).alias("record"))
+    return records.select(*kept, F.inline_outer("record"))

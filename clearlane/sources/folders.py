@@ -1,13 +1,24 @@
 """The few file system calls that the library needs, on any file system that Spark can reach."""
 
+import copy
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import cached_property
 from string import punctuation
+from typing import TypeVar
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+Result = TypeVar("Result")
+
+_CALLS_AT_ONCE = 32
+_FIRST_READ_BYTES = 1 << 10
 
 
 class Location:
@@ -15,10 +26,28 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._is_temporary = False
 
+    def child(self, path: str) -> "Location":
+        """The place at a relative path from this one."""
+        child = copy.copy(self)
+        child.address = f"{self.address}/{path}".rstrip("/")
+        child._path, child._is_temporary = self._new_path(f"{child.address}/"), False
+        return child
+
+    @cached_property
+    def address(self) -> str:
+        """The full address as Hadoop and Spark take it, without a last slash."""
+        return self._fs.makeQualified(self._path).toString().rstrip("/")
+
+    @property
+    def resolved_uri(self) -> str:
+        """The URI of this place, which must exist, on the file system that really holds it."""
+        return self._fs.resolvePath(self._path).toUri().toString()
+
     @property
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme or host."""
@@ -26,15 +55,18 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The full address, by which PyArrow finds the same place."""
-        return re.sub("^s3[an]:", "s3:", quote(self._fs.makeQualified(self._path).toUri().toString(), punctuation))
+        """The full address, by which PyArrow finds the same place. It must exist."""
+        return re.sub("^s3[an]:", "s3:", quote(self.resolved_uri, punctuation))
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def has_content(self) -> bool:
         """True for a file, and for a folder that holds anything that is not hidden."""
-        return self._fs.isFile(self._path) or bool(self.children())
+        return self.is_file() or bool(self.children())
 
     def size(self) -> int:
         """Bytes in this file or anywhere under this folder."""
@@ -47,15 +79,28 @@ class Location:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self._fs.isDirectory(self._path):
             return []
+        names = self._names(self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def entries(self, suffix: str | tuple[str, ...]) -> tuple[list[str], dict[str, int]]:
+        """The names of all folders in this one, and the bytes of each file that ends in the suffix."""
+        statuses, folders, files = self._fs.listStatus(self._path), [], {}
+        for name, status in zip(self._names(statuses), statuses):
+            if status.isDirectory():
+                folders.append(name)
+            elif name.endswith(suffix):
+                files[name] = status.getLen()
+        return folders, files
+
+    def _names(self, statuses: Sequence) -> list[str]:
         jvm = self._spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         if not len(paths):
             return []
         # Asking each entry for its name takes three calls into the JVM, so fetch "{path,path,...}" instead.
         listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         parent = paths[0].toString().rpartition("/")[0]
-        names = f",{listing[1:-1]}".split(f",{parent}/")[1:]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -75,6 +120,31 @@ class Location:
         finally:
             stream.close()
 
+    def first_lines(self, max_bytes: int) -> Iterator[bytes]:
+        """The lines of this file with their line feeds, read only as far as they are asked for."""
+        stream, rest, taken = self._fs.open(self._path), b"", 0
+        try:
+            while block := stream.readNBytes(max(taken, _FIRST_READ_BYTES)):
+                *lines, rest = (rest + block).split(b"\n")
+                yield from (line + b"\n" for line in lines)
+                if (taken := taken + len(block)) >= max_bytes:
+                    raise ValueError(f"the first lines of {self.address} take over {max_bytes} bytes")
+            if rest:
+                yield rest
+        finally:
+            stream.close()
+
+    def without_checksums(self) -> "Location":
+        """The same place, read as it is. Hadoop cannot even name the checksum of a local file with a colon."""
+        plain = copy.copy(self)
+        plain._fs = self._fs.getRawFileSystem() if self.address.startswith("file:") else self._fs
+        return plain
+
+    def set_changed_at(self, epoch_seconds: int) -> None:
+        self._fs.setTimes(self._path, epoch_seconds * 1000, -1)
+        if self._fs.getFileStatus(self._path).getModificationTime() != epoch_seconds * 1000:
+            raise OSError(f"the file system of {self.address} cannot set the times of files")
+
     def rename(self, target: "Location") -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self._path} to {target._path}")
@@ -95,6 +165,62 @@ class Location:
         self._fs.cancelDeleteOnExit(self._path)
 
 
+class OwnFolders:
+    """The output folders that a run has itself put in place, which are the only ones that it may remove.
+
+    They are remembered only for a run that `will_remove` some, as an endless job would otherwise pile them up.
+    """
+
+    def __init__(self, will_remove: bool = True):
+        self._will_remove = will_remove
+        self._folders: set[str] = set()
+
+    def __contains__(self, folder: str) -> bool:
+        return folder in self._folders
+
+    def add(self, folders: Iterable[str]) -> None:
+        if self._will_remove:
+            self._folders.update(folders)
+
+    def remove(self, spark: SparkSession, folder: str) -> None:
+        if folder not in self:
+            raise PermissionError(f"{folder} was not written by this run")
+        own = Location(spark, folder)
+        own._fs.delete(own._path, True)
+        self._folders.remove(folder)
+
+
+@dataclass(frozen=True)
+class FileTree:
+    """Some files under a folder: the bytes of each by its path from there."""
+
+    root: Location
+    sizes: Mapping[str, int]
+
+
+def list_tree(spark: SparkSession, path: str, suffix: str | tuple[str, ...] = "") -> FileTree:
+    """The files at any depth of a folder that end in the suffix, hidden or not. A single file is a tree of one."""
+    root, sizes, level = Location(spark, path), {}, [""]
+    if root.is_file():
+        parent, _, name = root.address.rpartition("/")
+        return FileTree(Location(spark, f"{parent}/"), {name: root.size()} if name.endswith(suffix) else {})
+    while level:
+        listings = zip(level, for_each_path(level, lambda folder: root.child(folder).entries(suffix)))
+        level = []
+        for folder, (folders, files) in listings:
+            level += [f"{folder}{name}/" for name in folders]
+            sizes |= {folder + name: size for name, size in files.items()}
+    return FileTree(root, dict(sorted(sizes.items())))
+
+
+def for_each_path(paths: Sequence[str], call: Callable[[str], Result]) -> list[Result]:
+    """Make a file system call for each path, many at once, as each mostly waits for an answer."""
+    if len(paths) < 2:
+        return list(map(call, paths))
+    with ThreadPoolExecutor(min(len(paths) // 8 + 1, _CALLS_AT_ONCE)) as threads:
+        return list(threads.map(call, paths))
+
+
 def commit(spark: SparkSession, table: str, write: Callable[[str], str]) -> str:
     """Add a folder to a table. `write` fills the folder it is given and returns the name it shall get."""
     attempt = f"_attempt-{uuid.uuid4().hex}"
@@ -109,3 +235,10 @@ def commit(spark: SparkSession, table: str, write: Callable[[str], str]) -> str:
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def relative_path(uri: Column, folder: Location) -> Column:
+    """Turn the URI of a file into its path within a folder."""
+    path = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(folder.absolute_path.rstrip("/")) + 2))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearlane.sources.folders import literal_path
+from clearlane.sources.folders import Location, literal_path
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,9 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(literal_path(self.path(data_dir)))
 
+    def stored_bytes(self, spark: SparkSession, data_dir: str) -> int:
+        return Location(spark, self.path(data_dir)).size()
+
 
 # The decoded live feed. Rows with the same event_id are redelivered copies.
 EVENTS = Table(

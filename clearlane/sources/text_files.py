@@ -1,174 +1,65 @@
-"""Reading the lines of CSV files in tasks, whatever the files are called.
+"""Scanning the lines of listed files with Spark's text source, whatever the files are called."""
 
-Spark's own readers pass over every name that begins with "_" or ".", even when it is asked for, and cannot
-read just the first line of a file. So tasks open the files through PyArrow, which knows local paths, HDFS,
-S3, GCS and Azure. They only cut bytes into lines; the lines are parsed by Spark.
-"""
-
-import io
 import re
-import sys
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import chain
-from typing import BinaryIO
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearlane.sources.folders import Location
-
-# Ship the functions that run in tasks with the job, so that executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from clearlane.functions.numbers import row_in_task
+from clearlane.sources.folders import FileTree, literal_path, relative_path
 
 SPLIT_BYTES = 128 << 20
-MAX_RECORD_BYTES = 64 << 20
-
-_BATCH_BYTES = 1 << 20
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-# Whole fields, and then a quoted one that is not closed.
-_ENDS_IN_QUOTES = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
-
 
-@dataclass(frozen=True)
-class TextFolder:
-    """A folder of text files, or a single one. Files are named by their paths within it."""
+_SMALL_FILES_PER_TASK = 16
+# Spark passes over a file whose name begins with "_" or ".". Hadoop stumbles over a colon, and lists a
+# whole folder to find a name that looks like a pattern.
+_NEEDS_ALIAS = re.compile(r"(\A|/)[_.][^/]*\Z|[:\\*?\[\]{}]")
 
-    uri: str
 
-    def sizes(self, suffix: str = "") -> dict[str, int]:
-        """The bytes of each file at any depth whose name ends in the suffix. This is all that Spark would list too."""
-        files, root = FileSystem.from_uri(self.uri)
-        top = files.get_file_info(root)
-        if top.is_file:
-            return {top.base_name: top.size} if root.endswith(suffix) else {}
-        found = (file for file in files.get_file_info(FileSelector(root, recursive=True)) if file.is_file)
-        return {file.path[len(root) :].lstrip("/"): file.size for file in found if file.path.endswith(suffix)}
+class LineScanner:
+    """Scans files of a tree in splits of `split_bytes`, on any file system that the session can reach."""
 
-    def with_headers(self, files: DataFrame, multiline: bool) -> DataFrame:
-        """Add to each `file_path` its first record that is not blank, as `header`, and the `body_start` after it."""
+    def __init__(self, spark: SparkSession, tree: FileTree, split_bytes: int = SPLIT_BYTES):
+        self._spark, self._tree, self._split_bytes = spark, tree, split_bytes
+        self._hadoop_settings = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
+        # Files are split by the settings of the session that opened them. These give each split a task of
+        # its own, so that a row's number in its task is the line's number in its split.
+        self._opener = spark.newSession()
+        for setting in ("maxPartitionBytes", "openCostInBytes"):
+            self._opener.conf.set(f"spark.sql.files.{setting}", split_bytes)
+        self._opener.conf.unset("spark.sql.files.maxPartitionNum")
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            open_file = self._opener()
-            for batch in batches:
-                headers, ends = [], []
-                for path in batch["file_path"].to_pylist():
-                    with open_file(path, io.DEFAULT_BUFFER_SIZE) as file:
-                        headers.append(_first_record(file, multiline))
-                        ends.append(file.tell())
-                batch = batch.append_column("header", pa.array(headers, pa.string()))
-                yield batch.append_column("body_start", pa.array(ends, pa.int64()))
+    def scan(self, paths: Iterable[str]) -> DataFrame:
+        """Each `line_text` with its `file_path`, the byte at which its `split` begins, and its `row` there from 0.
 
-        return files.mapInArrow(read, f"{files.schema.toDDL()}, header string, body_start long")
-
-    def read_splits(self, splits: DataFrame, tasks: int, multiline: bool) -> DataFrame:
-        """Replace each split by the records, as `line_text`, that begin from byte `start` to `end` of its `file_path`.
-
-        `task` says which task reads a split. Its records stay together and in order, and keep its other columns.
+        Only a line feed ends a line. The lines of a split stay together and in order.
         """
-        carried = splits.drop("start", "end").schema
-        splits = self._with_quote_state(splits, tasks) if multiline else splits.withColumn("in_quotes", F.lit(False))
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            open_file = self._opener()
-            for batch in batches:
-                for row, split in enumerate(batch.to_pylist()):
-                    with open_file(split["file_path"], _BATCH_BYTES) as file:
-                        blocks = _line_blocks(file, split["start"], split["end"])
-                        for lines in _record_blocks(file, blocks, split["in_quotes"]) if multiline else blocks:
-                            texts = pa.array([line.removesuffix(b"\n").removesuffix(b"\r") for line in lines], "binary")
-                            own = {name: pa.repeat(batch[name][row], len(lines)) for name in carried.names}
-                            yield pa.record_batch(own | {"line_text": texts})
-
-        lines = splits.repartitionById(tasks, "task").mapInArrow(read, f"{carried.toDDL()}, line_text binary")
-        return lines.withColumn("line_text", F.col("line_text").cast("string"))
-
-    def _with_quote_state(self, splits: DataFrame, tasks: int) -> DataFrame:
-        """Add `in_quotes`: whether a split's first line continues a quoted field.
-
-        Every split but a file's last is read once to see how it would end in either case, and those outcomes
-        are chained along the file. So files with such fields are still split across tasks.
-        """
-
-        def try_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            open_file = self._opener()
-            for batch in batches:
-                outcomes = []
-                for split in batch.to_pylist():
-                    states = [False, True]
-                    if not split["is_last"]:
-                        with open_file(split["file_path"], _BATCH_BYTES) as file:
-                            for line in chain.from_iterable(_line_blocks(file, split["start"], split["end"])):
-                                states = [_ends_in_quotes(line, state) for state in states] if b'"' in line else states
-                    outcomes.append(states)
-                yield batch.append_column("outcomes", pa.array(outcomes, pa.list_(pa.bool_())))
-
-        in_file = Window.partitionBy("file_path").orderBy("start")
-        marked = splits.withColumn("is_last", F.lead("start").over(in_file).isNull()).repartitionById(tasks, "task")
-        tried = marked.mapInArrow(try_both, f"{marked.schema.toDDL()}, outcomes array<boolean>")
-        earlier = F.collect_list("outcomes").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-        in_quotes = F.aggregate("earlier", F.lit(False), lambda state, outcomes: outcomes[state.cast("int")])
-        return tried.withColumn("earlier", earlier).select(*splits.columns, in_quotes.alias("in_quotes"))
-
-    def _opener(self) -> Callable[[str, int], io.BufferedReader]:
-        files, root = FileSystem.from_uri(self.uri)
-        folder = root.rpartition("/")[0] if files.get_file_info(root).is_file else root.rstrip("/")
-        return lambda path, buffer_bytes: io.BufferedReader(files.open_input_file(f"{folder}/{path}"), buffer_bytes)
-
-
-def text_folder(spark: SparkSession, path: str) -> TextFolder:
-    return TextFolder(Location(spark, path).uri)
-
-
-def _first_record(file: io.BufferedReader, multiline: bool) -> str:
-    if file.peek().startswith(_BYTE_ORDER_MARK):
-        file.read(len(_BYTE_ORDER_MARK))
-    for line in file:
-        record = (_completed(line, file) if multiline else line).removesuffix(b"\n").removesuffix(b"\r")
-        if record.strip(b" \t"):
-            return record.decode(errors="replace")
-    return ""
-
-
-def _line_blocks(file: BinaryIO, start: int, end: int) -> Iterator[list[bytes]]:
-    """The lines that begin from `start`, which lies past the header, up to `end`, a block at a time."""
-    file.seek(start - 1)
-    at = start - 1 + len(file.readline())
-    while at < end and (block := file.read(min(_BATCH_BYTES, end - at))):
-        if not block.endswith(b"\n"):
-            block += file.readline()
-        at += len(block)
-        yield io.BytesIO(block).readlines()
-
-
-def _record_blocks(file: BinaryIO, blocks: Iterator[list[bytes]], in_quotes: bool) -> Iterator[list[bytes]]:
-    """Join lines into records. The first lines may finish an earlier split's record, and the last may read on."""
-    lines, records, size = chain.from_iterable(blocks), [], 0
-    for line in lines:
-        if in_quotes:
-            in_quotes = _ends_in_quotes(line, True)
-            continue
-        records.append(_completed(line, chain(lines, file)) if b'"' in line else line)
-        size += len(records[-1])
-        if size > _BATCH_BYTES:
-            yield records
-            records, size = [], 0
-    yield records
-
-
-def _completed(line: bytes, following: Iterator[bytes]) -> bytes:
-    """A line with as many of the following ones as it takes to close its quotes."""
-    record, in_quotes = bytearray(line), _ends_in_quotes(line, False)
-    while in_quotes and (line := next(following, None)):
-        record += line
-        in_quotes = _ends_in_quotes(line, True)
-        if len(record) > MAX_RECORD_BYTES:
-            raise ValueError(f"a quote is still open after {MAX_RECORD_BYTES} bytes: {bytes(record[:80])!r}")
-    return bytes(record)
-
-
-def _ends_in_quotes(line: bytes, begins_in_quotes: bool) -> bool:
-    return _ENDS_IN_QUOTES.fullmatch(b'"' + line if begins_in_quotes else line) is not None
+        kinds = defaultdict(list)
+        for path in paths:
+            is_small = self._tree.sizes[path] * _SMALL_FILES_PER_TASK < self._split_bytes
+            kinds[self._by_alias if _NEEDS_ALIAS.search(path) else self._by_name, is_small].append(path)
+
+        scans = [self._spark.sql("SELECT '' AS file_path, 0L AS split, 0L AS row, '' AS line_text LIMIT 0")]
+        for (read, is_small), alike in kinds.items():
+            text, file_path = read(alike)
+            lines = text.select(file_path, "_metadata.file_block_start", row_in_task(), "value")
+            scans.append(lines.coalesce(len(alike) // _SMALL_FILES_PER_TASK + 1) if is_small else lines)
+        return reduce(DataFrame.union, scans)
+
+    def _by_name(self, paths: list[str]) -> tuple[DataFrame, Column]:
+        reader, root = self._opener.read.options(**self._hadoop_settings), self._tree.root
+        text = reader.text([literal_path(f"{root.address}/{path}") for path in paths], lineSep="\n")
+        return text, relative_path(F.col("_metadata.file_path"), root)
+
+    def _by_alias(self, paths: list[str]) -> tuple[DataFrame, Column]:
+        """Read files through a Hadoop mount table, in which each one's name is its path in hexadecimal."""
+        view, aliases = f"files-{uuid.uuid4().hex}", {path.encode().hex(): path for path in paths}
+        settings = self._hadoop_settings | {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
+        for alias, path in aliases.items():
+            settings[f"fs.viewfs.mounttable.{view}.link./{alias}"] = self._tree.root.child(path).resolved_uri
+        text = self._opener.read.options(**settings).text([f"viewfs://{view}/{name}" for name in aliases], lineSep="\n")
+        return text, F.unhex("_metadata.file_name").cast("string")

@@ -1,6 +1,7 @@
 """Continuous ingest: publishing reports at a bounded rate, watching for new exports, capturing a topic."""
 
 import logging
+from hashlib import sha256
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from clearlane.operators.quality import file_counts
 from clearlane.plans.ingest import publish_exports
 from clearlane.sources.channels import Channel, MessageFolder, StartPosition, stream_parquet
 from clearlane.sources.exports import SUFFIX, Exports, read_exports
+from clearlane.sources.folders import FileTree, list_tree
 from clearlane.sources.scratch import cached, scratch_folder, small_frame
 from clearlane.sources.store import append_batch, batch_ids, read_appended
 from clearlane.sources.tables import MESSAGES, REPORTS
-from clearlane.sources.text_files import text_folder
 from clearlane.streaming.runner import Run, finish, job_key
 
 log = logging.getLogger(__name__)
@@ -53,27 +54,35 @@ def start_export_watch(
 ) -> StreamingQuery:
     """Publish each CSV file that lands, whole, under a folder once, and enter it in the `ledger` table.
 
-    Spark's stream of files overlooks hidden names, so the folder is listed on every tick instead. Like that
-    stream, the watch remembers the names that it has seen. A lot of new files is noted in `claims` before
-    it is published, so after a crash the same lot is published under the same key.
+    Spark's stream of files overlooks hidden names, so the folder is listed on every tick instead. A listing
+    that differs from the last is held against the ledger, which is all that the watch remembers. A lot of new
+    files is noted in `claims` before it is published, so after a crash the same lot goes out under the same key.
     """
-    source = text_folder(spark, folder)
-    finished = {path for (path,) in read_ledger(spark, run).select("file_path").toLocalIterator()}
-    lots = len(batch_ids(spark, run.table("ledger")))
+    lots, last_listing = len(batch_ids(spark, run.table("ledger"))), None
+
+    def publish_lot(session: SparkSession, lot: FileTree) -> None:
+        exports = read_exports(session, lot, multiline)
+        with cached(exports.records.select("file_path", *REPORT_COLUMNS)) as records:
+            exports = Exports(exports.files, records)
+            publish_exports(exports, channel, job_key(spark, lots))
+            entries = file_counts(exports).selectExpr("file_path", "records", "complete_records AS published")
+            append_batch(entries, run.table("ledger"), lots)
 
     def publish_new_files(tick: DataFrame, _: int) -> None:
-        nonlocal lots
-        session, landed = tick.sparkSession, source.sizes(SUFFIX)
-        while new := list(islice((file for file in landed.items() if file[0] not in finished), files_per_batch)):
-            lot = dict(append_batch(small_frame(session, new, _CLAIMS_SCHEMA), run.table("claims"), lots).collect())
-            exports = read_exports(session, folder, multiline, only=lot)
-            with cached(exports.records.select("file_path", *REPORT_COLUMNS)) as records:
-                exports = Exports(exports.files, records)
-                publish_exports(exports, channel, job_key(spark, lots))
-                entries = file_counts(exports).selectExpr("file_path", "records", "complete_records AS published")
-                append_batch(entries, run.table("ledger"), lots)
-            finished.update(lot)
+        nonlocal lots, last_listing
+        session, landed = tick.sparkSession, list_tree(spark, folder, SUFFIX)
+        if (listing := sha256("\0".join(landed.sizes).encode()).digest()) == last_listing:
+            return
+        files = small_frame(session, landed.sizes.items(), _CLAIMS_SCHEMA)
+        new = dict(sorted(files.join(read_ledger(session, run), "file_path", "left_anti").collect()))
+        while new:
+            offered = small_frame(session, islice(new.items(), files_per_batch), _CLAIMS_SCHEMA)
+            claimed = dict(append_batch(offered, run.table("claims"), lots).collect())
+            publish_lot(session, FileTree(landed.root, claimed))
+            for path in claimed:
+                new.pop(path, None)
             lots += 1
+        last_listing = listing
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     return run.start(ticks, publish_new_files)

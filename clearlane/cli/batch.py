@@ -5,14 +5,16 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from clearlane.catalog import all_queries
-from clearlane.cli.options import LOADS, RULES, Commands, model_of, rules_of
-from clearlane.plans import feed_reports, history, prediction, releasing, scoring, training
+from clearlane.cli.options import LOADS, RETENTION, RULES, Commands, model_of, retention_of, rules_of
+from clearlane.plans import feed_reports, history, prediction, releasing, repair, scoring, training
 from clearlane.plans import ingest as ingest_jobs
 from clearlane.plans.restatement import DecisionTable
 from clearlane.sources.channels import MessageFolder, open_channel
 from clearlane.sources.exports import read_exports
 from clearlane.sources.store import read_table, replace_table
 from clearlane.sources.tables import EVENTS, REPORTS
+from clearlane.streaming import retention
+from clearlane.streaming.runner import Run
 
 commands = Commands()
 
@@ -43,6 +45,12 @@ def audit_exports(spark: SparkSession, args: Namespace) -> None:
     ingest_jobs.run_export_audit(spark, args.folder, args.table, args.multiline)
 
 
+@commands.taking("reports", "output", "--max-metres", "--max-age")
+def repair_reports(spark: SparkSession, args: Namespace) -> None:
+    """Fill missing streets and visibilities from reports nearby, and set aside what stays incomplete."""
+    repair.run_repair(_reports(spark, args), args.output, args.max_metres, args.max_age)
+
+
 @commands.taking("messages", "output", "--on-invalid")
 def decode(spark: SparkSession, args: Namespace) -> None:
     """Turn stored messages into an event table and a quarantine table."""
@@ -88,6 +96,12 @@ def compact_decisions(spark: SparkSession, args: Namespace) -> None:
     history.run_decision_compaction(spark, args.decisions, rules_of(args), args.file_bytes, args.grace)
 
 
+@commands.taking("output", *RULES, *RETENTION)
+def tidy_outputs(spark: SparkSession, args: Namespace) -> None:
+    """Merge each day of all of a scoring stream's outputs and let old days expire, also while it runs."""
+    retention.tidy_outputs(spark, Run(args.output), retention_of(args), rules_of(args))
+
+
 @commands.taking("reports", "table")
 def build_features(spark: SparkSession, args: Namespace) -> None:
     """Write the street feature table."""

@@ -2,20 +2,31 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clearlane.cli.options import RULES, WINDOWED_INTERVAL_SECONDS, Commands, model_of, rules_of
+from clearlane.cli.options import (
+    RETENTION,
+    RULES,
+    WINDOWED_INTERVAL_SECONDS,
+    Commands,
+    model_of,
+    retention_of,
+    rules_of,
+)
 from clearlane.operators.codec import decode, valid_events
 from clearlane.operators.joins import computed_once
 from clearlane.operators.pacing import LIVE_PACE
 from clearlane.sources.channels import open_channel, stream_parquet
+from clearlane.sources.folders import OwnFolders
 from clearlane.sources.store import read_table
 from clearlane.sources.tables import EVENTS, REPORTS
 from clearlane.streaming import alerts, archive, ingest, learning, monitoring, releases, scoring, status, windows
+from clearlane.streaming.retention import tidying
 from clearlane.streaming.runner import Job, Run, finish, run_to_end
 
 commands = Commands()
@@ -41,22 +52,22 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.decoded:
         return stream_parquet(spark, args.source, EVENTS.schema, max_files=args.limit)
-    return computed_once(_messages(spark, args), lambda messages: valid_events(decode(messages)), "event_id")
+    return computed_once(_messages(spark, args), lambda messages: valid_events(decode(messages)))
 
 
-def _follow(args: Namespace, feed: DataFrame, start_job: Job) -> None:
+def _follow(args: Namespace, feed: DataFrame, start_job: Job, own: OwnFolders = Run.own) -> None:
     """Run a job for as long as the arguments say, recording how long each batch takes."""
     spark, one_window = feed.sparkSession, getattr(args, "window_seconds", Run.disorder_seconds)
     disorder = one_window if args.disorder is None else args.disorder
-    run = replace(_run_of(args, WINDOWED_INTERVAL_SECONDS), disorder_seconds=disorder, idle_seconds=args.idle)
+    run = replace(_run_of(args, WINDOWED_INTERVAL_SECONDS), disorder_seconds=disorder, idle_seconds=args.idle, own=own)
     if args.until == "end":
         run_to_end(feed, run, start_job, partial(monitoring.record_latency, spark))
     else:
         monitoring.record_latency(spark, start_job(feed, run), run)
 
 
-def _follow_wall_clock(args: Namespace, feed: DataFrame, start_job: Job) -> None:
-    run = Run(args.output, _interval(args, WINDOWED_INTERVAL_SECONDS))
+def _follow_wall_clock(args: Namespace, feed: DataFrame, start_job: Job, own: OwnFolders = Run.own) -> None:
+    run = Run(args.output, _interval(args, WINDOWED_INTERVAL_SECONDS), own=own)
     if args.until == "stopped":
         monitoring.record_latency(feed.sparkSession, start_job(feed, run), run)
     else:
@@ -87,13 +98,16 @@ def capture(spark: SparkSession, args: Namespace) -> None:
     finish(ingest.start_capture(spark, open_channel(args.source), _run_of(args), args.start))
 
 
-@commands.taking(*SCORING, *ON_MESSAGES, "--wall-clock", "--on-invalid", "--console-lines")
+@commands.taking(*SCORING, *ON_MESSAGES, "--wall-clock", "--on-invalid", "--console-lines", *RETENTION)
 def reroute(spark: SparkSession, args: Namespace) -> None:
     """Score live messages into decisions, pane metrics and a text report."""
     choices = {name: getattr(args, name) for name in ("wall_clock", "on_invalid", "console_lines")}
     job = _with_model(spark, args, partial(scoring.start_rerouting, **choices))
     follow = _follow_wall_clock if args.wall_clock else _follow
-    follow(args, _messages(spark, args), job)
+    own = OwnFolders(will_remove=args.keep_days is not None)
+    housekeeping = tidying(spark, Run(args.output, own=own), retention_of(args), rules_of(args))
+    with nullcontext() if args.keep_days is None else housekeeping:
+        follow(args, _messages(spark, args), job, own)
 
 
 @commands.taking(*SCORING, *PACING, "--start", "--limit", "--decoded")

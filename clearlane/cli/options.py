@@ -10,9 +10,11 @@ from clearlane.functions.loads import training_load, window_load
 from clearlane.model import IN_SERVICE, Model
 from clearlane.operators import sampling
 from clearlane.operators.pacing import LIVE_PACE
+from clearlane.plans import repair
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.sources.daily import FILE_BYTES, READER_GRACE_SECONDS
 from clearlane.sources.models import load_model
+from clearlane.streaming.retention import Retention
 
 Handler = Callable[[SparkSession, Namespace], None]
 
@@ -50,8 +52,11 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--seed": {"type": int, "default": sampling.SEED, "help": "seed of the draw"},
     "--multiline": {"action": "store_true", "help": "let quoted CSV fields span lines"},
     "--bad-files": {"metavar": "TABLE", "help": "table for the files that lack a required column"},
+    "--max-metres": {"type": float, "default": repair.MAX_METRES, "help": "how far away a street may be taken from"},
+    "--max-age": {"type": int, "default": repair.MAX_AGE_SECONDS, "help": "seconds for which a visibility holds"},
     "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "size to aim for in merged files"},
     "--grace": {"type": float, "default": READER_GRACE_SECONDS, "help": "seconds that merged pieces stay readable"},
+    "--keep-days": {"type": int, "help": "days of output to keep, up to the latest with a decision (default: all)"},
     "--delivery-id": {"help": "what to recognize this delivery by, instead of a checksum of its rows"},
     "--report": {"action": "store_true", "help": "also write pane metrics and the text report"},
     "--on-invalid": {"choices": ["quarantine", "fail"], "default": "quarantine", "help": "what a bad message does"},
@@ -77,6 +82,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
 }
 
 RULES = ("--window-seconds", "--grid-size", "--buckets", "--alternatives", "--load")
+RETENTION = ("--keep-days", "--grace", "--file-bytes")
 
 
 class Commands:
@@ -108,5 +114,9 @@ def rules_of(args: Namespace) -> ScoringRules:
     return ScoringRules(args.window_seconds, args.grid_size, args.buckets or None, args.alternatives, load)
 
 
+def retention_of(args: Namespace) -> Retention:
+    return Retention(args.keep_days, args.grace, args.file_bytes)
+
+
 def model_of(spark: SparkSession, args: Namespace) -> Model:
     return load_model(spark, args.models, args.model_name)

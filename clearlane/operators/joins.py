@@ -28,12 +28,15 @@ def shared(aggregate: DataFrame, *measures: str) -> DataFrame:
     return aggregate.where(f"hash({', '.join(measures)}) >= {-(2**31)}")
 
 
-def computed_once(rows: DataFrame, compute: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
-    """`compute(rows)`, shared by all branches of a plan. For rows that cost more to compute than to shuffle.
+def computed_once(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`compute(rows)`, shared by all branches of a stream's plan. For rows that cost more to compute than to spill.
 
-    Spark reuses a shuffle only if the plans under it are alike. Packing each row into one value before and
-    after the computation keeps the branches from pushing in filters, projections or aliases of their own.
+    A stream cannot cache, and all that its branches can share is an exchange. This one deals nothing out: each
+    task leaves its rows as one block, which Spark reads where it lies if it can. The rows stay together, so
+    they are totalled before any is sent by its key. An exchange is reused only if the plans under it are
+    alike, so each row is packed into one value, into which no branch can push filters or projections.
     """
-    packed = F.array(F.struct("*")).alias("packed")
+    packed, tasks = F.array(F.struct("*")).alias("packed"), rows.sparkSession.sparkContext.defaultParallelism
     computed = compute(rows.select(packed).select(F.inline_outer("packed")))
-    return computed.select(key, packed).repartition(key).select(F.inline_outer("packed"))
+    in_place = computed.select(F.spark_partition_id().alias("task"), packed).repartitionById(tasks, "task")
+    return in_place.select(F.inline_outer("packed"))

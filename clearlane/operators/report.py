@@ -1,55 +1,39 @@
 """The operator report: pane by pane, the decision lines and then the metrics block between empty lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearlane.functions.text import LATENCY_LAYOUT, THROUGHPUT_LAYOUT, decision_line, metrics_block
+from clearlane.functions.text import LATENCY_LAYOUT, decision_line, metrics_block
 from clearlane.operators.scoring import pane_metrics
 from clearlane.rules import STANDARD, ScoringRules
 
-# Every pane of a written report ends in this: the unit of its throughput, and an empty line.
-_LAST_WORDS = THROUGHPUT_LAYOUT.partition("%s")[2]
-PANE_END = f"{_LAST_WORDS}\n\n"
-
 
 def report_entries(decisions: DataFrame, latency_seconds: float, rules: ScoringRules = STANDARD) -> DataFrame:
-    """The `text` of each entry, with its pane and its `turn` there, for decisions that still have their totals.
+    """Each entry's pane, `position` there from 1, `kind` and `text`, for decisions that still have their totals.
 
-    Streets come in the order in which they were first reported. The block's turn is null, which is last.
-    Each partition has whole panes, and later ones than the partition before. Texts are made only there,
-    so that neither the shuffle nor the sampling of its ranges has to handle them.
+    Streets come in the order in which they were first reported, and the block comes last. Each partition
+    has whole panes, and later ones than the partition before. Texts are made only there, so that neither
+    the shuffle nor the sampling of its ranges has to handle them.
     """
     entries = decisions.unionByName(pane_metrics(decisions, rules), allowMissingColumns=True)
-    entries = entries.withColumnRenamed("first_event_id", "turn").repartitionByRange(*rules.pane)
+    position = F.row_number().over(Window.partitionBy(*rules.pane).orderBy(F.asc_nulls_last("first_event_id")))
+    is_decision = F.col("events").isNull()
     block = F.concat(F.lit("\n"), metrics_block(rules, f"{latency_seconds:.6f}D"), F.lit("\n"))
-    text = F.when(F.col("events").isNull(), decision_line(rules)).otherwise(block)
-    return entries.select(*rules.pane, "turn", text.alias("text"))
-
+    return entries.repartitionByRange(*rules.pane).select(
+        *rules.pane,
+        position.alias("position"),
+        F.when(is_decision, "decision").otherwise("metrics").alias("kind"),
+        F.when(is_decision, decision_line(rules)).otherwise(block).alias("text"),
+    )
 
-def parse_report(panes: DataFrame) -> DataFrame:
-    """Split the `value` of each pane of a report by buckets, as read up to `PANE_END`, into its entries.
 
-    A block's latency is moved out of its `entry`, where '#' takes its place, to `latency_seconds`.
-    """
+def with_latency_apart(entries: DataFrame) -> DataFrame:
+    """Replace `text` by `entry`. A block loses its empty lines, and has '#' for what goes to `latency_seconds`."""
     caption, unit = LATENCY_LAYOUT.split("%s")
-    figure = f"(?<={caption})[0-9.]+(?={unit})"
-    tail = F.substring_index("value", "\n\n", -1)
-    lines = F.split(F.left("value", F.length("value") - F.length(tail) - 2), r"\n(?=\[Bucket-\d+\] )")
-    parts = panes.select(lines.alias("lines"), F.concat(tail, F.lit(_LAST_WORDS)).alias("block"))
-    start = F.concat(F.regexp_extract("block", "Window=(.*?) →", 1), F.lit("Z"))
-    named = parts.select(
-        start.cast("timestamp").alias("window_start"),
-        F.regexp_extract("block", r"Bucket-(\d+)", 1).cast("int").alias("bucket"),
-        F.regexp_extract("block", figure, 0).cast("double").alias("latency"),
-        F.size("lines").alias("decisions"),
-        F.array_append("lines", F.regexp_replace("block", figure, "#")).alias("entries"),
-    )
-    is_block = F.col("pos") == F.col("decisions")
-    return named.select("*", F.posexplode_outer("entries")).select(
-        "window_start",
-        "bucket",
-        (F.col("pos") + 1).alias("position"),
-        F.when(is_block, "metrics").otherwise("decision").alias("kind"),
-        F.col("col").alias("entry"),
-        F.when(is_block, F.col("latency")).alias("latency_seconds"),
-    )
+    figure, is_block = f"(?<={caption})[0-9.]+(?={unit})", F.col("kind") == "metrics"
+    block = F.regexp_replace(F.btrim("text", F.lit("\n")), figure, "#")
+    columns = {
+        "entry": F.when(is_block, block).otherwise(F.col("text")),
+        "latency_seconds": F.when(is_block, F.regexp_extract("text", figure, 0).cast("double")),
+    }
+    return entries.withColumns(columns).drop("text")

@@ -64,6 +64,13 @@ def locate_events(events: DataFrame, rules: ScoringRules = STANDARD) -> DataFram
     return with_area(usable_events(events).where(on_grid("lat", "lon", rules.grid_size)), rules)
 
 
+def reject_off_grid(decoded: DataFrame, grid_size: float = GRID_SIZE) -> DataFrame:
+    """Make those decoded messages invalid whose position has no cell."""
+    is_placed = F.col("valid") & on_grid("lat", "lon", grid_size)
+    reason = F.coalesce("reason", F.when(~is_placed, "the position is off the grid"))
+    return decoded.withColumns({"valid": is_placed, "reason": reason})
+
+
 def locate_reports(reports: DataFrame, grid_size: float = GRID_SIZE) -> DataFrame:
     """Keep the reports with a street, a severity and a position on the grid, and add their cell."""
     position = "start_lat", "start_lng"

@@ -2,15 +2,18 @@
 
 Each batch adds a piece `day=D/batch=N` for every date that it has rows of. Compaction rewrites a date as
 one folder `day=D/merged=N-P`, which stands for its P pieces up to batch N. A date's content is its newest
-merged folder and the pieces after it, so readers see each row once at every moment of a merge.
+merged folder and the pieces after it, so readers see each row once at every moment of a merge. A date
+expires in the same way, by an empty folder `day=D/expired=N-P`.
 """
 
 import math
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,45 +25,80 @@ DAY = "day"
 FILE_BYTES = 128 << 20
 READER_GRACE_SECONDS = 3_600
 
-_PIECE_NAME = re.compile(r"(?:batch|merged)=(-?\d+)(?:-(\d+))?")
+_PIECE_NAME = re.compile(r"(?:batch|merged|expired)=(-?\d+)(?:-(\d+))?")
+
+Days = Iterable[date | str] | None
+# Writes what some folders hold into one new folder.
+Rewrite = Callable[[Sequence[str], str], None]
+
+
+class DaySummary(NamedTuple):
+    last_batch: int
+    pieces: int
 
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(DAY, utc_date(time))
 
 
-def append_by_day(rows: DataFrame, table: str, batch_id: int, time: str | None, file_format: str = "parquet") -> None:
-    """Add a numbered batch, split by the date of `time` or else by its own `day`. Pieces that are there stay."""
-    spark, attempt = rows.sparkSession, f"{table}/_attempt-{uuid.uuid4().hex}"
-    draft = Location(spark, attempt)
+def append_by_day(rows: DataFrame, table: str, batch_id: int, time: str | None) -> list[str]:
+    """Add a numbered batch, split by the date of `time` or else by its own `day`, as `add_pieces` does."""
+    dated = with_day(rows, time) if time else rows
+    return add_pieces(rows.sparkSession, table, batch_id, lambda draft: dated.write.parquet(draft, "append", DAY))
+
+
+def add_pieces(spark: SparkSession, table: str, batch_id: int, write: Callable[[str], None]) -> list[str]:
+    """Add the date folders that `write` puts into a draft, and return the new pieces. Those that are there stay."""
+    draft, added = Location(spark, attempt := f"{table}/_attempt-{uuid.uuid4().hex}"), []
     draft.make_temporary_folder()
     try:
-        (with_day(rows, time) if time else rows).write.save(attempt, file_format, "append", DAY)
+        write(attempt)
         for day in draft.children():
-            piece = Location(spark, f"{table}/{day}/batch={batch_id}")
+            piece = Location(spark, folder := f"{table}/{day}/batch={batch_id}")
             if not piece.exists():
                 Location(spark, f"{table}/{day}").make_folder()
-                Location(spark, f"{attempt}/{day}").rename(piece)
+                draft.child(day).rename(piece)
+                added.append(folder)
     finally:
         draft.discard()
+    return added
 
 
-def day_folders(spark: SparkSession, table: str, days: Iterable[date | str] | None = None) -> list[str]:
+def day_folders(spark: SparkSession, table: str, days: Days = None) -> list[str]:
     """The folders of all dates, oldest first, or of the given ones. Nothing is listed for those."""
     names = Location(spark, table).children() if days is None else (f"{DAY}={day}" for day in sorted(days))
     return [f"{table}/{name}" for name in names if name.startswith(f"{DAY}=")]
 
 
-def content_folders(spark: SparkSession, table: str, days: Iterable[date | str] | None = None) -> list[str]:
+def folders_by_day(spark: SparkSession, table: str) -> dict[date, str]:
+    return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in day_folders(spark, table)}
+
+
+def content_folders(spark: SparkSession, table: str, days: Days = None) -> list[str]:
     """The folders that together hold each row of those dates once, in the order in which the rows came."""
-    return [piece.folder for folder in day_folders(spark, table, days) for piece in _Piece.in_day(spark, folder)[0]]
+    contents = (_Piece.in_day(spark, folder)[0] for folder in day_folders(spark, table, days))
+    return [piece.folder for content in contents for piece in content if not piece.is_expiry]
+
+
+def days_with_rows(spark: SparkSession, table: str) -> list[date]:
+    return [day for day in folders_by_day(spark, table) if content_folders(spark, table, [day])]
+
+
+def day_summary(spark: SparkSession, table: str, day: date) -> DaySummary:
+    """The last batch that has added to a date, and how many have."""
+    return _summary(_Piece.in_day(spark, f"{table}/{DAY}={day}")[0])
+
+
+def expire_day(spark: SparkSession, table: str, day: date, up_to: DaySummary) -> None:
+    """Hide a date's pieces from readers, also any that a batch which runs again writes once more."""
+    Location(spark, f"{table}/{DAY}={day}/expired={up_to.last_batch}-{up_to.pieces}").make_folder()
 
 
 def compact(
     spark: SparkSession,
     table: str,
-    order: Iterable[str],
-    days: Iterable[date | str] | None = None,
+    order: Sequence[str],
+    days: Days = None,
     file_bytes: int = FILE_BYTES,
     grace_seconds: float = READER_GRACE_SECONDS,
 ) -> int:
@@ -69,28 +107,60 @@ def compact(
     It can run beside the stream that writes the table. What a merge replaces is moved to the date's hidden
     `_retired` folder by the first run after `grace_seconds`, so that readers that began earlier can finish.
     """
-    rewritten = 0
+    merges = merge_days(spark, table, partial(merge_sorted, spark, order, file_bytes), days)
+    for piece in replaced_pieces(spark, table, grace_seconds, days):
+        retire(spark, piece)
+    return len(merges)
+
+
+def merge_days(spark: SparkSession, table: str, rewrite: Rewrite, days: Days = None) -> list[str]:
+    """Rewrite each date that has new pieces as one, and return the folders written."""
+
+    def write(content: list[_Piece], target: str) -> str:
+        rewrite([piece.folder for piece in content if not piece.is_expiry], target)
+        return "merged={}-{}".format(*_summary(content))
+
+    contents = {folder: _Piece.in_day(spark, folder)[0] for folder in day_folders(spark, table, days)}
+    return [
+        commit(spark, folder, partial(write, content))
+        for folder, content in contents.items()
+        if not all(piece.is_merged for piece in content)
+    ]
+
+
+def merge_sorted(spark: SparkSession, order: Sequence[str], file_bytes: int, pieces: Sequence[str], target: str) -> None:
+    """Write the Parquet rows of some pieces as one, sorted, in files of about `file_bytes`."""
+    with scratch_scope():
+        # Small files are mostly footer, so only a merged draft tells how many files the rows will fill.
+        draft = scratch_folder(spark, "merging")
+        rows = spark.read.parquet(*map(literal_path, pieces))
+        rows.hint("rebalance", *order[:1]).sortWithinPartitions(*order).write.parquet(draft, "append")
+        files = math.ceil(Location(spark, draft).size() / file_bytes)
+        merged = spark.read.schema(rows.schema).parquet(literal_path(draft))
+        merged.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(target)
+
+
+def replaced_pieces(spark: SparkSession, table: str, grace_seconds: float, days: Days = None) -> Iterator[str]:
+    """The folders that a merge or an expiry replaced at least so long ago."""
     for folder in day_folders(spark, table, days):
         content, replaced = _Piece.in_day(spark, folder)
-        if not all(piece.is_merged for piece in content):
-            _merge(spark, folder, content, list(order), file_bytes)
-            content, replaced = _Piece.in_day(spark, folder)
-            rewritten += 1
         merges = (piece for piece in content + replaced if piece.is_merged)
         settled = [merge for merge in merges if Location(spark, merge.folder).age_seconds() >= grace_seconds]
-        for piece in replaced:
-            if any(piece < merge for merge in settled):
-                Location(spark, f"{folder}/_retired").make_folder()
-                name = f"{piece.folder.rpartition('/')[2]}-{uuid.uuid4().hex}"
-                Location(spark, piece.folder).rename(Location(spark, f"{folder}/_retired/{name}"))
-    return rewritten
+        yield from (piece.folder for piece in replaced if any(piece < merge for merge in settled))
+
+
+def retire(spark: SparkSession, piece: str) -> None:
+    """Move a replaced piece to its date's `_retired` folder, which no reader lists and no job removes."""
+    day, _, name = piece.rpartition("/")
+    Location(spark, f"{day}/_retired").make_folder()
+    Location(spark, piece).rename(Location(spark, f"{day}/_retired/{name}-{uuid.uuid4().hex}"))
 
 
 def merged_pieces(spark: SparkSession, table: str) -> dict[date, int]:
     """For each date, how many pieces have been merged into it."""
     return {
-        date.fromisoformat(folder.rpartition("=")[2]): piece.count
-        for folder in day_folders(spark, table)
+        day: piece.count
+        for day, folder in folders_by_day(spark, table).items()
         for piece in _Piece.in_day(spark, folder)[0]
         if piece.is_merged
     }
@@ -100,28 +170,21 @@ def merged_pieces(spark: SparkSession, table: str) -> dict[date, int]:
 class _Piece:
     last_batch: int
     is_merged: bool
+    is_expiry: bool
     count: int
     folder: str
 
     @classmethod
     def in_day(cls, spark: SparkSession, folder: str) -> tuple[list["_Piece"], list["_Piece"]]:
-        """A date's content, and what its newest merge has replaced."""
-        names = (_PIECE_NAME.fullmatch(name) for name in Location(spark, folder).children())
-        pieces = sorted(cls(int(m[1]), bool(m[2]), int(m[2] or 1), f"{folder}/{m[0]}") for m in names if m)
+        """A date's content, and what its newest merge or expiry has replaced."""
+        names = filter(None, map(_PIECE_NAME.fullmatch, Location(spark, folder).children()))
+        pieces = sorted(
+            cls(int(name[1]), bool(name[2]), name[0].startswith("expired"), int(name[2] or 1), f"{folder}/{name[0]}")
+            for name in names
+        )
         newest = max((place for place, piece in enumerate(pieces) if piece.is_merged), default=0)
         return pieces[newest:], pieces[:newest]
 
 
-def _merge(spark: SparkSession, folder: str, pieces: list[_Piece], order: list[str], file_bytes: int) -> None:
-    def write(target: str) -> str:
-        # Small files are mostly footer, so only a merged draft tells how many files the rows will fill.
-        draft = scratch_folder(spark, "merging")
-        rows = spark.read.parquet(*(literal_path(piece.folder) for piece in pieces))
-        rows.hint("rebalance", *order[:1]).sortWithinPartitions(*order).write.parquet(draft, "append")
-        files = math.ceil(Location(spark, draft).size() / file_bytes)
-        merged = spark.read.schema(rows.schema).parquet(literal_path(draft))
-        merged.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(target)
-        return f"merged={pieces[-1].last_batch}-{sum(piece.count for piece in pieces)}"
-
-    with scratch_scope():
-        commit(spark, folder, write)
+def _summary(content: list[_Piece]) -> DaySummary:
+    return DaySummary(content[-1].last_batch, sum(piece.count for piece in content))

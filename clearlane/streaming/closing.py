@@ -78,8 +78,14 @@ class IdleTimer:
     def _close_when_due(self, query: StreamingQuery) -> None:
         while query.isActive:
             with self._in_batch:
-                if self._deadline is not None and time.monotonic() >= self._deadline:
+                if self._deadline is not None and time.monotonic() >= self._deadline and _is_waiting(query):
                     self._deadline = None
                     if (instant := self._control.open_until()) is not None:
                         self._control.close_until(instant)
             time.sleep(min(max(self._seconds / 10, 0.05), 1))
+
+
+def _is_waiting(query: StreamingQuery) -> bool:
+    """Whether the query has looked for input and found none. The time between a backlog's batches is no silence."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]

@@ -15,7 +15,7 @@ from clearlane.sources.models import model_in_service
 from clearlane.sources.scratch import small_frame
 from clearlane.sources.store import append_batch, read_appended, read_last_batch
 from clearlane.sources.tables import EVENTS, MESSAGES, REPORTS
-from clearlane.streaming.replay import replay
+from clearlane.streaming.replay import default_batch_bytes, replay
 from clearlane.streaming.runner import ARRIVALS, Arrivals, Run, watch
 from clearlane.streaming.scoring import start_rerouting
 
@@ -32,6 +32,9 @@ DEVIATIONS_SCHEMA = (
     "usual_severity double, deviation double"
 )
 
+# The first batch pays for starting the job, so a replay that is timed is cut into several however small it is.
+_TIMED_BATCHES, _LEAST_TIMED_BYTES = 3, 16 << 10
+
 
 def _timing(batch: StreamingQueryProgress) -> tuple:
     rows = batch.observedMetrics[ARRIVALS]["rows"] if ARRIVALS in batch.observedMetrics else batch.numInputRows
@@ -117,7 +120,8 @@ def read_busiest(spark: SparkSession, run: Run, share: float = 0.005, counters:
 def stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rows, compute time and throughput of every batch of the scoring job as it reads the messages."""
     job = partial(start_rerouting, model=model_in_service(spark, data_dir))
-    run = replay(spark, MESSAGES, data_dir, job, wait=partial(record_latency, spark))
+    share = max(MESSAGES.stored_bytes(spark, data_dir) // _TIMED_BATCHES, _LEAST_TIMED_BYTES)
+    run = replay(spark, MESSAGES, data_dir, job, partial(record_latency, spark), min(share, default_batch_bytes(spark)))
     return read_appended(spark, run.table("latency"), LATENCY_SCHEMA)
 
 

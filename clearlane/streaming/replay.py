@@ -1,36 +1,77 @@
-"""Streaming a stored table through a job in order of arrival, so that no row is late and every window closes."""
+"""Streaming a stored table through a job in order of arrival, so that no row is late and every window closes.
 
-import uuid
+The table is sorted into a *spool* of small files. One query reads them oldest first, and Spark's admission
+control keeps each batch within a number of bytes, however dense or sparse the feed is.
+"""
+
+import math
+import time
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearlane.functions.clock import HOUR
 from clearlane.sources.channels import stream_parquet
-from clearlane.sources.folders import Location
-from clearlane.sources.scratch import scratch_folder
+from clearlane.sources.folders import Location, list_tree, literal_path
+from clearlane.sources.scratch import scratch_folder, scratch_scope
 from clearlane.sources.tables import Table
 from clearlane.streaming.runner import Job, Run, Wait, finish
 
-INSTALMENT_SECONDS = 6 * HOUR
+# By default a batch holds so many bytes of Parquet for each core, which is some 300,000 messages.
+BATCH_BYTES_PER_CORE = 16 << 20
 
+# Files are made smaller than a batch asks for in order to occupy all cores, but no smaller than this.
+_WORTH_A_TASK = 256 << 10
 
-def deliver_in_order(rows: DataFrame, inbox: str, instalment_seconds: int = INSTALMENT_SECONDS) -> Iterator[bool]:
-    """Put rows into a folder one period of `arrived_at` at a time. After each, yield whether it was the last.
 
-    The rows are sorted into periods by one write without a shuffle. No rows are one empty instalment.
-    """
-    spark = rows.sparkSession
-    waiting = f"{inbox}/_waiting-{uuid.uuid4().hex}"
-    period = F.floor(F.unix_seconds("arrived_at") / instalment_seconds)
-    rows.withColumn("period", period).write.parquet(waiting, partitionBy="period")
-    names = sorted(Location(spark, waiting).children(), key=lambda name: int(name.removeprefix("period=")))
-    for name in names:
-        Location(spark, f"{waiting}/{name}").rename(Location(spark, f"{inbox}/{uuid.uuid4().hex}"))
-        yield name == names[-1]
-    if not names:
-        yield True
+def default_batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+@dataclass(frozen=True)
+class Spool:
+    """A scratch folder of a table's rows by `arrived_at`. No batch of it exceeds `batch_bytes`, unless one row does."""
+
+    spark: SparkSession
+    folder: str
+    table: Table
+    batch_bytes: int
+
+    def add(self, rows: DataFrame, expected_bytes: int) -> None:
+        """Sort rows and put them after those that are there. `expected_bytes` is a guess that only saves work."""
+        spool, now = Location(self.spark, self.folder), int(time.time())
+        spool.make_folder()
+        with scratch_scope():
+            for number, file in enumerate(self._sorted_files(rows, expected_bytes), len(spool.children())):
+                # A stream takes files by the time of their last change, and files of the same time in any order.
+                file.set_changed_at(now + number)
+                file.rename(spool.child(f"{number:012d}.parquet"))
+
+    def stream(self) -> DataFrame:
+        return stream_parquet(self.spark, self.folder, self.table.schema, max_bytes=self.batch_bytes)
+
+    def last_rows(self, stream: DataFrame) -> DataFrame:
+        """Those rows of a `stream` that come from the last file so far. No other file is opened for them."""
+        return stream.where(F.col("_metadata.file_name").isin(Location(self.spark, self.folder).children()[-1:]))
+
+    def _sorted_files(self, rows: DataFrame, expected_bytes: int) -> Iterator[Location]:
+        """Files in order of arrival. One that turns out too large for a batch is cut up again."""
+        by_size = math.ceil(2 * expected_bytes / min(self.batch_bytes, BATCH_BYTES_PER_CORE))
+        by_cores = min(self.spark.sparkContext.defaultParallelism, expected_bytes // _WORTH_A_TASK + 1)
+        # The serial number lets ranges cut through a burst of rows that arrived in the same instant.
+        numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+        ranges = numbered.repartitionByRange(max(by_size, by_cores), "arrived_at", "serial").drop("serial")
+        ranges.write.parquet(draft := scratch_folder(self.spark, "spooling"), "append")
+
+        files = list_tree(self.spark, draft, ".parquet")
+        for name, size in sorted(files.sizes.items(), key=lambda file: int(file[0].split("-")[1])):
+            if size > self.batch_bytes:
+                part = self.spark.read.schema(rows.schema).parquet(literal_path(f"{draft}/{name}"))
+                if part.count() > 1:
+                    yield from self._sorted_files(part, size)
+                    continue
+            yield files.root.child(name)
 
 
 def replay(
@@ -39,15 +80,15 @@ def replay(
     data_dir: str,
     start_job: Job,
     wait: Wait = lambda query, run: finish(query),
-    instalment_seconds: int = INSTALMENT_SECONDS,
+    batch_bytes: int | None = None,
 ) -> Run:
-    """Stream a table through a job, and return the run that holds the output.
+    """Stream a table through a job, which is started once, and return the run that holds the output.
 
-    Each instalment is one batch, so however the table is stored, the job's state is about one instalment's windows.
+    Each batch closes the windows of the one before, so the job's state is about two batches' totals.
     """
     run = Run(scratch_folder(spark, "replay"), disorder_seconds=0)
-    for is_last in deliver_in_order(table.read(spark, data_dir), run.table("inbox"), instalment_seconds):
-        if is_last:
-            run.end_feed(spark)
-        wait(start_job(stream_parquet(spark, run.table("inbox"), table.schema), run), run)
+    spool = Spool(spark, run.table("inbox"), table, batch_bytes or default_batch_bytes(spark))
+    spool.add(table.read(spark, data_dir), table.stored_bytes(spark, data_dir))
+    feed = spool.stream()
+    wait(start_job(feed, replace(run, last_rows=spool.last_rows(feed))), run)
     return run

@@ -2,7 +2,8 @@
 
 Windows close by a watermark on arrival time that trails the newest row by `disorder_seconds`, or when the
 source falls idle. Spark drops a row whose window it has closed. So beside its aggregate, a windowed job
-passes its input on to the sink, which stores exactly those rows in the `late` table, in the same batch.
+sifts its input for exactly those rows, and stores them in the `late` table in the same batch. Rows that
+are on time pass through that sieve without being kept, and reach the job's sink only as aggregates.
 """
 
 import json
@@ -11,7 +12,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -19,7 +20,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from clearlane.functions.clock import MICROS, period_end
 from clearlane.session import configured
 from clearlane.sources.daily import append_by_day
-from clearlane.sources.folders import Location
+from clearlane.sources.folders import Location, OwnFolders
 from clearlane.sources.scratch import cached, scratch_scope
 from clearlane.streaming.closing import END_OF_TIME, ControlFolder, IdleTimer
 from clearlane.streaming.settings import REQUIRED, defaults
@@ -71,7 +72,8 @@ class Run:
 
     With `interval_seconds` the job runs until it is stopped; without, it stops once it has caught up.
     A running job closes its open windows after `idle_seconds` without input, by default one window length.
-    `settings` are Spark SQL settings for this job alone.
+    `settings` are Spark SQL settings for this job alone. A batch that has any of the stream `last_rows` is
+    the feed's last, after which all windows close. `own` is told of every piece that the job writes.
     """
 
     folder: str
@@ -79,6 +81,8 @@ class Run:
     disorder_seconds: int = 10
     idle_seconds: float | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
+    last_rows: DataFrame | None = None
+    own: OwnFolders = OwnFolders(will_remove=False)
 
     def table(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -89,7 +93,10 @@ class Run:
     def watermarked(self, rows: DataFrame, time: str = "arrived_at", extra_seconds: int = 0) -> DataFrame:
         """Put the watermark on `time`, trailing by the disorder and `extra_seconds` unless a marker moves it on."""
         delay = self.disorder_seconds + extra_seconds
-        markers = self.control(rows.sparkSession).markers()
+        if self.last_rows is None:
+            markers = self.control(rows.sparkSession).markers()
+        else:
+            markers = self.last_rows.select(F.lit(END_OF_TIME).alias("closed_until"))
         markers = markers.select(F.timestamp_micros(F.col("closed_until") + delay * MICROS).alias("marked"))
         # A filter that did not name the time would be moved ahead of the watermark.
         return (
@@ -147,11 +154,9 @@ class Run:
         timer = IdleTimer(control, arrivals.idle_seconds if self.idle_seconds is None else self.idle_seconds)
 
         def on_windows_and_arrivals(batch: DataFrame, batch_id: int) -> None:
-            is_late = F.col("reject").isNull() & (F.col("due") <= self._watermark_before(spark, batch_id))
-            judged = {"is_closed": F.col("arrival").isNull(), "late": F.when(is_late, F.col("arrival"))}
-            with timer.paused(), cached(batch.withColumns(judged).drop("arrival", "due")) as rows:
-                counts = F.count_if("is_closed"), F.count("late"), F.count("reject"), F.max("settled")
-                closed, late, rejects, open_until = rows.agg(*counts).first()
+            kept, seen = _sifted(batch, self._watermark_before(spark, batch_id))
+            with timer.paused(), cached(kept) as rows:
+                closed, late, rejects = rows.agg(F.count_if("is_closed"), F.count("late"), F.count("reject")).first()
                 with configured(rows.sparkSession, adaptive):
                     if rejects:
                         self._set_aside(rows, "reject", "quarantine", batch_id)
@@ -160,7 +165,7 @@ class Run:
                         log.warning("%d rows came after their window was written; see %s", late, self.table("late"))
                     if closed:
                         sink(rows.where("is_closed").select(windows.columns), batch_id)
-                if open_until is not None:
+                if (open_until := seen.get["open_until"]) is not None:
                     control.note_open_until(open_until)
                     timer.restart()
 
@@ -172,7 +177,7 @@ class Run:
 
     def append_to(self, table: str, time: str) -> Sink:
         """A sink that adds each batch to one of the run's tables, split by the date of `time`."""
-        return lambda rows, batch_id: append_by_day(rows, self.table(table), batch_id, time)
+        return lambda rows, batch_id: self.own.add(append_by_day(rows, self.table(table), batch_id, time))
 
     def _set_aside(self, rows: DataFrame, column: str, table: str, batch_id: int) -> None:
         aside = rows.where(F.col(column).isNotNull()).select(f"{column}.*")
@@ -195,6 +200,15 @@ class Run:
             return writer.option("checkpointLocation", self.table("checkpoint")).start()
 
 
+def _sifted(batch: DataFrame, watermark: int) -> tuple[DataFrame, Observation]:
+    """A batch's closed windows, late rows and rejects, and an observation of how far its rows' windows are open."""
+    seen, is_late = Observation(), F.col("reject").isNull() & (F.col("due") <= watermark)
+    judged = batch.observe(seen, F.max("settled").alias("open_until")).withColumns(
+        {"is_closed": F.col("arrival").isNull(), "late": F.when(is_late, F.col("arrival"))}
+    )
+    return judged.where("is_closed OR late IS NOT NULL OR reject IS NOT NULL").drop("arrival", "due", "settled"), seen
+
+
 Job = Callable[[DataFrame, Run], StreamingQuery]
 Wait = Callable[[StreamingQuery, Run], None]
 

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clearlane.functions.clock import floor_time
-from clearlane.functions.geo import on_grid
 from clearlane.model import Model
 from clearlane.operators import codec, scoring
 from clearlane.operators.joins import attach, computed_once
-from clearlane.operators.report import PANE_END, parse_report, report_entries
-from clearlane.operators.spatial import locate_events
+from clearlane.operators.report import report_entries, with_latency_apart
+from clearlane.operators.spatial import locate_events, reject_off_grid
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.session import run_together
-from clearlane.sources.daily import DAY, append_by_day, content_folders, with_day
-from clearlane.sources.folders import literal_path
+from clearlane.sources.daily import content_folders
 from clearlane.sources.models import model_in_service
+from clearlane.sources.report_files import append_report, read_entries
 from clearlane.sources.scratch import cached, materialize
 from clearlane.sources.store import read_appended
 from clearlane.sources.tables import MESSAGES
@@ -54,15 +53,16 @@ def start_rerouting(
     """Write the tables `decisions`, `metrics`, `late` and `quarantine`, and the text folder `report`.
 
     Windows follow the messages' arrival time or, with `wall_clock`, the time at which they are processed.
-    An invalid message is quarantined in the batch that reads it, however late it is, and a valid one
-    whose window has closed goes to `late`. The topic is read and parsed once for all five outputs. The
-    first `console_lines` entries of each batch's report are also printed.
+    A message that is invalid or off the grid is quarantined in the batch that reads it, however late it is,
+    and any other whose window has closed goes to `late`. The topic is read and parsed once for all five
+    outputs. The first `console_lines` entries of each batch's report are also printed.
     """
 
     def decode(raw: DataFrame) -> DataFrame:
-        return codec.decode(raw, on_invalid).withColumn("payload", F.expr("if(valid, NULL, payload)"))
+        judged = reject_off_grid(codec.decode(raw, on_invalid), rules.grid_size)
+        return judged.withColumn("payload", F.expr("if(valid, NULL, payload)"))
 
-    decoded = computed_once(messages, decode, "message_id")
+    decoded = computed_once(messages, decode)
     located = locate_events(codec.valid_events(decoded), rules)
     reject = F.expr("if(valid, NULL, struct(message_id, arrived_at, payload, reason))")
     arrivals = replace(Arrivals.in_windows(decoded, rules.window_seconds), reject=reject)
@@ -71,15 +71,13 @@ def start_rerouting(
         arrivals = replace(arrivals, due=F.lit(None), settled=F.lit(None))
     else:
         totals = windowed_totals(run.watermarked(located), "arrived_at", rules)
-        arrivals = replace(arrivals, settled=F.when(on_grid("lat", "lon", rules.grid_size), arrivals.settled))
+        arrivals = replace(arrivals, settled=F.when(F.col("valid"), arrivals.settled))
 
     write_decisions, write_metrics = (run.append_to(table, "window_start") for table in ("decisions", "metrics"))
 
     def write_report(entries: DataFrame, batch_id: int) -> None:
-        order = DAY, *rules.pane, F.asc_nulls_last("turn")
-        texts = entries.sortWithinPartitions(*order).select("text", DAY)
-        append_by_day(texts, run.table("report"), batch_id, None, "text")
-        for entry in entries.orderBy(*order).take(console_lines) if console_lines else ():
+        run.own.add(append_report(entries, run.table("report"), batch_id, rules))
+        for entry in entries.orderBy(*rules.pane, "position").take(console_lines) if console_lines else ():
             print(entry.text)
 
     def write(closed: DataFrame, batch_id: int) -> None:
@@ -90,7 +88,7 @@ def start_rerouting(
             entries = report_entries(decisions, time.monotonic() - began, rules)
             run_together(
                 closed.sparkSession,
-                lambda: write_report(with_day(entries, "window_start"), batch_id),
+                lambda: write_report(entries, batch_id),
                 lambda: write_decisions(decisions.select(scoring.decision_columns(rules)), batch_id),
                 lambda: write_metrics(scoring.pane_metrics(decisions, rules), batch_id),
             )
@@ -109,10 +107,10 @@ def start_pane_metrics(messages: DataFrame, run: Run, rules: ScoringRules = STAN
     return run.start_on_closed(totals.select(*rules.pane, "event_count"), arrivals, write)
 
 
-def read_report(spark: SparkSession, run: Run) -> DataFrame:
+def read_report(spark: SparkSession, run: Run, rules: ScoringRules = STANDARD) -> DataFrame:
     """The entries of a run's text report, each with its pane and its position there."""
-    folders = [literal_path(folder) for folder in content_folders(spark, run.table("report"))]
-    return parse_report(spark.read.text(folders, lineSep=PANE_END))
+    table = run.table("report")
+    return with_latency_apart(read_entries(spark, table, content_folders(spark, table), rules))
 
 
 def account_for(messages: DataFrame, run: Run, rules: ScoringRules = STANDARD) -> DataFrame:

@@ -145,6 +145,16 @@ WRITES = {
         "count(*), sum(load), count(alternative_2)",
         "FROM ($reroute_stream)",
     ),
+    f"reroute MESSAGES MODELS OUT {TO_END} --keep-days 1 --grace 0; tidy-outputs OUT --keep-days 1": (
+        "decisions",
+        "count(*), sum(load)",
+        "FROM ($reroute_stream) WHERE window_start >= '2024-01-01 00:00:00Z'",
+    ),
+    "repair-reports REPORTS OUT": (
+        "reports",
+        "count(*), count(street_from), count(visibility_from)",
+        "FROM ($repair_incomplete_reports) WHERE status != 'incomplete'",
+    ),
     f"wall-clock-windows EVENTS MODELS OUT --decoded --window-seconds 1 --interval 0 {TO_END}": (
         "decisions",
         "sum(event_count), sum(severity_sum)",

@@ -37,7 +37,7 @@ def replay_from_many_files(spark, data_dir, folder, table, start_job):
     feed = Feed(spark, folder, table)
     for rows in reversed(instalments(table, data_dir, 5, jitter_seconds=600)):
         feed.deliver(rows)
-    run = replay(spark, table, str(folder), start_job)
+    run = replay(spark, table, str(folder), start_job, batch_bytes=table.stored_bytes(spark, data_dir) * 2 // 3)
     assert len(list(Path(run.table("inbox")).glob("[!_]*"))) > 1 and not content_folders(spark, run.table("late"))
     return run
 
@@ -79,8 +79,8 @@ def assert_rerouting_is_whole(spark, run, data_dir):
     assert_meets_definition(read_table(spark, run.table("decisions")), "reroute_stream", data_dir)
     assert_meets_definition(read_table(spark, run.table("metrics")), "window_metrics_stream", data_dir)
     assert_meets_definition(scoring.read_report(spark, run).drop("latency_seconds"), "pane_report_entries", data_dir)
-    decoded = sql_definition("decoded_messages")
-    invalid = f"SELECT message_id, payload, count(*) FROM ({decoded}) WHERE NOT valid GROUP BY ALL"
+    decoded, placed = sql_definition("decoded_messages"), sql_definition("is_on_grid")
+    invalid = f"SELECT message_id, payload, count(*) FROM ({decoded}) WHERE NOT (valid AND {placed}) GROUP BY ALL"
     quarantine = read_table(spark, run.table("quarantine")).where("reason != ''")
     assert_same_rows(quarantine.groupBy("message_id", "payload").count(), duck(data_dir, invalid))
 

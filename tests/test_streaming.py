@@ -58,7 +58,7 @@ def test_a_table_stored_backwards_is_replayed_whole_in_instalments(spark, awkwar
     feed = Feed(spark, tmp_path)
     for rows in reversed(instalments(EVENTS, awkward_data, 4, jitter_seconds=0)):
         feed.deliver(rows)
-    run = replay(spark, EVENTS, str(tmp_path), windows.start_jam_sessions, instalment_seconds=600)
+    run = replay(spark, EVENTS, str(tmp_path), windows.start_jam_sessions, batch_bytes=24_000)
     assert_meets_definition(read_table(spark, run.table("sessions")), "jam_sessions_stream", awkward_data)
 
 
@@ -215,6 +215,7 @@ def test_rerouting_can_fail_on_an_invalid_message_or_print_its_report(spark, tmp
 def test_latency_accounts_for_every_batch_and_message(spark, awkward_data):
     batches = monitoring.stream_latency(spark, awkward_data).orderBy("batch_id").collect()
     assert [batch.batch_id for batch in batches] == list(range(len(batches)))
+    assert sum(batch.input_rows > 0 for batch in batches) >= 3
     assert sum(batch.input_rows for batch in batches) == MESSAGES.read(spark, awkward_data).count()
     for batch in batches:
         assert 0 < batch.compute_seconds <= batch.total_seconds

@@ -7,15 +7,17 @@ call for (Zhu et al., "LSH Ensemble", 2016).
 
 Signatures come from one permutation: the range of the hash is cut into equal bins, and each bin's minimum
 is a band. Bins are halved from one signature length to the next, so a minimum of a short signature is one
-of all longer ones too, and one index of the items serves every partition. Candidates are then verified on
-the shingles themselves. Everything runs as Spark SQL expressions.
+of all longer ones too, and one index of the items serves every partition. An item is indexed only by its
+rarest minima, so the wording that many items share, such as a question's stem, makes no candidates. Those
+are then verified on the shingles themselves. Everything runs as Spark SQL expressions.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearlane.llm.columns import KEY, bind, document_key, join_findings, split_words, whole_text
@@ -24,6 +26,8 @@ from clearlane.llm.steps import store_step, store_step_measuring
 _HASH_BITS = 62
 # Partition p holds the sets of 2**p up to 2**(p + 1) shingles.
 _PARTITIONS = 31
+# The Bloom filter of the items' shingles has at most so many words of 64 bits, which is 16 MB.
+_FILTER_WORDS = 1 << 21
 
 
 def find_contamination(
@@ -38,12 +42,15 @@ def find_contamination(
 
     Containment is `shared_shingles` over `item_shingles`, both distinct and exact. Words are runs of
     letters and digits in lower case. A pair at the threshold is missed with a chance of about `miss_rate`.
-    The items' index is broadcast if their texts have at most `broadcast_bytes`, and is shuffled otherwise.
+    The items' index is broadcast if their texts have at most `broadcast_bytes`. Otherwise it is shuffled,
+    and so are those of the documents' minima that pass a Bloom filter of bounded size.
 
     A text that is null or shorter than one shingle matches nothing. Rows that are equal in id and text
-    count once, on either side, and a null id is reported like any other.
+    count once, on either side, and a null id is reported like any other. Further columns play no part, and
+    an empty table gives no rows. A text is held whole, at about 20 bytes of memory for each of its bytes.
     """
-    return _contained(documents, benchmark, shingle_words, threshold, miss_rate, broadcast_bytes).drop("variant")
+    search = _Search.of(benchmark, shingle_words, threshold, miss_rate, broadcast_bytes)
+    return search.contained_in(documents).drop("variant", "item")
 
 
 def drop_contaminated(
@@ -53,54 +60,125 @@ def drop_contaminated(
     threshold: float = 0.8,
     miss_rate: float = 1e-6,
     broadcast_bytes: int = 4 << 20,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds no item."""
-    found = _contained(documents, benchmark, shingle_words, threshold, miss_rate, broadcast_bytes)
+    """The rows, unchanged, in which `find_contamination` finds no item.
+
+    Cutting passages out of a text can leave too little of an item to be found. Given the `uncut` documents,
+    a row also goes if it still holds any shingle of an item that its id's earlier text contained.
+    """
+    search = _Search.of(benchmark, shingle_words, threshold, miss_rate, broadcast_bytes)
+    found = search.contained_in(documents)
+    if uncut is not None:
+        found = found.union(search.left_over_in(documents, uncut))
     return join_findings(documents, store_step(found.select(*KEY).distinct()), "left_anti").select("row.*")
 
 
-def _contained(
-    documents: DataFrame, benchmark: DataFrame, width: int, threshold: float, miss_rate: float, broadcast_bytes: int
-) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    items = items.select("*", F.xxhash64("item_id", "text").alias("item"), _sorted_hashes(width).alias("hashes"))
-    items, measured = store_step_measuring(
-        items, bytes=F.sum(F.octet_length("text")), smallest=F.min(F.nullif(F.size("hashes"), F.lit(0)))
-    )
-    small = (measured["bytes"] or 0) <= broadcast_bytes
-    smallest_partition = (measured["smallest"] or 1).bit_length() - 1
-
-    def hinted(index: DataFrame) -> DataFrame:
-        return F.broadcast(index) if small else index
-
-    def is_minimum(gap: str, item_partition: Column) -> Column:
-        """Whether a hash is the first of its bin, at the signature length of a pair of partitions."""
-        widths = F.expr(f"array({', '.join(f'{bin_width}L' for bin_width in _bin_widths(threshold, miss_rate))})")
-        return F.col(gap) >= widths[F.col("partition") * _PARTITIONS + item_partition]
-
-    index = _signatures(items, "item").toDF("item", "item_partition", "hash", "item_gap")
-    probes = _signatures(documents.select(*document_key(), _sorted_hashes(width).alias("hashes")), *KEY)
-    collisions = probes.where(is_minimum("gap", F.lit(smallest_partition))).join(hinted(index), "hash")
-    in_both = is_minimum("gap", F.col("item_partition")) & is_minimum("item_gap", F.col("item_partition"))
-    candidates = store_step(collisions.where(in_both).select(*KEY, "item").distinct())
-
-    item_shingles = items.select("item", "item_id", _shingles(width).alias("shingles"))
-    size, shingle = F.size("shingles").cast("long"), F.explode_outer("shingles")
-    item_shingles = item_shingles.select("item", "item_id", size.alias("item_shingles"), shingle.alias("shingle"))
-    suspects = join_findings(documents.select("doc_id", "text"), candidates.select(*KEY), "left_semi")
-    suspects = suspects.select(F.struct(*KEY).alias("document"), "row.text").distinct()
-    shared = (
-        suspects.select("document", F.explode(_shingles(width)).alias("shingle"))
-        .join(hinted(item_shingles), "shingle")
-        .groupBy("document", "item", "item_id", "item_shingles")
-        .agg(F.count("*").alias("shared_shingles"))
-        .join(candidates.select(F.struct(*KEY).alias("document"), "item"), ["document", "item"], "left_semi")
-    )
-    containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
-    verified = shared.select("document.*", "item_id", "shared_shingles", "item_shingles", containment)
-    return verified.where(F.col("containment") >= threshold)
+@dataclass(frozen=True)
+class _Search:
+    """A benchmark's distinct items, each numbered by a hash as `item`, with their index and Bloom filter."""
+
+    items: DataFrame
+    index: DataFrame
+    least_partition: int
+    is_small: bool
+    known: "_BloomFilter"
+    width: int
+    threshold: float
+    miss_rate: float
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, width: int, threshold: float, miss_rate: float, small_bytes: int) -> "_Search":
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+        items = items.select("*", F.xxhash64("item_id", "text").alias("item"), _sorted_hashes(width).alias("hashes"))
+        items, sizes = store_step_measuring(items, bytes=F.sum(F.octet_length("text")), hashes=F.sum(F.size("hashes")))
+        index, indexed = store_step_measuring(_rarest_minima(items, threshold), least=F.min("item_partition"))
+        known = _BloomFilter.of(items.select(F.explode("hashes").alias("hash")), sizes["hashes"] or 0)
+        is_small = (sizes["bytes"] or 0) <= small_bytes
+        return cls(items, index, indexed["least"] or 0, is_small, known, width, threshold, miss_rate)
+
+    def contained_in(self, documents: DataFrame) -> DataFrame:
+        return self.overlaps(documents, self.candidates(documents)).where(F.col("containment") >= self.threshold)
+
+    def left_over_in(self, documents: DataFrame, uncut: DataFrame) -> DataFrame:
+        """What each document whose text has changed still holds of the items that its earlier text contained."""
+        now, before = (store_step(rows.select(*document_key()).distinct()) for rows in (documents, uncut))
+        changed = store_step(before.subtract(now).join(now.subtract(before).toDF("doc_id", "became"), "doc_id"))
+        earlier = join_findings(uncut.select("doc_id", "text"), changed, "left_semi").select("row.*")
+        once_held = self.contained_in(store_step(earlier)).join(changed, KEY)
+        return self.overlaps(documents, once_held.selectExpr("doc_id", "became AS variant", "item").distinct())
+
+    def candidates(self, documents: DataFrame) -> DataFrame:
+        """The pairs of a document's key and an `item` that have an indexed minimum in common."""
+        widths = ", ".join(f"{width}L" for width in _bin_widths(self.threshold, self.miss_rate))
+
+        def is_minimum(gap: str, item_partition: Column) -> Column:
+            """Whether a hash is the first of its bin, at the signature length of a pair of partitions."""
+            return F.col(gap) >= F.expr(f"array({widths})")[F.col("partition") * _PARTITIONS + item_partition]
+
+        probes = _signatures(documents.select(*document_key(), _sorted_hashes(self.width).alias("hashes")), *KEY)
+        probes = probes.where(is_minimum("gap", F.lit(self.least_partition)))
+        if self.is_small:
+            collisions = probes.join(F.broadcast(self.index), "hash")
+        else:
+            collisions = self.known.sift(probes).join(self.index, "hash")
+        in_both = is_minimum("gap", F.col("item_partition")) & is_minimum("item_gap", F.col("item_partition"))
+        return collisions.where(in_both).select(*KEY, "item").distinct()
+
+    def overlaps(self, documents: DataFrame, pairs: DataFrame) -> DataFrame:
+        """For just those pairs of a document's key and an `item`: the shingles that they share, if any."""
+        pairs, document = store_step(pairs), F.struct(*KEY).alias("document")
+        items = self.items.select("item", "item_id", _shingles(self.width).alias("shingles"))
+        size, shingle = F.size("shingles").cast("long").alias("item_shingles"), F.explode("shingles").alias("shingle")
+        asked = pairs.join(items, "item").select(document, "item", "item_id", size, shingle)
+
+        suspects = join_findings(documents.select("doc_id", "text"), pairs.select(*KEY), "left_semi")
+        suspects = suspects.select(document, "row.text")
+        held = suspects.select("document", F.explode(_shingles(self.width)).alias("shingle"))
+        held = held.withColumn("words", F.split("shingle", " "))
+        held = self.known.sift(held.withColumn("hash", _hash(*(F.col("words")[at] for at in range(self.width)))))
+
+        shared = asked.join(held, ["document", "shingle"], "left_semi")
+        shared = shared.groupBy(asked.drop("shingle").columns).agg(F.count("*").alias("shared_shingles"))
+        containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
+        return shared.select("document.*", "item", "item_id", "shared_shingles", "item_shingles", containment)
+
+
+@dataclass(frozen=True)
+class _BloomFilter:
+    """A stored table of `size` words at most, in one of which each `hash` sets three bits."""
+
+    words: DataFrame
+    size: int
+
+    _MASK = " | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in (44, 50, 56))
+
+    @classmethod
+    def of(cls, hashes: DataFrame, count: int) -> "_BloomFilter":
+        size = min(count // 2 + 1, _FILTER_WORDS)
+        words = hashes.groupBy((F.col("hash") % size).alias("word")).agg(F.expr(f"bit_or({cls._MASK}) AS bits"))
+        return cls(store_step(words), size)
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """All rows whose `hash` was put in and a few others, without a shuffle."""
+        is_set = F.expr(f"word = hash % {self.size} AND (bits | {self._MASK}) = bits")
+        return rows.join(F.broadcast(self.words), is_set, "left_semi")
+
+
+def _rarest_minima(items: DataFrame, threshold: float) -> DataFrame:
+    """The index: `item`, `hash`, its `item_gap`, and the `item_partition` by how many indexed hashes a match must hold.
+
+    A match may lack only so many of an item's shingles. One more than that are indexed, those first that the
+    fewest items have, and also all that are just as rare, since each of them shortens the signatures.
+    """
+    held = _signatures(items.withColumn("size", F.size("hashes")), "item", "size").where("hash IS NOT NULL")
+    by_item = Window.partitionBy("item")
+    may_lack = F.col("size") - F.greatest(F.ceil(F.col("size") * threshold - 1e-6), F.lit(1))
+    rated = held.join(held.groupBy("hash").count(), "hash").withColumn("place", F.rank().over(by_item.orderBy("count")))
+    partition = _partition(F.count("*").over(by_item) - may_lack).alias("item_partition")
+    return rated.where(F.col("place") <= may_lack + 1).select("item", "hash", F.col("gap").alias("item_gap"), partition)
 
 
 def _per_shingle(width: int, combine: Callable[..., Column]) -> Column:
@@ -117,8 +195,16 @@ def _shingles(width: int) -> Column:
     return _per_shingle(width, lambda *words: F.concat_ws(" ", *words))
 
 
+def _hash(*words: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*words), 64 - _HASH_BITS)
+
+
 def _sorted_hashes(width: int) -> Column:
-    return F.sort_array(_per_shingle(width, lambda *words: F.shiftrightunsigned(F.xxhash64(*words), 64 - _HASH_BITS)))
+    return F.sort_array(_per_shingle(width, _hash))
+
+
+def _partition(size: Column) -> Column:
+    return F.floor(F.log2(size + 0.5)).cast("int")
 
 
 def _signatures(sets: DataFrame, *key: str) -> DataFrame:
@@ -127,7 +213,7 @@ def _signatures(sets: DataFrame, *key: str) -> DataFrame:
     The gap has the bits in which a hash differs from the next smaller one. It is at least the width of
     a bin exactly if the hash is the minimum of its bin.
     """
-    sized = sets.select(*key, "hashes", F.floor(F.log2(F.size("hashes") + 0.5)).cast("int").alias("partition"))
+    sized = sets.select(*key, "hashes", _partition(F.size("hashes")).alias("partition"))
     # An outer explode keeps Spark from hashing every text a second time to filter out empty sets.
     hashes = sized.select("*", F.posexplode_outer("hashes").alias("rank", "hash"))
     gap = F.coalesce(F.col("hash").bitwiseXOR(F.get("hashes", F.col("rank") - 1)), F.lit(1 << _HASH_BITS))
@@ -136,9 +222,12 @@ def _signatures(sets: DataFrame, *key: str) -> DataFrame:
 
 @cache
 def _bin_widths(threshold: float, miss_rate: float) -> tuple[int, ...]:
-    """The widest bins that will do, for each partition of documents and within it each partition of items."""
+    """The widest bins that will do, for each partition of documents and within it each partition of items.
+
+    A document that contains an item has at least the threshold's share of their union.
+    """
     return tuple(
-        (1 << _HASH_BITS) // signature_length((2 << document) + (2 << item), threshold * (1 << item), miss_rate)
+        (1 << _HASH_BITS) // signature_length(math.ceil((2 << document) / threshold), 1 << item, miss_rate)
         for document in range(_PARTITIONS)
         for item in range(_PARTITIONS)
     )

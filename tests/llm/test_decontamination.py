@@ -6,7 +6,7 @@ import pytest
 import regex
 
 from clearlane.llm import queries
-from clearlane.llm.decontamination import drop_contaminated, find_contamination, signature_length
+from clearlane.llm.decontamination import _Search, drop_contaminated, find_contamination, signature_length
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, prose, stored_texts, with_clashes
 
@@ -64,6 +64,20 @@ def test_only_contaminated_rows_are_dropped(spark, planted):
     assert drop_contaminated(given, benchmark(spark, [])).count() == len(rows)
 
 
+@pytest.mark.parametrize("size", [200, 400])
+def test_a_stem_that_all_items_and_documents_share_makes_no_candidates(spark, size):
+    rng, stem = random.Random(size), "which of the following statements is most accurate"
+
+    def question(words):
+        return " ".join([stem, *(f"w{rng.randrange(10**9)}" for _ in range(words))])
+
+    items = [(number, question(rng.choice([3, 8, 30]))) for number in range(size)]
+    rows = [(number, question(40) if number % 10 else f"so {items[number // 2][1]}?") for number in range(2 * size)]
+    search, given = _Search.of(benchmark(spark, items), 5, 0.8, 1e-6, 0), documents(spark, rows)
+    assert search.candidates(given).count() == size // 5
+    assert rows_of(search.contained_in(given).drop("variant", "item")) == sorted(plain_pairs(rows, items))
+
+
 def test_the_query_matches_brute_force_and_runs_no_python(spark, corpus_dir, capsys):
     found = queries.benchmark_contamination(spark, corpus_dir)
     assert rows_of(found) == sorted(plain_pairs(stored_texts(corpus_dir), stored_texts(corpus_dir, "benchmark"))) != []

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearlane.llm.components import spanning_stars
+from clearlane.llm.steps import store_step
 
 Bits = tuple[int, ...]
 
@@ -58,7 +59,8 @@ def hamming_links(
 
     The input is read several times, so it should be a stored table. By default partitions are about as wide
     as the logarithm of the number of fingerprints, and at least 21 bits. A bucket of the index is cut into
-    tiles of about `tile_size`, and the verified pairs of each batch are reduced to stars at once.
+    tiles of about `tile_size`, which go to different tasks, and the verified pairs of each batch are reduced
+    to stars at once.
     """
     total, correlation = _bit_correlation(fingerprints)
     n_partitions = n_partitions or max(round(64 / max(math.log2(total + 1), 21)), 2)
@@ -84,11 +86,23 @@ def hamming_links(
         return (member < F.col("fingerprint")) & (F.bit_count(member.bitwiseXOR(F.col("fingerprint"))) <= max_distance)
 
     probes = fingerprints.select("fingerprint").mapInArrow(probe, "bucket long, fingerprint long")
-    met = probes.join(_tiles(fingerprints, partitions, tile_size), "bucket").where(F.exists("members", is_link))
+    met = meet_tiles(probes, _index_entries(fingerprints, partitions), tile_size).where(F.exists("members", is_link))
     verified = met.select("fingerprint", F.filter("members", is_link).alias("close"))
     return verified.mapInArrow(reduce_to_stars, "high long, low long")
 
 
+def meet_tiles(probes: DataFrame, entries: DataFrame, tile_size: int) -> DataFrame:
+    """Each probe beside the `members` of each tile of its bucket. Both inputs have `bucket` and `fingerprint`."""
+    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
+    crowded, tiles = store_step(crowded), F.coalesce("tiles", F.lit(1))
+    tiled = entries.join(crowded, "bucket", "left").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), tiles))
+    members = tiled.groupBy("bucket", "tile").agg(F.collect_list("fingerprint").alias("members"))
+    repeated = probes.join(crowded, "bucket", "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # Adaptive execution would merge these partitions by their bytes, which say nothing of the work in them.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return repeated.repartition(tasks, "bucket", "tile").join(members, ["bucket", "tile"])
+
+
 def group_bits(correlation: np.ndarray, n_partitions: int) -> list[Bits]:
     """Split the bits evenly, each partition greedily taking those that are most correlated with its own.
 
@@ -162,13 +176,10 @@ def _with_histograms(fingerprints: DataFrame, groups: list[Bits], max_distance:
     return [Partition(tuple(halves[at : at + 2]), tuple(tables[at : at + 2])) for at in range(0, len(halves), 2)]
 
 
-def _tiles(fingerprints: DataFrame, partitions: list[Partition], tile_size: int) -> DataFrame:
-    """The index: the `members` of each `bucket`, which is a fingerprint with all but one partition zeroed."""
+def _index_entries(fingerprints: DataFrame, partitions: list[Partition]) -> DataFrame:
+    """Each fingerprint with each `bucket` that it is in, which is itself with all but one partition zeroed."""
     buckets = F.array_distinct(_masked([partition.bits for partition in partitions]))
-    entries = fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-    tiled = entries.join(crowded, "bucket", "left").groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-    return tiled.agg(F.collect_list("fingerprint").alias("members")).select("bucket", "members")
+    return fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
 
 
 def _probes(fingerprints: np.ndarray, mask: int, flips: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is all that links
     connect. Texts without a word, null ones too, share the fingerprint 0. Rows with a null id take part
-    like any other; a group of nothing else has a null `component_id`.
+    like any other; a group of nothing else has a null `component_id`. Further columns play no part, and an
+    empty table gives no rows. A text is held whole, at about 10 bytes of memory for each of its bytes.
     """
     rows, groups = _rows_and_groups(documents, shingle_words, max_distance)
     component = F.col("leader.doc_id").alias("component_id")

@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 
 from clearlane.llm import queries
 from clearlane.llm.components import connected_components
-from clearlane.llm.hamming import allocate_thresholds, group_bits, hamming_links
+from clearlane.llm.hamming import allocate_thresholds, group_bits, hamming_links, meet_tiles
 from clearlane.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from clearlane.session import configured
 from clearlane.sources.scratch import small_frame
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, prose, stored_texts
@@ -55,6 +56,14 @@ def test_no_link_is_lost_in_chains_and_crowds(spark, distance, partitions):
     assert [roots.get(value, value) for value in signed] == plain_groups(unsigned, signed, distance)
 
 
+def test_one_crowded_bucket_is_verified_in_many_tasks(spark):
+    crowd = small_frame(spark, [(7, value) for value in range(2_000)], "bucket long, fingerprint long").repartition(3)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+        met = meet_tiles(crowd, crowd, tile_size=32).selectExpr("spark_partition_id() AS task", "size(members) AS work")
+        work = [comparisons for _, comparisons in rows_of(met.groupBy("task").sum("work"))]
+    assert sum(work) == 2_000**2 and max(work) < sum(work) / 5
+
+
 def test_thresholds_are_the_cheapest_that_miss_nothing():
     costs = np.random.default_rng(0).random((3, 5, 40)).cumsum(axis=1)
     for number, thresholds in enumerate(allocate_thresholds(list(costs)).T):

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from clearlane.llm.batches import LOWER_CASE
+from clearlane.llm.batches import LOWER_CASE, offsets_of
 
 FILTER_WIDTHS = (2, 3, 5)
 WINDOW_BYTES = 64
@@ -84,7 +84,8 @@ def _filter_mask() -> np.ndarray:
 def train_network(windows: np.ndarray, classes: np.ndarray, steps: int, seed: int) -> ByteNetwork:
     """Fit a network to windows of classes 0, 1, ... with Adam, at a learning rate that falls to zero.
 
-    About a third of each batch is cut short at random, or the network would hardly meet a very short text.
+    Batches draw all classes equally often, however few windows one has. About a third of each batch is cut
+    short at random, or the network would hardly meet a very short text.
     """
     random, mask, n_classes = np.random.default_rng(seed), _filter_mask(), classes.max() + 1
     initial = (
@@ -97,8 +98,10 @@ def train_network(windows: np.ndarray, classes: np.ndarray, steps: int, seed: in
     weights = [values.astype(np.float32) for values in initial]
     means, squares = ([np.zeros_like(values) for values in weights] for _ in range(2))
     network = ByteNetwork(*weights)
+    by_class, class_starts = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
     for step in range(1, steps + 1):
-        batch = random.integers(len(windows), size=_BATCH_WINDOWS)
+        drawn = random.integers(n_classes, size=_BATCH_WINDOWS)
+        batch = by_class[random.integers(class_starts[drawn], class_starts[drawn + 1])]
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         is_shown = np.arange(SEEN_BYTES) < random.integers(3, 3 * WINDOW_BYTES, (_BATCH_WINDOWS, 1))
         gradients = network.gradients(np.where(is_shown, windows[batch], _PADDING), classes[batch])

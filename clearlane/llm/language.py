@@ -82,7 +82,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: its `doc_id` as it is, `lang_pred`, and that language's probability as `score`.
 
     Only the text decides, and all of it. A tie goes to the language that sorts first. A text that is null
-    or has no letter is `und` with score 0, as is every text if the model knows no language.
+    or has no letter is `und` with score 0, as is every text if the model knows no language. Further
+    columns play no part, and an empty table gives no rows. A text is held once and judged in small batches.
     """
     return documents.select(document_id(), _prediction(model).alias("found")).select("doc_id", "found.*")
 

@@ -1,16 +1,17 @@
 import random
 import zlib
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from clearlane.llm import queries
-from clearlane.llm.byte_network import SEEN_BYTES, ByteNetwork, train_network
-from clearlane.llm.language import identify_languages, keep_identified, train_language_model
+from clearlane.llm.byte_network import FILTER_WIDTHS, SEEN_BYTES, ByteNetwork, train_network
+from clearlane.llm.language import LanguageModel, identify_languages, keep_identified, train_language_model
 from tests.helpers import rows_of
-from tests.llm.corpora import SYLLABLES, documents, odd_texts, prose
+from tests.llm.corpora import SYLLABLES, documents, odd_texts, prose, stored_documents
 
 RNG = random.Random(3)
 LABELLED = [(number, prose(RNG, 40, language), language) for number, language in enumerate([*SYLLABLES] * 20)]
@@ -46,6 +47,46 @@ def test_gradients_match_finite_differences():
         assert gradient[place] == pytest.approx(slope, rel=1e-4)
 
 
+def plain_votes(network, text):
+    """Windowing, convolution, pooling, softmax and voting, one step at a time."""
+    data, votes = text.encode().lower(), 0
+    embedded = [network.embedding[byte] for byte in [*data, *[256] * SEEN_BYTES]]
+    widths = np.repeat(FILTER_WIDTHS, len(network.filter_bias) // len(FILTER_WIDTHS))
+    for start in range(0, len(data), 64):
+        features = []
+        for weights, bias, width in zip(network.filters.T, network.filter_bias, widths):
+            patches = (np.concatenate(embedded[at : at + width]) for at in range(start, start + 64))
+            features.append(max(0, bias + max(patch @ weights[: len(patch)] for patch in patches)))
+        odds = np.exp(np.array(features, float) @ network.output + network.output_bias)
+        votes += odds / odds.sum() * len(data[start : start + 64]) / len(data)
+    return votes
+
+
+def test_predictions_match_plain_loops(spark, model):
+    rng = random.Random(14)
+    texts = ["K", "ka" * 32, "ka" * 32 + "ö", *(f"{prose(rng, 9 * n, 'cc')} {prose(rng, 25, 'bb')}" for n in range(5))]
+    found = rows_of(identify_languages(documents(spark, enumerate(texts)), model))
+    for (_, language, score), text in zip(found, texts, strict=True):
+        votes = plain_votes(model.network, text)
+        assert (language, score) == (model.languages[votes.argmax()], pytest.approx(votes.max(), rel=1e-4))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    undecided = replace(model.network, output=model.network.output * 0, output_bias=np.array([-1.0, 0, 0]))
+    assert LanguageModel(model.languages, undecided).predict(pa.array([b"any"]))[0]["lang_pred"].as_py() == "bb"
+
+
+def test_a_language_with_five_labelled_documents_is_recognized(spark, sample_data):
+    rng, syllables = random.Random(15), "en ge ij aa oe sch ver te de uw ui lijk".split()
+    rare = [" ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(60)) for _ in range(105)]
+    common = [row for row in stored_documents(sample_data) if len(row[1]) > 300]
+    model = train_language_model(documents(spark, [*common[300:], *((0, text, "xx") for text in rare[:5])]))
+    tried = [*(row[1:3] for row in common[:300]), *((text, "xx") for text in rare[5:])]
+    texts, truth = zip(*tried)
+    is_right = np.array(model.predict(pa.array(texts)).field("lang_pred")) == truth
+    assert min(is_right[np.array(truth) == language].mean() for language in model.languages) >= 0.9
+
+
 def test_the_whole_text_decides_and_not_its_label(spark, model):
     text = f"{prose(RNG, 3_000, 'aa')} {prose(RNG, 9_000, 'bb')}"
     ((_, language, score),) = rows_of(identify_languages(documents(spark, [(1, text, "cc")]), model))

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,44 +48,44 @@ class DecisionList:
         return case
 
 
-def learn_decision_list(
-    examples: DataFrame, features: Sequence[str], max_rules: int = 16, max_conditions: int = 4
-) -> DecisionList:
+def learn_decision_list(examples: DataFrame, features: Sequence[str]) -> DecisionList:
     """Learn rules that cover the examples whose boolean column `reject` is true.
 
-    The examples are read many times, so they should be a stored table. Learning stops at the first rule
-    that is wrong on at least half of the pruning examples that it covers, or if it covers none of those, of
-    the others. Thresholds have two significant digits. Of equally good conditions, the earlier feature wins.
+    The examples are read many times, so they should be a stored table. Pruning alone limits the rules' length
+    and number: learning stops at the first rule that is right on no more pruning examples than it is wrong on.
+    Once no bad pruning example is left, a rule that covers no good one is judged on the others instead.
+    Thresholds have two significant digits. Of equally good conditions, the earlier feature wins.
     """
     labelled = examples.where(F.col("reject").isNotNull())
-    rest = labelled.select(*features, "reject", (F.pmod(F.xxhash64(*features), F.lit(3)) == 0).alias("for_pruning"))
+    rest = labelled.select(*features, "reject", is_for_pruning(features).alias("for_pruning"))
     rules = []
-    while len(rules) < max_rules:
-        rule = _prune(_grow(rest.where(~F.col("for_pruning")), features, max_conditions), rest)
-        if not rule:
-            break
+    while rule := _prune(_grow(rest.where(~F.col("for_pruning")), features), rest):
         rules.append(rule)
         rest = rest.where(~_holds(rule))
     return DecisionList(tuple(rules))
 
 
+def is_for_pruning(features: Sequence[str]) -> Column:
+    """A third of the examples, by a hash of their features, so that copies fall on the same side."""
+    return F.pmod(F.xxhash64(*features), F.lit(3)) == 0
+
+
 def _holds(rule: Rule) -> Column:
     return reduce(operator.and_, (condition.column() for condition in rule), F.lit(True))
 
 
-def _grow(examples: DataFrame, features: Sequence[str], max_conditions: int) -> Rule:
-    """Add the condition of the highest information gain until the rule covers no good example."""
+def _grow(examples: DataFrame, features: Sequence[str]) -> Rule:
+    """Add the condition of the highest information gain until the rule covers no good example or none gains."""
     rule = ()
-    while len(rule) < max_conditions:
+    while True:
         histograms = _histograms(examples.where(_holds(rule)), features)
         options = [option for feature in features for option in _splits(feature, histograms[feature])]
         gain, condition, good = max(options, key=lambda option: option[0], default=(0, None, 0))
-        if gain <= 0:
-            break
+        if gain <= 0 or condition in rule:
+            return rule
         rule += (condition,)
         if not good:
-            break
-    return rule
+            return rule
 
 
 def _histograms(examples: DataFrame, features: Sequence[str]) -> dict[str, list[tuple[float, int, int]]]:
@@ -121,6 +122,8 @@ def _prune(rule: Rule, examples: DataFrame) -> Rule:
     beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
     corrected = F.when(F.col("reject"), 1).otherwise(-1)
     balances = F.array(*(F.sum(F.when(_holds(part), corrected).otherwise(0)) for part in beginnings))
-    by_fold = dict(examples.where(_holds(rule[:1])).groupBy("for_pruning").agg(balances).collect())
-    balance = by_fold.get(True) or by_fold.get(False, [0])
+    folds = {fold: rest for fold, *rest in examples.groupBy("for_pruning").agg(balances, F.some("reject")).collect()}
+    balance, has_bad = folds.get(True, ([0], False))
+    if not has_bad:
+        balance = [0 if wronged else grown for wronged, grown in zip_longest(balance, folds[False][0])]
     return beginnings[balance.index(max(balance))] if max(balance) > 0 else ()

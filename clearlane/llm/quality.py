@@ -29,7 +29,8 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     Words are separated by ASCII white space, and `word_chars` counts their code points. `n_symbols` counts
     the characters `#*$%&|<>`. `n_lines` counts lines that have a word, and `n_dup_lines` those of them that
     equal an earlier one. `n_repeat_words` counts the words in any run of three that occurs twice or more.
-    For a null or empty text, all counts and ratios are 0.
+    For a null or empty text, all counts and ratios are 0. Further columns play no part, and an empty table
+    gives no rows. A text is held whole, at about 40 bytes of memory for each of its bytes.
     """
     text, words = F.col("text"), F.col("words")
 

@@ -7,13 +7,10 @@ a Spark value. Tasks reach the files through PyArrow, which knows local paths, H
 
 import gzip
 import io
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, count, groupby
-from string import punctuation
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -26,7 +23,8 @@ from pyspark.sql.types import StructType
 from clearlane.llm.columns import bind
 from clearlane.llm.steps import store_step
 from clearlane.llm.warc_format import FIELDS, read_chunks, write_record
-from clearlane.sources.folders import Location, literal_path
+from clearlane.sources.folders import Location, list_tree
+from clearlane.sources.scratch import small_frame
 
 CHUNK_BYTES = 64 << 10
 
@@ -34,6 +32,7 @@ _CHUNKS = ", ".join(
     [*(f"{name} string" for name in FIELDS), "chunk long, is_last boolean, bytes_so_far long, digest_so_far string"]
 )
 _ROWS_PER_BATCH = 256
+_BYTES_PER_TASK = 128 << 20
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -44,7 +43,8 @@ def archive_pages(
 
     The payload is the html in UTF-8, and empty if that is null. Of rows with equal payloads, that with the
     largest id is stored as a response, and the others as revisits that refer to it. A null id counts as the
-    smallest, a null url becomes `about:blank`, and each repeat of a row is a revisit of its own.
+    smallest, a null url becomes `about:blank`, and each repeat of a row is a revisit of its own. Further
+    columns play no part, and an empty table gives no files.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.coalesce("url", F.lit("about:blank"))
@@ -97,9 +97,10 @@ def write_archives(
             files.move(attempt, f"{path}/{name}")
             yield pa.record_batch({"file": [name], "records": [written], "bytes": [size]})
 
-    rows = records.select(*FIELDS, "content_type", "payload_bytes")
-    rows = rows.join(chunks.select("record_id", "chunk", "data").hint("merge"), "record_id", "left")
-    rows = rows.withColumn("data", F.when(F.col("record_type") != "revisit", F.col("data")))
+    # As a stored table, the revisits are broadcast if they are few enough, and their chunks are then never shuffled.
+    revisits = store_step(records.where("record_type = 'revisit'").select("record_id"))
+    payloads = chunks.select("record_id", "chunk", "data").join(revisits, "record_id", "left_anti")
+    rows = records.select(*FIELDS, "content_type", "payload_bytes").join(payloads.hint("merge"), "record_id", "left")
     in_order = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk")
     return store_step(in_order.mapInArrow(write, "file string, records long, bytes long"))
 
@@ -107,7 +108,7 @@ def write_archives(
 def read_archives(
     spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, with_data: bool = True
 ) -> DataFrame:
-    """The chunk table of all `.warc` and `.warc.gz` files under a folder. A damaged file fails the job.
+    """The chunk table of all `.warc` and `.warc.gz` files under a folder, hidden or not. A damaged one fails the job.
 
     Each row has its record's `FIELDS`, its number `chunk`, `is_last`, its `data`, and the length and
     SHA-1 of the payload up to its end: `bytes_so_far` and `digest_so_far`. An empty payload is one chunk.
@@ -115,18 +116,20 @@ def read_archives(
     columns = f"{_CHUNKS}, data binary" if with_data else _CHUNKS
     schema = to_arrow_schema(StructType.fromDDL(columns))
     batch_rows = min(max(_ROWS_PER_BATCH * CHUNK_BYTES // chunk_bytes, 1), _ROWS_PER_BATCH)
+    archives = list_tree(spark, folder, (".warc", ".warc.gz"))
+    uri = archives.root.uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            address = re.sub("^s3[an]:", "s3:", quote(row["file_path"], safe=punctuation))
-            files, path = pyarrow.fs.FileSystem.from_uri(address)
+        files, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for path in (f"{root}/{row['file_path']}" for row in _rows(batches)):
             with io.BufferedReader(files.open_input_stream(path, compression=None), 1 << 20) as file:
                 chunks = read_chunks(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, chunk_bytes)
                 for _, some in groupby(enumerate(chunks), lambda numbered: numbered[0] // batch_rows):
                     yield pa.RecordBatch.from_pylist([chunk for _, chunk in some], schema)
 
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return listing.load(literal_path(folder)).select("_metadata.file_path").mapInArrow(read, columns)
+    tasks = max(sum(archives.sizes.values()) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    listing = small_frame(spark, zip(archives.sizes), "file_path string")
+    return listing.repartition(min(tasks, len(archives.sizes) or 1)).mapInArrow(read, columns)
 
 
 def archived_pages(chunks: DataFrame) -> DataFrame:

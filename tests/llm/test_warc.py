@@ -16,8 +16,8 @@ import pytest
 from clearlane.llm import queries
 from clearlane.llm.warc import archive_pages, archived_pages, read_archives
 from clearlane.llm.warc_format import FIELDS, read_chunks, write_record
-from tests.helpers import rows_of
-from tests.llm.corpora import assert_meets_sql, prose, with_clashes
+from tests.helpers import rows_of, write_files
+from tests.llm.corpora import assert_meets_sql, odd_texts, prose, with_clashes
 
 PLAIN_RECORD = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: a\r\n b\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
 
@@ -70,6 +70,42 @@ def test_repeated_and_unnamed_rows_become_revisits_without_a_payload(spark, tmp_
         archive_pages(pages(spark, rows), str(tmp_path))
 
 
+def plain_records(archive):
+    """The header fields and the HTTP body of each record, read without the library."""
+    rest = gzip.decompress(archive.read_bytes())
+    while rest:
+        head, _, rest = rest.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        size = int(fields["Content-Length"])
+        yield fields, rest[:size].partition(b"\r\n\r\n")[2]
+        rest = rest[size:].removeprefix(b"\r\n\r\n")
+
+
+def test_files_and_records_match_plain_python(spark, tmp_path):
+    rng = random.Random(18)
+    texts = [*odd_texts(), *(prose(rng, 50) for _ in range(40))]
+    html = {page_id: rng.choice(texts) for page_id in rng.sample(range(-500, 500), 150)}
+    payloads = {page_id: (text or "").encode() for page_id, text in html.items()}
+    response = {payloads[page_id]: page_id for page_id in sorted(payloads)}
+    archive_pages(pages(spark, [(page_id, "u", text) for page_id, text in html.items()]), str(tmp_path))
+
+    records = [record for archive in tmp_path.glob("*.warc.gz") for record in plain_records(archive)]
+    written, expected = {int(fields["Clearlane-Page-ID"]): (fields, body) for fields, body in records}, []
+    for page_id, payload in sorted(payloads.items()):
+        (fields, body), first = written[page_id], response[payload]
+        revisit = "revisit", written[first][0]["WARC-Record-ID"], b"", first
+        kind, refers_to, own, page = ("response", None, payload, None) if first == page_id else revisit
+        assert (fields["WARC-Type"], fields.get("WARC-Refers-To"), body) == (kind, refers_to, own)
+        assert fields["WARC-Payload-Digest"] == digest(payload)
+        expected.append((page_id, len(payload), digest(payload).removeprefix("sha1:"), kind, page, "u", True))
+    assert sorted(rows_of(archived_pages(read_archives(spark, str(tmp_path))))) == expected and len(records) == 150
+
+
+def test_archives_with_hidden_names_are_read_and_unfinished_ones_are_not(spark, tmp_path):
+    names = ["a.warc", "_b.warc", ".c.warc", "_in/d.warc", "_attempt-1"]
+    assert read_archives(spark, write_files(tmp_path, dict.fromkeys(names, PLAIN_RECORD.decode()))).count() == 4
+
+
 def test_a_large_record_is_never_held_whole(tmp_path):
     record = dict.fromkeys(FIELDS) | {"record_type": "response", "content_type": "a/b", "payload_bytes": 1 << 26}
     tracemalloc.start()

@@ -33,7 +33,8 @@ def score_with_context_tree(blocks: Blocks, depth: int = 4) -> DataFrame:
     The model reads UTF-8 with A-Z in lower case, looks back `depth` bytes, and does not adapt while it
     scores. The probability and the code length cover the text's end, which counts as one more byte, so a
     null or empty text has the probability of ending at once. Repeated rows are learned and scored again.
-    With nothing to learn from, every byte costs 8 bits.
+    With nothing to learn from, every byte costs 8 bits. Further columns play no part, and an empty table
+    gives no rows. A text is held whole, with several numbers for each of its bytes.
     """
     if not 0 <= depth <= 6:
         raise ValueError("depth must be 0 to 6")

@@ -68,6 +68,7 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES) -> D
     in the text, the notice's `label` and `phrase`, and its `edits` in characters. Of overlapping matches
     of one notice, that with the fewest edits counts, and of those the first. Matches of different notices
     may overlap. A null or empty text has no words and no matches; ids are passed on as they are.
+    Further columns play no part, and an empty table gives no rows. A text is held whole, in a few copies.
     """
     if not notices or any(len(_spaced(notice.phrase.encode()).strip(" ")) <= notice.max_edits for notice in notices):
         raise ValueError("there must be notices, and each must be longer than the edits that it allows")

@@ -33,7 +33,8 @@ def cut_pieces(
 
     All pieces but the first are `capacity` long. `start` counts the document's ids before a piece, and
     `ids` holds its own as little-endian 32-bit numbers. A null or empty text is one piece of just the end
-    id. Each row is cut on its own, also a repeated one or one with a null id.
+    id. Each row is cut on its own, also a repeated one or one with a null id. Further columns play no part,
+    and an empty table gives no rows. A text is held whole, with its words and ids.
     """
     vocabulary = read_vocabulary(tokenizer_path)
 

@@ -48,7 +48,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, shard_bytes: int
 
     Rows that are equal in id and text are one document, and each gets its result. Different texts under
     one id are ordered by a hash. A row with a null id has no place in the order, so it neither loses bytes
-    nor makes others lose any. A null text has no bytes.
+    nor makes others lose any. A null text has no bytes. Further columns play no part, and an empty table
+    gives no rows. A text is held whole while it is anchored, with several numbers for each of its bytes.
     """
     rows = _with_removed_spans(documents.select("doc_id", "text"), min_bytes, shard_bytes)
     kept = bind(F.col("bytes"), lambda text: _without(text, F.col("removed"))).cast("binary")

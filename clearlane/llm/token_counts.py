@@ -22,7 +22,8 @@ _LENGTHS_PER_BAND = 4096
 def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The number of documents (`n_docs`) of each encoded length (`n_tokens`), with no special tokens added.
 
-    Every row counts, repeated or not and whatever its id. A null or empty text has length 0.
+    Every row counts, repeated or not and whatever its id. A null or empty text has length 0. Further
+    columns play no part, and an empty table gives no rows. A text is held whole, with its words and ids.
     """
     vocabulary = read_vocabulary(tokenizer_path)
 

@@ -2,14 +2,19 @@
 
 import inspect
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from clearlane.llm import queries
 from tests.helpers import rows_of
-from tests.llm.corpora import SYLLABLES, documents, odd_texts, prose, write_corpus
+from tests.llm.corpora import SYLLABLES, documents, odd_texts, prose, stored_texts, write_corpus
+from tests.llm.test_decontamination import plain_pairs
 from tests.llm.test_packing import plain_pieces, sequence_fills
+from tests.llm.test_repeats import plain_removal
+from tests.llm.test_simhash import plain_fingerprint, plain_groups
 
 STAGES = dict(corpus_pipeline.STAGES)
 QUERIES = {"pipeline": corpus_pipeline.run} | {
@@ -22,29 +27,63 @@ QUERIES = {"pipeline": corpus_pipeline.run} | {
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     rng = random.Random(9)
     clean = [(number, prose(rng, 900, language), language) for number, language in enumerate([*SYLLABLES] * 6)]
-    item, own = prose(rng, 20), prose(rng, 400)
+    item, own, halved = prose(rng, 20), prose(rng, 400), prose(rng, 60)
+    clean.append((50, f"{prose(rng, 300)}: {' '.join(halved.split()[:25])}; {prose(rng, 300)}", "aa"))
     planted = [
         (100, "12 34 56", "aa"),
         (101, clean[0][1].upper().replace(" ", "\n"), "aa"),
         (102, f"{own}|{clean[3][1][500:1000]}", "aa"),
         (103, f"{prose(rng, 300)} {item} {prose(rng, 300)}", "aa"),
+        (104, f"{prose(rng, 300)} {halved} {prose(rng, 300)}", "aa"),
     ]
-    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, clean + planted, items=[(0, item)])).toArrow()
+    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, clean + planted, [(0, item), (1, halved)])).toArrow()
     expected = plain_pieces([*(row[:2] for row in clean), (102, f"{own}|")], 2048)
     assert rows_of(packed.select(["doc_id", "piece", "start", "length", "ids"])) == list(expected)
     assert max(sequence_fills(packed)) <= 2048
 
 
-@pytest.mark.parametrize("name", STAGES)
-def test_a_stage_copes_with_odd_rows_and_keeps_a_clean_one(spark, odd_corpus, name):
-    text = prose(random.Random(10), 200)
-    rows = [*enumerate(odd_texts()), *enumerate(odd_texts()), (None, "no id"), (None, None), (50, text, "aa")]
-    given = documents(spark, rows)
+def with_a_letter(rows, data_dir):
+    return [row for row in rows if any(map(str.isalpha, row[1] or ""))]
+
+
+def one_of_each_group(rows, data_dir):
+    rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
+    prints = np.array([plain_fingerprint(text) for _, text in rows], np.uint64)
+    return [rows[first] for first in set(plain_groups(prints, range(len(rows)), 3))]
+
+
+def without_repeats(rows, data_dir):
+    named = {row for row in rows if row[0] is not None}
+    spans = {doc_id: removed for doc_id, _, removed, _ in plain_removal(named, 100)}
+    for doc_id, text in rows:
+        if not spans.get(doc_id):
+            yield doc_id, text
+        else:
+            starts = np.cumsum([0, *(len(character.encode()) for character in text)])
+            gone = {at for span in spans[doc_id] for at in range(*span)}
+            yield doc_id, "".join(character for character, start in zip(text, starts) if start not in gone)
+
+
+def without_leaks(rows, data_dir):
+    return [row for row in rows if not any(plain_pairs([row], stored_texts(data_dir, "benchmark")))]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"), [*zip(STAGES, [with_a_letter, one_of_each_group, without_repeats, without_leaks, None])]
+)
+def test_what_a_stage_makes_of_every_odd_row(spark, odd_corpus, name, expected):
+    text, (_, item) = prose(random.Random(10), 200), stored_texts(odd_corpus, "benchmark")[0]
+    rows = [*enumerate(odd_texts()), *enumerate(odd_texts()), (None, "no id"), (None, None), (None, item), (50, text)]
+    given = documents(spark, [*rows[:-1], (50, text, "aa")])
     result = STAGES[name](spark, given, odd_corpus).toArrow()
     (clean,) = (row for row in result.to_pylist() if row["doc_id"] == 50)
-    if name != "best_fit_packing":
+    if expected:
         assert result.column_names == given.columns
         assert clean == given.where("doc_id = 50").first().asDict()
+        assert Counter(rows_of(result.select(["doc_id", "text"]))) == Counter(expected(rows, odd_corpus))
+    else:
+        pieces = result.select(["doc_id", "piece", "start", "length", "ids"])
+        assert Counter(rows_of(pieces)) == Counter(plain_pieces(rows, 2048))
 
 
 @pytest.mark.parametrize("name", QUERIES)

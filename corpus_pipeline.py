@@ -45,8 +45,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row, repeated or not, that holds 80% of a benchmark item's five-word shingles. Null texts stay."""
-    return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir), shingle_words=5, threshold=0.8)
+    """Drop every row, repeated or not, that holds 80% of a benchmark item's five-word shingles. Null texts stay.
+
+    The stage before may have cut an item short. So a row also goes if the folder's document of its id held
+    that much and the row still holds any of it. A row with a null id is judged on its present text alone.
+    """
+    benchmark, uncut = BENCHMARK.read(spark, sf_dir), DOCUMENTS.read(spark, sf_dir)
+    return drop_contaminated(docs, benchmark, shingle_words=5, threshold=0.8, uncut=uncut)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,7 +108,9 @@ def _suspect_ranges(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
     # Adjoining phrases of a shard have skipped equally many windows of their document, and are merged.
     so_far = F.sum("windows").over(Window.partitionBy(*KEY, "shard").orderBy("start")) - F.col("windows")
-    suspects = phrases.join(shards, "anchor").drop("anchor").repartition(*KEY).distinct().withColumn("before", so_far)
+    # Copies of a row give the same phrases, but not the same `occurrences`, which depend on the texts beside them.
+    suspects = phrases.join(shards, "anchor").drop("anchor", "occurrences").repartition(*KEY).distinct()
+    suspects = suspects.withColumn("before", so_far)
     merged = suspects.groupBy(*KEY, "shard", F.col("start") - F.col("before"), F.floor(F.col("before") / MAX_WINDOWS))
     ranges = merged.agg(F.min("start").alias("start"), F.sum("windows").alias("windows"))
     return ranges.select(*KEY, "start", "windows", "shard")

@@ -14,7 +14,7 @@ from clearlane.llm.batches import flat_bytes
 from clearlane.llm.repeats import cut_repeated_text, remove_repeats
 from clearlane.llm.run_index import RunIndex
 from tests.helpers import rows_of
-from tests.llm.corpora import documents, prose, stored_texts
+from tests.llm.corpora import documents, documents_table, prose, stored_texts
 
 
 def plain_removal(rows, window):
@@ -95,3 +95,10 @@ def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     cut = cut_repeated_text(rows)
     assert cut.columns == rows.columns
     assert dict(rows_of(cut.select("doc_id", "text"))) == {1: f"é{passage}ä", 2: "ũ end", 4: None, 5: ""}
+
+
+def test_copies_of_a_periodic_row_beside_different_texts_count_once(spark):
+    periodic = (1, "ab " * 700)
+    rows = [periodic, (2, "ab " * 20 + prose(random.Random(21), 300)), periodic]
+    found = remove_repeats(spark.createDataFrame(documents_table(rows)).coalesce(1)).select("doc_id", "kept")
+    assert set(rows_of(found)) == {(doc_id, kept) for doc_id, _, _, kept in plain_removal(set(rows), 100)}

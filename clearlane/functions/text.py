@@ -1,5 +1,7 @@
 """The text that operators read, and the folding of street names."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,14 @@ LATENCY_LAYOUT = "   Processing Latency : %s sec"
 THROUGHPUT_LAYOUT = "   Throughput         : %s events/sec"
 
 
+def _filled(layout: str, *values: Column | str) -> Column:
+    """A layout with its gaps filled by values that are not null. `format_string` would parse it anew for every row."""
+    first, *others = layout.split("%s")
+    return F.concat(F.lit(first), *chain.from_iterable(zip(values, map(F.lit, others), strict=True)))
+
+
 def _area_name(rules: ScoringRules) -> Column:
-    return F.format_string("Bucket-%s" if rules.buckets else "Cell-%s/%s", *rules.area)
+    return _filled("Bucket-%s" if rules.buckets else "Cell-%s/%s", *rules.area)
 
 
 def decision_line(rules: ScoringRules = STANDARD) -> Column:
@@ -28,8 +36,8 @@ def decision_line(rules: ScoringRules = STANDARD) -> Column:
     level = F.col("level")
     icon = F.map_from_arrays(F.lit(list(LEVEL_ICONS)), F.lit(list(LEVEL_ICONS.values())))[level]
     load = fixed_point("scaled_load", 2)
-    advice = F.format_string(ADVICE_LAYOUT, F.concat_ws(", ", *rules.alternative_columns))
-    verdict = F.format_string(DECISION_LAYOUT, _area_name(rules), icon, level, "street", load)
+    advice = _filled(ADVICE_LAYOUT, F.concat_ws(", ", *rules.alternative_columns))
+    verdict = _filled(DECISION_LAYOUT, _area_name(rules), icon, level, "street", load)
     return F.concat_ws("", verdict, F.when(level == HIGH, advice))
 
 
@@ -37,13 +45,13 @@ def metrics_block(rules: ScoringRules = STANDARD, latency_seconds: str | None =
     """The lines for a pane's metrics row. The latency line appears only if a latency is given."""
     bounds = utc_text("window_start"), utc_text("window_end")
     lines = [
-        F.format_string(METRICS_LAYOUT, _area_name(rules), *bounds),
-        F.format_string(EVENTS_LAYOUT, "events"),
-        F.format_string(ROADS_LAYOUT, "unique_roads"),
+        _filled(METRICS_LAYOUT, _area_name(rules), *bounds),
+        _filled(EVENTS_LAYOUT, "events"),
+        _filled(ROADS_LAYOUT, "unique_roads"),
     ]
     if latency_seconds is not None:
-        lines.append(F.format_string(LATENCY_LAYOUT, fixed_point(latency_seconds, 3)))
-    lines.append(F.format_string(THROUGHPUT_LAYOUT, fixed_point("throughput", 2)))
+        lines.append(_filled(LATENCY_LAYOUT, fixed_point(latency_seconds, 3)))
+    lines.append(_filled(THROUGHPUT_LAYOUT, fixed_point("throughput", 2)))
     return F.concat_ws("\n", *lines)
 
 

@@ -7,9 +7,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from string import punctuation
-from typing import TypeVar
+from typing import Any, TypeVar
 from urllib.parse import quote
 
 from pyspark.sql import Column, SparkSession
@@ -21,14 +21,20 @@ _CALLS_AT_ONCE = 32
 _FIRST_READ_BYTES = 1 << 10
 
 
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, scheme_and_host: str) -> tuple[Any, Any]:
+    """Hadoop's path class, and a file system opened with the session's settings, which are slow to gather."""
+    new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return new_path, new_path(f"{scheme_and_host}/").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path, self._fs = _file_system(spark, re.match("([^:/]+:(//[^/]*)?)?", path)[0])
         self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._is_temporary = False
 
     def child(self, path: str) -> "Location":

@@ -23,16 +23,17 @@ from clearlane.operators.joins import computed_once
 from clearlane.operators.pacing import LIVE_PACE
 from clearlane.sources.channels import open_channel, stream_parquet
 from clearlane.sources.folders import OwnFolders
-from clearlane.sources.store import read_table
+from clearlane.sources.store import current_folder, read_table
 from clearlane.sources.tables import EVENTS, REPORTS
 from clearlane.streaming import alerts, archive, ingest, learning, monitoring, releases, scoring, status, windows
+from clearlane.streaming.replay import replay_stored
 from clearlane.streaming.retention import tidying
 from clearlane.streaming.runner import Job, Run, finish, run_to_end
 
 commands = Commands()
 
 PACING = ("--interval", "--until")
-ON_MESSAGES = (*PACING, "--start", "--limit", "--disorder", "--idle")
+ON_MESSAGES = (*PACING, "--start", "--limit", "--disorder", "--idle", "--stored", "--batch-bytes")
 ON_EVENTS = (*ON_MESSAGES, "--decoded")
 SCORING = ("source", "models", "output", "--model-name", *RULES)
 
@@ -45,31 +46,37 @@ def _run_of(args: Namespace, default_interval: float = LIVE_PACE.interval_second
     return Run(args.output, _interval(args, default_interval) if args.until == "stopped" else None)
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    if getattr(args, "decoded", False):
+        return stream_parquet(spark, args.source, EVENTS.schema, max_files=args.limit)
     return open_channel(args.source).subscribe(spark, args.output, args.start, args.limit)
 
 
-def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+def _on_events(args: Namespace, start_job: Job) -> Job:
+    """A job on events as one on the feed, whose messages it decodes if they aren't yet."""
     if args.decoded:
-        return stream_parquet(spark, args.source, EVENTS.schema, max_files=args.limit)
-    return computed_once(_messages(spark, args), lambda messages: valid_events(decode(messages)))
+        return start_job
+    return lambda feed, run: start_job(computed_once(feed, lambda messages: valid_events(decode(messages))), run)
 
 
-def _follow(args: Namespace, feed: DataFrame, start_job: Job, own: OwnFolders = Run.own) -> None:
+def _follow(spark: SparkSession, args: Namespace, start_job: Job, own: OwnFolders = Run.own) -> None:
     """Run a job for as long as the arguments say, recording how long each batch takes."""
-    spark, one_window = feed.sparkSession, getattr(args, "window_seconds", Run.disorder_seconds)
+    one_window, timed = getattr(args, "window_seconds", Run.disorder_seconds), partial(monitoring.record_latency, spark)
     disorder = one_window if args.disorder is None else args.disorder
     run = replace(_run_of(args, WINDOWED_INTERVAL_SECONDS), disorder_seconds=disorder, idle_seconds=args.idle, own=own)
-    if args.until == "end":
-        run_to_end(feed, run, start_job, partial(monitoring.record_latency, spark))
+    if args.stored:
+        schema = (EVENTS if getattr(args, "decoded", False) else MESSAGES).schema
+        replay_stored(spark, current_folder(spark, args.source), schema, run, start_job, timed, args.batch_bytes)
+    elif args.until == "end":
+        run_to_end(_feed(spark, args), run, start_job, timed)
     else:
-        monitoring.record_latency(spark, start_job(feed, run), run)
+        timed(start_job(_feed(spark, args), run), run)
 
 
-def _follow_wall_clock(args: Namespace, feed: DataFrame, start_job: Job, own: OwnFolders = Run.own) -> None:
-    run = Run(args.output, _interval(args, WINDOWED_INTERVAL_SECONDS), own=own)
+def _follow_wall_clock(spark: SparkSession, args: Namespace, start_job: Job, own: OwnFolders = Run.own) -> None:
+    feed, run = _feed(spark, args), Run(args.output, _interval(args, WINDOWED_INTERVAL_SECONDS), own=own)
     if args.until == "stopped":
-        monitoring.record_latency(feed.sparkSession, start_job(feed, run), run)
+        monitoring.record_latency(spark, start_job(feed, run), run)
     else:
         windows.stop_when_idle(start_job(feed, run), rules_of(args))
 
@@ -107,85 +114,85 @@ def reroute(spark: SparkSession, args: Namespace) -> None:
     own = OwnFolders(will_remove=args.keep_days is not None)
     housekeeping = tidying(spark, Run(args.output, own=own), retention_of(args), rules_of(args))
     with nullcontext() if args.keep_days is None else housekeeping:
-        follow(args, _messages(spark, args), job, own)
+        follow(spark, args, job, own)
 
 
 @commands.taking(*SCORING, *PACING, "--start", "--limit", "--decoded")
 def wall_clock_windows(spark: SparkSession, args: Namespace) -> None:
     """Total and score events in the window in which they are processed."""
     job = _with_model(spark, args, windows.start_wall_clock_scoring)
-    _follow_wall_clock(args, _events(spark, args), job)
+    _follow_wall_clock(spark, args, _on_events(args, job))
 
 
 @commands.taking("source", "models", "releases", "output", *RULES, *ON_EVENTS)
 def reroute_by_release(spark: SparkSession, args: Namespace) -> None:
     """Score live traffic with whichever model was last released."""
     tables = {"model_table": args.models, "release_table": args.releases}
-    _follow(args, _events(spark, args), partial(releases.start_scoring_by_release, rules=rules_of(args), **tables))
+    _follow(spark, args, _on_events(args, partial(releases.start_scoring_by_release, rules=rules_of(args), **tables)))
 
 
 @commands.taking("source", "output", *RULES, *ON_MESSAGES)
 def pane_metrics(spark: SparkSession, args: Namespace) -> None:
     """Count events and distinct roads per window and bucket."""
-    _follow(args, _messages(spark, args), partial(scoring.start_pane_metrics, rules=rules_of(args)))
+    _follow(spark, args, partial(scoring.start_pane_metrics, rules=rules_of(args)))
 
 
 @commands.taking("source", "output", *RULES, *ON_EVENTS)
 def sender_windows(spark: SparkSession, args: Namespace) -> None:
     """Total events by the sender's clock, and set late ones aside."""
-    _follow(args, _events(spark, args), partial(windows.start_sender_windows, rules=rules_of(args)))
+    _follow(spark, args, _on_events(args, partial(windows.start_sender_windows, rules=rules_of(args))))
 
 
 @commands.taking(*SCORING, *ON_EVENTS)
 def sliding_loads(spark: SparkSession, args: Namespace) -> None:
     """Classify each street's mean load over the last six windows."""
-    _follow(args, _events(spark, args), _with_model(spark, args, windows.start_sliding_loads))
+    _follow(spark, args, _on_events(args, _with_model(spark, args, windows.start_sliding_loads)))
 
 
 @commands.taking("source", "output", *ON_EVENTS)
 def jam_sessions(spark: SparkSession, args: Namespace) -> None:
     """Group the events of each street and cell into bursts."""
-    _follow(args, _events(spark, args), windows.start_jam_sessions)
+    _follow(spark, args, _on_events(args, windows.start_jam_sessions))
 
 
 @commands.taking(*SCORING, *ON_EVENTS)
 def street_status(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each street's latest decision."""
-    _follow(args, _events(spark, args), _with_model(spark, args, status.start_street_status))
+    _follow(spark, args, _on_events(args, _with_model(spark, args, status.start_street_status)))
 
 
 @commands.taking(*SCORING, *ON_EVENTS)
 def raise_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise and clear alerts for sustained congestion."""
-    _follow(args, _events(spark, args), _with_model(spark, args, alerts.start_alerts))
+    _follow(spark, args, _on_events(args, _with_model(spark, args, alerts.start_alerts)))
 
 
 @commands.taking(*SCORING, *ON_EVENTS)
 def learn_online(spark: SparkSession, args: Namespace) -> None:
     """Let a model's centroids follow the live feed."""
-    _follow(args, _events(spark, args), _with_model(spark, args, learning.start_online_learning))
+    _follow(spark, args, _on_events(args, _with_model(spark, args, learning.start_online_learning)))
 
 
 @commands.taking("source", "output", *ON_MESSAGES)
 def archive_messages(spark: SparkSession, args: Namespace) -> None:
     """Archive each report once, despite redeliveries and retries."""
-    _follow(args, _messages(spark, args), archive.start_archiving)
+    _follow(spark, args, archive.start_archiving)
 
 
 @commands.taking("source", "output", *ON_MESSAGES)
 def feed_health(spark: SparkSession, args: Namespace) -> None:
     """Track volume, redeliveries, bad messages and delay per shard and minute."""
-    _follow(args, _messages(spark, args), monitoring.start_feed_health)
+    _follow(spark, args, monitoring.start_feed_health)
 
 
 @commands.taking("source", "reports", "output", *ON_EVENTS)
 def watch_deviations(spark: SparkSession, args: Namespace) -> None:
     """Compare each street's live severity with its history."""
     reports = read_table(spark, args.reports, REPORTS.schema)
-    _follow(args, _events(spark, args), partial(monitoring.start_deviation_watch, reports=reports))
+    _follow(spark, args, _on_events(args, partial(monitoring.start_deviation_watch, reports=reports)))
 
 
 @commands.taking("source", "output", *ON_EVENTS)
 def busiest_streets(spark: SparkSession, args: Namespace) -> None:
     """Keep running counts of the most reported streets."""
-    _follow(args, _events(spark, args), monitoring.start_busiest_streets)
+    _follow(spark, args, _on_events(args, monitoring.start_busiest_streets))

@@ -77,6 +77,8 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--limit": {"type": int, "help": "most messages of a topic, or files of a folder, per batch"},
     "--disorder": {"type": int, "help": "seconds to hold a window for rows out of order (default: its length)"},
     "--idle": {"type": float, "help": "seconds without input after which open windows close (default: their length)"},
+    "--stored": {"action": "store_true", "help": "replay a finished folder whole, in order of arrival, to its end"},
+    "--batch-bytes": {"type": int, "help": "most bytes of Parquet in a batch of such a replay (default: 16 MB a core)"},
     "--wall-clock": {"action": "store_true", "help": "window by the time of processing instead of arrival"},
     "--decoded": {"action": "store_true", "help": "the source is a folder of decoded events, read from its start"},
 }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearlane.sources.channels import stream_parquet
-from clearlane.sources.folders import Location, list_tree, literal_path
+from clearlane.sources.folders import Location, commit, list_tree, literal_path
 from clearlane.sources.scratch import scratch_folder, scratch_scope
 from clearlane.sources.tables import Table
 from clearlane.streaming.runner import Job, Run, Wait, finish
@@ -31,11 +31,11 @@ def default_batch_bytes(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Spool:
-    """A scratch folder of a table's rows by `arrived_at`. No batch of it exceeds `batch_bytes`, unless one row does."""
+    """A folder of rows in order of `arrived_at`. No batch of it exceeds `batch_bytes`, unless a single row does."""
 
     spark: SparkSession
     folder: str
-    table: Table
+    schema: str
     batch_bytes: int
 
     def add(self, rows: DataFrame, expected_bytes: int) -> None:
@@ -49,7 +49,7 @@ class Spool:
                 file.rename(spool.child(f"{number:012d}.parquet"))
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.folder, self.table.schema, max_bytes=self.batch_bytes)
+        return stream_parquet(self.spark, self.folder, self.schema, max_bytes=self.batch_bytes)
 
     def last_rows(self, stream: DataFrame) -> DataFrame:
         """Those rows of a `stream` that come from the last file so far. No other file is opened for them."""
@@ -74,21 +74,41 @@ class Spool:
             yield files.root.child(name)
 
 
-def replay(
+def replay_stored(
     spark: SparkSession,
-    table: Table,
-    data_dir: str,
+    path: str,
+    schema: str,
+    run: Run,
     start_job: Job,
     wait: Wait = lambda query, run: finish(query),
     batch_bytes: int | None = None,
-) -> Run:
-    """Stream a table through a job, which is started once, and return the run that holds the output.
+) -> None:
+    """Stream the Parquet files under a path through a job, which is started once. The same run resumes a replay.
 
     Each batch closes the windows of the one before, so the job's state is about two batches' totals.
     """
-    run = Run(scratch_folder(spark, "replay"), disorder_seconds=0)
-    spool = Spool(spark, run.table("inbox"), table, batch_bytes or default_batch_bytes(spark))
-    spool.add(table.read(spark, data_dir), table.stored_bytes(spark, data_dir))
+    spool = Spool(spark, run.table("inbox"), schema, batch_bytes or default_batch_bytes(spark))
+
+    def fill(draft: str) -> str:
+        rows = spark.read.schema(schema).parquet(literal_path(path), recursiveFileLookup=True)
+        replace(spool, folder=draft).add(rows, Location(spark, path).size())
+        return "inbox"
+
+    if not Location(spark, spool.folder).exists():
+        commit(spark, run.folder, fill)
     feed = spool.stream()
-    wait(start_job(feed, replace(run, last_rows=spool.last_rows(feed))), run)
+    wait(start_job(feed, replace(run, interval_seconds=None, disorder_seconds=0, last_rows=spool.last_rows(feed))), run)
+
+
+def replay(
+    spark: SparkSession,
+    table: Table,
+    data_dir: str,
+    start_job: Job,
+    wait: Wait = lambda query, run: finish(query),
+    batch_bytes: int | None = None,
+) -> Run:
+    """Replay one of a data folder's tables, and return the scratch run that holds the output."""
+    run = Run(scratch_folder(spark, "replay"))
+    replay_stored(spark, table.path(data_dir), table.schema, run, start_job, wait, batch_bytes)
     return run

@@ -150,6 +150,11 @@ WRITES = {
         "count(*), sum(load)",
         "FROM ($reroute_stream) WHERE window_start >= '2024-01-01 00:00:00Z'",
     ),
+    "sender-windows MESSAGES OUT --stored --batch-bytes 40000": (
+        "latency",
+        "max(batch_id) > 1, sum(input_rows)",
+        f"SELECT true, count(*) {IN_CELLS}",
+    ),
     "repair-reports REPORTS OUT": (
         "reports",
         "count(*), count(street_from), count(visibility_from)",

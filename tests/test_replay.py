@@ -8,12 +8,13 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clearlane.sources.daily import content_folders
 from clearlane.sources.store import read_table
-from clearlane.sources.tables import MESSAGES
-from clearlane.streaming import runner, scoring
-from clearlane.streaming.replay import Spool, replay
+from clearlane.sources.tables import EVENTS, MESSAGES
+from clearlane.streaming import runner, scoring, windows
+from clearlane.streaming.replay import Spool, replay, replay_stored
 from clearlane.streaming.runner import finish
 from tests.feeds import Feed, small_run
 from tests.helpers import MODEL, assert_meets_definition, frame, message, payload, write_table
@@ -56,8 +57,23 @@ def test_one_start_reads_bounded_batches_however_long_the_feed_lasts(spark, tmp_
     assert_meets_definition(read_table(spark, run.table("metrics")), "window_metrics_stream", str(tmp_path))
 
 
+def test_a_replay_that_is_cut_off_resumes_with_its_open_windows(spark, awkward_data, tmp_path, monkeypatch):
+    def append_and_fail(*arguments):
+        append(*arguments)
+        raise ConnectionError("cut off")
+
+    run, append, source = small_run(tmp_path), runner.append_by_day, (EVENTS.path(awkward_data), EVENTS.schema)
+    resume = partial(replay_stored, spark, *source, run, windows.start_sender_windows, batch_bytes=24_000)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
+        patch.setattr(runner, "append_by_day", append_and_fail)
+        resume()
+    resume()
+    assert len(bytes_per_batch(run)) > 1
+    assert_meets_definition(read_table(spark, run.table("windows")), "event_time_window", awkward_data)
+
+
 def test_only_a_single_row_can_make_a_file_too_large_for_a_batch(spark, tmp_path):
-    rng, spool = random.Random(9), Spool(spark, str(tmp_path), MESSAGES, BATCH_BYTES)
+    rng, spool = random.Random(9), Spool(spark, str(tmp_path), MESSAGES.schema, BATCH_BYTES)
     rows = [message(number, number, noise(rng, 30_000 if number == 40 else 300)) for number in range(100)]
     spool.add(frame(spark, MESSAGES, rows[:90][::-1]), expected_bytes=0)
     spool.add(frame(spark, MESSAGES, rows[90:]), expected_bytes=0)

@@ -24,7 +24,7 @@ from clearlane.operators.pacing import LIVE_PACE
 from clearlane.sources.channels import open_channel, stream_parquet
 from clearlane.sources.folders import OwnFolders
 from clearlane.sources.store import current_folder, read_table
-from clearlane.sources.tables import EVENTS, REPORTS
+from clearlane.sources.tables import EVENTS, MESSAGES, REPORTS
 from clearlane.streaming import alerts, archive, ingest, learning, monitoring, releases, scoring, status, windows
 from clearlane.streaming.replay import replay_stored
 from clearlane.streaming.retention import tidying
@@ -108,6 +108,8 @@ def capture(spark: SparkSession, args: Namespace) -> None:
 @commands.taking(*SCORING, *ON_MESSAGES, "--wall-clock", "--on-invalid", "--console-lines", *RETENTION)
 def reroute(spark: SparkSession, args: Namespace) -> None:
     """Score live messages into decisions, pane metrics and a text report."""
+    if args.stored and args.wall_clock:
+        raise SystemExit("a stored folder is replayed by its arrival times, so --wall-clock does not apply")
     choices = {name: getattr(args, name) for name in ("wall_clock", "on_invalid", "console_lines")}
     job = _with_model(spark, args, partial(scoring.start_rerouting, **choices))
     follow = _follow_wall_clock if args.wall_clock else _follow

@@ -23,7 +23,9 @@ readings AS (
     QUALIFY row_number() OVER (PARTITION BY gap.report_id ORDER BY donor.start_time DESC, donor.report_id) = 1
 ),
 filled AS (
-    SELECT * REPLACE (coalesce(street, given_street) AS street, coalesce(visibility_mi, given_visibility) AS visibility_mi)
+    SELECT * REPLACE (
+        coalesce(street, given_street) AS street, coalesce(visibility_mi, given_visibility) AS visibility_mi
+    )
     FROM reports LEFT JOIN streets USING (report_id) LEFT JOIN readings USING (report_id)
 )
 SELECT report_id, street, visibility_mi, street_from, visibility_from,

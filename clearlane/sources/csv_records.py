@@ -99,8 +99,8 @@ def multiline_records(lines: DataFrame) -> DataFrame:
                 yield pieces
 
     schema = f"{marked.schema.toDDL()}, record long, continues boolean, is_open boolean"
-    pieces = materialize(marked.mapInArrow(join_lines, schema).drop(*marks)).withColumn("line_text", text.cast("string"))
-    is_cut = F.col("continues") | F.col("is_open")
+    pieces = materialize(marked.mapInArrow(join_lines, schema).drop(*marks))
+    pieces, is_cut = pieces.withColumn("line_text", text.cast("string")), F.col("continues") | F.col("is_open")
     records = pieces.where(~is_cut).unionByName(_mended(pieces.where(is_cut)))
     return records.withColumns({"line_text": _without_return(), "row": F.col("record")}).select(lines.columns)
 

@@ -128,7 +128,9 @@ def merge_days(spark: SparkSession, table: str, rewrite: Rewrite, days: Days = N
     ]
 
 
-def merge_sorted(spark: SparkSession, order: Sequence[str], file_bytes: int, pieces: Sequence[str], target: str) -> None:
+def merge_sorted(
+    spark: SparkSession, order: Sequence[str], file_bytes: int, pieces: Sequence[str], target: str
+) -> None:
     """Write the Parquet rows of some pieces as one, sorted, in files of about `file_bytes`."""
     with scratch_scope():
         # Small files are mostly footer, so only a merged draft tells how many files the rows will fill.

@@ -7,6 +7,9 @@ Only the groups are wanted, so a pair is never tried once other links have conne
    with two comparisons for each member.
 3. What remains are the buckets that still hold several groups. In a small one, all pairs from different
    groups are tried. In a crowded one, so are all but those that an exact bound rules out.
+
+That bound clears shared boilerplate and the fringe of a large group. It does not clear a crowd of texts that
+all just fall short of each other for different reasons, whose comparisons grow with the square of its size.
 """
 
 from collections.abc import Iterator
@@ -124,19 +127,26 @@ def _pairs_across(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs from different groups that share a key and would be linked if they shared the smaller `rest`.
 
     The smaller set of such a pair *leads*: its rest would link it with a set of its own size. Entries that
-    don't lead never meet each other, and nor do those of the group with the most leading entries under a
-    key. A key's entries are cut into tiles, the leading ones first, and each tile is joined on its own.
+    don't lead never meet each other, and meet none at all unless some leading set is small enough for them.
+    Nor do those of the group with the most leading entries under a key meet each other. A key's entries are
+    cut into tiles, the leading ones first, and each tile is joined on its own.
     """
     size, rest = F.col("size"), F.col("rest")
     entries = store_step(entries.withColumn("leads", similarity.is_reached(rest, size, size)))
-    by_group = entries.groupBy("key", "root").agg(F.count_if("leads").alias("leading"), F.count("*").alias("entries"))
+    by_group = entries.groupBy("key", "root").agg(
+        F.count("*").alias("entries"),
+        F.count_if("leads").alias("leading"),
+        F.min(F.when(F.col("leads"), size)).alias("least_size"),
+    )
     keys = by_group.groupBy("key").agg(
         F.count("*").alias("groups"),
         F.max_by("root", "leading").alias("main_root"),
+        F.min("least_size").alias("least_size"),
         F.ceil(F.sum("leading") / _TILE_ENTRIES).alias("leading_tiles"),
         F.ceil(F.sum(F.col("entries") - F.col("leading")) / _TILE_ENTRIES).alias("other_tiles"),
     )
-    contested = store_step(entries.join(store_step(keys.where("groups > 1 AND leading_tiles > 0")), "key"))
+    contested = entries.join(store_step(keys.where("groups > 1 AND leading_tiles > 0")), "key")
+    contested = store_step(contested.where(similarity.is_reached(rest, size, F.col("least_size"))))
     tile = "if(leads, pmod(xxhash64(node), leading_tiles), leading_tiles + pmod(xxhash64(node), other_tiles))"
     tiles = contested.selectExpr("key", f"{tile} AS tile", "struct(node, root, size, rest) AS other")
     visited = "explode(sequence(0, leading_tiles + if(leads, other_tiles, 0) - 1)) AS tile"

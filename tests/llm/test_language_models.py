@@ -1,4 +1,4 @@
-"""The context tree against the ratio of weighted probabilities that defines it, and unigrams against SQL."""
+"""The context tree against the ratio of weighted probabilities that defines it, and unigrams against plain counts."""
 
 import math
 import random
@@ -38,7 +38,7 @@ def log_weighted(seen):
     return np.logaddexp(own, sum(map(log_weighted, children.values()))) - math.log(2) if children else own
 
 
-@pytest.mark.parametrize("depth", [0, 3])
+@pytest.mark.parametrize("depth", [0, 3, 4])
 def test_each_bit_costs_what_it_would_add_to_the_weighted_tree(spark, depth):
     rng = random.Random(7)
     learned = [prose(rng, 25) for _ in range(6)] + ["", "k", "a" * 200]
@@ -76,6 +76,17 @@ def test_the_query_meets_the_unigram_definition_and_compresses_unseen_prose(spar
     assert np.median(unseen_prose) < 3
 
 
+def test_unigram_scores_match_plain_python(spark, odd_corpus):
+    rows = sorted(stored_texts(odd_corpus))
+    tokens = {doc_id: [*(text or "").encode().lower().split(), None] for doc_id, text in rows}
+    counts = Counter(token for doc_id, own in tokens.items() if doc_id % 2 == 0 for token in own)
+    scores = score_with_unigrams(Blocks.of(documents(spark, rows), F.col("doc_id") % 2 == 0)).orderBy("doc_id")
+    for row, own in zip(scores.collect(), tokens.values(), strict=True):
+        expected = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own)
+        assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
+        assert (row.train_tokens, row.log10_probability) == (counts.total(), pytest.approx(expected))
+
+
 def test_repeated_and_unnamed_rows_are_scored_with_nothing_to_learn_from(spark):
     blocks = Blocks.of(documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), F.col("doc_id") > 5)
     assert [row.bits_per_byte for row in score_with_context_tree(blocks, 1).collect()] == [8] * 3

@@ -7,7 +7,8 @@ import pytest
 
 from clearlane.llm import queries
 from clearlane.llm.licenses import NOTICES, Notice, find_notices
-from tests.llm.corpora import assert_meets_sql, documents, prose
+from tests.helpers import rows_of
+from tests.llm.corpora import assert_meets_sql, documents, prose, stored_texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -74,3 +75,14 @@ def test_base_phrases_meet_their_definition(spark, corpus_dir):
 def test_a_notice_must_be_longer_than_its_edits(spark):
     with pytest.raises(ValueError, match="longer"):
         find_notices(documents(spark, []), [Notice("any", "a!", 1)])
+
+
+def test_exact_phrases_match_plain_python(spark, corpus_dir):
+    labels = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    found = {row[0]: row[1:6] for row in rows_of(queries.license_notices(spark, corpus_dir))}
+    for doc_id, text in stored_texts(corpus_dir):
+        words = tuple(WORD.findall((text or "").encode().lower().decode()))
+        runs = ((at, words[at : at + size]) for size in (2, 3) for at in range(len(words) - size + 1))
+        places = {at: labels[run] for at, run in runs if run in labels}
+        ends = min(places, default=None), max(places, default=None)
+        assert found[doc_id] == (len(words), len(places), *ends, ",".join(sorted(set(places.values()))))

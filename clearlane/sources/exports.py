@@ -128,13 +128,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_headers(tree: FileTree, multiline: bool) -> Mapping[str, Header]:
-    root, paths = tree.root.without_checksums(), list(tree.sizes)
-
     def read(path: str) -> Header:
-        with closing(root.child(path).first_lines(csv_records.MAX_RECORD_BYTES)) as lines:
+        with closing(tree.root.child(path).first_lines(csv_records.MAX_RECORD_BYTES)) as lines:
             return csv_records.read_header(lines, multiline)
 
-    return dict(zip(paths, for_each_path(paths, read)))
+    return dict(zip(tree.sizes, for_each_path(list(tree.sizes), read)))
 
 
 def _typed(lines: DataFrame, with_note: bool) -> DataFrame:

@@ -128,7 +128,9 @@ class Location:
 
     def first_lines(self, max_bytes: int) -> Iterator[bytes]:
         """The lines of this file with their line feeds, read only as far as they are asked for."""
-        stream, rest, taken = self._fs.open(self._path), b"", 0
+        # Hadoop cannot name the checksum of a local file that has a colon in its name.
+        files = self._fs.getRawFileSystem() if re.fullmatch("file:.*:[^/]*", self.address) else self._fs
+        stream, rest, taken = files.open(self._path), b"", 0
         try:
             while block := stream.readNBytes(max(taken, _FIRST_READ_BYTES)):
                 *lines, rest = (rest + block).split(b"\n")
@@ -140,12 +142,6 @@ class Location:
         finally:
             stream.close()
 
-    def without_checksums(self) -> "Location":
-        """The same place, read as it is. Hadoop cannot even name the checksum of a local file with a colon."""
-        plain = copy.copy(self)
-        plain._fs = self._fs.getRawFileSystem() if self.address.startswith("file:") else self._fs
-        return plain
-
     def set_changed_at(self, epoch_seconds: int) -> None:
         self._fs.setTimes(self._path, epoch_seconds * 1000, -1)
         if self._fs.getFileStatus(self._path).getModificationTime() != epoch_seconds * 1000:

@@ -18,11 +18,14 @@ from clearlane.sources.scratch import scratch_folder, scratch_scope
 from clearlane.sources.tables import Table
 from clearlane.streaming.runner import Job, Run, Wait, finish
 
-# By default a batch holds so many bytes of Parquet for each core, which is some 300,000 messages.
+# By default a batch holds so many bytes of Parquet for each core.
 BATCH_BYTES_PER_CORE = 16 << 20
 
 # Files are made smaller than a batch asks for in order to occupy all cores, but no smaller than this.
 _WORTH_A_TASK = 256 << 10
+_MAX_FILE_BYTES = 512 << 20
+# Each range is one file, whose small row groups let all cores share a batch of few files.
+_FILE_LAYOUT = {"maxRecordsPerFile": 0, "parquet.block.size": BATCH_BYTES_PER_CORE // 2}
 
 
 def default_batch_bytes(spark: SparkSession) -> int:
@@ -57,12 +60,12 @@ class Spool:
 
     def _sorted_files(self, rows: DataFrame, expected_bytes: int) -> Iterator[Location]:
         """Files in order of arrival. One that turns out too large for a batch is cut up again."""
-        by_size = math.ceil(2 * expected_bytes / min(self.batch_bytes, BATCH_BYTES_PER_CORE))
+        by_size = math.ceil(2 * expected_bytes / min(self.batch_bytes, _MAX_FILE_BYTES))
         by_cores = min(self.spark.sparkContext.defaultParallelism, expected_bytes // _WORTH_A_TASK + 1)
         # The serial number lets ranges cut through a burst of rows that arrived in the same instant.
         numbered = rows.withColumn("serial", F.monotonically_increasing_id())
         ranges = numbered.repartitionByRange(max(by_size, by_cores), "arrived_at", "serial").drop("serial")
-        ranges.write.parquet(draft := scratch_folder(self.spark, "spooling"), "append")
+        ranges.write.options(**_FILE_LAYOUT).parquet(draft := scratch_folder(self.spark, "spooling"), "append")
 
         files = list_tree(self.spark, draft, ".parquet")
         for name, size in sorted(files.sizes.items(), key=lambda file: int(file[0].split("-")[1])):

@@ -8,8 +8,9 @@ Only the groups are wanted, so a pair is never tried once other links have conne
 3. What remains are the buckets that still hold several groups. In a small one, all pairs from different
    groups are tried. In a crowded one, so are all but those that an exact bound rules out.
 
-That bound clears shared boilerplate and the fringe of a large group. It does not clear a crowd of texts that
-all just fall short of each other for different reasons, whose comparisons grow with the square of its size.
+That bound clears shared boilerplate and the fringe of a large group. Where many pairs still remain, they are
+tried in growing passes, each of which spares the next the groups that it has merged, and the last of which
+is exhaustive. So only a text that just falls short of all others in a crowd is compared with them all.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from clearlane.llm.steps import store_outcome, store_step, store_step_measuring
 from clearlane.operators.ranking import top_per_group
 
 _FIRST_TRIES = 2
+_FIRST_PARTNERS, _GROWTH = 32, 4
 _TILE_ENTRIES = 1024
 
 
@@ -98,8 +100,14 @@ def _roots(nodes: DataFrame, given: DataFrame, similarity: Similarity, crowd: in
 
     roots = connected_components(confirmed_links(store_step(_central_pairs(members)), texts, similarity, blocks))
     entries = _unsettled_entries(_with_root(members, roots), texts, similarity, crowd)
-    links = confirmed_links(store_step(_pairs_across(entries, similarity)), texts, similarity, blocks)
-    return connected_components(links.union(roots.select("node", "root")))
+    partners = _FIRST_PARTNERS
+    while True:
+        contested, most_rivals = _contested(entries, similarity)
+        links = confirmed_links(store_step(_pairs_across(contested, similarity, partners)), texts, similarity, blocks)
+        roots = connected_components(links.union(roots.select("node", "root")))
+        if most_rivals <= partners:
+            return roots
+        entries, partners = _with_root(contested.select("key", "node", "size", "rest"), roots), partners * _GROWTH
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -123,35 +131,44 @@ def _unsettled_entries(members: DataFrame, texts: DataFrame, similarity: Similar
     return small.unionByName(rarest.join(crowded, "node"))
 
 
-def _pairs_across(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different groups that share a key and would be linked if they shared the smaller `rest`.
+def _contested(entries: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """The entries that could link two groups if they shared the smaller `rest`, and the most `rivals` of any key.
 
-    The smaller set of such a pair *leads*: its rest would link it with a set of its own size. Entries that
-    don't lead never meet each other, and meet none at all unless some leading set is small enough for them.
-    Nor do those of the group with the most leading entries under a key meet each other. A key's entries are
-    cut into tiles, the leading ones first, and each tile is joined on its own.
+    The smaller set of such a pair *leads*: its rest would link it with a set of its own size. A key's main
+    group is that with the most leading entries, and all entries outside it are rivals.
     """
     size, rest = F.col("size"), F.col("rest")
     entries = store_step(entries.withColumn("leads", similarity.is_reached(rest, size, size)))
-    by_group = entries.groupBy("key", "root").agg(
-        F.count("*").alias("entries"),
-        F.count_if("leads").alias("leading"),
-        F.min(F.when(F.col("leads"), size)).alias("least_size"),
-    )
-    keys = by_group.groupBy("key").agg(
-        F.count("*").alias("groups"),
-        F.max_by("root", "leading").alias("main_root"),
-        F.min("least_size").alias("least_size"),
-        F.ceil(F.sum("leading") / _TILE_ENTRIES).alias("leading_tiles"),
-        F.ceil(F.sum(F.col("entries") - F.col("leading")) / _TILE_ENTRIES).alias("other_tiles"),
+    least = store_step(entries.where("leads").groupBy("key").agg(F.min(size).alias("least_size")))
+    hopeful = store_step(entries.join(least, "key").where(similarity.is_reached(rest, size, F.col("least_size"))))
+
+    by_group = hopeful.groupBy("key", "root").agg(F.count_if("leads").alias("leading"), F.count("*").alias("entries"))
+    sums = (F.sum(name).alias(name) for name in ("leading", "entries"))
+    keys = by_group.groupBy("key").agg(F.max(F.struct("leading", "entries", "root")).alias("main"), *sums)
+    keys = keys.withColumn("rivals", F.col("entries") - F.col("main.entries")).where("rivals > 0")
+    keys, measured = store_step_measuring(keys, rivals=F.max("rivals"))
+    return store_step(hopeful.join(keys, "key")), measured["rivals"] or 0
+
+
+def _pairs_across(contested: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
+    """Pair each entry with about `partners` of its key's rivals, or with all of them if there are no more.
+
+    For that, a key's entries are dealt into lots. A lot is cut into tiles, those of leading entries first,
+    and each tile is joined on its own. Entries that don't lead never meet each other.
+    """
+    # With a power of two of lots, nodes that share several keys are mostly paired alike under all of them.
+    dealt = contested.withColumn("lots", F.expr(f"shiftleft(1L, int(ceil(log2(ceil(rivals / {partners})))))"))
+    dealt = dealt.selectExpr(
+        "*",
+        f"pmod(xxhash64({partners}, node), lots) AS lot",
+        f"ceil(leading / lots / {_TILE_ENTRIES}) AS leading_tiles",
+        f"ceil((entries - leading) / lots / {_TILE_ENTRIES}) AS other_tiles",
     )
-    contested = entries.join(store_step(keys.where("groups > 1 AND leading_tiles > 0")), "key")
-    contested = store_step(contested.where(similarity.is_reached(rest, size, F.col("least_size"))))
     tile = "if(leads, pmod(xxhash64(node), leading_tiles), leading_tiles + pmod(xxhash64(node), other_tiles))"
-    tiles = contested.selectExpr("key", f"{tile} AS tile", "struct(node, root, size, rest) AS other")
+    tiles = dealt.selectExpr("key", "lot", f"{tile} AS tile", "struct(node, root, size, rest) AS other")
     visited = "explode(sequence(0, leading_tiles + if(leads, other_tiles, 0) - 1)) AS tile"
-    met = contested.where("root != main_root").selectExpr("*", visited).join(tiles, ["key", "tile"])
-    could_link = similarity.is_reached(F.least(rest, "other.rest"), size, F.col("other.size"))
+    met = dealt.where("root != main.root").selectExpr("*", visited).join(tiles, ["key", "lot", "tile"])
+    could_link = similarity.is_reached(F.least("rest", "other.rest"), F.col("size"), F.col("other.size"))
     return _as_pairs(met.where((F.col("root") != F.col("other.root")) & could_link), F.col("other.node"))
 
 

@@ -31,9 +31,9 @@ def plain_groups(rows, width=2, percent=80):
         yield doc_id, len(own), leader, doc_id == leader
 
 
-def edited(rng, text, edits):
+def edited(rng, text, edits, places=None):
     words = text.split()
-    for place in rng.sample(range(len(words)), edits):
+    for place in rng.sample(places or range(len(words)), edits):
         words[place] = f"edit{rng.randrange(10**9)}"
     return " ".join(words)
 
@@ -76,9 +76,25 @@ def test_the_query_matches_brute_force(spark, sample_data):
     assert_matches_brute_force(queries.minhash_duplicates(spark, sample_data), stored_texts(sample_data))
 
 
-def test_large_groups_and_boilerplate_cost_few_comparisons(spark, monkeypatch):
-    rng, confirm, tried = random.Random(2), minhash.confirmed_links, []
-    monkeypatch.setattr(minhash, "confirmed_links", lambda *given: tried.append(given[0].count()) or confirm(*given))
+@pytest.fixture
+def tried(monkeypatch):
+    """The number of pairs that each pass compares."""
+    confirm, counts = minhash.confirmed_links, []
+    monkeypatch.setattr(minhash, "confirmed_links", lambda *given: counts.append(given[0].count()) or confirm(*given))
+    return counts
+
+
+def test_a_loose_group_without_a_centre_is_not_compared_pair_by_pair(spark, tried):
+    rng = random.Random(3)
+    base = prose(rng, 100)
+    # Two of these are linked only if they were edited in a common place.
+    rows = [(number, edited(rng, base, 3, range(1, 99, 2))) for number in range(2_000)]
+    assert_matches_brute_force(minhash_groups(documents(spark, rows), 2), rows)
+    assert sum(tried) < 100 * len(rows)
+
+
+def test_large_groups_and_boilerplate_cost_few_comparisons(spark, tried):
+    rng = random.Random(2)
     copied, base, footer, long_text = prose(rng, 100), prose(rng, 100), prose(rng, 100), prose(rng, 800_000)
     texts = [copied] * 1_000 + [edited(rng, base, 2) for _ in range(1_000)]
     texts += [f"{edited(rng, prose(rng, 20), 20)} {footer}" for _ in range(1_000)] + [long_text, f"{long_text} end"]

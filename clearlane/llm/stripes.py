@@ -43,7 +43,7 @@ def merged_stripes(texts: DataFrame, max_length: int, min_count: int, shard_entr
     with at least `min_count`. A prefix that is rarer than that may have no row. A prefix may also have
     several, whose totals add up and whose extensions differ. The totals of the empty prefix count all words.
     """
-    routes = _survey(texts, max_length, shard_entries)
+    routes = _plan_routes(texts, max_length, shard_entries)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (stripes.bundled(routes) for stripes in _local_stripes(batches, max_length))
@@ -75,7 +75,7 @@ class _Routes:
         return np.where(np.append(self.cut_hashes, -1)[at] == hashes, np.append(self.cut_parts, 1)[at], 1)
 
 
-def _survey(texts: DataFrame, max_length: int, shard_entries: int) -> _Routes:
+def _plan_routes(texts: DataFrame, max_length: int, shard_entries: int) -> _Routes:
     """Count what all the texts will send, so that a shard gets about `shard_entries` and no stripe dominates it."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

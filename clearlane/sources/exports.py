@@ -3,16 +3,20 @@
 Spark's CSV reader binds one schema by position to every file, but exports differ in their column order. So
 the folder is listed through Hadoop, and one short read of each file finds where it keeps each column. Spark's
 text source then scans the files of each such layout, and each record's fields are picked by position. A
-folder and a table of lines go through the same parser, and a folder's records are never shuffled.
+folder and a table of lines go through the same parser.
+
+The plan does not grow with the number of layouts. Those with the most bytes have a scan each, and their
+records are never shuffled. All others share one scan, which is joined to the list of its files' layouts.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearlane.functions.numbers import parse_decimal
@@ -20,7 +24,7 @@ from clearlane.operators.ranking import with_sum_before
 from clearlane.sources import csv_records
 from clearlane.sources.csv_records import Header, fields_of, has_text, unquoted
 from clearlane.sources.folders import FileTree, for_each_path, list_tree
-from clearlane.sources.scratch import materialize, small_frame
+from clearlane.sources.scratch import local_frame, materialize
 from clearlane.sources.text_files import SPLIT_BYTES, LineScanner
 
 SUFFIX = ".csv"
@@ -42,6 +46,8 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+_LAYOUTS_SCANNED_APART = 4
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -69,26 +75,26 @@ def read_exports(
     is one line, so a stray quote spoils no other record; with `multiline`, quoted fields can span lines.
     """
     tree = list_tree(spark, folder, SUFFIX) if isinstance(folder, str) else folder
-    headers, layouts = _read_headers(tree, multiline), defaultdict(list)
-    for path, header in headers.items():
-        if header.size < tree.sizes[path]:
-            places = tuple(header.names.index(name) if name in header.names else -1 for name in COLUMNS)
-            layouts[places, header.lines].append(path)
+    headers = _read_headers(tree, multiline)
+    layouts, is_past_header = _by_layout(tree, headers) or [((-1,) * len(COLUMNS), [])], _is_past_header(headers)
+    as_records = csv_records.multiline_records if multiline else csv_records.one_line_records
 
     # There is a split for each core at least, and every header lies within its file's first.
     share = sum(tree.sizes.values()) // spark.sparkContext.defaultParallelism + 1
     scanner = LineScanner(spark, tree, max([min(split_bytes, share), *(header.size for header in headers.values())]))
 
-    def scan(places: tuple[int, ...], header_lines: int, paths: list[str]) -> DataFrame:
-        body = scanner.scan(paths).where(f"split > 0 OR row >= {header_lines}")
-        return body.withColumn("places", F.expr(f"array{places}"))
+    common, rare = layouts[:_LAYOUTS_SCANNED_APART], layouts[_LAYOUTS_SCANNED_APART:]
+    scans = (scanner.scan(paths).withColumn("places", F.expr(f"array{places}")) for places, paths in common)
+    lines = as_records(reduce(DataFrame.union, scans).where(is_past_header))
+    if places_by_file := {path: places for places, paths in rare for path in paths}:
+        listed = local_frame(spark, places_by_file.items(), "file_path string, places array<int>")
+        others = as_records(scanner.scan(places_by_file).where(is_past_header))
+        lines = lines.unionByName(others.join(listed, "file_path", "left"))
 
-    scans = [scan(*layout, paths) for layout, paths in layouts.items()] or [scan((-1,) * len(COLUMNS), 0, [])]
-    as_records = csv_records.multiline_records if multiline else csv_records.one_line_records
-    lines = as_records(reduce(DataFrame.union, scans)).withColumn("line_order", F.struct("split", "row"))
+    records = _typed(lines.withColumn("line_order", F.struct("split", "row")), with_note)
     lacking = (",".join(name for name in REQUIRED_HEADERS if name not in own.names) for own in headers.values())
     files = ((path, names or None) for path, names in zip(headers, lacking))
-    return Exports(small_frame(spark, files, "file_path string, missing_columns string"), _typed(lines, with_note))
+    return Exports(local_frame(spark, files, "file_path string, missing_columns string"), records)
 
 
 def parse_exports(lines: DataFrame) -> Exports:
@@ -124,7 +130,7 @@ def numbered(records: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file_path of every file under a folder, CSV or not. No content is read."""
-    return small_frame(spark, zip(list_tree(spark, folder).sizes), "file_path string")
+    return local_frame(spark, zip(list_tree(spark, folder).sizes), "file_path string")
 
 
 def _read_headers(tree: FileTree, multiline: bool) -> Mapping[str, Header]:
@@ -135,6 +141,23 @@ def _read_headers(tree: FileTree, multiline: bool) -> Mapping[str, Header]:
     return dict(zip(tree.sizes, for_each_path(list(tree.sizes), read)))
 
 
+def _by_layout(tree: FileTree, headers: Mapping[str, Header]) -> list[tuple[tuple[int, ...], list[str]]]:
+    """The files that hold more than a header, grouped by their places of the `COLUMNS`. The most bytes come first."""
+    layouts = defaultdict(list)
+    for path, header in headers.items():
+        if header.size < tree.sizes[path]:
+            layouts[tuple(header.names.index(name) if name in header.names else -1 for name in COLUMNS)].append(path)
+    return sorted(layouts.items(), key=lambda layout: -sum(map(tree.sizes.get, layout[1])))
+
+
+def _is_past_header(headers: Mapping[str, Header]) -> Column:
+    """Only the files whose records begin after their second line are named, and only first lines look them up."""
+    longer = {path: header.lines for path, header in headers.items() if header.lines > 1}
+    own_lines = F.try_element_at(F.from_json(F.lit(json.dumps(longer)), "map<string, bigint>"), "file_path")
+    is_past_all = F.expr(f"split > 0 OR row >= {max(longer.values(), default=1)}")
+    return is_past_all | (F.col("row") >= F.coalesce(own_lines, F.lit(1)))
+
+
 def _typed(lines: DataFrame, with_note: bool) -> DataFrame:
     """Parse each `line_text` by its `places`: for each of the `COLUMNS`, the number of its field from 0, or -1."""
     kept = "file_path", "line_order"

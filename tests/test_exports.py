@@ -70,6 +70,22 @@ def test_files_of_any_name_are_read_in_order_through_hadoop(spark, through_hadoo
     ]
 
 
+@pytest.mark.parametrize(("multiline", "broadcast_bytes"), [(False, "10m"), (False, "-1"), (True, "10m")])
+def test_the_plan_stays_small_when_every_file_has_its_own_layout(spark, tmp_path, multiline, broadcast_bytes):
+    rng, files, expected = random.Random(12), {}, []
+    for number in range(120):
+        name, order = f"{number:03d}/{'_' * (number % 7 == 0)}a.csv", rng.sample([*HEADER[:-1].split(","), "Note"], 7)
+        rows = [{"ID": f"{number}-{n}", "Street": f"St, {n}", "Severity": n} for n in range(rng.randrange(1, 40))]
+        note = {"Note": "two\nlines" if multiline else "one line"}
+        files[name] = "\n" * (number % 11) + as_csv([order, *(map((row | note).get, order) for row in rows)])
+        expected += [(name, *row.values()) for row in rows]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        records = read_exports(spark, write_files(tmp_path, files), multiline, split_bytes=1_000).records
+        found = rows_of(numbered(records).select("seq", "file_path", "report_ref", "street", "severity"))
+    assert found == [(seq, *record) for seq, record in enumerate(expected)]
+    assert records._jdf.queryExecution().executedPlan().toString().count("FileScan") <= 10
+
+
 def test_local_names_can_hold_colons(spark, tmp_path):
     names = ["10:30/a.csv", "b:1.csv", "c [1].csv"]
     records = read_exports(spark, write_files(tmp_path, {name: f"ID\n{name}" for name in names})).records

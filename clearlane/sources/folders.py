@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 Result = TypeVar("Result")
 
 _CALLS_AT_ONCE = 32
+_FOLDERS_AHEAD = 256
 _FIRST_READ_BYTES = 1 << 10
 
 
@@ -202,17 +203,35 @@ class FileTree:
 
 def list_tree(spark: SparkSession, path: str, suffix: str | tuple[str, ...] = "") -> FileTree:
     """The files at any depth of a folder that end in the suffix, hidden or not. A single file is a tree of one."""
-    root, sizes, level = Location(spark, path), {}, [""]
+    folders = list(walk_tree(spark, path, suffix))
+    return FileTree(folders[0].root, dict(sorted(file for folder in folders for file in folder.sizes.items())))
+
+
+def walk_tree(spark: SparkSession, path: str, suffix: str | tuple[str, ...] = "") -> Iterator[FileTree]:
+    """What `list_tree` finds, one folder at a time. Only a few folders are listed ahead of the caller."""
+    root, waiting = Location(spark, path), [""]
     if root.is_file():
         parent, _, name = root.address.rpartition("/")
-        return FileTree(Location(spark, f"{parent}/"), {name: root.size()} if name.endswith(suffix) else {})
-    while level:
-        listings = zip(level, for_each_path(level, lambda folder: root.child(folder).entries(suffix)))
-        level = []
-        for folder, (folders, files) in listings:
-            level += [f"{folder}{name}/" for name in folders]
-            sizes |= {folder + name: size for name, size in files.items()}
-    return FileTree(root, dict(sorted(sizes.items())))
+        yield FileTree(Location(spark, f"{parent}/"), {name: root.size()} if name.endswith(suffix) else {})
+        return
+    while waiting:
+        taken = [waiting.pop() for _ in waiting[-_FOLDERS_AHEAD:]]
+        for folder, (folders, files) in zip(taken, for_each_path(taken, lambda name: root.child(name).entries(suffix))):
+            waiting += [f"{folder}{name}/" for name in sorted(folders, reverse=True)]
+            yield FileTree(root, {folder + name: files[name] for name in sorted(files)})
+
+
+def in_portions(folders: Iterable[FileTree], max_files: int) -> Iterator[FileTree]:
+    """Regroup the folders of one tree into portions of `max_files` files. The last may have fewer, but not none."""
+    sizes = {}
+    for folder in folders:
+        for path, size in folder.sizes.items():
+            sizes[path] = size
+            if len(sizes) == max_files:
+                yield FileTree(folder.root, sizes)
+                sizes = {}
+    if sizes:
+        yield FileTree(folder.root, sizes)
 
 
 def for_each_path(paths: Sequence[str], call: Callable[[str], Result]) -> list[Result]:

@@ -2,7 +2,6 @@
 
 import logging
 from hashlib import sha256
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,16 +12,15 @@ from clearlane.operators.quality import file_counts
 from clearlane.plans.ingest import publish_exports
 from clearlane.sources.channels import Channel, MessageFolder, StartPosition, stream_parquet
 from clearlane.sources.exports import SUFFIX, Exports, read_exports
-from clearlane.sources.folders import FileTree, list_tree
+from clearlane.sources.folders import FileTree, in_portions, walk_tree
+from clearlane.sources.ledger import MAX_LOOKUP, Ledger
 from clearlane.sources.scratch import cached, scratch_folder, small_frame
-from clearlane.sources.store import append_batch, batch_ids, read_appended
+from clearlane.sources.store import append_batch, read_appended
 from clearlane.sources.tables import MESSAGES, REPORTS
 from clearlane.streaming.runner import Run, finish, job_key
 
 log = logging.getLogger(__name__)
 
-LEDGER_SCHEMA = "file_path string, records bigint, published bigint"
-
 # An instalment of the archive is so many files, published in parallel, of at most so many reports.
 ARCHIVE_FILES, ARCHIVE_FILE_ROWS = 8, 1_000
 
@@ -54,35 +52,39 @@ def start_export_watch(
 ) -> StreamingQuery:
     """Publish each CSV file that lands, whole, under a folder once, and enter it in the `ledger` table.
 
-    Spark's stream of files overlooks hidden names, so the folder is listed on every tick instead. A listing
-    that differs from the last is held against the ledger, which is all that the watch remembers. A lot of new
-    files is noted in `claims` before it is published, so after a crash the same lot goes out under the same key.
+    Spark's stream of files overlooks hidden names, so the tree is walked on every tick instead. The watch
+    remembers one digest for each folder, and looks up only the files of those that have changed, a bounded
+    number at a time. A lot of new files is noted in `claims` before it is published, so after a crash the same
+    lot goes out under the same key.
     """
-    lots, last_listing = len(batch_ids(spark, run.table("ledger"))), None
+    ledger, settled = Ledger(spark, run.table("ledger")), set()
 
     def publish_lot(session: SparkSession, lot: FileTree) -> None:
         exports = read_exports(session, lot, multiline)
         with cached(exports.records.select("file_path", *REPORT_COLUMNS)) as records:
             exports = Exports(exports.files, records)
-            publish_exports(exports, channel, job_key(spark, lots))
-            entries = file_counts(exports).selectExpr("file_path", "records", "complete_records AS published")
-            append_batch(entries, run.table("ledger"), lots)
+            publish_exports(exports, channel, job_key(spark, ledger.lots))
+            ledger.add_lot(file_counts(exports).selectExpr("file_path", "records", "complete_records AS published"))
+
+    def publish_unfinished(session: SparkSession, landed: FileTree) -> None:
+        finished = ledger.finished_among(landed.sizes)
+        while new := [(path, size) for path, size in landed.sizes.items() if path not in finished]:
+            offered = small_frame(session, new[:files_per_batch], _CLAIMS_SCHEMA)
+            claimed = dict(append_batch(offered, run.table("claims"), ledger.lots).collect())
+            publish_lot(session, FileTree(landed.root, claimed))
+            finished.update(claimed)
 
     def publish_new_files(tick: DataFrame, _: int) -> None:
-        nonlocal lots, last_listing
-        session, landed = tick.sparkSession, list_tree(spark, folder, SUFFIX)
-        if (listing := sha256("\0".join(landed.sizes).encode()).digest()) == last_listing:
-            return
-        files = small_frame(session, landed.sizes.items(), _CLAIMS_SCHEMA)
-        new = dict(sorted(files.join(read_ledger(session, run), "file_path", "left_anti").collect()))
-        while new:
-            offered = small_frame(session, islice(new.items(), files_per_batch), _CLAIMS_SCHEMA)
-            claimed = dict(append_batch(offered, run.table("claims"), lots).collect())
-            publish_lot(session, FileTree(landed.root, claimed))
-            for path in claimed:
-                new.pop(path, None)
-            lots += 1
-        last_listing = listing
+        nonlocal settled
+        listings = set()
+
+        def has_changed(files: FileTree) -> bool:
+            listings.add(listing := sha256("\0".join(files.sizes).encode()).digest())
+            return listing not in settled
+
+        for landed in in_portions(filter(has_changed, walk_tree(spark, folder, SUFFIX)), MAX_LOOKUP):
+            publish_unfinished(tick.sparkSession, landed)
+        settled = listings
 
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     return run.start(ticks, publish_new_files)
@@ -90,7 +92,7 @@ def start_export_watch(
 
 def read_ledger(spark: SparkSession, run: Run) -> DataFrame:
     """The files that the export watch has finished."""
-    return read_appended(spark, run.table("ledger"), LEDGER_SCHEMA)
+    return Ledger(spark, run.table("ledger")).read()
 
 
 def start_capture(spark: SparkSession, channel: Channel, run: Run, start: StartPosition = "latest") -> StreamingQuery:

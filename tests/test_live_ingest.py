@@ -9,12 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clearlane.operators.codec import read_back
+from clearlane.sources import ledger
 from clearlane.sources.channels import MessageFolder
+from clearlane.sources.daily import content_folders
 from clearlane.sources.tables import REPORTS
 from clearlane.streaming import ingest
 from clearlane.streaming.runner import Run, finish
 from tests.helpers import assert_meets_definition, export_files, frame, report, rows_of, write_files
 
+ONE_REPORT = "Street,Severity,Start_Lat,Start_Lng,Visibility(mi)\nElm St,2,34,-118,10\n"
+
 
 class CrashingFolder(MessageFolder):
     """Fails right after publishing, before the job can note that it has."""
@@ -79,6 +83,48 @@ def test_the_watch_publishes_each_file_once_across_deliveries_and_a_crash(spark,
     assert set(shared.iterdir()) == scratch_before
 
 
+@pytest.fixture
+def lookups(monkeypatch):
+    """The paths of each lookup in a ledger."""
+    asked, look_up = [], ledger.Ledger.finished_among
+    monkeypatch.setattr(ledger.Ledger, "finished_among", lambda *given: asked.append([*given[1]]) or look_up(*given))
+    return asked
+
+
+def test_a_tree_is_looked_up_in_portions_and_its_ledger_is_merged(spark, tmp_path, run, channel, lookups, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_LOOKUP", 2)
+    monkeypatch.setattr(ledger, "_LOTS_PER_MERGE", 2)
+    folder = write_files(tmp_path / "in", {"z/1.csv": ONE_REPORT})
+    with pytest.raises(StreamingQueryException, match="cut off"):
+        finish(ingest.start_export_watch(spark, folder, run, CrashingFolder(channel.path)))
+    # The lot that was cut off goes out again while an earlier portion is under way.
+    for delivery in (["a/1.csv", "a/2.csv"], ["a/3.csv"]):
+        write_files(folder, dict.fromkeys(delivery, ONE_REPORT))
+        finish(ingest.start_export_watch(spark, folder, run, channel))
+    names = ["a/1.csv", "a/2.csv", "a/3.csv", "z/1.csv"]
+    assert rows_of(ingest.read_ledger(spark, run)) == [(name, 1, 1) for name in names]
+    assert channel.read(spark).count() == len(names) and max(map(len, lookups)) == 2
+    assert [Path(piece).name for piece in content_folders(spark, run.table("ledger"))] == ["merged=1-2", "batch=2"]
+
+
+def test_a_running_watch_looks_up_only_folders_that_have_changed(spark, tmp_path, run, channel, lookups):
+    def wait_for_two_ticks():
+        ticks = len(query.recentProgress)
+        while len(query.recentProgress) < ticks + 2:
+            assert not query.awaitTermination(0.1)
+
+    folder = write_files(tmp_path / "in", dict.fromkeys(["new/1.csv", "new/2.part", "old/1.csv"], ONE_REPORT))
+    query = ingest.start_export_watch(spark, folder, replace(run, interval_seconds=0.2), channel)
+    try:
+        wait_for_two_ticks()
+        Path(folder, "new/2.part").rename(Path(folder, "new/2.csv"))
+        wait_for_two_ticks()
+    finally:
+        query.stop()
+    assert lookups == [["new/1.csv", "old/1.csv"], ["new/1.csv", "new/2.csv"]]
+    assert channel.read(spark).count() == 3
+
+
 @pytest.mark.parametrize(("start", "first"), [("latest", 1), ("earliest", 0)])
 def test_the_start_position_counts_only_on_the_first_start(spark, run, channel, start, first):
     for number in range(3):

@@ -12,6 +12,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -214,17 +215,26 @@ Wait = Callable[[StreamingQuery, Run], None]
 
 
 def watch(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[list[StreamingQueryProgress]]:
-    """Yield the progress of newly finished batches until the query ends or fails, and stop it if the caller leaves."""
-    reported, ended = -1, False
+    """Yield the progress of newly finished batches until the query ends, and stop it if the caller leaves.
+
+    A failure or an interrupt is raised only after the batches that had finished by then.
+    """
+    reported, ended, failure = -1, False, None
     try:
         while not ended:
-            ended = query.awaitTermination(poll_seconds)
+            try:
+                ended = query.awaitTermination(poll_seconds)
+            except (StreamingQueryException, KeyboardInterrupt) as error:
+                query.stop()
+                ended, failure = True, error
             batches = [batch for batch in query.recentProgress if batch.batchId > reported]
             if batches := [batch for batch in batches if "addBatch" in batch.durationMs]:
                 reported = batches[-1].batchId
                 yield batches
     finally:
         query.stop()
+    if failure is not None:
+        raise failure
 
 
 def finish(query: StreamingQuery) -> None:

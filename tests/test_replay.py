@@ -13,11 +13,11 @@ from pyspark.errors import StreamingQueryException
 from clearlane.sources.daily import content_folders
 from clearlane.sources.store import read_table
 from clearlane.sources.tables import EVENTS, MESSAGES
-from clearlane.streaming import runner, scoring, windows
+from clearlane.streaming import monitoring, runner, scoring, windows
 from clearlane.streaming.replay import Spool, replay, replay_stored
 from clearlane.streaming.runner import finish
 from tests.feeds import Feed, small_run
-from tests.helpers import MODEL, assert_meets_definition, frame, message, payload, write_table
+from tests.helpers import MODEL, assert_meets_definition, frame, message, payload, rows_of, write_table
 
 BATCH_BYTES = 16_000
 
@@ -72,6 +72,25 @@ def test_a_replay_that_is_cut_off_resumes_with_its_open_windows(spark, awkward_d
     assert_meets_definition(read_table(spark, run.table("windows")), "event_time_window", awkward_data)
 
 
+def test_the_latency_table_keeps_the_batches_that_finished_just_before_a_failure(spark, tmp_path):
+    rng, run, failures = random.Random(10), small_run(tmp_path), [ConnectionError("cut off")]
+    write_table(tmp_path, MESSAGES, [message(number, number, noise(rng, 300)) for number in range(150)])
+
+    def fail_once(batch, batch_id):
+        if batch.count() and batch_id == 2 and failures:
+            raise failures.pop()
+
+    def resume():
+        start, wait = lambda feed, run: run.start(feed, fail_once), partial(monitoring.record_latency, spark)
+        replay_stored(spark, MESSAGES.path(str(tmp_path)), MESSAGES.schema, run, start, wait, BATCH_BYTES)
+
+    with pytest.raises(StreamingQueryException, match="cut off"):
+        resume()
+    resume()
+    batches, rows = zip(*rows_of(read_table(spark, run.table("latency")).select("batch_id", "input_rows")))
+    assert batches == tuple(range(len(batches))) and sum(rows) == 150
+
+
 def test_only_a_single_row_can_make_a_file_too_large_for_a_batch(spark, tmp_path):
     rng, spool = random.Random(9), Spool(spark, str(tmp_path), MESSAGES.schema, BATCH_BYTES)
     rows = [message(number, number, noise(rng, 30_000 if number == 40 else 300)) for number in range(100)]

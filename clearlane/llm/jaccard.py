@@ -18,6 +18,9 @@ from clearlane.llm.components import spanning_stars
 from clearlane.llm.steps import store_step
 
 _SCAN_BYTES = 4 << 20
+_SKETCH_WORDS = [f"word{number}" for number in range(16)]
+
+SKETCH = ["shared", *_SKETCH_WORDS]
 
 
 @dataclass(frozen=True)
@@ -34,20 +37,15 @@ class Similarity:
         return set(map(b" ".join, runs))
 
     def is_reached(self, shared: int | Column, size: int | Column, other_size: int | Column) -> bool | Column:
-        return 100 * shared >= self.percent * (size + other_size - shared)
+        return (100 + self.percent) * shared >= self.percent * (size + other_size)
 
 
 def hashes_of(shingles: set[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, shingles), np.uint64, len(shingles)).view(np.int64)
 
 
-def rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each `node`, the hashes (`key`) of the shingles that could be the rarest it shares with a linked text.
-
-    All sets are put in one order, rarest first, and `rest` counts a set's shingles from this one on. Two
-    sets share no more than the smaller `rest` at the first shingle that they share (Xiao et al., 2008).
-    So boilerplate, which comes last, brings no texts together unless it could link them by itself.
-    """
+def shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `node` and its `size`, the hash (`key`) of every shingle that others have too, and their `count`."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_of(batches, _SCAN_BYTES):
@@ -57,12 +55,46 @@ def rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch({"node": nodes, "size": sizes.repeat(sizes), "key": np.concatenate(sets)})
 
     held = store_step(texts.mapInArrow(spell_out, "node long, size long, key long"))
-    shared = held.join(store_step(held.groupBy("key").count().where("count > 1")), "key")
+    return held.join(store_step(held.groupBy("key").count().where("count > 1")), "key")
+
+
+def rarest_shingles(shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of each node's shared shingles that could be the rarest it has in common with a linked text.
+
+    All sets are put in one order, rarest first, and `rest` counts a set's shingles from this one on. Two
+    sets share no more than the smaller `rest` at the first shingle that they share (Xiao et al., 2008).
+    So boilerplate, which comes last, brings no texts together unless it could link them by itself.
+    """
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("key"))).cast("long")
     placed = shared.select("key", "node", "size", rest.alias("rest"))
     return placed.where(similarity.is_reached(F.col("rest"), F.col("size"), F.col("rest")))
 
 
+def parity_sketches(shared: DataFrame) -> DataFrame:
+    """For each `node`, how many `shared` shingles it has, and the words of a bitmap in which each flips one bit."""
+    word = f"pmod(shiftright(key, 6), {len(_SKETCH_WORDS)}) AS word"
+    flips = shared.selectExpr("node", word, "shiftleft(1L, int(key & 63)) AS flip")
+    words = (F.expr(f"bit_xor(if(word = {number}, flip, 0L)) AS {name}") for number, name in enumerate(_SKETCH_WORDS))
+    return flips.groupBy("node").agg(F.count("*").alias("shared"), *words)
+
+
+def with_sketches(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add the `SKETCH` of each row's `node`. A node without one gets one that bounds nothing, from its `size`."""
+    defaults = {"shared": "2 * size"} | dict.fromkeys(_SKETCH_WORDS, "0L")
+    filled = (f"coalesce({name}, {default}) AS {name}" for name, default in defaults.items())
+    return rows.join(sketches, "node", "left").selectExpr(*rows.columns, *filled)
+
+
+def most_in_common(prefix: str) -> Column:
+    """An upper bound on the shingles common to a row's sketch and the one whose columns have the prefix.
+
+    Each bit in which two bitmaps differ proves a shingle that just one of the texts has (Sandes et al., 2017).
+    The bound is nearly tight while they differ in far fewer shared shingles than a bitmap has bits.
+    """
+    differing = " + ".join(f"bit_count({word} ^ {prefix}{word})" for word in _SKETCH_WORDS)
+    return F.expr(f"shiftright(shared + {prefix}shared - ({differing}), 1)")
+
+
 def confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity, blocks: int) -> DataFrame:
     """Links that connect the same nodes as those of the stored pairs (`high`, `low`) that are similar enough.
 

@@ -6,11 +6,12 @@ Only the groups are wanted, so a pair is never tried once other links have conne
 2. Each node is tried against the most central nodes of its buckets. That settles most groups, of any size,
    with two comparisons for each member.
 3. What remains are the buckets that still hold several groups. In a small one, all pairs from different
-   groups are tried. In a crowded one, so are all but those that an exact bound rules out.
+   groups are tried. In a crowded one, so are all but those that two exact bounds rule out.
 
-That bound clears shared boilerplate and the fringe of a large group. Where many pairs still remain, they are
-tried in growing passes, each of which spares the next the groups that it has merged, and the last of which
-is exhaustive. So only a text that just falls short of all others in a crowd is compared with them all.
+The first bound, on a set's rarest shingles, clears shared boilerplate and the fringe of a large group. The
+second compares small bitmaps inside the join, so texts that just fall short of each other make no pair. Where
+many pairs still remain, they are tried in growing passes, each of which spares the next the groups that it
+has merged, and the last of which is exhaustive.
 """
 
 from collections.abc import Iterator
@@ -22,13 +23,26 @@ from pyspark.sql import functions as F
 from clearlane.llm.circulant import Banding, CirculantMinHash
 from clearlane.llm.columns import document_id, text_bytes
 from clearlane.llm.components import connected_components
-from clearlane.llm.jaccard import Similarity, confirmed_links, hashes_of, rarest_shingles
+from clearlane.llm.jaccard import (
+    SKETCH,
+    Similarity,
+    confirmed_links,
+    hashes_of,
+    most_in_common,
+    parity_sketches,
+    rarest_shingles,
+    shared_shingles,
+    with_sketches,
+)
 from clearlane.llm.steps import store_outcome, store_step, store_step_measuring
 from clearlane.operators.ranking import top_per_group
+from clearlane.session import configured
 
 _FIRST_TRIES = 2
 _FIRST_PARTNERS, _GROWTH = 32, 4
 _TILE_ENTRIES = 1024
+# Sums of set sizes cannot overflow, and checking them would take longer than comparing the sketches.
+_UNCHECKED_SUMS = {"spark.sql.ansi.enabled": "false"}
 
 
 def minhash_groups(
@@ -99,15 +113,19 @@ def _roots(nodes: DataFrame, given: DataFrame, similarity: Similarity, crowd: in
     blocks = (measured["bytes"] or 0) // block_bytes + 1
 
     roots = connected_components(confirmed_links(store_step(_central_pairs(members)), texts, similarity, blocks))
-    entries = _unsettled_entries(_with_root(members, roots), texts, similarity, crowd)
+    entries, shared = _unsettled_entries(_with_root(members, roots), texts, similarity, crowd)
+    contested, most_rivals = _contested(entries, similarity)
+    sketches = store_step(parity_sketches(shared.join(contested.select("node").distinct(), "node", "left_semi")))
     partners = _FIRST_PARTNERS
     while True:
-        contested, most_rivals = _contested(entries, similarity)
-        links = confirmed_links(store_step(_pairs_across(contested, similarity, partners)), texts, similarity, blocks)
+        with configured(nodes.sparkSession, _UNCHECKED_SUMS):
+            pairs = store_step(_pairs_across(with_sketches(contested, sketches), similarity, partners))
+        links = confirmed_links(pairs, texts, similarity, blocks)
         roots = connected_components(links.union(roots.select("node", "root")))
         if most_rivals <= partners:
             return roots
         entries, partners = _with_root(contested.select("key", "node", "size", "rest"), roots), partners * _GROWTH
+        contested, most_rivals = _contested(entries, similarity)
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -118,17 +136,20 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     return _as_pairs(top_per_group(offered, ["node"], [F.desc("centre")], _FIRST_TRIES), F.col("centre.node"))
 
 
-def _unsettled_entries(members: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
+def _unsettled_entries(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int
+) -> tuple[DataFrame, DataFrame]:
     """Rows of `key`, `node`, `root`, `size` and `rest`, such that every link that is still missing shares a key.
 
-    The members of a small bucket keep its key. Those of a crowded one are keyed by their rarest shingles.
+    The members of a small bucket keep its key. Those of a crowded one are keyed by their rarest shingles,
+    and all their shared shingles are returned as well.
     """
     mixed = members.groupBy("key").agg((F.min("root") < F.max("root")).alias("is_mixed")).where("is_mixed")
     unsettled = store_step(members.join(store_step(mixed.select("key")), "key"))
     small = unsettled.where(F.col("count") <= crowd).selectExpr("key", "node", "root", "size", "size AS rest")
     crowded = store_step(unsettled.where(F.col("count") > crowd).select("node", "root").distinct())
-    rarest = rarest_shingles(texts.join(crowded, "node", "left_semi"), similarity)
-    return small.unionByName(rarest.join(crowded, "node"))
+    shared = shared_shingles(texts.join(crowded, "node", "left_semi"), similarity)
+    return small.unionByName(rarest_shingles(shared, similarity).join(crowded, "node")), shared
 
 
 def _contested(entries: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
@@ -165,11 +186,16 @@ def _pairs_across(contested: DataFrame, similarity: Similarity, partners: int) -
         f"ceil((entries - leading) / lots / {_TILE_ENTRIES}) AS other_tiles",
     )
     tile = "if(leads, pmod(xxhash64(node), leading_tiles), leading_tiles + pmod(xxhash64(node), other_tiles))"
-    tiles = dealt.selectExpr("key", "lot", f"{tile} AS tile", "struct(node, root, size, rest) AS other")
+    compared = "node", "root", "size", "rest", *SKETCH
+    tiles = dealt.selectExpr("key", "lot", f"{tile} AS tile", *(f"{name} AS other_{name}" for name in compared))
     visited = "explode(sequence(0, leading_tiles + if(leads, other_tiles, 0) - 1)) AS tile"
-    met = dealt.where("root != main.root").selectExpr("*", visited).join(tiles, ["key", "lot", "tile"])
-    could_link = similarity.is_reached(F.least("rest", "other.rest"), F.col("size"), F.col("other.size"))
-    return _as_pairs(met.where((F.col("root") != F.col("other.root")) & could_link), F.col("other.node"))
+    visitors = dealt.where("root != main.root").selectExpr("key", "lot", visited, *compared)
+    # Adaptive execution sizes tasks by bytes, and would leave all comparisons of these small rows to a few.
+    tasks = int(contested.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = visitors.repartition(tasks, "key", "lot", "tile").join(tiles, ["key", "lot", "tile"])
+    in_common = F.least("rest", "other_rest", most_in_common("other_"))
+    could_link = similarity.is_reached(in_common, F.col("size"), F.col("other_size"))
+    return _as_pairs(met.where((F.col("root") != F.col("other_root")) & could_link), F.col("other_node"))
 
 
 def _as_pairs(rows: DataFrame, partner: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from clearlane.llm import minhash, queries
+from clearlane.llm import jaccard, minhash, queries
 from clearlane.llm.circulant import UNIVERSE, Banding, CirculantMinHash
 from clearlane.llm.minhash import minhash_groups
 from clearlane.session import configured
@@ -93,6 +93,29 @@ def test_a_loose_group_without_a_centre_is_not_compared_pair_by_pair(spark, trie
     assert sum(tried) < 100 * len(rows)
 
 
+def test_texts_that_just_fall_short_of_each_other_make_few_pairs(spark, tried):
+    rng = random.Random(4)
+    short, long = prose(rng, 100), prose(rng, 600)
+    texts = [edited(rng, short, 4, range(1, 99, 2)) for _ in range(1_000)]
+    texts += [edited(rng, long, 22, range(1, 599, 2)) for _ in range(200)]
+    rows = list(enumerate(texts))
+    assert_matches_brute_force(minhash_groups(documents(spark, rows), 2), rows)
+    assert sum(tried) < 10 * len(rows)
+
+
+def test_sketches_never_understate_what_two_texts_have_in_common(spark):
+    rng, similarity = random.Random(5), jaccard.Similarity(2, 80)
+    bases = [prose(rng, words) for words in (10, 100, 5_000)]
+    texts = [edited(rng, base, rng.randrange(len(base.split()) // 3)) for base in bases for _ in range(8)]
+    nodes = documents(spark, enumerate(texts)).selectExpr("doc_id AS node", "binary(text) AS bytes")
+    sketches = jaccard.parity_sketches(jaccard.shared_shingles(nodes, similarity))
+    pairs = sketches.join(sketches.toDF(*(f"other_{name}" for name in sketches.columns))).where("node < other_node")
+    bounds = rows_of(pairs.select("node", "other_node", jaccard.most_in_common("other_")))
+    sets = [shingles(text, 2) for text in texts]
+    assert [pair for *pair, _ in bounds] == [list(pair) for pair in combinations(range(len(texts)), 2)]
+    assert all(bound >= len(sets[node] & sets[partner]) for node, partner, bound in bounds)
+
+
 def test_large_groups_and_boilerplate_cost_few_comparisons(spark, tried):
     rng = random.Random(2)
     copied, base, footer, long_text = prose(rng, 100), prose(rng, 100), prose(rng, 100), prose(rng, 800_000)

@@ -47,30 +47,34 @@ def has_text() -> Column:
 
 
 class Header(NamedTuple):
-    """A file's column names, and how many lines and bytes come before its records."""
+    """A file's column names, the character that ends its lines, and the lines and bytes before its records."""
 
     names: list[str]
+    line_end: str
     lines: int
     size: int
 
 
 def read_header(lines: Iterable[bytes], multiline: bool) -> Header:
-    """Read no further than to the end of the first record that is not blank."""
-    parts, count, size, in_quotes = [], 0, 0, False
-    for count, line in enumerate(lines, 1):
-        size += len(line)
-        text = line.decode("utf-8-sig" if count == 1 else "utf-8", errors="replace").removesuffix("\n")
-        if in_quotes or text.removesuffix("\r").strip(_BLANKS):
+    """Read no further than to the end of the first record that is not blank. All lines end as that record does."""
+    head, parts, in_quotes = bytearray(), [], False
+    for line in lines:
+        text = line.decode("utf-8" if head else "utf-8-sig", errors="replace")
+        head += line
+        if in_quotes or text.rstrip("\r\n").strip(_BLANKS):
             parts.append(text)
-            if not (in_quotes := multiline and re.match(_ENDS_IN_QUOTES, f'"{text}' if in_quotes else text)):
+            can_go_on = multiline or text.endswith("\r")
+            if not (in_quotes := can_go_on and re.match(_ENDS_IN_QUOTES, f'"{text}' if in_quotes else text)):
                 break
-    fields = re.findall(_FIELD, "\n".join(parts).removesuffix("\r") + ",")
-    return Header([re.sub(r'(?s)\A"(.*)"\Z', r"\1", field) for field in fields], count, size)
+    fields = re.findall(_FIELD, "".join(parts).rstrip("\r\n") + ",")
+    names = [re.sub(r'(?s)\A"(.*)"\Z', r"\1", field) for field in fields]
+    line_end = "\r" if head.endswith(b"\r") else "\n"
+    return Header(names, line_end, head.count(line_end.encode()), len(head))
 
 
 def one_line_records(lines: DataFrame) -> DataFrame:
-    """The scanned lines that are not blank, without a last carriage return. `row` becomes gapless in each split."""
-    records = lines.withColumn("line_text", _without_return()).where(has_text())
+    """The scanned lines that are not blank, without their last carriage returns. `row` becomes gapless in a split."""
+    records = lines.withColumn("line_text", _without_returns()).where(has_text())
     return records.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -84,7 +88,7 @@ def multiline_records(lines: DataFrame) -> DataFrame:
     marks = {
         "opens": has_quote & text.rlike(_ENDS_IN_QUOTES),
         "stays_open": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
-        "is_blank": F.btrim(_without_return(), F.lit(_BLANKS)) == "",
+        "is_blank": F.btrim(_without_returns(), F.lit(_BLANKS)) == "",
     }
     marked = lines.withColumns(marks | {"line_text": text.cast("binary")})
     begin_in_quotes = _splits_that_begin_in_quotes(marked)
@@ -102,11 +106,12 @@ def multiline_records(lines: DataFrame) -> DataFrame:
     pieces = materialize(marked.mapInArrow(join_lines, schema).drop(*marks))
     pieces, is_cut = pieces.withColumn("line_text", text.cast("string")), F.col("continues") | F.col("is_open")
     records = pieces.where(~is_cut).unionByName(_mended(pieces.where(is_cut)))
-    return records.withColumns({"line_text": _without_return(), "row": F.col("record")}).select(lines.columns)
+    return records.withColumns({"line_text": _without_returns(), "row": F.col("record")}).select(lines.columns)
 
 
-def _without_return() -> Column:
-    return F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+def _without_returns() -> Column:
+    """After a byte that is not UTF-8, a carriage return would be taken for part of the same character."""
+    return F.expr(r"if(endswith(line_text, '\r'), trim(TRAILING '\r' FROM make_valid_utf8(line_text)), line_text)")
 
 
 def _splits_that_begin_in_quotes(marked: DataFrame) -> set[tuple[str, int]]:
@@ -144,8 +149,9 @@ def _joined(lines: pa.RecordBatch, in_quotes: bool, records_before: int) -> pa.R
     borders = np.union1d(np.flatnonzero(~is_open), [0, len(lines)])
     firsts, continues = borders[:-1], is_open[borders[:-1]]
     is_record = ~continues & ~is_blank[firsts]
+    line_end = lines["line_end"][0].as_py().encode()
     columns = {name: lines[name].take(firsts) for name in lines.column_names} | {
-        "line_text": pc.binary_join(pa.ListArray.from_arrays(borders, lines["line_text"]), b"\n"),
+        "line_text": pc.binary_join(pa.ListArray.from_arrays(borders, lines["line_text"]), line_end),
         "record": records_before + np.cumsum(is_record),
         "continues": continues,
         "is_open": is_open[borders[1:]],
@@ -163,5 +169,5 @@ def _mended(pieces: DataFrame) -> DataFrame:
     piece = F.struct("split", "row", *pieces.drop("split", "row", "whole").columns)
     records = pieces.withColumn("line_text", checked).groupBy("file_path", "whole")
     records = records.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    first = F.col("pieces")[0].withField("line_text", F.array_join("pieces.line_text", "\n"))
+    first = F.col("pieces")[0].withField("line_text", F.expr("array_join(pieces.line_text, pieces[0].line_end)"))
     return records.select(first.alias("first")).select("first.*")

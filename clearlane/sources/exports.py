@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,7 @@ def read_exports(
 
     Lines of nothing but spaces and tabs are skipped, and the first other one is a file's header. A record
     is one line, so a stray quote spoils no other record; with `multiline`, quoted fields can span lines.
+    A file's lines end in line feeds, with or without carriage returns, unless its header ends in a lone return.
     """
     tree = list_tree(spark, folder, SUFFIX) if isinstance(folder, str) else folder
     headers = _read_headers(tree, multiline)
@@ -82,13 +83,14 @@ def read_exports(
     # There is a split for each core at least, and every header lies within its file's first.
     share = sum(tree.sizes.values()) // spark.sparkContext.defaultParallelism + 1
     scanner = LineScanner(spark, tree, max([min(split_bytes, share), *(header.size for header in headers.values())]))
+    scan = partial(scanner.scan, line_end_of=lambda path: headers[path].line_end)
 
     common, rare = layouts[:_LAYOUTS_SCANNED_APART], layouts[_LAYOUTS_SCANNED_APART:]
-    scans = (scanner.scan(paths).withColumn("places", F.expr(f"array{places}")) for places, paths in common)
+    scans = (scan(paths).withColumn("places", F.expr(f"array{places}")) for places, paths in common)
     lines = as_records(reduce(DataFrame.union, scans).where(is_past_header))
     if places_by_file := {path: places for places, paths in rare for path in paths}:
         listed = local_frame(spark, places_by_file.items(), "file_path string, places array<int>")
-        others = as_records(scanner.scan(places_by_file).where(is_past_header))
+        others = as_records(scan(places_by_file).where(is_past_header))
         lines = lines.unionByName(others.join(listed, "file_path", "left"))
 
     records = _typed(lines.withColumn("line_order", F.struct("split", "row")), with_note)

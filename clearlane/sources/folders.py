@@ -20,6 +20,7 @@ Result = TypeVar("Result")
 _CALLS_AT_ONCE = 32
 _FOLDERS_AHEAD = 256
 _FIRST_READ_BYTES = 1 << 10
+_AFTER_LINE = re.compile(rb"(?<=\n)|(?<=\r)(?=[^\r\n])")
 
 
 @lru_cache(maxsize=16)
@@ -128,14 +129,14 @@ class Location:
             stream.close()
 
     def first_lines(self, max_bytes: int) -> Iterator[bytes]:
-        """The lines of this file with their line feeds, read only as far as they are asked for."""
+        """The lines of this file, each with its line feed or lone carriage returns, read only as far as asked for."""
         # Hadoop cannot name the checksum of a local file that has a colon in its name.
         files = self._fs.getRawFileSystem() if re.fullmatch("file:.*:[^/]*", self.address) else self._fs
         stream, rest, taken = files.open(self._path), b"", 0
         try:
             while block := stream.readNBytes(max(taken, _FIRST_READ_BYTES)):
-                *lines, rest = (rest + block).split(b"\n")
-                yield from (line + b"\n" for line in lines)
+                *lines, rest = _AFTER_LINE.split(rest + block)
+                yield from lines
                 if (taken := taken + len(block)) >= max_bytes:
                     raise ValueError(f"the first lines of {self.address} take over {max_bytes} bytes")
             if rest:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from clearlane.sources.folders import FileTree, literal_path, relative_path
 SPLIT_BYTES = 128 << 20
 
 _SMALL_FILES_PER_TASK = 16
+_NO_LINES = "SELECT '' AS file_path, 0L AS split, 0L AS row, '' AS line_text, '' AS line_end LIMIT 0"
 # Spark passes over a file whose name begins with "_" or ".". Hadoop stumbles over a colon, and lists a
 # whole folder to find a name that looks like a pattern.
 _NEEDS_ALIAS = re.compile(r"(\A|/)[_.][^/]*\Z|[:\\*?\[\]{}]")
@@ -33,33 +34,35 @@ class LineScanner:
             self._opener.conf.set(f"spark.sql.files.{setting}", split_bytes)
         self._opener.conf.unset("spark.sql.files.maxPartitionNum")
 
-    def scan(self, paths: Iterable[str]) -> DataFrame:
+    def scan(self, paths: Iterable[str], line_end_of: Callable[[str], str] = lambda path: "\n") -> DataFrame:
         """Each `line_text` with its `file_path`, the byte at which its `split` begins, and its `row` there from 0.
 
-        Only a line feed ends a line. The lines of a split stay together and in order.
+        Only its file's `line_end` ends a line. The lines of a split stay together and in order.
         """
         kinds = defaultdict(list)
         for path in paths:
             is_small = self._tree.sizes[path] * _SMALL_FILES_PER_TASK < self._split_bytes
-            kinds[self._by_alias if _NEEDS_ALIAS.search(path) else self._by_name, is_small].append(path)
+            read = self._by_alias if _NEEDS_ALIAS.search(path) else self._by_name
+            kinds[read, is_small, line_end_of(path)].append(path)
 
-        scans = [self._spark.sql("SELECT '' AS file_path, 0L AS split, 0L AS row, '' AS line_text LIMIT 0")]
-        for (read, is_small), alike in kinds.items():
-            text, file_path = read(alike)
-            lines = text.select(file_path, "_metadata.file_block_start", row_in_task(), "value")
+        scans = [self._spark.sql(_NO_LINES)]
+        for (read, is_small, line_end), alike in kinds.items():
+            text, file_path = read(alike, line_end)
+            lines = text.select(file_path, "_metadata.file_block_start", row_in_task(), "value", F.lit(line_end))
             scans.append(lines.coalesce(len(alike) // _SMALL_FILES_PER_TASK + 1) if is_small else lines)
         return reduce(DataFrame.union, scans)
 
-    def _by_name(self, paths: list[str]) -> tuple[DataFrame, Column]:
+    def _by_name(self, paths: list[str], line_end: str) -> tuple[DataFrame, Column]:
         reader, root = self._opener.read.options(**self._hadoop_settings), self._tree.root
-        text = reader.text([literal_path(f"{root.address}/{path}") for path in paths], lineSep="\n")
+        text = reader.text([literal_path(f"{root.address}/{path}") for path in paths], lineSep=line_end)
         return text, relative_path(F.col("_metadata.file_path"), root)
 
-    def _by_alias(self, paths: list[str]) -> tuple[DataFrame, Column]:
+    def _by_alias(self, paths: list[str], line_end: str) -> tuple[DataFrame, Column]:
         """Read files through a Hadoop mount table, in which each one's name is its path in hexadecimal."""
         view, aliases = f"files-{uuid.uuid4().hex}", {path.encode().hex(): path for path in paths}
         settings = self._hadoop_settings | {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
         for alias, path in aliases.items():
             settings[f"fs.viewfs.mounttable.{view}.link./{alias}"] = self._tree.root.child(path).resolved_uri
-        text = self._opener.read.options(**settings).text([f"viewfs://{view}/{name}" for name in aliases], lineSep="\n")
+        reader = self._opener.read.options(**settings)
+        text = reader.text([f"viewfs://{view}/{name}" for name in aliases], lineSep=line_end)
         return text, F.unhex("_metadata.file_name").cast("string")

@@ -19,6 +19,7 @@ from clearlane.session import configured
 from clearlane.sources import csv_records
 from clearlane.sources.channels import MessageFolder
 from clearlane.sources.exports import NULL_TOKENS, numbered, parse_exports, read_exports
+from clearlane.sources.folders import Location
 from clearlane.sources.tables import CSV_LINES
 from tests.helpers import frame, rows_of, write_files
 
@@ -86,6 +87,38 @@ def test_the_plan_stays_small_when_every_file_has_its_own_layout(spark, tmp_path
     assert records._jdf.queryExecution().executedPlan().toString().count("FileScan") <= 10
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_file_is_cut_at_its_own_line_ends(spark, tmp_path, multiline):
+    rng, files, expected = random.Random(13), {}, []
+    ends = {"_mac.csv": "\r", "dos.csv": "\r\n", "doubled.csv": "\r\r\n", "mac.csv": "\r", "unix.csv": "\n"}
+    for name, end in ends.items():
+        breaks = ["\r", "\n", "\r\n", "\r\r"] if multiline else ["\n" if end == "\r" else "\r"]
+        rows = [(f"Elm{rng.choice(breaks) * rng.randrange(3)}St", number) for number in range(150)]
+        lines = ["", " ", 'Street,"odd\rname",Severity', "", *(f'"{street}",,{number}' for street, number in rows)]
+        files[name] = end.join(lines) + end
+        expected += [(name, *row) for row in rows]
+    exports = read_exports(spark, write_files(tmp_path, files), multiline, split_bytes=300)
+    found = rows_of(numbered(exports.records).select("seq", "file_path", "street", "severity"))
+    assert found == [(seq, *record) for seq, record in enumerate(expected)]
+
+
+@pytest.mark.parametrize("end", ["\r", "\r\n", "\n"])
+def test_a_header_is_found_wherever_the_first_read_stops(spark, tmp_path, end):
+    for width in range(1_015, 1_025):
+        head = f"{'x' * width},ID{end}"
+        (tmp_path / "a.csv").write_bytes((head + f"1,2{end}" * 5_000).encode())
+        header = csv_records.read_header(Location(spark, f"{tmp_path}/a.csv").first_lines(max_bytes=4_096), False)
+        assert header == (["x" * width, "ID"], end[-1], 1, len(head))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_byte_that_is_not_utf_8_spoils_only_itself(spark, tmp_path, multiline):
+    lines = ["ID,Severity,Street", "é,1,Café", '"é",2,"Café"', "a,3,Elm St", ""]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode("latin-1"))
+    records = read_exports(spark, str(tmp_path), multiline).records.select("severity", "report_ref", "street")
+    assert rows_of(records) == [(1, "�", "Caf�"), (2, "�", "Caf�"), (3, "a", "Elm St")]
+
+
 def test_local_names_can_hold_colons(spark, tmp_path):
     names = ["10:30/a.csv", "b:1.csv", "c [1].csv"]
     records = read_exports(spark, write_files(tmp_path, {name: f"ID\n{name}" for name in names})).records

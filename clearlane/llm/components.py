@@ -12,7 +12,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The number of passes grows with the logarithm of a component's size. Minima are taken before each
     shuffle and joined back, so no task gathers the neighbours of a hub.
+
+    The links are stored before they are shuffled. A task that runs again after its executor is lost may get its
+    rows in another order and make other `spanning_stars`, and parts of two such forests need not connect anything.
     """
+    links = store_step(links)
     while True:
         links = store_step(links.distinct())
         both_ways = links.select(F.inline(F.array(_link("high", "low"), _link("low", "high"))))

@@ -55,6 +55,10 @@ def metrics_block(rules: ScoringRules = STANDARD, latency_seconds: str | None =
     return F.concat_ws("\n", *lines)
 
 
+def line_count(text: str) -> Column:
+    return F.size(F.split(text, "\n"))
+
+
 def folded_name(name: Column) -> Column:
     """A non-null name in Unicode NFC and lower case, with white space trimmed and collapsed.
 

@@ -1,32 +1,53 @@
 """The operator report: pane by pane, the decision lines and then the metrics block between empty lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearlane.functions.text import LATENCY_LAYOUT, decision_line, metrics_block
-from clearlane.operators.scoring import pane_metrics
+from clearlane.functions.text import LATENCY_LAYOUT, decision_line, line_count, metrics_block
+from clearlane.operators.scoring import throughput
 from clearlane.rules import STANDARD, ScoringRules
 
 
-def report_entries(decisions: DataFrame, latency_seconds: float, rules: ScoringRules = STANDARD) -> DataFrame:
-    """Each entry's pane, `position` there from 1, `kind` and `text`, for decisions that still have their totals.
+def in_report_order(decisions: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
+    """Lay out decisions that still have their totals, so that no output needs to shuffle them again.
 
-    Streets come in the order in which they were first reported, and the block comes last. Each partition
-    has whole panes, and later ones than the partition before. Texts are made only there, so that neither
-    the shuffle nor the sampling of its ranges has to handle them.
+    Each partition has whole panes, and later ones than the partition before. A pane's streets come in the
+    order in which they were first reported. Each gains its `text` of so many `lines`, its `position` from 1,
+    the pane's `lines_so_far` and `events` up to it, and whether it `is_last`. Texts are made only after the
+    shuffle, so that neither that nor the sampling of its ranges has to handle them.
     """
-    entries = decisions.unionByName(pane_metrics(decisions, rules), allowMissingColumns=True)
-    position = F.row_number().over(Window.partitionBy(*rules.pane).orderBy(F.asc_nulls_last("first_event_id")))
-    is_decision = F.col("events").isNull()
-    block = F.concat(F.lit("\n"), metrics_block(rules, f"{latency_seconds:.6f}D"), F.lit("\n"))
-    return entries.repartitionByRange(*rules.pane).select(
-        *rules.pane,
-        position.alias("position"),
-        F.when(is_decision, "decision").otherwise("metrics").alias("kind"),
-        F.when(is_decision, decision_line(rules)).otherwise(block).alias("text"),
+    in_pane = Window.partitionBy(*rules.pane).orderBy("first_event_id", "street")
+    so_far = in_pane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    worded = decisions.repartitionByRange(*rules.pane).withColumn("text", decision_line(rules))
+    return worded.withColumn("lines", line_count("text")).withColumns(
+        {
+            "position": F.row_number().over(in_pane),
+            "lines_so_far": F.sum("lines").over(so_far),
+            "events": F.sum("event_count").over(so_far),
+            "is_last": F.lead("lines").over(in_pane).isNull(),
+        }
     )
 
 
+def report_entries(ordered: DataFrame, latency_seconds: float, rules: ScoringRules = STANDARD) -> DataFrame:
+    """Each entry's pane, `position`, `kind`, `text`, `first_line` in the pane and `lines`, from `in_report_order`.
+
+    A pane's last decision is followed by its block, so every entry stays in the partition of its pane.
+    """
+
+    def entry(position: Column, kind: str, text: Column, first_line: Column, lines: Column) -> Column:
+        fields = {"position": position, "kind": F.lit(kind), "text": text, "first_line": first_line, "lines": lines}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    position, lines, lines_so_far = map(F.col, ("position", "lines", "lines_so_far"))
+    block = F.concat(F.lit("\n"), metrics_block(rules, f"{latency_seconds:.6f}D"), F.lit("\n"))
+    decision = entry(position, "decision", F.col("text"), lines_so_far - lines, lines)
+    metrics = entry(position + 1, "metrics", F.col("block"), lines_so_far, line_count("block"))
+    measured = ordered.withColumns({"unique_roads": position, "throughput": throughput(rules)})
+    entries = F.when(F.col("is_last"), F.array(decision, metrics)).otherwise(F.array(decision))
+    return measured.withColumn("block", F.when(F.col("is_last"), block)).select(*rules.pane, F.inline_outer(entries))
+
+
 def with_latency_apart(entries: DataFrame) -> DataFrame:
     """Replace `text` by `entry`. A block loses its empty lines, and has '#' for what goes to `latency_seconds`."""
     caption, unit = LATENCY_LAYOUT.split("%s")

@@ -176,6 +176,11 @@ def with_load_rank(totals: DataFrame, rules: ScoringRules = STANDARD) -> DataFra
     return ranked.withColumn("load_rank", (F.col("load_rank") + 1).cast("int"))
 
 
+def throughput(rules: ScoringRules = STANDARD) -> Column:
+    """A pane's `events` for each second of its window."""
+    return F.col("events") / rules.window_seconds
+
+
 def pane_metrics(totals: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame:
     """Events, distinct roads and events per second for each pane that has any."""
     panes = totals.groupBy(*rules.pane).agg(F.sum("event_count").alias("events"), F.count("*").alias("unique_roads"))
@@ -185,5 +190,5 @@ def pane_metrics(totals: DataFrame, rules: ScoringRules = STANDARD) -> DataFrame
         *rules.area,
         "events",
         "unique_roads",
-        (F.col("events") / rules.window_seconds).alias("throughput"),
+        throughput(rules).alias("throughput"),
     )

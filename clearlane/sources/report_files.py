@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clearlane.functions.text import line_count
 from clearlane.operators.joins import attach
 from clearlane.rules import ScoringRules
+from clearlane.session import run_together
 from clearlane.sources.daily import DAY, add_pieces, with_day
 from clearlane.sources.folders import FileTree, Location, list_tree, literal_path, relative_path
 from clearlane.sources.scratch import cached
@@ -22,7 +24,10 @@ INDEX = "_index"
 
 
 def append_report(entries: DataFrame, table: str, batch_id: int, rules: ScoringRules) -> list[str]:
-    """Add a batch's `report_entries` to a report, and return the new pieces. Text and index appear together."""
+    """Add a batch's `report_entries` to a report, and return the new pieces. Text and index appear together.
+
+    The entries are read twice, so their decisions should be cached.
+    """
 
     def write(folder: str) -> None:
         _write(with_day(entries, "window_start"), folder, rules, [DAY])
@@ -35,7 +40,10 @@ def merge_report(
 ) -> None:
     """Write the entries of some pieces as one, in files of about `file_bytes`. Panes stay whole and in order."""
     files = math.ceil(sum(_text_files(spark, table, pieces).sizes.values()) / file_bytes)
-    _write(read_entries(spark, table, pieces, rules).repartitionByRange(files, *rules.pane), target, rules, [])
+    entries = read_entries(spark, table, pieces, rules).repartitionByRange(files, *rules.pane)
+    before = F.sum("lines").over(Window.partitionBy(*rules.pane).orderBy("position")) - F.col("lines")
+    with cached(entries.withColumn("lines", line_count("text")).withColumn("first_line", before)) as placed:
+        _write(placed, target, rules, [])
 
 
 def read_entries(spark: SparkSession, table: str, pieces: Sequence[str], rules: ScoringRules) -> DataFrame:
@@ -59,13 +67,12 @@ def read_entries(spark: SparkSession, table: str, pieces: Sequence[str], rules:
 
 
 def _write(entries: DataFrame, folder: str, rules: ScoringRules, split_by: list[str]) -> None:
-    spark, in_pane = entries.sparkSession, Window.partitionBy(*rules.pane).orderBy("position")
-    counted = entries.withColumn("lines", F.size(F.split("text", "\n")))
-    placed = counted.withColumn("first_line", F.sum("lines").over(in_pane) - F.col("lines"))
-    with cached(placed):
-        texts = placed.sortWithinPartitions(*split_by, *rules.pane, "position").select("text", *split_by)
-        texts.write.save(folder, "text", "append", split_by, maxRecordsPerFile=0)
-        placed.drop("text").write.parquet(f"{folder}/{INDEX}", partitionBy=split_by)
+    spark, ordered = entries.sparkSession, entries.sortWithinPartitions(*split_by, *rules.pane, "position")
+    run_together(
+        spark,
+        lambda: ordered.select("text", *split_by).write.save(folder, "text", "append", split_by, maxRecordsPerFile=0),
+        lambda: entries.drop("text").write.parquet(f"{folder}/{INDEX}", partitionBy=split_by),
+    )
 
     drafts = list_tree(spark, f"{folder}/{INDEX}", ".parquet")
     for number, path in enumerate(drafts.sizes):

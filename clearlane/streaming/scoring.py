@@ -11,7 +11,7 @@ from clearlane.functions.clock import floor_time
 from clearlane.model import Model
 from clearlane.operators import codec, scoring
 from clearlane.operators.joins import attach, computed_once
-from clearlane.operators.report import report_entries, with_latency_apart
+from clearlane.operators.report import in_report_order, report_entries, with_latency_apart
 from clearlane.operators.spatial import locate_events, reject_off_grid
 from clearlane.rules import STANDARD, ScoringRules
 from clearlane.session import run_together
@@ -82,8 +82,7 @@ def start_rerouting(
 
     def write(closed: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
-        # Rebalanced, a batch has as many files as its size calls for, and not two for each partition of state.
-        with cached(scoring.decide(closed, model, rules).hint("rebalance", *rules.pane)) as decisions:
+        with cached(in_report_order(scoring.decide(closed, model, rules), rules)) as decisions:
             decisions.count()
             entries = report_entries(decisions, time.monotonic() - began, rules)
             run_together(

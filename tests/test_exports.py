@@ -116,7 +116,7 @@ def test_a_byte_that_is_not_utf_8_spoils_only_itself(spark, tmp_path, multiline)
     lines = ["ID,Severity,Street", "é,1,Café", '"é",2,"Café"', "a,3,Elm St", ""]
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode("latin-1"))
     records = read_exports(spark, str(tmp_path), multiline).records.select("severity", "report_ref", "street")
-    assert rows_of(records) == [(1, "�", "Caf�"), (2, "�", "Caf�"), (3, "a", "Elm St")]
+    assert sorted(rows_of(records)) == [(1, "�", "Caf�"), (2, "�", "Caf�"), (3, "a", "Elm St")]
 
 
 def test_local_names_can_hold_colons(spark, tmp_path):

@@ -6,6 +6,7 @@ Both give their subscribers the columns of the `traffic_messages` table.
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Literal, NamedTuple, get_args
 from urllib.parse import parse_qsl, quote, urlsplit
@@ -28,6 +29,9 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms"
 # By default a stream of files passes over any file that is a week older than the newest.
 ANY_AGE = {"maxFileAge": "36500d"}
 
+# The column by which a publication to a folder is cut into several parcels.
+LOT = "lot"
+
 _PARCELS_PER_SHELF = 1_000
 
 
@@ -93,7 +97,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 class _Parcel(NamedTuple):
-    """One publication in a message folder. Parcels are numbered, and a thousand of them share a shelf."""
+    """One publication in a message folder, or one lot of it. Parcels are numbered, and a thousand share a shelf."""
 
     number: int = -1
     logs_so_far: int = 0
@@ -108,6 +112,11 @@ class _Parcel(NamedTuple):
     def name(self) -> str:
         return f"parcel-{self.number:012d}-{self.logs_so_far}-{self.size}-{self.tag}"
 
+    @property
+    def lot(self) -> str:
+        """The digest of the lot that the parcel holds; empty if it holds a whole publication."""
+        return self.tag.partition("_")[2]
+
     @classmethod
     def all_in(cls, folder: Location) -> list["_Parcel"]:
         names = (re.fullmatch(r"parcel-(\d+)-(\d+)-(\d+)-(\w+)", name) for name in folder.children())
@@ -116,7 +125,7 @@ class _Parcel(NamedTuple):
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """A folder of Parquet files with the message columns. Each publication adds one whole subfolder."""
+    """A folder of Parquet files with the message columns. Each publication, or lot, adds one whole subfolder."""
 
     path: str
 
@@ -125,13 +134,17 @@ class MessageFolder:
 
         Only `payload` is required. Of the other message columns, those that are absent are filled in
         as a broker would: rising ids, the present time, and a gapless log per writing task.
+
+        Messages that have a `lot`, a string that is never null, are written in one pass and then appear lot by
+        lot. If that is cut off, publishing them again under the same key adds the lots that are still missing.
         """
-        spark = messages.sparkSession
-        # A key's parcel is noted just before it is put in place, so a note may name one that never was.
-        notes = None if key is None else f"{self.path}/_keys/key-{quote(key, safe='')}"
-        for noted in _Parcel.all_in(Location(spark, notes)) if notes else ():
-            if Location(spark, f"{self.path}/{noted.shelf}/{noted.name}").exists():
-                return noted.size
+        spark, in_lots = messages.sparkSession, LOT in messages.columns
+        placed = [] if key is None else self._placed(spark, key)
+        size_before = sum(parcel.size for parcel in placed)
+        if placed and not (in_lots and placed[0].lot):
+            return size_before
+        if in_lots:
+            messages = messages.withColumn(LOT, F.md5(LOT)).where(~F.col(LOT).isin([parcel.lot for parcel in placed]))
 
         last = self._last_parcel(spark)
         parcel, logs_before = _Parcel(last.number + 1, tag=uuid.uuid4().hex), last.logs_so_far
@@ -150,15 +163,19 @@ class MessageFolder:
             .withColumns({name: value for name, value in defaults.items() if name not in messages.columns})
         )
 
-        def write(folder: str) -> str:
-            stamped.select(*defaults, "payload").write.parquet(folder)
-            name = parcel._replace(logs_so_far=written.get["logs"] or logs_before, size=written.get["size"]).name
-            if notes:
-                Location(spark, f"{notes}/{name}").write_text("")
-            return name
+        def write(folder: str, *split_by: str) -> _Parcel:
+            stamped.select(*defaults, "payload", *split_by).write.parquet(folder, partitionBy=list(split_by))
+            return parcel._replace(logs_so_far=written.get["logs"] or logs_before, size=written.get["size"])
+
+        if in_lots:
+            self._add_lots(spark, key, lambda folder: write(folder, LOT))
+        else:
+            commit(spark, f"{self.path}/{parcel.shelf}", lambda folder: self._noted(spark, key, write(folder)))
+        return size_before + written.get["size"]
 
-        commit(spark, f"{self.path}/{parcel.shelf}", write)
-        return written.get["size"]
+    def parcel_sizes(self, spark: SparkSession, key: str) -> list[int]:
+        """The number of messages in each parcel that was published under a key, oldest first."""
+        return [parcel.size for parcel in self._placed(spark, key)]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -186,6 +203,36 @@ class MessageFolder:
             messages = messages.where(~F.substring_index(path, "/", 1).isin(backlog["others"]))
         return messages
 
+    def _add_lots(self, spark: SparkSession, key: str | None, write: Callable[[str], _Parcel]) -> None:
+        """Put each lot that `write` leaves in a draft in place as a parcel, in the order of the messages' ids."""
+        attempt = Location(spark, f"{self.path}/_attempt-{uuid.uuid4().hex}")
+        attempt.make_temporary_folder()
+        try:
+            whole = write(draft := f"{attempt.address}/lots")
+            drafted = spark.read.schema(f"{MESSAGES.schema}, {LOT} string").parquet(literal_path(draft))
+            lots = drafted.groupBy(LOT).agg(F.count("*"), F.min("message_id").alias("first_id")).collect()
+            for number, (lot, size, _) in enumerate(sorted(lots, key=lambda row: row.first_id), whole.number):
+                parcel = whole._replace(number=number, size=size, tag=f"{whole.tag}_{lot}")
+                shelf = Location(spark, f"{self.path}/{parcel.shelf}")
+                shelf.make_folder()
+                Location(spark, f"{draft}/{LOT}={lot}").rename(shelf.child(self._noted(spark, key, parcel)))
+        finally:
+            attempt.discard()
+
+    def _notes(self, spark: SparkSession, key: str) -> Location:
+        return Location(spark, f"{self.path}/_keys/key-{quote(key, safe='')}")
+
+    def _noted(self, spark: SparkSession, key: str | None, parcel: _Parcel) -> str:
+        """Note a parcel under its key, if it has one, and return its name."""
+        if key is not None:
+            self._notes(spark, key).child(parcel.name).write_text("")
+        return parcel.name
+
+    def _placed(self, spark: SparkSession, key: str) -> list[_Parcel]:
+        # A key's parcel is noted just before it is put in place, so a note may name one that never was.
+        noted = _Parcel.all_in(self._notes(spark, key))
+        return [parcel for parcel in noted if Location(spark, f"{self.path}/{parcel.shelf}/{parcel.name}").exists()]
+
     def _last_parcel(self, spark: SparkSession) -> _Parcel:
         shelves = (name for name in reversed(Location(spark, self.path).children()) if name.startswith("shelf-"))
         contents = (_Parcel.all_in(Location(spark, f"{self.path}/{shelf}")) for shelf in shelves)

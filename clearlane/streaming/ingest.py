@@ -10,7 +10,7 @@ from clearlane.operators.cleaning import REPORT_COLUMNS, complete_reports, repor
 from clearlane.operators.codec import encode_reports, read_back
 from clearlane.operators.quality import file_counts
 from clearlane.plans.ingest import publish_exports
-from clearlane.sources.channels import Channel, MessageFolder, StartPosition, stream_parquet
+from clearlane.sources.channels import LOT, Channel, MessageFolder, StartPosition, stream_parquet
 from clearlane.sources.exports import SUFFIX, Exports, read_exports
 from clearlane.sources.folders import FileTree, in_portions, walk_tree
 from clearlane.sources.ledger import MAX_LOOKUP, Ledger
@@ -21,8 +21,11 @@ from clearlane.streaming.runner import Run, finish, job_key
 
 log = logging.getLogger(__name__)
 
-# An instalment of the archive is so many files, published in parallel, of at most so many reports.
-ARCHIVE_FILES, ARCHIVE_FILE_ROWS = 8, 1_000
+# An instalment of the archive holds at most so many reports.
+ARCHIVE_INSTALMENT_ROWS = 8_000
+
+# Where no pause lies between instalments, about so many spool files are encoded in one pass.
+_FILES_PER_PASS = 256
 
 _CLAIMS_SCHEMA = "file_path string, size bigint"
 
@@ -34,17 +37,25 @@ def start_paced_publishing(
 
     Spark limits a stream of files by whole files. So on the first start the complete reports are spooled
     into files of bounded size, and a restart goes on with the same spool.
+
+    A Spark job for each instalment would cost far more than its rows do. So if the run has no interval, the
+    instalments for a message folder are encoded many at a time, and then appear there file by file.
     """
     if rows_per_file < 1 or files_per_instalment < 1:
         raise ValueError("an instalment must hold at least one row")
     spark, rows = reports.sparkSession, complete_reports(report_values(reports))
     append_batch(rows, run.table("spool"), 0, maxRecordsPerFile=rows_per_file)
+    to_folder = isinstance(channel, MessageFolder)
+    per_pass = max(_FILES_PER_PASS // files_per_instalment, 1) if to_folder and run.interval_seconds is None else 1
 
-    def publish(instalment: DataFrame, batch_id: int) -> None:
-        sent = channel.publish(encode_reports(instalment), job_key(spark, batch_id))
-        log.info("instalment %d: sent %d records", batch_id + 1, sent)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sent = channel.publish(encode_reports(batch, LOT), key := job_key(spark, batch_id))
+        sizes = channel.parcel_sizes(spark, key) if to_folder else [sent]
+        for number, first in enumerate(range(0, len(sizes), files_per_instalment), batch_id * per_pass + 1):
+            log.info("instalment %d: sent %d records", number, sum(sizes[first : first + files_per_instalment]))
 
-    return run.start(stream_parquet(spark, run.table("spool"), rows.schema, max_files=files_per_instalment), publish)
+    spool = stream_parquet(spark, run.table("spool"), rows.schema, max_files=per_pass * files_per_instalment)
+    return run.start(spool.selectExpr("*", f"_metadata.file_name AS {LOT}"), publish)
 
 
 def start_export_watch(
@@ -108,7 +119,7 @@ def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive published as messages, at most 8,000 at a time so that consumers are not flooded."""
     reports, run = REPORTS.read(spark, data_dir), Run(scratch_folder(spark, "publishing"))
     channel = MessageFolder(run.table("messages"))
-    finish(start_paced_publishing(reports, run, channel, ARCHIVE_FILE_ROWS, ARCHIVE_FILES))
+    finish(start_paced_publishing(reports, run, channel, ARCHIVE_INSTALMENT_ROWS))
     return read_back(channel.read(spark))
 
 

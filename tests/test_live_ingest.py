@@ -12,6 +12,7 @@ from clearlane.operators.codec import read_back
 from clearlane.sources import ledger
 from clearlane.sources.channels import MessageFolder
 from clearlane.sources.daily import content_folders
+from clearlane.sources.folders import Location
 from clearlane.sources.tables import REPORTS
 from clearlane.streaming import ingest
 from clearlane.streaming.runner import Run, finish
@@ -52,6 +53,35 @@ def test_instalments_are_bounded_and_a_crash_repeats_none(spark, run, channel, c
     assert rows_of(read_back(channel.read(spark)).select("street")) == rows_of(reports.select("street"))
 
 
+def test_instalments_without_a_pause_share_a_pass_and_stay_bounded(spark, run, channel, caplog):
+    reports = numbered_reports(spark, 110)
+    with caplog.at_level(logging.INFO, "clearlane"):
+        finish(query := ingest.start_paced_publishing(reports, run, channel, 20))
+    logged = [record.args for record in caplog.records if record.name == ingest.__name__]
+    parcels = sorted(Path(channel.path).glob("shelf-*/parcel-*"))
+    assert logged == [(number, spark.read.parquet(str(path)).count()) for number, path in enumerate(parcels, 1)]
+    assert sorted(sent for _, sent in logged) == [10, 20, 20, 20, 20, 20]
+    assert rows_of(read_back(channel.read(spark)).select("street")) == rows_of(reports.select("street"))
+    assert query.lastProgress.batchId == 0
+
+
+def test_a_stop_inside_a_pass_loses_and_repeats_nothing_under_another_limit(spark, run, channel, monkeypatch):
+    reports, rename = numbered_reports(spark, 110), Location.rename
+
+    def refuse_third_parcel(source, target):
+        if f"/parcel-{2:012d}-" in target.address:
+            raise OSError("cut off")
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
+        patch.setattr(Location, "rename", refuse_third_parcel)
+        finish(ingest.start_paced_publishing(reports, run, channel, 20))
+    assert len(channel.read(spark).inputFiles()) == 2
+    finish(ingest.start_paced_publishing(reports, run, channel, 20, files_per_instalment=3))
+    assert rows_of(read_back(channel.read(spark)).select("street")) == rows_of(reports.select("street"))
+    assert channel.read(spark).select("message_id").distinct().count() == 110
+
+
 def test_two_jobs_can_publish_to_one_folder_in_turn(spark, tmp_path, channel):
     for job in ("first", "second"):
         finish(ingest.start_paced_publishing(numbered_reports(spark, 3), Run(f"{tmp_path}/{job}"), channel, 20))

@@ -37,9 +37,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run independent jobs at once, in the caller's job group. A failure is raised only when all have ended."""
-    with ThreadPoolExecutor(len(jobs)) as threads:
+def run_together(spark: SparkSession, *jobs: Callable[[], object], at_once: int | None = None) -> None:
+    """Run independent jobs, all or so many `at_once`, in the caller's job group.
+
+    A failure is raised only when all have ended.
+    """
+    with ThreadPoolExecutor(at_once or len(jobs)) as threads:
         outcomes = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     for outcome in outcomes:
         outcome.result()

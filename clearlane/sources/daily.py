@@ -9,15 +9,17 @@ expires in the same way, by an empty folder `day=D/expired=N-P`.
 import math
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clearlane.functions.clock import utc_date
+from clearlane.session import run_together
 from clearlane.sources.folders import Location, commit, literal_path
 from clearlane.sources.scratch import scratch_folder, scratch_scope
 
@@ -25,6 +27,9 @@ DAY = "day"
 FILE_BYTES = 128 << 20
 READER_GRACE_SECONDS = 3_600
 
+# A merge gives one task about so many rows to sort, or so many stored bytes if rows are wide.
+_SLICE_ROWS, _SLICE_BYTES = 1_000_000, 32 << 20
+
 _PIECE_NAME = re.compile(r"(?:batch|merged|expired)=(-?\d+)(?:-(\d+))?")
 
 Days = Iterable[date | str] | None
@@ -131,15 +136,62 @@ def merge_days(spark: SparkSession, table: str, rewrite: Rewrite, days: Days = N
 def merge_sorted(
     spark: SparkSession, order: Sequence[str], file_bytes: int, pieces: Sequence[str], target: str
 ) -> None:
-    """Write the Parquet rows of some pieces as one, sorted, in files of about `file_bytes`."""
+    """Write the Parquet rows of some pieces as one, sorted, in files of about `file_bytes`.
+
+    In a sort, rows take many times their stored size. So they are sorted in slices of bounded size, and
+    a file that is larger than a slice is made by streaming consecutive slices into it.
+    """
     with scratch_scope():
         # Small files are mostly footer, so only a merged draft tells how many files the rows will fill.
         draft = scratch_folder(spark, "merging")
         rows = spark.read.parquet(*map(literal_path, pieces))
-        rows.hint("rebalance", *order[:1]).sortWithinPartitions(*order).write.parquet(draft, "append")
-        files = math.ceil(Location(spark, draft).size() / file_bytes)
-        merged = spark.read.schema(rows.schema).parquet(literal_path(draft))
-        merged.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(target)
+        _sorted_ranges(rows, _slice_count(rows), order).write.parquet(draft, "append")
+        _, sizes = Location(spark, draft).entries(".parquet")
+        files = math.ceil(sum(sizes.values()) / file_bytes)
+        if files >= len(sizes):
+            merged = spark.read.schema(rows.schema).parquet(literal_path(draft))
+            _sorted_ranges(merged, files, order).write.parquet(target)
+            return
+
+        def write_file(number: int, names: list[str]) -> None:
+            # One scan of all the slices would read them by size, not in their order.
+            slices = (spark.read.schema(rows.schema).parquet(literal_path(f"{draft}/{name}")) for name in names)
+            _add_file(reduce(DataFrame.union, slices), target, number)
+
+        writes = (partial(write_file, *numbered) for numbered in enumerate(_even_runs(sizes, files)))
+        run_together(spark, *writes, at_once=spark.sparkContext.defaultParallelism)
+
+
+def _sorted_ranges(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
+
+
+def _slice_count(stored: DataFrame) -> int:
+    files = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    slices = f"greatest(ceil(sum(count) / {_SLICE_ROWS}), ceil(sum(file_size) / {_SLICE_BYTES}), 1)"
+    return files.selectExpr(slices).first()[0]
+
+
+def _even_runs(sizes: dict[str, int], count: int) -> list[list[str]]:
+    """Cut the files of one write, in the order of its tasks, into at most `count` runs of about equal bytes."""
+    runs, before, total = defaultdict(list), 0, sum(sizes.values())
+    for name in sorted(sizes, key=lambda name: (int(name.split("-")[1]), name)):
+        runs[(before + sizes[name] // 2) * count // total].append(name)
+        before += sizes[name]
+    return list(runs.values())
+
+
+def _add_file(rows: DataFrame, folder: str, number: int) -> None:
+    """Stream rows, partition after partition, into one Parquet file of a folder that other jobs add to as well."""
+    draft = Location(rows.sparkSession, attempt := f"{folder}/_attempt-{uuid.uuid4().hex}")
+    draft.make_temporary_folder()
+    try:
+        rows.coalesce(1).write.parquet(attempt, "append")
+        for name in draft.children():
+            numbered = name.replace("part-00000", f"part-{number:05d}")
+            draft.child(name).rename(Location(rows.sparkSession, f"{folder}/{numbered}"))
+    finally:
+        draft.discard()
 
 
 def replaced_pieces(spark: SparkSession, table: str, grace_seconds: float, days: Days = None) -> Iterator[str]:

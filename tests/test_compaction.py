@@ -3,8 +3,11 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from clearlane.sources import daily
 from clearlane.sources.daily import append_by_day, compact, merged_pieces
 from clearlane.sources.folders import Location
 from clearlane.sources.store import read_days, read_table
@@ -77,3 +80,22 @@ def test_files_come_to_about_the_size_asked_for(spark, tmp_path):
     compact(spark, str(tmp_path), ["key"], file_bytes=300_000)
     sizes = [file.stat().st_size for file in tmp_path.glob("*/merged=*/*.parquet")]
     assert len(sizes) > 2 and all(150_000 < size < 450_000 for size in sizes)
+
+
+@pytest.mark.parametrize(("file_bytes", "file_count"), [(daily.FILE_BYTES, 1), (600_000, 3)])
+def test_files_are_in_order_though_no_task_sorts_a_whole_one(spark, tmp_path, monkeypatch, file_bytes, file_count):
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("md5(string(id)) AS key", "timestamp_seconds(id) AS at")
+    append_by_day(rows, str(tmp_path), 0, "at")
+    sort, task_rows = type(rows).sortWithinPartitions, []
+
+    def counted_sort(unsorted, *order):
+        task_rows.extend(count for _, count in unsorted.groupBy(F.spark_partition_id()).count().collect())
+        return sort(unsorted, *order)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", counted_sort)
+    monkeypatch.setattr(daily, "_SLICE_ROWS", 3_000, raising=False)
+    compact(spark, str(tmp_path), ["key"], file_bytes=file_bytes)
+    files = sorted(tmp_path.glob("*/merged=*/*.parquet"))
+    assert max(task_rows) < 6_000 and len(files) == file_count
+    written = [(row["key"], row["at"].second) for file in files for row in pq.read_table(file).to_pylist()]
+    assert written == [(key, at.second) for key, at in rows_of(rows)]

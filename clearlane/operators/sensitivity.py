@@ -16,6 +16,9 @@ from clearlane.operators.scoring import alternatives, in_panes, shortlists, stre
 from clearlane.operators.spatial import with_bucket
 from clearlane.rules import STANDARD, ScoringRules
 
+# A sweep gives one task about so many street totals to hold, at most.
+_TOTALS_PER_TASK = 1_000_000
+
 
 def bucket_spread(
     events: DataFrame, grids_millidegrees: Sequence[int] = (10, 20, 50), bucket_counts: Sequence[int] = (3, 12, 48)
@@ -61,11 +64,16 @@ def levels_by_window_length(
 
     The events are totalled once, in the finest windows. A street's totals are then brought together for
     each span that all the lengths divide, and the longer windows are summed there without more shuffles.
+
+    The totals multiply after that shuffle, so its bytes say little of the memory needed, and the number of tasks
+    follows the count of events instead. Each task takes a stretch of time, which leaves it few panes to tally.
     """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(events.count() * len(lengths) / _TOTALS_PER_TASK), cores)
     finest = street_totals(events, replace(rules, window_seconds=math.gcd(*lengths)))
     levels = (
         finest.withColumn("span", floor_time("window_start", math.lcm(*lengths)))
-        .repartition("span", *rules.area, "street")
+        .repartitionByRange(tasks, "span", *rules.area, "street")
         .withColumn("window_seconds", F.explode(F.lit(list(lengths))))
         .withColumn("window_start", floor_time("window_start", "window_seconds"))
         .groupBy("span", "window_seconds", *rules.pane, "street")

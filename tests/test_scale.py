@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clearlane.catalog import all_queries
+from clearlane.operators import sensitivity
 from clearlane.operators.ranking import with_position
 from clearlane.operators.scoring import decide, score_events
 from clearlane.session import configured
@@ -87,6 +88,15 @@ def test_a_hot_pane_of_a_stream_is_split_across_tasks(spark, lopsided_events, tm
     assert ["Join(skew=true)" in plan for plan in plans] == [True]
 
 
+def test_a_sweep_takes_more_tasks_for_more_totals_and_counts_the_same(lopsided_events, monkeypatch, capsys):
+    in_few_tasks = sensitivity.levels_by_window_length(lopsided_events, MODEL).toArrow()
+    tasks = 3 * lopsided_events.sparkSession.sparkContext.defaultParallelism
+    monkeypatch.setattr(sensitivity, "_TOTALS_PER_TASK", 5 * lopsided_events.count() // tasks, raising=False)
+    sweep = sensitivity.levels_by_window_length(lopsided_events, MODEL)
+    assert int(re.search(r"partitioning\(span.*?, (\d+)\)", final_plan(sweep, capsys))[1]) >= tasks
+    assert_same_rows(sweep, in_few_tasks)
+
+
 @pytest.mark.parametrize("keys", [[], ["pane"]])
 def test_positions_are_right_when_a_group_spans_many_slices(spark, keys):
     rows = spark.range(20_000).selectExpr(
